@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewlytics.operators.cleaning import title_case
 from viewlytics.operators.graph import group_by_shared_link
 from viewlytics.operators.timeline import accumulate, walk_histories
-from viewlytics.operators.views import has_account, has_device, timed_views
+from viewlytics.operators.views import fill_views, has_account, has_device, timed_views
 from viewlytics.scratch import checkpoint, lookup_side
 
 
@@ -25,6 +26,18 @@ def linked_accounts(events: DataFrame) -> DataFrame:
     )
 
 
+def households_by_province(events: DataFrame) -> DataFrame:
+    """Per province, the accounts seen there and the households that they amount to."""
+    seen = fill_views(events.where(has_account())).select("province", "user_id").distinct()
+    return (
+        title_case(seen, ["province"])
+        .distinct()
+        .join(linked_accounts(events), "user_id")
+        .groupBy("province")
+        .agg(F.count("*").alias("user_count"), F.count_distinct("group_id").alias("household_count"))
+    )
+
+
 def backfill_missing_users(events: DataFrame) -> DataFrame:
     """For each device and time with views that lack a user, the device's last known user."""
     device = ["session_id"]

@@ -7,6 +7,7 @@ from viewlytics.functions.times import epoch
 from viewlytics.operators.cleaning import coerce_integer, derive_location, title_case
 from viewlytics.operators.dedup import count_copies, keep_latest
 from viewlytics.operators.packed import recover_records
+from viewlytics.operators.timeline import walk_histories
 from viewlytics.operators.views import (
     AUDIENCE_VALUES,
     clean_views,
@@ -76,12 +77,16 @@ def ambiguous_latest_views(events: DataFrame) -> DataFrame:
     Rows are counted per key and time before the latest time is chosen, so no task ever holds all
     the tied rows of a key.
     """
-    per_time = (
-        count_copies(fill_views(with_event_time(events), VIEW_KEY))
-        .groupBy(*VIEW_KEY, "event_time")
-        .agg(F.sum("copies").alias("tied_rows"), F.count("*").alias("variants"))
-    )
-    return keep_latest(per_time, VIEW_KEY, "event_time").where(F.col("variants") > 1)
+
+    def latest_ties(rows: DataFrame, _split: bool) -> DataFrame:
+        per_time = (
+            count_copies(with_event_time(rows))
+            .groupBy(*VIEW_KEY, "event_time")
+            .agg(F.sum("copies").alias("tied_rows"), F.count("*").alias("variants"))
+        )
+        return keep_latest(per_time, VIEW_KEY, "event_time").where(F.col("variants") > 1)
+
+    return walk_histories(fill_views(events, VIEW_KEY), VIEW_KEY, latest_ties)
 
 
 def location_spellings(events: DataFrame) -> DataFrame:

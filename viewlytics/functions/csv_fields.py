@@ -28,19 +28,35 @@ def is_blank(line: Column) -> Column:
     return F.ltrim(line) == ""
 
 
+def unless_missing(text: Column, markers: Sequence[str] = MISSING_MARKERS) -> Column:
+    """The text, or null if it is one of the markers for a missing value."""
+    return F.when(~text.isin(*markers), text)
+
+
 def split_fields(line: Column, dialect: Dialect = Dialect.PLAIN) -> Column:
-    """The fields of a line, still with their quotes and escapes; null if it is badly quoted."""
-    field = f"(?s:{dialect.value})"
+    """The text of each field of a line, without quotes and escapes; null if it is badly quoted."""
+
+    def decoded(fields: Column) -> Column:
+        # Matching stops at the first badly quoted field, so the fields then fall short of the line.
+        cover_line = F.octet_length(F.concat_ws(",", fields)) == F.octet_length(line)
+        return F.when(cover_line, F.transform(fields, lambda field: _unquote(field, dialect)))
+
     needs_care = line.contains('"')
     if dialect is Dialect.ESCAPED:
         needs_care |= line.contains("\\")
-    well_quoted = line.rlike(rf"\A{field}(?:,{field})*+\z")
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({field}),"), 1)
-    return F.when(~needs_care, F.split(line, ",")).when(well_quoted, fields)
+    matched = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"(?s)\G({dialect.value}),"))
+    # Passing the matches through a one-element array names them, so that they are computed once.
+    return F.when(needs_care, F.transform(F.array(matched), decoded)[0]).otherwise(F.split(line, ","))
 
 
-def unquote(field: Column, dialect: Dialect = Dialect.PLAIN) -> Column:
-    """The text that a field of :func:`split_fields` stands for."""
+def split_values(
+    line: Column, dialect: Dialect = Dialect.PLAIN, markers: Sequence[str] = MISSING_MARKERS
+) -> Column:
+    """:func:`split_fields`, with null in place of every marker for a missing value."""
+    return F.transform(split_fields(line, dialect), lambda text: unless_missing(text, markers))
+
+
+def _unquote(field: Column, dialect: Dialect) -> Column:
     inside = field.substr(F.lit(2), F.length(field) - 2)
     is_quoted = field.startswith('"')
     if dialect is Dialect.PLAIN:
@@ -50,8 +66,3 @@ def unquote(field: Column, dialect: Dialect = Dialect.PLAIN) -> Column:
         .when(field.contains("\\"), F.regexp_replace(field, r"(?s)\\(.)", "$1"))
         .otherwise(field)
     )
-
-
-def unless_missing(text: Column, markers: Sequence[str] = MISSING_MARKERS) -> Column:
-    """The text, or null if it is one of the markers for a missing value."""
-    return F.when(~F.array_contains(F.lit(list(markers)).cast("array<string>"), text), text)

@@ -5,7 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_UNCASED_RUN = r"[^\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]+"
+_NEITHER_CASED_NOR_SPACE = r"\P{LC}(?<! )"
+_WORD_BREAK = "| "
 
 
 def quoted_name(name: str) -> str:
@@ -21,10 +22,11 @@ def named(name: str) -> Column:
 def titled(text: Column | str) -> Column:
     """Capitalise every run of cased letters, in any script: ``d'ab-3x`` gives ``D'Ab-3X``.
 
-    ``initcap`` starts a word only after a space, so each run of other characters borrows one.
+    ``initcap`` starts a word only after a space, so every other separator is lent a marked
+    space. A bar in the text is lent one too, so only lent spaces ever follow a bar.
     """
-    spaced = F.regexp_replace(text, _UNCASED_RUN, "$0 ")
-    return F.regexp_replace(F.initcap(spaced), f"({_UNCASED_RUN}) ", "$1")
+    spaced = F.regexp_replace(text, _NEITHER_CASED_NOR_SPACE, f"$0{_WORD_BREAK}")
+    return F.replace(F.initcap(spaced), F.lit(_WORD_BREAK))
 
 
 def location_of(province: Column | str, city: Column | str) -> Column:

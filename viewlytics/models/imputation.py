@@ -1,7 +1,8 @@
 """Learned fills for missing content types and play times.
 
 Both models back off: they answer from the most specific group of training rows that is large
-enough, and from ever broader groups otherwise. Training is one aggregation over all groupings.
+enough, and from ever broader groups otherwise. Training reduces the events to counts first, and
+forms all groupings from those.
 """
 
 from collections.abc import Sequence
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from viewlytics.functions.times import day_of
 from viewlytics.operators.views import has_play_time, timed_views
+from viewlytics.schema import MAX_PLAY_TIME_MS
 from viewlytics.scratch import lookup_side
 
 # Groupings from the most specific to the broadest, each with the training rows that it needs.
@@ -33,7 +35,10 @@ PLAY_TIME_LEVELS: Levels = (
 
 
 def _back_off(training: DataFrame, cases: DataFrame, levels: Levels, estimate: Column) -> DataFrame:
-    """Add ``estimate`` to each case: that aggregate over its first group with enough rows."""
+    """Add ``estimate`` to each case, from its first group with enough training rows.
+
+    ``estimate`` aggregates a group's distinct ``answer`` values, each with its ``count``.
+    """
     features = list(dict.fromkeys(name for names, _ in levels for name in names))
     groups = F.array(
         *[
@@ -47,10 +52,14 @@ def _back_off(training: DataFrame, cases: DataFrame, levels: Levels, estimate: C
     level = F.col("group.level")
     known_values = sum(F.col(f"group.{name}").isNotNull().cast("int") for name in features)
     model = lookup_side(
-        training.withColumn("group", F.explode(groups))
+        training.groupBy(*features, "answer")
+        .count()
+        .withColumn("group", F.explode(groups))
         .where(known_values == F.get(F.lit([len(names) for names, _ in levels]), level))
+        .groupBy("group", "answer")
+        .agg(F.sum("count").alias("count"))
         .groupBy("group")
-        .agg(estimate.alias("estimate"), F.count("*").alias("support"))
+        .agg(estimate.alias("estimate"), F.sum("count").alias("support"))
         .where(F.col("support") >= F.get(F.lit([needed for _, needed in levels]), level))
     )
     return (
@@ -74,8 +83,9 @@ def impute_content_types(events: DataFrame) -> DataFrame:
         .groupBy(*features, "play_class")
         .agg(F.count("*").alias("row_count"))
     )
-    usual_type = F.mode("content_type", deterministic=True)
-    predicted = _back_off(classed.where(is_known), cases, CONTENT_TYPE_LEVELS, usual_type)
+    training = classed.where(is_known).withColumnRenamed("content_type", "answer")
+    usual_type = F.min(F.struct(-F.col("count"), "answer"))["answer"]
+    predicted = _back_off(training, cases, CONTENT_TYPE_LEVELS, usual_type)
     return predicted.select(*features, "row_count", F.col("estimate").alias("predicted_type"))
 
 
@@ -87,7 +97,11 @@ def estimate_play_times(events: DataFrame, cutoff: date) -> DataFrame:
     features = ["event_type", "content_type", "device_type"]
     views, is_earlier = timed_views(events), day_of("event_time") < cutoff
     cases = views.where(~is_earlier).groupBy(*features).agg(F.count("*").alias("row_count"))
-    median = F.percentile_approx("play_time_ms", 0.5, 200)
-    predicted = _back_off(views.where(is_earlier & has_play_time()), cases, PLAY_TIME_LEVELS, median)
+    # Steps of 5% leave a few hundred possible answers, so a group's counts stay small.
+    step = F.pow(1.05, F.rint(F.log(1.05, "play_time_ms"))).cast("long")
+    answer = F.least(step, F.lit(MAX_PLAY_TIME_MS))
+    training = views.where(is_earlier & has_play_time()).withColumn("answer", answer)
+    median = F.percentile("answer", 0.5, F.col("count")).cast("long")
+    predicted = _back_off(training, cases, PLAY_TIME_LEVELS, median)
     predicted_ms = F.coalesce("estimate", F.lit(0)).alias("predicted_ms")
     return predicted.select(*features, "row_count", predicted_ms)

@@ -55,3 +55,13 @@ def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     look through a generator, so a one-element ``explode`` keeps the work at once per row.
     """
     return df.withColumn(name, F.explode(F.array(value)))
+
+
+def computed_apart(df: DataFrame) -> DataFrame:
+    """The same rows, but later steps are not fused with the earlier ones.
+
+    Spark compiles a chain of projections into one Java method, and the JVM runs a very long method
+    several times slower than two short ones. All columns are computed, so use it only between
+    costly steps of a job that needs them all.
+    """
+    return df.select(F.inline(F.array(F.struct("*"))))

@@ -3,6 +3,11 @@
 Every step ends in a reliable checkpoint, so plans stay short and a lost executor costs one step.
 """
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +15,7 @@ from pyspark.sql import functions as F
 from viewlytics.scratch import checkpoint, checkpoint_measured, lookup_side
 from viewlytics.session import shuffle_partitions
 
+ARROW_BATCHES_AT_ONCE = 50
 STEPS_PER_CHECKPOINT = 8
 
 
@@ -33,13 +39,13 @@ def group_by_shared_link(holders: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label the nodes of an undirected graph, given as columns ``a`` and ``b``.
+    """Label the nodes of an undirected graph, given as the ``long`` columns ``a`` and ``b``.
 
     Returns ``node`` and ``component``, some node of the same component, for every node that has
-    a neighbour. Each step merges every node into the first of its neighbourhood in a pseudo-random
-    order. That removes a constant share of the nodes on average, so even a long chain takes only
-    logarithmically many steps, each on less data (Boegeholz, Brand and Todor, "In-database
-    connected component analysis", 2020).
+    a neighbour. Each step merges every node into the first, in a pseudo-random order, of the nodes
+    that it reaches within one bounded batch of edges. That removes at least a constant share of
+    the nodes on average, so even a long chain takes only logarithmically many steps, each on less
+    data (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
     merges = []
     edges, remaining = _distinct_links(edges)
@@ -69,15 +75,30 @@ def _distinct_links(edges: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _leaders(edges: DataFrame, step: int) -> DataFrame:
-    def order(node: str) -> Column:
-        # Callers link groups to their smallest member, so the natural order ends most at once.
-        return F.xxhash64(F.lit(step), node) if step else F.col(node)
+    def lead_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while group := list(islice(batches, ARROW_BATCHES_AT_ONCE)):
+            table = pa.Table.from_batches(group)
+            ends = np.concatenate([table["a"], table["b"]])
+            ranks = np.concatenate([table["rank_a"], table["rank_b"]])
+            nodes, seen_at, index = np.unique(ends, return_index=True, return_inverse=True)
+            by_rank = np.argsort(ranks[seen_at])
+            a, b = np.split(np.argsort(by_rank)[index], 2)
+            parent = np.arange(len(nodes))
+            while (a != b).any():
+                np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
+                while (parent != parent[parent]).any():
+                    parent = parent[parent]
+                a, b = parent[a], parent[b]
+            yield pa.record_batch([nodes[by_rank], nodes[by_rank][parent]], ["node", "leader"])
+
+    def rank(node: str) -> Column:
+        return F.xxhash64(F.lit(step), node)
 
-    first_end = F.when(order("a") <= order("b"), F.col("a")).otherwise(F.col("b"))
     return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("leader"))
+        edges.withColumns({"rank_a": rank("a"), "rank_b": rank("b")})
+        .mapInArrow(lead_within_batches, "node long, leader long")
         .groupBy("node")
-        .agg(F.min_by("leader", order("leader")).alias("leader"))
+        .agg(F.min_by("leader", rank("leader")).alias("leader"))
     )
 
 

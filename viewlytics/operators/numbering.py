@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from viewlytics.functions.text import named
 from viewlytics.operators.dedup import count_copies
 from viewlytics.operators.joins import join_null_safe
-from viewlytics.operators.skew import repeat_rows
+from viewlytics.operators.skew import repeat_rows, split_busy_keys
 from viewlytics.scratch import lookup_side, materialize
 
 
@@ -33,6 +33,7 @@ def assign_ids(
     shifts = (
         frozen.groupBy(*run)
         .agg(F.count("*").alias("_rows"), F.max("_serial").alias("_last"))
+        .coalesce(1)
         .select(*run, (through_run + (first - 1) - F.col("_last")).alias("_shift"))
     )
     return join_null_safe(frozen, lookup_side(shifts), run, "inner").select(
@@ -45,11 +46,14 @@ def surrogate_key(
 ) -> DataFrame:
     """Put consecutive ids in front that follow ``order`` and then the other columns, nulls last.
 
-    The same rows always get the same ids. That costs a sort; use :func:`assign_ids` when any
-    order will do. Copies of a row are numbered first, so that the sort can split them.
+    The same rows always get the same ids. That costs a sort and sampling passes over ``df``; use
+    :func:`assign_ids` when any order will do.
     """
-    columns = [*order, *[column for column in df.columns if column not in order], "_copy"]
-    keys = [named(column).asc_nulls_last() for column in columns]
-    told_apart = repeat_rows(count_copies(df), "copies", "_copy")
-    in_order = told_apart.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    rows, much_copied = split_busy_keys(df, df.columns)
+    rows = rows.withColumn("_copy", F.lit(0))
+    if much_copied is not None:
+        # Equal rows sort into one task, unless something tells them apart.
+        rows = rows.unionByName(repeat_rows(count_copies(much_copied), "copies", "_copy"))
+    columns = [*order, *[column for column in rows.columns if column not in order]]
+    in_order = rows.orderBy(*[named(column).asc_nulls_last() for column in columns])
     return assign_ids(in_order.drop("_copy"), name, first)

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewlytics.functions.csv_fields import split_fields, unless_missing, unquote
+from viewlytics.functions.csv_fields import split_values
 from viewlytics.functions.text import named
 from viewlytics.operators.columns import with_column_once
 from viewlytics.operators.quality import null_cells
@@ -94,11 +94,10 @@ def repair_by_position(
 
     Returns the columns ``keep``, the ``fields``, and the number of ``missing_fields``.
     """
-    split = with_column_once(df, "_fields", split_fields(named(column)))
-    texts = [unquote(F.get("_fields", i)).alias(name) for i, name in enumerate(fields)]
+    split = with_column_once(df, "_fields", split_values(named(column)))
+    texts = [F.get("_fields", i).alias(name) for i, name in enumerate(fields)]
     return (
         split.where(F.array_size("_fields") == len(fields))
         .select(*keep, *texts)
-        .withColumns({name: unless_missing(named(name)) for name in fields})
         .withColumn("missing_fields", null_cells(fields).cast("int"))
     )

@@ -127,6 +127,13 @@ def inferred_type(filled_count: Column, integer_count: Column, number_count: Col
     )
 
 
+def narrowest_type(text: Column) -> Column:
+    """:func:`inferred_type` as a single aggregate over a text column, without the counts."""
+    width = F.when(is_integer_text(text), 1).when(is_number_text(text), 2).when(text.isNotNull(), 3)
+    names = F.lit(["empty", "integer", "number", "text"])
+    return F.get(names, F.coalesce(F.max(width), F.lit(0)))
+
+
 def type_profile(df: DataFrame) -> DataFrame:
     """One row per column: the narrowest type that holds all of its values, and the evidence."""
     measures = {}

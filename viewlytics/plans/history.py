@@ -103,14 +103,20 @@ def merge_by_day(events: DataFrame, path: str) -> DataFrame:
     ``rows_added`` for each day that gained rows.
     """
     spark = events.sparkSession
-    Folder(spark, path).create()
-    views = timed_views(events).select(*VIEW_KEY, "event_time")
+    views = timed_views(events).select(*VIEW_KEY, "event_time").distinct()
     dated = views.withColumn("view_day", day_of("event_time"))
-    watched, seen = observed(dated.distinct(), days=F.collect_set("view_day"))
-    arrived = materialize(watched)
-    stored = read_day_history(spark, path, seen.get["days"])
-    new = arrived
-    if stored.inputFiles():
+    if any(name.startswith("view_day=") for name in Folder(spark, path).names()):
+        watched, seen = observed(dated, days=F.collect_set("view_day"))
+        arrived = materialize(watched)
+        stored = read_day_history(spark, path, seen.get["days"])
         new = materialize(join_null_safe(arrived, stored, arrived.columns, "anti"))
-    new.hint("rebalance", "view_day").write.partitionBy("view_day").mode("append").parquet(path)
+        _append_by_day(new, path)
+    else:
+        _append_by_day(dated, path)
+        new = read_day_history(spark, path)
     return new.groupBy("view_day").agg(F.count("*").alias("rows_added"))
+
+
+def _append_by_day(views: DataFrame, path: str) -> None:
+    """Rebalancing gives a quiet day one file, and splits a busy one over many tasks."""
+    views.hint("rebalance", "view_day").write.partitionBy("view_day").mode("append").parquet(path)

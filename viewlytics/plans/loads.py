@@ -21,11 +21,11 @@ from viewlytics.operators.cleaning import (
     fill_constant,
     parse_timestamp_or_default,
 )
-from viewlytics.operators.columns import require_columns
+from viewlytics.operators.columns import computed_apart, require_columns
 from viewlytics.operators.dedup import keep_latest
 from viewlytics.operators.numbering import assign_ids
 from viewlytics.operators.packed import recover_records
-from viewlytics.operators.quality import inferred_type, quality_gate, type_counts
+from viewlytics.operators.quality import narrowest_type, quality_gate
 from viewlytics.operators.summaries import audience_summaries
 from viewlytics.operators.views import fill_views, with_event_time
 from viewlytics.plans.screening import Screened, as_records, screen
@@ -76,7 +76,7 @@ def load_first_views(
     required = (*VIEW_KEY, "start_watching")
     records = records_by_header(read_export(spark, source), mapping, required=required)
     as_read = F.when(F.col("reason").isNull(), F.struct(*mapping.values()))
-    timed = with_event_time(records.withColumn("as_read", as_read))
+    timed = with_event_time(computed_apart(records).withColumn("as_read", as_read))
     cleaned = clip_range(fill_constant(timed, 0, VIEW_KEY), "user_id", 0, MAX_USER_ID)
     screened = screen(cleaned, FIRST_VIEW_FACT, PLACE, extra=["as_read"])
     sound = screened.staged.where(F.col("as_read").isNotNull()).select("as_read.*")
@@ -171,7 +171,7 @@ def _stored_where(condition: Column) -> Column:
 def _load_latest(
     records: DataFrame, schema: StructType, place: Sequence[str], target: str, summarize: bool
 ) -> LoadReport:
-    cleaned = derive_location(fill_views(with_event_time(records)))
+    cleaned = derive_location(fill_views(with_event_time(computed_apart(records))))
     untimed = _stored_where(F.col("event_time").isNull())
     screened = screen(cleaned, schema, place, invalid_times=untimed)
     if screened.counts["invalid_times"]:
@@ -183,17 +183,15 @@ def _load_latest(
 def _force_into_types(records: DataFrame, recover: bool) -> DataFrame:
     records = recover_records(records) if recover else records.withColumn("recovered", F.lit(False))
     # A number beyond 64 bits stays too large, so that it is quarantined and not stored as 0.
-    numeric = coerce_integer(records, NUMBER_COLUMNS, overflow=LONG_MAX)
-    timed = parse_timestamp_or_default(numeric, "start_watching")
+    numeric = coerce_integer(computed_apart(records), NUMBER_COLUMNS, overflow=LONG_MAX)
+    timed = parse_timestamp_or_default(computed_apart(numeric), "start_watching")
     return derive_location(timed.withColumnRenamed("start_watching", "event_time"))
 
 
 def _column_profile(name: str) -> Column:
-    counts = type_counts(F.col("as_read")[name])
-    return F.struct(
-        inferred_type(**counts).alias("inferred_type"),
-        (F.count("as_read") - counts["filled_count"]).alias("missing"),
-    )
+    text = F.col("as_read")[name]
+    missing = F.count("as_read") - F.count(text)
+    return F.struct(narrowest_type(text).alias("inferred_type"), missing.alias("missing"))
 
 
 def _publish(
@@ -209,8 +207,7 @@ def _publish(
     with TableStore(fact.sparkSession, target).commit() as commit:
         stored = commit.replace(FACT, counted_fact)
         summaries = audience_summaries(stored) if summarize else {}
-        for name, df in {QUARANTINE: screened.quarantine, **summaries, **(side_tables or {})}.items():
-            commit.replace(name, df)
+        commit.replace_all({QUARANTINE: screened.quarantine, **summaries, **(side_tables or {})})
         report = LoadReport(
             findings.pop("records"), findings.pop("quarantined"), fact_size.get["rows"], findings
         )

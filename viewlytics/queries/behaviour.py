@@ -205,3 +205,14 @@ WITH RECURSIVE uses AS (
 )
 SELECT user_id, min(other) AS group_id, count(*) AS group_size FROM reach GROUP BY user_id
 """
+
+
+def households_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audience of each province in households, beside its count in accounts."""
+    return accounts.households_by_province(tables.view_events(spark, data_dir))
+
+
+HOUSEHOLDS_BY_PROVINCE_SQL = f"""
+SELECT province, count(DISTINCT user_id) AS user_count, count(DISTINCT group_id) AS household_count
+FROM {sql.CLEAN_EVENTS} JOIN ({LINKED_ACCOUNTS_SQL}) USING (user_id) GROUP BY province
+"""

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from viewlytics.analytics import audits, co_viewing, spellings, title_flow
+from viewlytics.operators.summaries import users_by
+from viewlytics.operators.views import fill_views
 from viewlytics.queries import sql
 from viewlytics.sources import tables
 
@@ -60,6 +62,12 @@ def title_variant_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return spellings.match_title_variants(tables.view_events(spark, data_dir))
 
 
+def users_by_unified_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct users of each title, with all its variants counted as one."""
+    events = spellings.unify_titles(tables.view_events(spark, data_dir))
+    return users_by(fill_views(events), "event_type")
+
+
 def co_viewed_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each title, the five others that most of its viewers also watched."""
     return co_viewing.co_viewed_titles(tables.view_events(spark, data_dir))

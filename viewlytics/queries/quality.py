@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from viewlytics.analytics.deliveries import lateness_profile
 from viewlytics.functions.text import location_of
 from viewlytics.operators import limits, quality
 from viewlytics.queries import sql
@@ -191,3 +192,18 @@ SELECT *, count(*) AS row_count FROM (
     FROM damaged_rows
 ) GROUP BY ALL
 """
+
+
+def feed_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each viewing day the feed had delivered after an hour, six, a day and three."""
+    return lateness_profile(tables.view_feed(spark, data_dir))
+
+
+_WITHIN = """count(*) FILTER (received_at BETWEEN event_time AND event_time + INTERVAL @ HOURS)
+             AS within_@h"""
+FEED_LATENESS_PROFILE_SQL = f"""
+SELECT event_time::DATE AS view_day, count(*) AS row_count,
+       count(*) FILTER (received_at < event_time) AS early_rows,
+       {sql.each(_WITHIN, ["1", "6", "24", "72"])}
+FROM view_feed WHERE event_time IS NOT NULL GROUP BY view_day
+"""

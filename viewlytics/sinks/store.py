@@ -15,10 +15,12 @@ one writer at a time.
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -91,6 +93,16 @@ class Commit(Snapshot):
         self._tables[name] = _new_table(df, rows=[self._write(name, df)])
         return self.read(name)
 
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace several independent tables, with their Spark jobs running side by side."""
+        with ThreadPoolExecutor(len(tables)) as pool:
+            writes = [
+                pool.submit(inheritable_thread_target(self._spark)(self.replace), name, df)
+                for name, df in tables.items()
+            ]
+        for write in writes:
+            write.result()
+
     def append(self, name: str, df: DataFrame) -> DataFrame:
         """Add rows to a table, and return them as stored."""
         table = self._tables.setdefault(name, _new_table(df, rows=[]))

@@ -8,9 +8,9 @@ from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
 from viewlytics.scratch import lookup_side, scratch_folder
-from viewlytics.session import shuffle_partitions, unset_settings
 
-LINES_PER_PIECE = 1_000_000
+SMALLEST_PIECE, LARGEST_PIECE = 10_000, 1_000_000
+_BYTES_PARSED_WHILE_OPENING_A_FILE = 64 * 1024
 
 
 @dataclass(frozen=True)
@@ -36,12 +36,26 @@ def read_export(spark: SparkSession, source: str) -> Export:
 
     Large files are read in parallel splits. A file of zero bytes has no line and is not seen.
     """
-    # Unless this is set, the cut into splits follows the number of live executors, and could
-    # differ between the two passes of number_lines.
-    splits = {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}
-    for key, value in unset_settings(spark, splits).items():
-        spark.conf.set(key, value)
-    return number_lines(scan_lines(spark.read, source))
+    scan = scan_lines(_session_with_fixed_splits(spark).read, source)
+    # A union belongs to the session of its first frame, while the scan keeps its own settings.
+    return number_lines(spark.read.schema(scan.schema).parquet().limit(0).union(scan))
+
+
+def _session_with_fixed_splits(spark: SparkSession) -> SparkSession:
+    """A copy of the session that cuts files into the same splits every time.
+
+    By default the cut follows the number of live executors, which can change between two passes.
+    """
+    splits = {
+        "spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.files.openCostInBytes": str(_BYTES_PARSED_WHILE_OPENING_A_FILE),
+    }
+    copy = spark.newSession()
+    inherited = copy.conf.getAll
+    for key, value in (splits | spark.conf.getAll).items():
+        if inherited.get(key) != value:
+            copy.conf.set(key, value)
+    return copy
 
 
 def scan_lines(reader: DataFrameReader | DataStreamReader, source: str) -> DataFrame:
@@ -86,7 +100,7 @@ def number_lines(scan: DataFrame) -> Export:
 
 
 def restore_files(
-    lines: DataFrame, folder: str | None = None, lines_per_piece: int = LINES_PER_PIECE
+    lines: DataFrame, folder: str | None = None, lines_per_piece: int | None = None
 ) -> str:
     """Write an archived export out as CSV files again, and return the new folder that holds them.
 
@@ -95,6 +109,9 @@ def restore_files(
     """
     spark = lines.sparkSession
     folder = folder or f"{scratch_folder(spark, 'export')}/files"
+    if lines_per_piece is None:
+        even_share = lines.count() // (4 * spark.sparkContext.defaultParallelism)
+        lines_per_piece = min(max(even_share, SMALLEST_PIECE), LARGEST_PIECE)
     pieces = lines.withColumn("piece", F.floor((F.col("line_no") - 1) / lines_per_piece))
     headers = (
         pieces.select("file_id", "piece")
@@ -105,7 +122,7 @@ def restore_files(
     (
         pieces.where(F.col("line_no") != 1)
         .unionByName(headers, allowMissingColumns=True)
-        .repartition(shuffle_partitions(spark), "file_id", "piece")
+        .repartition("file_id", "piece")
         .select(F.concat_ws("_", "file_id", "piece").alias("file"), "line_no", "line")
         .sortWithinPartitions("file", F.asc_nulls_first("line_no"))
         .drop("line_no")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewlytics.functions.csv_fields import split_fields, unless_missing, unquote
+from viewlytics.functions.csv_fields import split_values
 from viewlytics.operators.columns import with_column_once
 from viewlytics.operators.quality import inferred_type, type_counts
 from viewlytics.schema import HEADERS
@@ -36,11 +36,9 @@ def profile_column_types(export: Export) -> DataFrame:
     placed = with_layout(export.lines.where(is_record()), export, [])
     counts = type_counts(F.col("value"))
     counted = (
-        with_column_once(placed, "_fields", split_fields(F.col("line")))
+        with_column_once(placed, "_fields", split_values(F.col("line")))
         .where(F.array_size("_fields") <= F.col("_width"))
         .select("file_id", F.posexplode("_fields").alias("position", "value"))
-        .withColumn("value", unquote(F.col("value")))
-        .withColumn("value", unless_missing(F.col("value")))
         .groupBy("file_id", "position")
         .agg(*[count.alias(name) for name, count in counts.items()])
     )

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewlytics.functions.csv_fields import Dialect, is_blank, split_fields, unless_missing, unquote
+from viewlytics.functions.csv_fields import Dialect, is_blank, split_fields, split_values
 from viewlytics.functions.numbers import is_integer_text
 from viewlytics.functions.text import listed_where, named
 from viewlytics.operators.columns import with_column_once
@@ -27,7 +27,7 @@ def is_record() -> Column:
 def header_names(export: Export) -> DataFrame:
     """Each file's column ``names``. A blank or badly quoted header gives none."""
     header = F.col("header")
-    names = F.when(~is_blank(header), F.transform(split_fields(header), lambda f: unquote(f)))
+    names = F.when(~is_blank(header), split_fields(header))
     return export.headers.select("file_id", F.coalesce(names, F.array()).alias("names"))
 
 
@@ -60,11 +60,6 @@ def _shape_fault(width: Column | int) -> Column:
     )
 
 
-def _with_values(df: DataFrame, texts: Mapping[str, Column], markers: Sequence[str]) -> DataFrame:
-    values = {name: unless_missing(named(name), markers) for name in texts}
-    return df.withColumns(dict(texts)).withColumns(values)
-
-
 def records_by_header(
     export: Export,
     mapping: Mapping[str, str] = HEADERS,
@@ -82,8 +77,8 @@ def records_by_header(
     columns = list(mapping.values())
     integers = [name for name in columns if name in integers]
     placed = with_layout(export.lines.where(is_record()), export, list(mapping))
-    split = with_column_once(placed, "_fields", split_fields(F.col("line")))
-    texts = {name: unquote(bound_field(i)) for i, name in enumerate(columns)}
+    split = with_column_once(placed, "_fields", split_values(F.col("line"), markers=markers))
+    values = split.withColumns({name: bound_field(i) for i, name in enumerate(columns)})
 
     absent = listed_where(
         {
@@ -98,7 +93,6 @@ def records_by_header(
         *[F.when(~is_integer_text(named(name)), "bad_number") for name in integers],
     )
     typed = [named(c).try_cast("long").alias(c) if c in integers else named(c) for c in columns]
-    values = _with_values(split, texts, markers)
     return values.select(*PLACE, *typed, "line", reason.alias("reason"))
 
 
@@ -108,12 +102,10 @@ def escaped_records(lines: DataFrame, columns: Sequence[str] = VIEW_COLUMNS) ->
     Fields are bound to ``columns`` by position and stay text; a short record is padded with
     nulls. ``reason`` is null, ``bad_quotes`` or ``too_many_fields``.
     """
-    fields = split_fields(F.col("line"), Dialect.ESCAPED)
+    fields = split_values(F.col("line"), Dialect.ESCAPED)
     split = with_column_once(lines.where(is_record()), "_fields", fields)
-    texts = {name: unquote(F.get("_fields", i), Dialect.ESCAPED) for i, name in enumerate(columns)}
-    return _with_values(split, texts, MISSING_MARKERS).select(
-        *PLACE, *map(named, columns), "line", _shape_fault(len(columns)).alias("reason")
-    )
+    values = [F.get("_fields", i).alias(name) for i, name in enumerate(columns)]
+    return split.select(*PLACE, *values, "line", _shape_fault(len(columns)).alias("reason"))
 
 
 def usable(records: DataFrame) -> DataFrame:

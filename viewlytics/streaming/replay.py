@@ -4,7 +4,6 @@ The job is stopped after each delivery and resumed from its checkpoints for the
 scheduler would run it.
 """
 
-import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -20,7 +19,7 @@ from viewlytics.streaming.runtime import Stream, await_all
 
 Job = Callable[[Stream], Sequence[StreamingQuery]]
 
-ROWS_PER_STATE_PARTITION = 5_000_000
+LEAST_ROWS_PER_PARTITION, MOST_ROWS_PER_PARTITION = 10_000, 5_000_000
 
 
 def split_by_arrival(feed: DataFrame, deliveries: int) -> list[DataFrame]:
@@ -59,6 +58,7 @@ def _new_stream(rows: DataFrame, target: str) -> Stream:
     spark = rows.sparkSession
     inbox = f"{scratch_folder(spark, 'replay')}/inbox"
     Folder(spark, inbox).create()
-    needed = math.ceil(rows.count() / ROWS_PER_STATE_PARTITION)
-    partitions = max(needed, spark.sparkContext.defaultParallelism)
+    size = rows.count()
+    worthwhile = min(size // LEAST_ROWS_PER_PARTITION, spark.sparkContext.defaultParallelism)
+    partitions = max(2, worthwhile, size // MOST_ROWS_PER_PARTITION)
     return Stream(spark, inbox, target, state_partitions=partitions)
