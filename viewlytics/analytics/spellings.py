@@ -93,7 +93,7 @@ def match_title_variants(events: DataFrame) -> DataFrame:
 
 
 def _padded_titles(titles: DataFrame) -> DataFrame:
-    """The titles that are another title, the separator and a long tail. The shortest stem wins."""
+    """The titles that are another title, the separator and a long tail. The longest stem wins."""
     parts = F.split("title", PADDING_SEPARATOR)
     stems = (
         titles.where(F.col("title").contains(PADDING_SEPARATOR))
@@ -103,7 +103,9 @@ def _padded_titles(titles: DataFrame) -> DataFrame:
         .select("folded", "kept", _folded(F.col("stem")).alias("stem"))
     )
     wholes = titles.select(F.col("folded").alias("stem"), F.col("title").alias("whole_title"))
-    best = best_per_key(stems.join(wholes, "stem"), ["folded"], [F.asc("kept")])
+    found = stems.join(wholes, "stem")
+    unpadded = found.join(found.select(F.col("folded").alias("stem")), "stem", "anti")
+    best = best_per_key(unpadded, ["folded"], [F.desc("kept")])
     return best.select("folded", "whole_title", F.lit("padded").alias("match_kind"))
 
 

@@ -28,18 +28,23 @@ def segment_viewers(events: DataFrame, segments: int = 4, starts: int = 3) -> Da
     weighted by its users.
     """
     users = checkpoint(day_part_shares(events))
-    assembler = VectorAssembler(inputCols=list(SHARES), outputCol="features")
-    mixes = checkpoint(assembler.transform(users.groupBy(*SHARES).count()))
-    if mixes.isEmpty():
-        return users.withColumn("segment", F.lit(0))
-    trainer = KMeans(k=segments, weightCol="count", maxIter=100, tol=1e-3)
-    models = [trainer.fit(mixes, {trainer.seed: seed}) for seed in range(starts)]
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    centres = sorted(best.clusterCenters(), key=lambda centre: centre @ np.arange(len(SHARES)))
-    distances = F.array(*map(_squared_distance, centres))
+    centres = _find_centres(users.groupBy(*SHARES).count(), segments, starts)
+    centres.sort(key=lambda centre: centre @ np.arange(len(SHARES)))
+    distances = F.array(*map(_squared_distance, centres)).cast("array<double>")
     nearest = F.array_position(distances, F.array_min(distances)) - 1
     return users.withColumn("segment", nearest.cast("int"))
 
 
+def _find_centres(mixes: DataFrame, segments: int, starts: int) -> list[np.ndarray]:
+    assembler = VectorAssembler(inputCols=list(SHARES), outputCol="features")
+    points = checkpoint(assembler.transform(mixes))
+    first_points = points.take(segments + 1)
+    if len(first_points) <= segments:
+        return [row.features.toArray() for row in first_points]
+    trainer = KMeans(k=segments, weightCol="count", maxIter=100, tol=1e-3)
+    models = [trainer.fit(points, {trainer.seed: seed}) for seed in range(starts)]
+    return min(models, key=lambda model: model.summary.trainingCost).clusterCenters()
+
+
 def _squared_distance(centre: np.ndarray) -> Column:
     return sum((F.col(name) - float(at)) ** 2 for name, at in zip(SHARES, centre, strict=True))

@@ -26,7 +26,7 @@ from viewlytics.operators.dedup import keep_latest
 from viewlytics.operators.numbering import assign_ids
 from viewlytics.operators.packed import recover_records
 from viewlytics.operators.quality import narrowest_type, quality_gate
-from viewlytics.operators.summaries import audience_summaries
+from viewlytics.operators.summaries import SUMMARY_TABLES, audience_summaries
 from viewlytics.operators.views import fill_views, with_event_time
 from viewlytics.plans.screening import Screened, as_records, screen
 from viewlytics.schema import (
@@ -205,6 +205,8 @@ def _publish(
     findings = Row(**screened.counts, **(checks or {})).asDict(recursive=True)
     counted_fact, fact_size = observed(fact, rows=F.count("*"))
     with TableStore(fact.sparkSession, target).commit() as commit:
+        # What another kind of load derived from the earlier fact table goes with that table.
+        commit.drop(SUSPECTS, *SUMMARY_TABLES)
         stored = commit.replace(FACT, counted_fact)
         summaries = audience_summaries(stored) if summarize else {}
         commit.replace_all({QUARANTINE: screened.quarantine, **summaries, **(side_tables or {})})

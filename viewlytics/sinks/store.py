@@ -103,6 +103,11 @@ class Commit(Snapshot):
         for write in writes:
             write.result()
 
+    def drop(self, *names: str) -> None:
+        """Take tables out of the store, if it has them. Their files stay."""
+        for name in names:
+            self._tables.pop(name, None)
+
     def append(self, name: str, df: DataFrame) -> DataFrame:
         """Add rows to a table, and return them as stored."""
         table = self._tables.setdefault(name, _new_table(df, rows=[]))

@@ -53,7 +53,8 @@ def _session_with_fixed_splits(spark: SparkSession) -> SparkSession:
     copy = spark.newSession()
     inherited = copy.conf.getAll
     for key, value in (splits | spark.conf.getAll).items():
-        if inherited.get(key) != value:
+        is_file_system_setting = not key.startswith("spark.")
+        if inherited.get(key) != value and (is_file_system_setting or copy.conf.isModifiable(key)):
             copy.conf.set(key, value)
     return copy
 
