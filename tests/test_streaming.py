@@ -59,7 +59,7 @@ def test_a_view_is_remembered_just_as_long_as_a_repeat_can_be_on_time(stream):
     send({"event_time": after(days=5)})
     views, _ = send({"event_time": after(days=5)}, view | {"received_at": after(days=5)})
 
-    stored = rows(stream.appended("views"), "event_time", "play_time_ms")
+    stored = rows(stream.store.read("views"), "event_time", "play_time_ms")
     assert stored == Counter([(NOON, 1000), (NOON, 5), (day_later, 1000), (after(days=5), 1000)])
     assert rows(stream.appended(ingest.SET_ASIDE), "event_time", "reason") == {(NOON, "late"): 1}
     assert views.lastProgress.stateOperators[0].numRowsTotal == 1

@@ -38,6 +38,11 @@ class Folder:
         entries = self._files.listStatus(self._resolve(name))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def last_name(self, pattern: str) -> str | None:
+        """The name of the last entry, in sorted order, that a glob matches, if there is one."""
+        entries = self._files.globStatus(self._resolve(pattern))
+        return entries[-1].getPath().getName() if entries else None
+
     def size(self, name: str = "") -> int:
         """The bytes in all files below a subfolder."""
         return self._files.getContentSummary(self._resolve(name)).getLength()

@@ -63,3 +63,8 @@ def clipped(number: Column, low: int | None = None, high: int | None = None) ->
     if low is not None:
         result = F.when(number < low, low).otherwise(result)
     return result
+
+
+def total(number: Column) -> Column:
+    """An aggregate: the sum, which is 0 and not null over no values."""
+    return F.coalesce(F.sum(number), F.lit(0))

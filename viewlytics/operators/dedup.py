@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewlytics.functions.text import named
+from viewlytics.functions.times import epoch
 from viewlytics.operators.skew import repeat_rows
 from viewlytics.operators.timeline import accumulate, walk_histories
 
@@ -53,6 +54,26 @@ def latest_first(time: str, ties: Sequence[str], nulls_first: bool = True) -> li
     return [newest, *[named(name).asc_nulls_last() for name in ties]]
 
 
+def earliest_row(time: str, ties: Sequence[str]) -> Column:
+    """An aggregate: the struct of ``time`` and ``ties`` that :func:`earliest_first` prefers."""
+    return _least_row(named(time).isNull(), [time, *ties])
+
+
+def latest_row(time: str, ties: Sequence[str]) -> Column:
+    """An aggregate: the struct of ``time`` and ``ties`` that :func:`latest_first` prefers.
+
+    Unlike a window, it can stand beside other aggregates and run on a stream. The ``ties`` must
+    have been filled, since a null among them would win.
+    """
+    return _least_row(epoch() - named(time), [time, *ties])
+
+
+def _least_row(lead: Column, columns: Sequence[str]) -> Column:
+    """Structs compare field by field with null first, so ``lead`` decides and then ``columns``."""
+    least = F.min(F.struct(lead, *map(named, columns)))
+    return F.struct(*[least[name].alias(name) for name in columns])
+
+
 def _ties(df: DataFrame, keys: Sequence[str], time: str) -> list[str]:
     return [name for name in df.columns if name != time and name not in keys]
 

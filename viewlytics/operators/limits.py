@@ -30,7 +30,9 @@ def limit_breaches(schema: StructType) -> dict[str, Column]:
         if field.dataType == IntegerType():
             breaches[field.name] = ~value.between(INT_MIN, INT_MAX)
         elif field.dataType == StringType():
-            breaches[field.name] = F.length(value) > MAX_TEXT_LENGTH
+            # The size in bytes is known at once and clears nearly every value.
+            many_bytes = F.octet_length(value) > MAX_TEXT_LENGTH
+            breaches[field.name] = many_bytes & (F.length(value) > MAX_TEXT_LENGTH)
     return breaches
 
 

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewlytics.functions.numbers import is_integer_text, is_number_text, is_whole_number
+from viewlytics.functions.numbers import is_integer_text, is_number_text, is_whole_number, total
 from viewlytics.functions.text import named
 from viewlytics.functions.times import (
     EXPORT_FORMATS,
@@ -38,10 +38,6 @@ def null_cells(columns: Sequence[str]) -> Column:
     return sum((named(name).isNull().cast("long") for name in columns), F.lit(0))
 
 
-def _total(value: Column) -> Column:
-    return F.coalesce(F.sum(value), F.lit(0))
-
-
 def _row_per_column(df: DataFrame, measures: Mapping[str, Mapping[str, Column]]) -> DataFrame:
     """Aggregate the measures of all columns in one pass, then turn each column into a row."""
     entries = [
@@ -58,12 +54,12 @@ def row_count(df: DataFrame) -> DataFrame:
 
 def duplicate_count(df: DataFrame) -> DataFrame:
     """One row: how many rows exact deduplication would remove. Null equals null."""
-    return count_copies(df).agg(_total(F.col("copies") - 1).alias("duplicate_count"))
+    return count_copies(df).agg(total(F.col("copies") - 1).alias("duplicate_count"))
 
 
 def missing_cell_count(df: DataFrame) -> DataFrame:
     """One row: the number of nulls over all columns."""
-    return df.agg(_total(null_cells(df.columns)).alias("missing_cell_count"))
+    return df.agg(total(null_cells(df.columns)).alias("missing_cell_count"))
 
 
 def invalid_timestamp_count(

@@ -1,6 +1,6 @@
 """Tools for keys and groups of copies that are too large for one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,33 +9,44 @@ from viewlytics.functions.text import named, quoted_name
 from viewlytics.session import shuffle_partitions
 
 SAMPLE_FRACTION = 0.01
-BUSY_KEY_ROWS = 2_000
-MOST_BUSY_KEYS = 10_000
+LEAST_BUSY_KEY_ROWS = 2_000
 COPIES_PER_CHUNK = 50_000
 
 
 def split_busy_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary keys, and those of the busiest keys or ``None`` if no key is busy.
+    """The rows of ordinary keys, and those of busy keys or ``None`` if no key is busy.
 
-    The split rests on a sample of the key columns, and only decides which of two equivalent plans
-    a key gets. At most ``MOST_BUSY_KEYS`` hashes are collected; a key that misses that cut holds
-    a tiny share of the rows.
+    A key is busy if it would fill half of a shuffle partition on its own, so there are at most two
+    per partition. That is judged on a sample of the key columns, and only decides which of two
+    equivalent plans a key gets: every row is in one of the two frames.
     """
+    most_keys = 2 * shuffle_partitions(df.sparkSession)
     key_hash = f"xxhash64({', '.join(quoted_name(key) for key in keys)})"
-    busiest = (
-        df.sample(SAMPLE_FRACTION, seed=0)
-        .groupBy(F.expr(key_hash).alias("key_hash"))
-        .count()
-        .where(F.col("count") >= BUSY_KEY_ROWS * SAMPLE_FRACTION)
-        .orderBy(F.desc("count"))
-        .take(MOST_BUSY_KEYS)
-    )
-    if not busiest:
+    sample = df.sample(SAMPLE_FRACTION, seed=0).select(F.expr(key_hash).alias("key_hash"))
+    # The roll-up adds the size of the whole sample under the key null.
+    counts = sample.rollup("key_hash").count().orderBy(F.desc("count"))
+    sampled = dict(counts.take(most_keys + 1))
+    least = max(sampled.pop(None, 0) / most_keys, LEAST_BUSY_KEY_ROWS * SAMPLE_FRACTION)
+    busy = [f"{value}L" for value, rows in sampled.items() if rows >= least]
+    if not busy:
         return df, None
-    is_busy = F.expr(f"{key_hash} IN ({', '.join(f'{row.key_hash}L' for row in busiest)})")
+    is_busy = F.expr(f"{key_hash} IN ({', '.join(busy)})")
     return df.where(~is_busy), df.where(is_busy)
 
 
+def summarise_per_key(
+    df: DataFrame, keys: Sequence[str], summarise: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply ``summarise``, a chain of groupings that all include ``keys``, with one shuffle.
+
+    The rows of ordinary keys are partitioned by ``keys`` once, and every grouping reuses that. Only
+    busy keys are shuffled for each grouping, which spreads them by the other grouping columns.
+    """
+    quiet, busy = split_busy_keys(df, keys)
+    summary = summarise(quiet.repartition(*map(named, keys)))
+    return summary if busy is None else summary.unionByName(summarise(busy))
+
+
 def repeat_rows(df: DataFrame, copies: str, index: str) -> DataFrame:
     """Repeat each row as often as its ``copies`` column says, numbered from 0 in ``index``.
 

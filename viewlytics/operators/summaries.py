@@ -1,9 +1,9 @@
-"""The audience summaries of a fact table."""
+"""Counting users: the audience summaries of a fact table, and what each user has rows of."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The summary tables, and the column by which each one counts users.
@@ -44,3 +44,23 @@ def stack_summaries(summaries: Mapping[str, DataFrame]) -> DataFrame:
         for table, df in summaries.items()
     ]
     return reduce(DataFrame.unionByName, stacked)
+
+
+def per_user_and_facet(df: DataFrame, facets: Sequence[str], **aggregates: Column) -> DataFrame:
+    """Group by ``user_id`` and each one of the ``facets`` columns in turn, all in one pass.
+
+    ``facet`` names the column that a row is grouped by; the other facets are null in it. That is
+    what grouping sets give, but they would forget that ``df`` is partitioned by user already.
+    """
+    groups = [
+        F.struct(
+            F.lit(facet).alias("facet"),
+            *[F.when(F.lit(name == facet), F.col(name)).alias(name) for name in facets],
+        )
+        for facet in facets
+    ]
+    return (
+        df.select(*df.drop(*facets).columns, F.inline(F.array(*groups)))
+        .groupBy("user_id", "facet", *facets)
+        .agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()])
+    )

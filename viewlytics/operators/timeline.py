@@ -102,17 +102,16 @@ def merge_intervals(
     With ``split`` they are merged within each hour first, which leaves about one interval per
     ``gap_seconds`` of history for the final merge.
     """
+    if gap_seconds <= 0:
+        raise ValueError("gap_seconds must be positive")
     merged = [F.max(end).alias(end), *[F.sum(name).alias(name) for name in totals]]
     if split:
         by_start = df.groupBy(*keys, start).agg(*merged).withColumn("_hour", hour_start(start))
         hourly = [*keys, "_hour"]
         df = merge_intervals(by_start, hourly, start, end, gap_seconds, totals, split=False)
-    in_order = Window.partitionBy(*keys).orderBy(start)
-    reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    continues = F.col(start) <= reached + seconds(gap_seconds)
+    reach = (F.col(end) - F.col(start) + seconds(gap_seconds)).cast("decimal(18, 6)")
     return (
-        df.withColumn("_opens_at", F.when(continues, None).otherwise(F.col(start)))
-        .withColumn("_opened_at", F.max("_opens_at").over(in_order))
-        .groupBy(*keys, F.col("_opened_at").alias(start))
-        .agg(*merged)
+        df.groupBy(*keys, F.session_window(start, F.make_interval(secs=reach)))
+        .agg(F.min(start).alias(start), *merged)
+        .drop("session_window")
     )

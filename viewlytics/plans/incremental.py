@@ -18,7 +18,13 @@ from viewlytics.operators.views import (
     with_event_time,
 )
 from viewlytics.schema import VIEW_KEY
-from viewlytics.scratch import checkpoint, lookup_side
+from viewlytics.scratch import (
+    broadcast_if_small,
+    checkpoint,
+    checkpoint_measured,
+    lookup_side,
+    weight,
+)
 from viewlytics.sinks.store import Commit, TableStore, replace_table
 
 LATEST_VIEWS = "latest_views"
@@ -37,17 +43,18 @@ def winning_changes(
     The struct ``beaten`` is that stored row, or null for a new key. Keys must not be null. The
     stored table is only filtered by the delivery's keys, so it is not shuffled while they are few.
     """
-    stored = commit.read_or_empty(table, delivery).select(*delivery.columns)
-    touched = stored.join(lookup_side(delivery.select(*keys).distinct()), list(keys), "semi")
-    rivals = touched.withColumn("_new", F.lit(False)).unionByName(
-        best_per_key(delivery, keys, order).withColumn("_new", F.lit(True))
+    best, row = best_per_key(delivery, keys, order), F.struct(*delivery.columns)
+    if not commit.has(table):
+        return best.withColumn("beaten", F.when(F.lit(False), row))
+    best, measured = checkpoint_measured(best, size=weight(*keys))
+    delivered_keys = broadcast_if_small(best.select(*keys), measured["size"])
+    touched = commit.read(table).join(delivered_keys, list(keys), "semi")
+    rivals = touched.select(*delivery.columns, F.lit(False).alias("_new")).unionByName(
+        best.withColumn("_new", F.lit(True))
     )
     best_first = Window.partitionBy(*keys).orderBy(*order, "_new")
     ranked = rivals.withColumns(
-        {
-            "_rank": F.row_number().over(best_first),
-            "beaten": F.lead(F.struct(*delivery.columns)).over(best_first),
-        }
+        {"_rank": F.row_number().over(best_first), "beaten": F.lead(row).over(best_first)}
     )
     return ranked.where(F.col("_new") & (F.col("_rank") == 1)).drop("_new", "_rank")
 

@@ -2,6 +2,10 @@
 
 Each load replaces its tables in the store at ``target`` in a single commit. A rerun never appends,
 and a run that fails or is stopped raises its error and leaves the earlier tables as they were.
+
+The fact table is called ``views``. ``quarantine`` has every record that could not be stored, with
+its place, a reason and its raw line: the records of files that lack a needed header, unreadable
+records, and records with a number beyond 32 bits or a text over 255 characters.
 """
 
 import logging
@@ -11,8 +15,9 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
+from viewlytics.functions.numbers import total
 from viewlytics.functions.text import listed_where
 from viewlytics.operators.cleaning import (
     clip_range,
@@ -21,14 +26,15 @@ from viewlytics.operators.cleaning import (
     fill_constant,
     parse_timestamp_or_default,
 )
-from viewlytics.operators.columns import computed_apart, require_columns
-from viewlytics.operators.dedup import keep_latest
+from viewlytics.operators.columns import computed_apart, project_columns, require_columns
+from viewlytics.operators.dedup import latest_row
+from viewlytics.operators.limits import conform_schema
 from viewlytics.operators.numbering import assign_ids
 from viewlytics.operators.packed import recover_records
 from viewlytics.operators.quality import narrowest_type, quality_gate
 from viewlytics.operators.summaries import SUMMARY_TABLES, audience_summaries
-from viewlytics.operators.views import fill_views, with_event_time
-from viewlytics.plans.screening import Screened, as_records, screen
+from viewlytics.operators.views import fill_views, timed_views, with_event_time
+from viewlytics.plans.screening import Screened, as_records, is_accepted, judge, stage
 from viewlytics.schema import (
     AUDIENCE_FACT,
     FIRST_VIEW_FACT,
@@ -70,29 +76,39 @@ def load_first_views(
 ) -> LoadReport:
     """Check the quality of a CSV export, and store when each user first saw a title on a device.
 
-    Records without a usable time are dropped, missing key values become 0, and ids are clipped to
-    their valid range. An export without a sound record fails before anything is written.
+    A file needs only the headers for user, time, device and title. Records without a usable time
+    are dropped, missing key values become 0, and ids are clipped to their valid range. The findings
+    are those of :func:`~viewlytics.operators.quality.quality_gate`. An export without a sound
+    record fails before anything is written.
     """
-    required = (*VIEW_KEY, "start_watching")
-    records = records_by_header(read_export(spark, source), mapping, required=required)
-    as_read = F.when(F.col("reason").isNull(), F.struct(*mapping.values()))
-    timed = with_event_time(computed_apart(records).withColumn("as_read", as_read))
-    cleaned = clip_range(fill_constant(timed, 0, VIEW_KEY), "user_id", 0, MAX_USER_ID)
-    screened = screen(cleaned, FIRST_VIEW_FACT, PLACE, extra=["as_read"])
-    sound = screened.staged.where(F.col("as_read").isNotNull()).select("as_read.*")
-    checks = quality_gate(sound).first().asDict()
+    columns = list(mapping.values())
+    records = records_by_header(
+        read_export(spark, source), mapping, required=(*VIEW_KEY, "start_watching")
+    ).withColumn("sound", F.col("reason").isNull())
+    # Ids are clipped later, so only the two texts can be too large.
+    texts = StructType([FIRST_VIEW_FACT["session_id"], FIRST_VIEW_FACT["event_type"]])
+    screened = stage(judge(records, texts, PLACE, extra=[*columns, "sound"]), with_ids=False)
+    checks = quality_gate(project_columns(screened.staged.where("sound"), columns)).first()
+
+    filled = fill_constant(timed_views(screened.accepted), 0, VIEW_KEY)
     first_views = (
-        screened.accepted.where(F.col("event_time").isNotNull())
+        clip_range(filled, "user_id", 0, MAX_USER_ID)
         .groupBy(*VIEW_KEY)
         .agg(F.min("event_time").alias("event_time"))
     )
-    return _publish(target, assign_ids(first_views), screened, checks=checks)
+    fact = conform_schema(assign_ids(first_views), _with_id(FIRST_VIEW_FACT))
+    return _publish(target, fact, screened, checks=checks.asDict())
 
 
 def load_latest_views(
     spark: SparkSession, source: str, target: str, mapping: Mapping[str, str] = HEADERS
 ) -> LoadReport:
-    """Clean a CSV export, and store each user's latest view of a title on a device."""
+    """Clean a CSV export, and store each user's latest view of a title on a device.
+
+    Missing text becomes ``unknown``, missing or negative numbers 0, and the title-cased places are
+    stored as one ``location``. An invalid time stays null, is warned about, and counts as the
+    latest. Ties on time go to the smallest other columns, from left to right.
+    """
     records = records_by_header(read_export(spark, source), mapping, required=VIEW_COLUMNS)
     return _load_latest(records, LATEST_VIEW_FACT, PLACE, target, summarize=False)
 
@@ -102,15 +118,19 @@ def load_audience_report(
 ) -> LoadReport:
     """The main job: store the latest views of a CSV export and count their users.
 
-    The fact table keeps province and city beside the location; ``users_by_province`` and
-    ``users_by_content_type`` are made from it as stored.
+    The rules are those of :func:`load_latest_views`, but the fact table keeps province and city
+    beside the location. ``users_by_province`` and ``users_by_content_type`` are made from it as
+    stored, so a user counts where their latest views are, not everywhere they ever watched.
     """
     records = records_by_header(read_export(spark, source), mapping, required=VIEW_COLUMNS)
     return _load_latest(records, AUDIENCE_FACT, PLACE, target, summarize=True)
 
 
 def load_audience_fact(events: DataFrame, target: str, summarize: bool = False) -> LoadReport:
-    """Store the main job's fact table from events that have been read already."""
+    """Store the main job's fact table from events that have been read already.
+
+    Raises ``ValueError``, naming the column, if one of the nine is absent.
+    """
     return _load_latest(as_records(events, VIEW_COLUMNS), AUDIENCE_FACT, (), target, summarize)
 
 
@@ -119,35 +139,34 @@ def load_damaged_export(
 ) -> LoadReport:
     """Store every readable record of a damaged CSV export, forcing values into their types.
 
-    The findings give each column's inferred type and missing values, and ``suspect_records``
-    lists the records that are incomplete or have a quote in their id. A packed record loads as
-    user 0 unless ``recover`` is set.
+    Numbers are cut toward zero or else become 0, a time in any but the usual format becomes
+    1970-01-01, missing text stays null, and repeats stay. A packed record loads as user 0 unless
+    ``recover`` is set. The findings give each column's inferred type and missing values, and
+    ``suspect_records`` lists the records that are incomplete or have a quote in their id.
     """
     records = escaped_records(read_export(spark, source).lines)
     readable = F.col("reason").isNull()
     missing = listed_where({name: F.col(name).isNull() for name in VIEW_COLUMNS})
-    inspected = records.withColumns(
-        {
-            "as_read": F.when(readable, F.struct(*VIEW_COLUMNS)),
-            "missing_columns": F.when(readable, missing),
-            "quoted_id": F.when(readable & F.col("user_id").contains('"'), True).otherwise(False),
-        }
-    )
-    signs = ["missing_columns", "quoted_id"]
+    signs = {
+        "missing_columns": F.when(readable, missing),
+        "quoted_id": F.when(readable & F.col("user_id").contains('"'), True).otherwise(False),
+    }
+    profile = [_profile(F.col(name), readable).alias(name) for name in VIEW_COLUMNS]
+    profiled, columns = observed(records, columns=F.struct(*profile))
+    cleaned = _force_into_types(profiled.withColumns(signs), recover)
+
     incomplete = F.col("missing_columns") != ""
-    screened = screen(
-        _force_into_types(inspected, recover),
-        AUDIENCE_FACT,
-        PLACE,
-        extra=signs,
+    screened = stage(
+        judge(cleaned, AUDIENCE_FACT, PLACE, extra=[*PLACE, *signs, "recovered"]),
+        with_ids=True,
         incomplete_records=F.count_if(incomplete),
         quoted_ids=F.count_if("quoted_id"),
-        recovered=_stored_where(F.col("recovered")),
-        columns=F.struct(*[_column_profile(name).alias(name) for name in VIEW_COLUMNS]),
+        recovered=F.count_if(is_accepted() & F.col("recovered")),
     )
     suspects = screened.staged.where(incomplete | F.col("quoted_id")).select(*PLACE, *signs)
+    fact = conform_schema(screened.accepted, _with_id(AUDIENCE_FACT))
     side_tables = {SUSPECTS: suspects.hint("rebalance")}
-    return _publish(target, assign_ids(screened.accepted), screened, summarize, side_tables)
+    return _publish(target, fact, screened, summarize, side_tables, checks=columns.get)
 
 
 def load_damaged_rows(
@@ -155,43 +174,59 @@ def load_damaged_rows(
 ) -> LoadReport:
     """Store a damaged export that has been read already, keyed by its ``row_id``.
 
-    With ``recover``, packed records are stored with their real values and flagged ``recovered``.
+    Values are forced into their types as in :func:`load_damaged_export`. With ``recover``, packed
+    records are stored with their real values and flagged ``recovered``.
     """
     row_id = require_columns(rows, ["row_id"]).schema["row_id"]
     schema = StructType([row_id, *AUDIENCE_FACT, StructField("recovered", BooleanType())])
     cleaned = _force_into_types(as_records(rows, VIEW_COLUMNS), recover)
-    screened = screen(cleaned, schema, ["row_id"], recovered=_stored_where(F.col("recovered")))
-    return _publish(target, screened.accepted, screened, summarize)
+    recovered = F.count_if(is_accepted() & F.col("recovered"))
+    screened = stage(judge(cleaned, schema, ["row_id"]), with_ids=False, recovered=recovered)
+    return _publish(target, conform_schema(screened.accepted, schema), screened, summarize)
 
 
-def _stored_where(condition: Column) -> Column:
-    return F.count_if(F.col("reason").isNull() & condition)
+def _with_id(schema: StructType) -> StructType:
+    return StructType([StructField("id", LongType()), *schema])
 
 
 def _load_latest(
     records: DataFrame, schema: StructType, place: Sequence[str], target: str, summarize: bool
 ) -> LoadReport:
     cleaned = derive_location(fill_views(with_event_time(computed_apart(records))))
-    untimed = _stored_where(F.col("event_time").isNull())
-    screened = screen(cleaned, schema, place, invalid_times=untimed)
+    ties = [name for name in schema.names if name not in (*VIEW_KEY, "event_time")]
+    # With its fault in the key, a faulty record competes with no other and reaches the quarantine.
+    latest = (
+        judge(cleaned, schema, place)
+        .groupBy(*VIEW_KEY, "fault")
+        .agg(
+            latest_row("event_time", ties).alias("latest"),
+            F.sum("records").alias("records"),
+            F.count_if(F.col("event_time").isNull()).alias("untimed"),
+        )
+        .select(*VIEW_KEY, "latest.*", "fault", "records", "untimed")
+    )
+    invalid_times = total(F.when(is_accepted(), F.col("untimed")))
+    screened = stage(latest, with_ids=True, invalid_times=invalid_times)
     if screened.counts["invalid_times"]:
         log.warning("%(invalid_times)d records have no valid time; it stays null", screened.counts)
-    latest = keep_latest(screened.accepted, VIEW_KEY, "event_time")
-    return _publish(target, assign_ids(latest), screened, summarize)
+    fact = conform_schema(screened.accepted, _with_id(schema))
+    return _publish(target, fact, screened, summarize)
 
 
 def _force_into_types(records: DataFrame, recover: bool) -> DataFrame:
-    records = recover_records(records) if recover else records.withColumn("recovered", F.lit(False))
+    rows = recover_records(records) if recover else records.withColumn("recovered", F.lit(False))
     # A number beyond 64 bits stays too large, so that it is quarantined and not stored as 0.
-    numeric = coerce_integer(computed_apart(records), NUMBER_COLUMNS, overflow=LONG_MAX)
+    numeric = coerce_integer(computed_apart(rows), NUMBER_COLUMNS, overflow=LONG_MAX)
     timed = parse_timestamp_or_default(computed_apart(numeric), "start_watching")
     return derive_location(timed.withColumnRenamed("start_watching", "event_time"))
 
 
-def _column_profile(name: str) -> Column:
-    text = F.col("as_read")[name]
-    missing = F.count("as_read") - F.count(text)
-    return F.struct(narrowest_type(text).alias("inferred_type"), missing.alias("missing"))
+def _profile(text: Column, readable: Column) -> Column:
+    """An aggregate: the type and the missing values of one column, over the readable records."""
+    return F.struct(
+        narrowest_type(F.when(readable, text)).alias("inferred_type"),
+        F.count_if(readable & text.isNull()).alias("missing"),
+    )
 
 
 def _publish(
@@ -203,6 +238,7 @@ def _publish(
     checks: Mapping[str, Any] | None = None,
 ) -> LoadReport:
     findings = Row(**screened.counts, **(checks or {})).asDict(recursive=True)
+    records, quarantined = findings.pop("records"), findings.pop("quarantined")
     counted_fact, fact_size = observed(fact, rows=F.count("*"))
     with TableStore(fact.sparkSession, target).commit() as commit:
         # What another kind of load derived from the earlier fact table goes with that table.
@@ -210,9 +246,7 @@ def _publish(
         stored = commit.replace(FACT, counted_fact)
         summaries = audience_summaries(stored) if summarize else {}
         commit.replace_all({QUARANTINE: screened.quarantine, **summaries, **(side_tables or {})})
-        report = LoadReport(
-            findings.pop("records"), findings.pop("quarantined"), fact_size.get["rows"], findings
-        )
+        report = LoadReport(records, quarantined, fact_size.get["rows"], findings)
         commit.notes["load"] = asdict(report)
     log.info("loaded %s: %s", target, report)
     return report

@@ -45,7 +45,7 @@ SELECT {sql.KEY}, event_time, {_VALUES} FROM {sql.latest(_CLEAN_FEED, _VALUES)}
 
 def stream_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's on-time views without their repeated deliveries."""
-    return _replay(spark, data_dir, ingest.drop_repeats).appended(FACT)
+    return _replay(spark, data_dir, ingest.drop_repeats).store.read(FACT)
 
 
 STREAM_DROP_REPEATS_SQL = f"""

@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from viewlytics.filesystem import Folder
+from viewlytics.functions.numbers import total
+from viewlytics.functions.text import named
 from viewlytics.session import is_local
 
 BROADCAST_LIMIT_SETTING = "spark.viewlytics.broadcastLimitBytes"
@@ -63,15 +65,23 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
-def lookup_side(df: DataFrame) -> DataFrame:
-    """Prepare the lookup side of a many-to-one join.
+def weight(*columns: str) -> Column:
+    """An aggregate: about how many bytes ``columns`` would take up in a broadcast table."""
+    row_bytes = F.octet_length(F.struct(*map(named, columns)).cast("string"))
+    return total(row_bytes + _FIELD_OVERHEAD_BYTES * len(columns))
+
+
+def broadcast_if_small(df: DataFrame, size: int) -> DataFrame:
+    """Choose how to join a lookup table whose :func:`weight` was found to be ``size``.
 
-    The frame is computed once and weighed. Within the broadcast limit it is broadcast, so the
-    other side is not shuffled at all. Beyond it, the join merges two plain shuffles, the shape
-    in which adaptive execution can split a hot key over many tasks.
+    Within the broadcast limit it is broadcast, so the other side is not shuffled at all. Beyond
+    it, the join merges two plain shuffles, the shape in which adaptive execution can split a hot
+    key over many tasks.
     """
-    row_bytes = F.octet_length(F.struct("*").cast("string"))
-    overhead = _FIELD_OVERHEAD_BYTES * len(df.columns)
-    stored, measured = checkpoint_measured(df, size=F.sum(row_bytes + overhead))
-    fits = (measured["size"] or 0) <= broadcast_limit(df.sparkSession)
-    return stored.hint("broadcast" if fits else "merge")
+    return df.hint("broadcast" if size <= broadcast_limit(df.sparkSession) else "merge")
+
+
+def lookup_side(df: DataFrame) -> DataFrame:
+    """Compute and weigh the lookup side of a many-to-one join, for :func:`broadcast_if_small`."""
+    stored, measured = checkpoint_measured(df, size=weight(*df.columns))
+    return broadcast_if_small(stored, measured["size"])

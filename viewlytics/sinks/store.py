@@ -156,8 +156,8 @@ class TableStore:
         self._spark, self._folder = spark, Folder(spark, root)
 
     def _version(self) -> int:
-        names = [name for name in self._folder.names(_MANIFESTS) if name.endswith(".json")]
-        return max((int(name.removesuffix(".json")) for name in names), default=0)
+        latest = self._folder.last_name(f"{_MANIFESTS}/*.json")
+        return int(latest.removesuffix(".json")) if latest else 0
 
     def snapshot(self) -> Snapshot:
         """The current tables. They stay consistent with each other while later commits happen."""

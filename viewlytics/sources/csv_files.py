@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
 from viewlytics.functions.csv_fields import unless_missing
-from viewlytics.functions.text import named
 from viewlytics.operators.columns import project_columns
 from viewlytics.operators.quality import EmptyInputError, type_profile
 from viewlytics.schema import HEADERS, MISSING_MARKERS, NUMBER_COLUMNS, VIEW_COLUMNS

@@ -79,14 +79,14 @@ def number_lines(scan: DataFrame) -> Export:
     serial = scan.withColumn("serial", F.monotonically_increasing_id())
     through_split = F.sum("lines").over(Window.partitionBy("file_id").orderBy("split_start"))
     splits = lookup_side(
-        serial.groupBy("file_id", "split_start")
+        serial.withColumn("line", F.when(F.col("split_start") == 0, F.col("line")))
+        .groupBy("file_id", "split_start")
         .agg(
             F.count("*").alias("lines"),
             F.min("serial").alias("first"),
             F.max("serial").alias("last"),
             F.min_by("line", "serial").alias("header"),
         )
-        .withColumn("header", F.when(F.col("split_start") == 0, F.col("header")))
         .withColumn("shift", through_split - F.col("last"))
     )
     as_counted = F.col("serial").between(F.col("first"), F.col("last"))
@@ -120,15 +120,17 @@ def restore_files(
         .join(lines.where(F.col("line_no") == 1), "file_id", "left")
         .select("file_id", "piece", F.coalesce("line", F.lit("")).alias("line"))
     )
+    # A reader takes one carriage return as part of the line end, so a line's own needs another.
+    line = F.concat("line", F.when(F.col("line").endswith("\r"), "\r").otherwise(""))
     (
         pieces.where(F.col("line_no") != 1)
         .unionByName(headers, allowMissingColumns=True)
         .repartition("file_id", "piece")
-        .select(F.concat_ws("_", "file_id", "piece").alias("file"), "line_no", "line")
+        .select(F.concat_ws("_", "file_id", "piece").alias("file"), "line_no", line.alias("line"))
         .sortWithinPartitions("file", F.asc_nulls_first("line_no"))
         .drop("line_no")
         .write.partitionBy("file")
-        .text(folder, lineSep="\r\n")
+        .text(folder, lineSep="\n")
     )
     return folder
 

@@ -12,6 +12,7 @@ from viewlytics.functions.numbers import is_integer_text
 from viewlytics.functions.text import listed_where, named
 from viewlytics.operators.columns import with_column_once
 from viewlytics.schema import HEADERS, MISSING_MARKERS, NUMBER_COLUMNS, VIEW_COLUMNS
+from viewlytics.scratch import materialize, observed
 from viewlytics.sources.exports import Export
 
 log = logging.getLogger(__name__)
@@ -127,8 +128,12 @@ class ReadResult:
 
 
 def skip_faulty(records: DataFrame) -> ReadResult:
-    """Leave out the faulty records, but not silently: count them, and warn if there are any."""
-    faulty_count = faulty(records).count()
-    level = logging.WARNING if faulty_count else logging.INFO
-    log.log(level, "left out %d records that could not be read", faulty_count)
-    return ReadResult(usable(records), faulty_count)
+    """Leave out the faulty records, but not silently: count them, and warn if there are any.
+
+    The usable records are staged in the pass that counts, so no line is parsed twice.
+    """
+    watched, observation = observed(records, faulty=F.count("reason"))
+    result = ReadResult(materialize(usable(watched)), observation.get["faulty"])
+    level = logging.WARNING if result.faulty_count else logging.INFO
+    log.log(level, "left out %d records that could not be read", result.faulty_count)
+    return result

@@ -46,6 +46,22 @@ def on_time_views(stream: Stream) -> DataFrame:
     )
 
 
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a watermarked stream, once, in the batch in which it first occurs.
+
+    ``dropDuplicates`` would send every copy of a row to the same task, whereas an aggregation
+    merges copies before the shuffle. In a stream ``current_timestamp`` is the time of the batch,
+    also when that is replayed, so a row is new while it has been seen at only one such time.
+    """
+    return (
+        rows.withColumn("batch", F.current_timestamp())
+        .groupBy(*rows.columns)
+        .agg((F.min("batch") == F.max("batch")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
+
+
 def set_aside_untimely(stream: Stream) -> StreamingQuery:
     """Append the rows that :func:`on_time_views` leaves out to the folder ``set_aside``."""
     reason = F.when(is_early(), "early").when(is_late(), "late").otherwise("no_time")
@@ -54,12 +70,13 @@ def set_aside_untimely(stream: Stream) -> StreamingQuery:
 
 
 def drop_repeats(stream: Stream) -> list[StreamingQuery]:
-    """Append each distinct on-time view once to the folder ``views``.
+    """Append each distinct on-time view once to the table ``views``.
 
     A view is forgotten as soon as a repeat of it could no longer be on time.
     """
-    distinct = on_time_views(stream).dropDuplicates().drop("hour")
-    return [stream.append_to(FACT, distinct), set_aside_untimely(stream)]
+    new_views = first_sightings(on_time_views(stream)).drop("hour")
+    appends = stream.apply_batches(FACT, new_views, lambda commit, df: commit.append(FACT, df))
+    return [appends, set_aside_untimely(stream)]
 
 
 def ingest_damaged_files(stream: Stream) -> list[StreamingQuery]:

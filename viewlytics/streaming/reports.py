@@ -1,5 +1,6 @@
 """Jobs that keep summaries of the live feed up to date."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,7 +9,14 @@ from viewlytics.operators.quality import null_cells
 from viewlytics.operators.views import fill_views
 from viewlytics.plans.incremental import USERS_BY_PROVINCE, apply_to_province_summary
 from viewlytics.schema import FEED_VIEW_COLUMNS, MAX_USER_ID
-from viewlytics.streaming.ingest import is_early, is_late, on_time_views, set_aside_untimely
+from viewlytics.sinks.store import Commit
+from viewlytics.streaming.ingest import (
+    first_sightings,
+    is_early,
+    is_late,
+    on_time_views,
+    set_aside_untimely,
+)
 from viewlytics.streaming.runtime import Stream
 
 HOURLY_AUDIENCE = "hourly_audience"
@@ -23,26 +31,34 @@ def report_users_by_province(stream: Stream) -> list[StreamingQuery]:
 def report_hourly_audience(stream: Stream) -> list[StreamingQuery]:
     """Keep views, exact users and play time per hour and content type in ``hourly_audience``.
 
-    A user is counted when first seen in an hour and type. That takes one small state row per user
-    instead of one growing set per hour, so a crowded hour is spread over all tasks.
+    Hours go by event time, repeated deliveries count once, and rows that are not on time go to
+    ``set_aside``. A user is counted when first seen in an hour and type. That takes one small state
+    row per user instead of one growing set per hour, so a crowded hour is spread over all tasks.
     """
-    on_time = on_time_views(stream)
-    group = ["hour", "content_type"]
-    new_views = fill_views(on_time.dropDuplicates()).select(*group, "play_time_ms")
-    new_users = fill_views(on_time).select(*group, "user_id").dropDuplicates()
-    hours = (
-        new_views.unionByName(new_users, allowMissingColumns=True)
-        .groupBy(*group)
-        .agg(
-            F.count("play_time_ms").alias("view_count"),
-            F.count("user_id").alias("user_count"),
-            F.sum("play_time_ms").alias("total_play_ms"),
-        )
-        .select(from_instant(F.col("hour")).alias("hour_start"), "*")
-        .drop("hour")
+    views = fill_views(on_time_views(stream).withColumn("view", F.struct(*FEED_VIEW_COLUMNS)))
+    # Every row is sighted twice: as the view that was delivered, and without it as just its user.
+    view_or_user = F.explode(F.array("view", F.lit(None))).alias("view")
+    new = first_sightings(views.select("hour", "content_type", "user_id", view_or_user))
+    return [stream.apply_batches(HOURLY_AUDIENCE, new, _add_to_hours), set_aside_untimely(stream)]
+
+
+def _add_to_hours(commit: Commit, sightings: DataFrame) -> None:
+    keys = ["hour_start", "content_type"]
+    gains = {
+        "view_count": F.col("view").isNotNull().cast("long"),
+        "user_count": F.col("view").isNull().cast("long"),
+        "total_play_ms": F.greatest("view.play_time_ms", F.lit(0)),
+    }
+    hour = {"hour_start": from_instant(F.col("hour"))}
+    gained = sightings.withColumns(hour | gains).select(*keys, *gains)
+    changed_hours = (
+        gained.withColumn("changed", F.lit(True))
+        .unionByName(commit.read_or_empty(HOURLY_AUDIENCE, gained), allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(*[F.sum(name).alias(name) for name in gains], F.bool_or("changed").alias("changed"))
+        .where("changed")
     )
-    updates = stream.upsert_into(HOURLY_AUDIENCE, hours, ["hour_start", "content_type"])
-    return [updates, set_aside_untimely(stream)]
+    commit.upsert(HOURLY_AUDIENCE, changed_hours.drop("changed"), keys)
 
 
 def report_hourly_quality(stream: Stream) -> list[StreamingQuery]:

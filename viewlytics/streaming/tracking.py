@@ -4,20 +4,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from viewlytics.functions.times import epoch, seconds
+from viewlytics.functions.times import seconds
 from viewlytics.operators.cleaning import derive_location
-from viewlytics.operators.dedup import best_per_key, earliest_first
+from viewlytics.operators.dedup import best_per_key, earliest_first, latest_row
 from viewlytics.operators.timeline import merge_intervals
 from viewlytics.operators.views import account_views, fill_views, has_account
 from viewlytics.plans.incremental import LATEST_VIEWS, winning_changes
 from viewlytics.schema import DEVICE_KEY, SESSION_GAP_SECONDS, VIEW_KEY
-from viewlytics.scratch import checkpoint, checkpoint_measured, lookup_side, materialize
+from viewlytics.scratch import broadcast_if_small, checkpoint, checkpoint_measured, weight
 from viewlytics.sinks.store import Commit
-from viewlytics.streaming.ingest import on_time_views, set_aside_untimely
+from viewlytics.streaming.ingest import first_sightings, on_time_views, set_aside_untimely
 from viewlytics.streaming.runtime import Stream
 
 SESSIONS = "sessions"
 NEW_VIEWERS = "new_viewers"
+KNOWN_USERS = "known_users"
 
 
 def track_latest_views(stream: Stream) -> list[StreamingQuery]:
@@ -26,14 +27,11 @@ def track_latest_views(stream: Stream) -> list[StreamingQuery]:
     No row is too late. The winner so far is the key's state, so a batch costs only its own size.
     """
     values = ("content_type", "device_type", "location", "play_time_ms")
-    # The smallest struct wins: a null time sorts first, then the later time, then smaller values.
-    rank = F.struct((epoch() - F.col("event_time")).alias("age"), "event_time", *values)
     latest = (
         derive_location(fill_views(stream.feed()))
         .groupBy(*VIEW_KEY)
-        .agg(F.min(rank).alias("winner"))
+        .agg(latest_row("event_time", values).alias("winner"))
         .select(*VIEW_KEY, "winner.*")
-        .drop("age")
     )
     return [stream.upsert_into(LATEST_VIEWS, latest, VIEW_KEY)]
 
@@ -44,11 +42,10 @@ def track_sessions(stream: Stream) -> list[StreamingQuery]:
     A delayed row can move a session's start or bridge two sessions; the rows that it outdates are
     removed from the table.
     """
-    starts = (
+    starts = first_sightings(
         on_time_views(stream)
         .where(has_account() & F.col("session_id").isNotNull())
         .select(*DEVICE_KEY, "event_time", "hour")
-        .dropDuplicates()
     )
     return [stream.apply_batches(SESSIONS, starts, _extend_sessions), set_aside_untimely(stream)]
 
@@ -63,11 +60,12 @@ def _extend_sessions(commit: Commit, new_starts: DataFrame) -> None:
             F.lit(1).cast("long").alias("start_count"),
         ),
         reach=(F.min("session_start") - seconds(SESSION_GAP_SECONDS)).cast("string"),
+        size=weight(*DEVICE_KEY),
     )
     nearby = single_starts.limit(0)
     if commit.has(SESSIONS):
         recent = F.col("last_start") >= F.lit(found["reach"]).cast("timestamp_ntz")
-        devices = lookup_side(single_starts.select(*DEVICE_KEY).distinct())
+        devices = broadcast_if_small(single_starts.select(*DEVICE_KEY).distinct(), found["size"])
         nearby = commit.read(SESSIONS).where(recent).join(devices, list(DEVICE_KEY), "semi")
         nearby = checkpoint(nearby)
     merged = merge_intervals(
@@ -88,14 +86,19 @@ def _extend_sessions(commit: Commit, new_starts: DataFrame) -> None:
 def track_new_viewers(stream: Stream, history: DataFrame) -> list[StreamingQuery]:
     """Keep the first view of each user whom ``history`` has never seen in ``new_viewers``.
 
-    A late row with an earlier time corrects the user's entry.
+    A late row with an earlier time corrects the user's entry. The history is read once: the
+    target's first batch stores its accounts as ``known_users``.
     """
-    known = materialize(history.where(has_account()).select("user_id").distinct())
     order = earliest_first("first_time", ["first_title"])
 
     def merge(commit: Commit, views: DataFrame) -> None:
-        first_views = checkpoint(best_per_key(views, ["user_id"], order))
-        returning = known.join(lookup_side(first_views.select("user_id")), "user_id", "semi")
+        if not commit.has(KNOWN_USERS):
+            commit.replace(KNOWN_USERS, history.where(has_account()).select("user_id").distinct())
+        first_views, measured = checkpoint_measured(
+            best_per_key(views, ["user_id"], order), size=weight("user_id")
+        )
+        arrivals = broadcast_if_small(first_views.select("user_id"), measured["size"])
+        returning = commit.read(KNOWN_USERS).join(arrivals, "user_id", "semi")
         unseen = first_views.join(returning, "user_id", "anti")
         changes = winning_changes(commit, NEW_VIEWERS, unseen, ["user_id"], order)
         commit.upsert(NEW_VIEWERS, changes.drop("beaten"), ["user_id"])
