@@ -6,15 +6,19 @@ import pytest
 from tests.awkward_data import write_awkward_tables
 from viewlytics.session import build_session
 
+# The tests run many plans on few rows, which the JVM's optimising compiler never pays back.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     work = tmp_path_factory.mktemp("spark")
+    derby_log = f"-Dderby.stream.error.file={work / 'derby.log'}"
     session = build_session(
         "local[*]",
         {
             "spark.checkpoint.dir": str(work / "checkpoints"),
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={work / 'derby.log'}",
+            "spark.driver.extraJavaOptions": f"{QUICK_COMPILER} {derby_log}",
             "spark.driver.memory": "6g",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             # A zone with daylight saving, so that any shift of a wall-clock time shows.

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewlytics.functions.times import epoch
 from viewlytics.operators.cleaning import coerce_integer, derive_location, title_case
-from viewlytics.operators.dedup import count_copies, keep_latest
+from viewlytics.operators.dedup import count_copies, earliest_row, keep_latest, latest_row
 from viewlytics.operators.packed import recover_records
-from viewlytics.operators.timeline import walk_histories
+from viewlytics.operators.skew import summarise_per_key
 from viewlytics.operators.views import (
     AUDIENCE_VALUES,
     clean_views,
@@ -31,13 +30,13 @@ def _users_per_rule(members: DataFrame, rules: list[str]) -> DataFrame:
 
 def dedup_effect(events: DataFrame) -> DataFrame:
     """Users per province when a load keeps every view, only the earliest, or only the latest."""
-    views, time = clean_views(events), F.col("event_time")
-    # The smallest struct wins. A null time sorts after all others, or before them as an age.
-    earliest = F.min(F.struct(time.isNull(), time, *AUDIENCE_VALUES))
-    latest = F.min(F.struct(epoch() - time, *AUDIENCE_VALUES))
     kept = (
-        views.groupBy(*VIEW_KEY)
-        .agg(earliest["province"].alias("earliest"), latest["province"].alias("latest"))
+        clean_views(events)
+        .groupBy(*VIEW_KEY)
+        .agg(
+            earliest_row("event_time", AUDIENCE_VALUES)["province"].alias("earliest"),
+            latest_row("event_time", AUDIENCE_VALUES)["province"].alias("latest"),
+        )
         .unpivot("user_id", ["earliest", "latest"], "rule", "province")
     )
     every = title_case(fill_views(events).select("user_id", "province").distinct(), ["province"])
@@ -78,7 +77,7 @@ def ambiguous_latest_views(events: DataFrame) -> DataFrame:
     the tied rows of a key.
     """
 
-    def latest_ties(rows: DataFrame, _split: bool) -> DataFrame:
+    def latest_ties(rows: DataFrame) -> DataFrame:
         per_time = (
             count_copies(with_event_time(rows))
             .groupBy(*VIEW_KEY, "event_time")
@@ -86,7 +85,7 @@ def ambiguous_latest_views(events: DataFrame) -> DataFrame:
         )
         return keep_latest(per_time, VIEW_KEY, "event_time").where(F.col("variants") > 1)
 
-    return walk_histories(fill_views(events, VIEW_KEY), VIEW_KEY, latest_ties)
+    return summarise_per_key(fill_views(events, VIEW_KEY), VIEW_KEY, latest_ties)
 
 
 def location_spellings(events: DataFrame) -> DataFrame:

@@ -2,13 +2,14 @@
 
 Counts are exact and every account takes part, in one of two ways. An account with a short list
 adds its few title pairs to a map-side count. An account with a long list, such as a guest account
-that has seen the whole catalogue, never yields pair rows: the matrix is cut into square tiles, the
-account sends each tile two short lists, and the tile's task adds them up in an array and returns
-only the best few cells of each row.
+that has seen the whole catalogue, never yields pair rows: the titles are dealt into bands, which
+cut the matrix into square tiles, the account sends each tile two short lists, and the tile's task
+adds them up in an array and returns only the best few cells of each row.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -18,62 +19,96 @@ from pyspark.sql import functions as F
 from viewlytics.operators.dedup import top_per_key
 from viewlytics.operators.numbering import assign_ids
 from viewlytics.operators.views import has_account
-from viewlytics.scratch import checkpoint, lookup_side, materialize
+from viewlytics.scratch import (
+    broadcast_if_small,
+    checkpoint,
+    checkpoint_measured,
+    materialize,
+    weight,
+)
 from viewlytics.session import shuffle_partitions
 
 SHORT_LIST = 32
+# A tile of this side takes 32 MiB of counts.
 LARGEST_TILE = 2048
 
+Batches = Iterator[pa.RecordBatch]
+
+
+@dataclass(frozen=True)
+class WatchLists:
+    """Who watched what, with the titles numbered from 0.
+
+    ``seen`` has distinct ``user_id`` and ``title``. ``titles`` has each ``title``, its name as
+    ``event_type`` and its number of ``users``, and is prepared as the lookup side of a join.
+    """
+
+    seen: DataFrame
+    titles: DataFrame
+    title_count: int
+
+
+def watch_lists(events: DataFrame, order: Sequence[Column], least_users: int = 1) -> WatchLists:
+    """The accounts' titles, numbered by an ``order`` over ``event_type`` and ``users``."""
+    titled = events.where(has_account() & F.col("event_type").isNotNull())
+    watched = materialize(titled.select("user_id", "event_type").distinct())
+    audiences = watched.groupBy("event_type").agg(F.count("*").alias("users"))
+    in_order = audiences.where(F.col("users") >= least_users).orderBy(*order)
+    numbered = assign_ids(in_order, "title", first=0)
+    stored, found = checkpoint_measured(numbered, rows=F.count("*"), size=weight(*numbered.columns))
+    titles = broadcast_if_small(stored, found["size"])
+    seen = watched.join(titles, "event_type").select("user_id", "title")
+    return WatchLists(seen, titles, found["rows"])
+
 
 def co_viewed_titles(events: DataFrame, n: int = 5, least_shared: int = 2) -> DataFrame:
-    """For each title, the ``n`` others that most of its viewers also watched; ties go by title."""
-    watched = events.where(has_account() & F.col("event_type").isNotNull())
-    return top_partners(
-        materialize(watched.select("user_id", "event_type").distinct()), n, least_shared
+    """For each title, the ``n`` others that most of its viewers also watched; ties go by title.
+
+    Returns ``event_type``, ``pair_rank``, ``other_title`` and ``shared_users``, the number of
+    accounts that watched both. Partners with fewer than ``least_shared`` such accounts are no
+    evidence of anything and are not listed.
+    """
+    lists = watch_lists(events, [F.asc("event_type")], least_users=least_shared)
+    names = lists.titles.select("title", "event_type")
+    return (
+        top_partners(lists, n, least_shared)
+        .join(names, "title")
+        .join(names.toDF("other", "other_title"), "other")
+        .select("event_type", "pair_rank", "other_title", "shared_users")
     )
 
 
-def top_partners(watched: DataFrame, n: int, least_shared: int = 2) -> DataFrame:
-    """:func:`co_viewed_titles` from a stored frame of distinct ``user_id`` and ``event_type``."""
-    audiences = watched.groupBy("event_type").count().where(F.col("count") >= least_shared)
-    in_order = audiences.select("event_type").orderBy("event_type")
-    titles = lookup_side(assign_ids(in_order, "title", first=0))
+def top_partners(lists: WatchLists, n: int, least_shared: int = 2) -> DataFrame:
+    """Per ``title``, the ``n`` ``other`` titles with the most ``shared_users``, by ``pair_rank``.
 
-    # Enough tiles to keep all tasks busy. A list is long once it has a few titles for each tile.
-    title_count, tasks = titles.count(), shuffle_partitions(watched.sparkSession)
-    side = max(1, min(LARGEST_TILE, math.ceil(title_count / math.sqrt(2 * tasks))))
-    is_long = F.col("list_length") > max(SHORT_LIST, 2 * title_count // side)
+    Ties go to the smaller number.
+    """
+    # Enough tiles to keep all tasks busy. A list is long once it has a few titles in each band.
+    tasks = shuffle_partitions(lists.seen.sparkSession)
+    bands = math.ceil(max(math.sqrt(2 * tasks), lists.title_count / LARGEST_TILE))
+    is_long = F.col("list_length") > max(SHORT_LIST, 2 * bands)
 
     per_user = Window.partitionBy("user_id")
-    lists = checkpoint(
-        watched.join(titles, "event_type")
-        .groupBy("user_id", _band(F.col("title"), side).alias("band"))
+    banded = checkpoint(
+        lists.seen.groupBy("user_id", (F.col("title") % bands).alias("band"))
         .agg(F.collect_list("title").alias("titles"))
         .withColumn("list_length", F.sum(F.array_size("titles")).over(per_user))
         .withColumn("bands", F.collect_list(F.when(is_long, F.col("band"))).over(per_user))
     )
-    cells = _count_short_lists(lists.where(~is_long), side)
-    tile_work = cells.unionByName(_deal_to_tiles(lists.where(is_long), tasks))
+    cells = _count_short_lists(banded.where(~is_long), bands)
+    tile_work = cells.unionByName(_deal_to_tiles(banded.where(is_long), tasks))
     best_of_tiles = tile_work.groupBy("row_band", "column_band").applyInArrow(
-        _tile_counter(side, n, least_shared), "title long, other long, shared_users long"
+        _tile_counter(bands, math.ceil(lists.title_count / bands), n, least_shared),
+        "title long, other long, shared_users long",
     )
     order = [F.desc("shared_users"), F.asc("other")]
-    return (
-        top_per_key(best_of_tiles, ["title"], order, n, "pair_rank")
-        .join(titles, "title")
-        .join(titles.toDF("other", "other_title"), "other")
-        .select("event_type", "pair_rank", "other_title", "shared_users")
-    )
-
-
-def _band(title: Column, side: int) -> Column:
-    return F.floor(title / side)
+    return top_per_key(best_of_tiles, ["title"], order, n, "pair_rank")
 
 
-def _count_short_lists(lists: DataFrame, side: int) -> DataFrame:
+def _count_short_lists(banded: DataFrame, bands: int) -> DataFrame:
     """Count one half of the matrix in the JVM, and hand each cell to both tiles that hold it."""
     counted = (
-        lists.groupBy("user_id")
+        banded.groupBy("user_id")
         .agg(F.flatten(F.collect_list("titles")).alias("titles"))
         .select("titles", F.explode("titles").alias("a"))
         .select("a", F.explode("titles").alias("b"))
@@ -83,19 +118,19 @@ def _count_short_lists(lists: DataFrame, side: int) -> DataFrame:
     )
     mirrored = [
         F.struct(
-            _band(F.col(row), side).alias("row_band"),
-            _band(F.col(column), side).alias("column_band"),
+            (F.col(row) % bands).alias("row_band"),
+            (F.col(column) % bands).alias("column_band"),
             F.array(row).alias("rows"),
             F.array(column).alias("columns"),
         )
-        for row, column in ("ab", "ba")
+        for row, column in (("a", "b"), ("b", "a"))
     ]
     return counted.select(F.inline(F.array(*mirrored)), "users")
 
 
-def _deal_to_tiles(lists: DataFrame, tasks: int) -> DataFrame:
+def _deal_to_tiles(banded: DataFrame, tasks: int) -> DataFrame:
     """One row per account and tile, with the account's titles along each edge of the tile."""
-    spread = lists.repartition(tasks, "user_id", "band")
+    spread = banded.repartition(tasks, "user_id", "band")
     edges = spread.select("user_id", "band", F.explode("bands"), "titles")
     rows = edges.toDF("user_id", "row_band", "column_band", "rows")
     columns = edges.toDF("user_id", "column_band", "row_band", "columns")
@@ -103,30 +138,38 @@ def _deal_to_tiles(lists: DataFrame, tasks: int) -> DataFrame:
     return tiles.drop("user_id").withColumn("users", F.lit(1))
 
 
-def _tile_counter(side: int, n: int, least_shared: int):
-    """The function that adds ``users`` to all cells of ``rows`` by ``columns``, batch by batch."""
+def _tile_counter(bands: int, side: int, n: int, least_shared: int) -> Callable[[Batches], Batches]:
+    """The task for one tile. Title ``t`` has the place ``t // bands`` along a tile's edge."""
+
+    def add_batch(shared: np.ndarray, batch: pa.RecordBatch) -> None:
+        """Add each row's ``users`` to all cells of its ``rows`` by its ``columns``."""
+        rows, columns = (batch[e].flatten().to_numpy() // bands for e in ("rows", "columns"))
+        heights, widths = (batch[e].value_lengths().to_numpy() for e in ("rows", "columns"))
+        tops, lefts = heights.cumsum() - heights, widths.cumsum() - widths
+        users, is_cell = batch["users"].to_numpy(), (heights == 1) & (widths == 1)
+        np.add.at(shared, (rows[tops[is_cell]], columns[lefts[is_cell]]), users[is_cell])
+        for i in np.flatnonzero(~is_cell):
+            down = rows[tops[i] : tops[i] + heights[i], None]
+            shared[down, columns[lefts[i] : lefts[i] + widths[i]]] += users[i]
+
+    def best_cells(shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the ``n`` largest counts in each row."""
+        row, column = np.nonzero(shared >= max(least_shared, 1))
+        best_first = np.lexsort((column, -shared[row, column], row))
+        row, column = row[best_first], column[best_first]
+        rank_in_row = np.arange(len(row)) - np.searchsorted(row, row)
+        return row[rank_in_row < n], column[rank_in_row < n]
 
     def count_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shared = np.zeros((side, side), dtype=np.int64)
         for batch in batches:
-            corner = [side * batch[name][0].as_py() for name in ("row_band", "column_band")]
-            rows, columns = (batch[e].flatten().to_numpy() % side for e in ("rows", "columns"))
-            heights, widths = (batch[e].value_lengths().to_numpy() for e in ("rows", "columns"))
-            tops, lefts = heights.cumsum() - heights, widths.cumsum() - widths
-            users, is_cell = batch["users"].to_numpy(), (heights == 1) & (widths == 1)
-            np.add.at(shared, (rows[tops[is_cell]], columns[lefts[is_cell]]), users[is_cell])
-            for i in np.flatnonzero(~is_cell):
-                down = rows[tops[i] : tops[i] + heights[i], None]
-                shared[down, columns[lefts[i] : lefts[i] + widths[i]]] += users[i]
-        if corner[0] == corner[1]:
+            row_band, column_band = batch["row_band"][0].as_py(), batch["column_band"][0].as_py()
+            add_batch(shared, batch)
+        if row_band == column_band:
             np.fill_diagonal(shared, 0)
-        row, column = np.nonzero(shared >= max(least_shared, 1))
-        best_first = np.lexsort((column, -shared[row, column], row))
-        row, column = row[best_first], column[best_first]
-        kept = np.arange(len(row)) - np.searchsorted(row, row) < n
-        row, column = row[kept], column[kept]
+        row, column = best_cells(shared)
         yield pa.record_batch(
-            [row + corner[0], column + corner[1], shared[row, column]],
+            [row * bands + row_band, column * bands + column_band, shared[row, column]],
             names=["title", "other", "shared_users"],
         )
 

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from viewlytics.functions.text import titled
 from viewlytics.functions.times import day_of, milliseconds
+from viewlytics.operators.skew import summarise_per_key
+from viewlytics.operators.summaries import per_user_and_facet
 from viewlytics.operators.timeline import accumulate, merge_intervals, walk_histories, with_previous
 from viewlytics.operators.views import (
     account_views,
@@ -69,9 +71,15 @@ def weekly_retention(events: DataFrame) -> DataFrame:
 
 def first_and_latest_views(events: DataFrame) -> DataFrame:
     """What deduplication discards: the span, views and play time of each user, device and title."""
+    # Filling can merge raw ids, so rows are partitioned by the id that they will end up with.
+    by_user = events.withColumn("filled_id", F.greatest("user_id", F.lit(0)))
+    return summarise_per_key(by_user, ["filled_id"], _spans_and_totals).drop("filled_id")
+
+
+def _spans_and_totals(events: DataFrame) -> DataFrame:
     return (
         fill_views(with_event_time(events.distinct()))
-        .groupBy(*VIEW_KEY)
+        .groupBy("filled_id", *VIEW_KEY)
         .agg(
             F.min("event_time").alias("first_time"),
             F.max("event_time").alias("latest_time"),
@@ -83,20 +91,21 @@ def first_and_latest_views(events: DataFrame) -> DataFrame:
 
 def user_profiles(events: DataFrame) -> DataFrame:
     """One row per account: views, play time, titles, devices, active span and main content type."""
-    views = fill_views(with_event_time(events.where(has_account()).distinct()), ["play_time_ms"])
-    facets = ["event_type", "session_id", "view_day", "content_type"]
-    per_facet_value = (
-        views.withColumn("view_day", day_of("event_time"))
-        .groupingSets([["user_id", facet] for facet in facets], "user_id", *facets)
-        .agg(
-            (F.grouping("content_type") == 0).alias("is_by_type"),
-            F.count("*").alias("views"),
-            F.sum("play_time_ms").alias("play_ms"),
-            F.min("event_time").alias("first_time"),
-            F.max("event_time").alias("last_time"),
-        )
+    return summarise_per_key(events.where(has_account()), ["user_id"], _profiles)
+
+
+def _profiles(events: DataFrame) -> DataFrame:
+    views = fill_views(with_event_time(events.distinct()), ["play_time_ms"])
+    per_facet_value = per_user_and_facet(
+        views.withColumn("view_day", day_of("event_time")),
+        ["event_type", "session_id", "view_day", "content_type"],
+        views=F.count("*"),
+        play_ms=F.sum("play_time_ms"),
+        first_time=F.min("event_time"),
+        last_time=F.max("event_time"),
     )
-    by_type = F.col("is_by_type")
+    # Each facet's rows cover all views of a user, so totals are taken from one facet only.
+    by_type = F.col("facet") == "content_type"
     type_rank = F.when(F.col("content_type").isNotNull(), F.struct(-F.col("views"), "content_type"))
     return per_facet_value.groupBy("user_id").agg(
         F.sum(F.when(by_type, F.col("views"))).alias("view_count"),

@@ -2,21 +2,22 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewlytics.analytics.co_viewing import top_partners
+from viewlytics.analytics.co_viewing import WatchLists, top_partners, watch_lists
 from viewlytics.functions.times import day_of
 from viewlytics.operators.dedup import top_per_key
-from viewlytics.operators.numbering import assign_ids
-from viewlytics.operators.skew import repeat_rows
+from viewlytics.operators.timeline import walk_histories
 from viewlytics.operators.views import account_views
-from viewlytics.scratch import lookup_side, materialize
+from viewlytics.scratch import lookup_side
 
 # The size of the model: how many related titles each title votes for.
 NEIGHBOURS = 20
 # Added to a title's audience, so that the votes of a barely watched title count for little.
 SHRINKAGE = 10
+# Votes are whole numbers, so that their sum does not depend on the order of the rows.
+FULL_VOTE = 1_000_000
 
 
 def recommend_titles(events: DataFrame, cutoff: date, picks: int = 10) -> DataFrame:
@@ -24,38 +25,52 @@ def recommend_titles(events: DataFrame, cutoff: date, picks: int = 10) -> DataFr
 
     Each watched title votes for its neighbours with the share of its viewers who saw them too.
     Titles with equal votes, or none, go by popularity, so every list is full unless the account
-    has seen nearly everything.
+    has seen nearly everything. Returns ``user_id``, ``pick_rank`` from 1, and ``event_type``.
     """
-    views = account_views(events.where(F.col("event_type").isNotNull()))
-    earlier = views.where(day_of("event_time") < cutoff)
-    watched = materialize(earlier.select("user_id", "event_type").distinct())
-    audiences = watched.groupBy("event_type").agg(F.count("*").alias("users"))
+    earlier = account_views(events).where(day_of("event_time") < cutoff)
     # A title's number is its rank by popularity.
-    by_popularity = audiences.orderBy(F.desc("users"), "event_type")
-    titles = lookup_side(assign_ids(by_popularity, "title", first=0))
-    names = titles.select("title", "event_type")
-
-    vote = F.col("shared_users") / (F.col("users") + SHRINKAGE)
-    neighbours = lookup_side(
-        top_partners(watched, NEIGHBOURS)
-        .join(titles, "event_type")
-        .join(names.toDF("pick", "other_title"), "other_title")
-        .select("title", "pick", (vote * 1e6).cast("long").alias("votes"))
-    )
-    seen = watched.join(names, "event_type").select("user_id", "title")
-    voted = seen.join(neighbours, "title").select("user_id", "pick", "votes")
-    # An account's most popular unseen titles are among the first (seen + picks) of the ranking.
-    needed = F.least(F.count("*") + picks, F.lit(titles.count())).alias("needed")
-    popular = repeat_rows(watched.groupBy("user_id").agg(needed), "needed", "pick")
-    vetoed = seen.select("user_id", F.col("title").alias("pick"), F.lit(None).alias("votes"))
-
-    candidates = (
-        voted.unionByName(popular.withColumn("votes", F.lit(0)))
-        .unionByName(vetoed)
-        .groupBy("user_id", F.col("pick").alias("title"))
-        .agg(F.sum("votes").alias("score"), F.bool_and(F.isnotnull("votes")).alias("is_unseen"))
-        .where("is_unseen")
+    lists = watch_lists(earlier, [F.desc("users"), F.asc("event_type")])
+    ballots = lookup_side(_ballots(lists))
+
+    def best_picks(seen: DataFrame, is_busy: bool) -> DataFrame:
+        candidates = F.arrays_zip(F.concat("picks", "popular").alias("pick"), "votes")
+        unseen = (
+            seen.withColumn("popular", _popular_titles(picks, is_busy))
+            .join(ballots, "title")
+            .select("user_id", F.inline(candidates))
+            .groupBy("user_id", F.col("pick").alias("title"))
+            .agg(F.sum("votes").alias("score"), F.count_if(F.col("votes") < 0).alias("vetoes"))
+            .where(F.col("vetoes") == 0)
+        )
+        order = [F.desc_nulls_last("score"), F.asc("title")]
+        return top_per_key(unseen, ["user_id"], order, picks, "pick_rank")
+
+    # The join also removes numbers past the last title, which can only trail a list.
+    best = walk_histories(lists.seen, ["user_id"], best_picks).join(lists.titles, "title")
+    return best.select("user_id", "pick_rank", "event_type")
+
+
+def _ballots(lists: WatchLists) -> DataFrame:
+    """Per ``title``, the ``picks`` that it gives ``votes`` to. It vetoes itself with -1 votes."""
+    share = F.col("shared_users") / (F.col("users") + SHRINKAGE)
+    neighbours = top_partners(lists, NEIGHBOURS).join(lists.titles, "title")
+    return (
+        neighbours.select("title", "other", F.ceil(share * FULL_VOTE))
+        .union(lists.titles.select("title", "title", F.lit(-1)))
+        .toDF("title", "picks", "votes")
+        .groupBy("title")
+        .agg(F.collect_list(F.struct("picks", "votes")).alias("ballot"))
+        .select("title", "ballot.picks", "ballot.votes")
     )
-    order = [F.desc("score"), F.asc("title")]
-    best = top_per_key(candidates, ["user_id"], order, picks, "pick_rank")
-    return best.join(names, "title").select("user_id", "pick_rank", "event_type")
+
+
+def _popular_titles(picks: int, is_busy: bool) -> Column:
+    """Titles that, over all rows of an account, include its ``picks`` most popular unseen ones."""
+    top, title = F.sequence(F.lit(0), F.lit(picks - 1)), F.col("title")
+    if is_busy:
+        # Each of them is at the very top, or at most ``picks`` places behind a seen title.
+        return F.concat(top, F.sequence(title + 1, title + picks))
+    # Each seen title pushes the last of them back by one place at most.
+    nth = F.row_number().over(Window.partitionBy("user_id").orderBy(title))
+    one_more = F.array(picks - 1 + nth)
+    return F.when(nth == 1, F.concat(top, one_more)).otherwise(one_more)

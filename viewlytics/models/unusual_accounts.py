@@ -1,10 +1,12 @@
 """Scoring accounts that behave unlike a household."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewlytics.functions.text import names_where
 from viewlytics.functions.times import day_of
+from viewlytics.operators.skew import summarise_per_key
+from viewlytics.operators.summaries import per_user_and_facet
 from viewlytics.operators.views import has_account, has_device, has_play_time, with_event_time
 from viewlytics.scratch import checkpoint
 
@@ -29,7 +31,13 @@ def account_signals(events: DataFrame) -> DataFrame:
     """One row per account with its ``view_count`` and its value of each of ``SIGNALS``.
 
     ``hours_in_use`` is the number of clock hours over which its views spread evenly, 24 at most.
+    ``same_play_time_share`` is the share of views that repeat its most common play time, and
+    ``unplayed_share`` that of views without a believable one. Exact repeats count once.
     """
+    return summarise_per_key(events.where(has_account()), ["user_id"], _signals)
+
+
+def _signals(events: DataFrame) -> DataFrame:
     facets = {
         "device": F.when(has_device(), F.col("session_id")),
         "place": F.nullif(F.lower(F.trim("province")), F.lit("")),
@@ -37,23 +45,22 @@ def account_signals(events: DataFrame) -> DataFrame:
         "hour": F.hour("event_time"),
         "played": F.when(has_play_time(), F.col("play_time_ms")),
     }
-    views = with_event_time(events.where(has_account()).distinct()).withColumns(facets)
-    per_facet_value = views.groupingSets(
-        [["user_id", facet] for facet in facets], "user_id", *facets
-    ).agg(F.count("*").alias("views"), (F.grouping("played") == 0).alias("is_by_play_time"))
+    views = with_event_time(events.distinct()).withColumns(facets)
+    per_facet_value = per_user_and_facet(views, list(facets), views=F.count("*"))
 
-    def views_with(facet: str):
+    def views_with(facet: str) -> Column:
         return F.when(F.col(facet).isNotNull(), F.col("views").cast("double")).otherwise(0)
 
-    view_count = F.sum(F.when(F.col("is_by_play_time"), F.col("views")))
+    view_count = F.sum(F.when(F.col("facet") == "played", F.col("views")))
     timed, calmed = F.sum(views_with("hour")), view_count + PRIOR_VIEWS
+    repeated_play_times = F.greatest(F.max(views_with("played")) - 1, F.lit(0))
     signals = per_facet_value.groupBy("user_id").agg(
         view_count.alias("view_count"),
         F.count("device").alias("devices"),
         F.count("place").alias("provinces"),
         F.try_divide(timed, F.count("day")).alias("views_per_day"),
         F.try_divide(timed**2, F.sum(views_with("hour") ** 2)).alias("hours_in_use"),
-        (F.greatest(F.max(views_with("played")) - 1, F.lit(0)) / calmed).alias("same_play_time_share"),
+        (repeated_play_times / calmed).alias("same_play_time_share"),
         ((view_count - F.sum(views_with("played"))) / calmed).alias("unplayed_share"),
     )
     return signals.fillna(0)
@@ -82,10 +89,11 @@ def score_accounts(events: DataFrame) -> DataFrame:
         ]
     )
     is_unusual = {name: deviation >= UNUSUAL_DEVIATION for name, deviation in deviations.items()}
+    looks_like = F.when(strongest["deviation"] >= UNUSUAL_DEVIATION, strongest["suggests"])
     return accounts.withColumns(
         {
             "unusual_score": F.sqrt(sum(deviation**2 for deviation in deviations.values())),
             "unusual_signals": names_where(is_unusual),
-            "looks_like": F.when(strongest["deviation"] >= UNUSUAL_DEVIATION, strongest["suggests"]),
+            "looks_like": looks_like,
         }
     )
