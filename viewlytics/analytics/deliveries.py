@@ -1,10 +1,11 @@
-"""Checks on what the sources delivered: where the records went, and how late they came."""
+"""Checks on what the sources delivered: what was refused, how late it came, how it drifted."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewlytics.functions.text import named
 from viewlytics.functions.times import day_of, seconds
 
 LATENESS_HOURS = (1, 6, 24, 72)
@@ -36,3 +37,35 @@ def lateness_profile(feed: DataFrame, hours: Sequence[int] = LATENESS_HOURS) ->
             ],
         )
     )
+
+
+def value_drift(baseline: DataFrame, delivery: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per column, how far the mix of values in a delivery has moved from that in a baseline.
+
+    A renamed category or a source that went silent passes every row check, but shows here.
+    ``moved_share`` is the share of the delivery's rows that would need another value to restore the
+    baseline's mix (the total variation distance), and ``most_moved_value`` the value whose share
+    changed most; both are null if a side is empty. ``new_values`` and ``lost_values`` count the
+    values found on one side only. Null is a value like any other.
+    """
+    baseline_rows, delivery_rows = baseline.count(), delivery.count()
+    texts = [named(name).cast("string") for name in columns]
+    is_delivered, before, after = map(F.col, ("is_delivered", "before", "after"))
+    counts = (
+        baseline.select(*texts, F.lit(False).alias("is_delivered"))
+        .union(delivery.select(*texts, F.lit(True)))
+        .unpivot("is_delivered", None, "column_name", "value")
+        .groupBy("column_name", "value")
+        .agg(F.count_if(~is_delivered).alias("before"), F.count_if(is_delivered).alias("after"))
+    )
+    # Shares are compared over a common denominator, so that sums and ties are exact.
+    wide = "decimal(18, 0)"
+    change = F.abs(after.cast(wide) * baseline_rows - before.cast(wide) * delivery_rows)
+    whole = F.lit(2.0 * baseline_rows * delivery_rows)
+    most_moved = F.min(F.when(change > 0, F.struct(-change, "value")))
+    return counts.groupBy("column_name").agg(
+        F.try_divide(F.sum(change), whole).alias("moved_share"),
+        most_moved["value"].alias("most_moved_value"),
+        F.count_if(before == 0).alias("new_values"),
+        F.count_if(after == 0).alias("lost_values"),
+    )

@@ -3,11 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewlytics.operators.columns import computed_apart
 from viewlytics.operators.dedup import best_per_key
 from viewlytics.operators.graph import group_by_shared_link
 from viewlytics.scratch import checkpoint, lookup_side
 from viewlytics.session import shuffle_partitions
 
+# The characters of a spelling pattern that are digested together.
+PATTERN_BLOCK = 64
 # A description pasted after a title follows this separator and is longer than a subtitle.
 PADDING_SEPARATOR = " - "
 LONGEST_SUBTITLE = 60
@@ -37,16 +40,7 @@ def city_spelling_clusters(events: DataFrame) -> DataFrame:
         .repartition(shuffle_partitions(events.sparkSession), "province", "city")
         .withColumn("node", F.monotonically_increasing_id())
     )
-    # The open character sits after `at` others, and takes the place of one or of none.
-    at, replaced = F.col("at"), F.col("replaced")
-    around = [F.left(F.col("city"), at), F.substr(F.col("city"), at + replaced + 1)]
-    pattern = F.concat_ws("|", at, F.length("province"), "province", *around)
-    patterns = (
-        spellings.withColumn("at", F.explode(F.sequence(F.lit(0), F.length("city"))))
-        .withColumn("replaced", F.explode(F.lit([0, 1])))
-        .select("node", _digest(pattern).alias("link"))
-    )
-    members = spellings.join(group_by_shared_link(patterns), "node")
+    members = spellings.join(group_by_shared_link(_one_edit_patterns(spellings)), "node")
     clusters = members.groupBy("component").agg(
         F.min(F.struct(-F.col("row_count"), "city"))["city"].alias("usual_city"),
         F.count("*").alias("cluster_size"),
@@ -56,6 +50,32 @@ def city_spelling_clusters(events: DataFrame) -> DataFrame:
     )
 
 
+def _one_edit_patterns(spellings: DataFrame) -> DataFrame:
+    """Each ``node`` with a ``link`` for every way to leave one character of its city open.
+
+    The open character takes the place of one character (``replaced`` is 1) or of none (0). Patterns
+    are cut into blocks, and what lies outside the block with the open character is digested once
+    per block, so that a text of thousands of characters is not read again for each of them.
+    """
+    city, replaced, start, at = map(F.col, ("city", "replaced", "start", "at"))
+    length = F.length(city) + 1 - replaced
+    taken = PATTERN_BLOCK - 1 + replaced
+    before, after = F.left(city, start), F.substr(city, start + taken + 1)
+    outside = F.concat_ws("|", length, start, F.length("province"), "province", before, after)
+    blocks = (
+        spellings.withColumn("replaced", F.explode(F.lit([0, 1])))
+        .withColumn("start", F.explode(F.sequence(F.lit(0), length - 1, F.lit(PATTERN_BLOCK))))
+        .withColumn("inside", F.substr(city, start + 1, taken))
+    )
+    inside = F.col("inside")
+    around = [F.left(inside, at), F.substr(inside, at + replaced + 1)]
+    return (
+        computed_apart(blocks.select("node", replaced, inside, F.md5(outside).alias("outside")))
+        .withColumn("at", F.explode(F.sequence(F.lit(0), F.length(inside) - replaced)))
+        .select("node", _digest(F.concat_ws("|", "outside", at, *around)).alias("link"))
+    )
+
+
 def _folded(title: Column) -> Column:
     return F.upper(F.regexp_replace(title, r"(?U)\s+", ""))
 

@@ -1,6 +1,6 @@
 """The command line: one subcommand per job, for a person or a scheduler to call.
 
-A job prints its report as JSON. A failure is raised, so the process ends with a non-zero status.
+A load prints its report as JSON. A failure is raised, so the process ends with a non-zero status.
 """
 
 import argparse
@@ -12,32 +12,50 @@ from dataclasses import asdict
 from datetime import date
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from viewlytics.analytics import estimates
 from viewlytics.operators.summaries import SUMMARY_TABLES
-from viewlytics.plans import history, incremental, loads
-from viewlytics.plans.publishing import publish_tables
+from viewlytics.operators.views import clean_views
+from viewlytics.plans import history, incremental, loads, publishing
 from viewlytics.plans.strict_load import load_whole_files
 from viewlytics.queries.registry import all_queries
 from viewlytics.session import build_session
-from viewlytics.sinks.database import CREDENTIAL_VARIABLES, Database
-from viewlytics.sinks.store import table_scan
+from viewlytics.sinks.database import CONNECTION_VARIABLES, Database
+from viewlytics.sinks.staging import run_on_staged
+from viewlytics.sinks.store import TableStore, table_scan
 from viewlytics.streaming import ingest, reports, tracking
 from viewlytics.streaming.runtime import Stream, await_all
 
-LOADS = {
-    "first-views": loads.load_first_views,
-    "latest-views": loads.load_latest_views,
+Arguments = argparse.Namespace
+
+# Full loads from CSV files.
+FILE_LOADS = {
     "audience-report": loads.load_audience_report,
+    "latest-views": loads.load_latest_views,
+    "first-views": loads.load_first_views,
     "damaged-export": loads.load_damaged_export,
 }
-# Jobs from a Parquet table of events or feed rows to a target.
+# Full loads from a Parquet table of rows that have been read already.
+TABLE_LOADS = {
+    "audience-fact": loads.load_audience_fact,
+    "damaged-rows": loads.load_damaged_rows,
+}
+# The switches of the loads. Each load gets those that its function takes.
+LOAD_OPTIONS = {
+    "loose_headers": "accept headers that differ only in case, spacing or punctuation",
+    "recover": "restore records that landed whole in the first field",
+    "summarize": "store both summaries too",
+}
+# Jobs that bring a target up to date from a Parquet table of events or feed rows.
 TABLE_JOBS = {
     "store-latest": incremental.store_latest_views,
     "merge-latest": incremental.merge_latest_views,
     "store-summary": incremental.store_province_summary,
     "refresh-summary": incremental.refresh_province_summary,
     "merge-by-day": history.merge_by_day,
+    "daily-audience": estimates.add_to_daily_audience,
+    "user-panel": estimates.store_user_panel,
 }
 STREAM_JOBS = {
     "damaged-files": ingest.ingest_damaged_files,
@@ -50,106 +68,175 @@ STREAM_JOBS = {
     "hourly-quality": reports.report_hourly_quality,
 }
 
+_JDBC_HELP = f"a JDBC URL; {', '.join(CONNECTION_VARIABLES.values())} complete the connection"
+
 
-def _run_load(job: Callable, spark: SparkSession, args: argparse.Namespace) -> None:
-    options = {name: getattr(args, name) for name in ("recover", "summarize") if name in args}
-    report = asdict(job(spark, args.source, args.target, **options))
+def _run_load(job: Callable, spark: SparkSession, args: Arguments) -> None:
+    options = {name: getattr(args, name) for name in LOAD_OPTIONS if name in args}
+    source = (spark, args.source) if job in FILE_LOADS.values() else (_source_table(spark, args),)
+    report = asdict(job(*source, args.target, **options))
     if args.jdbc_url:
-        names = {loads.FACT: args.table}
-        if job is loads.load_audience_report or options.get("summarize"):
-            names |= {name: name for name in SUMMARY_TABLES}
+        stored = TableStore(spark, args.target).snapshot()
+        names = {loads.FACT: args.table} | {t: t for t in SUMMARY_TABLES if stored.has(t)}
         database = Database.from_environment(args.jdbc_url)
-        report["database_rows"] = publish_tables(spark, args.target, names, database)
+        report["database_rows"] = publishing.publish_tables(spark, args.target, names, database)
     print(json.dumps(report))
 
 
-def _run_whole_files(spark: SparkSession, args: argparse.Namespace) -> None:
+def _run_whole_files(spark: SparkSession, args: Arguments) -> None:
     verdicts = load_whole_files(spark, args.source, args.target)
     print(json.dumps(dict(verdicts.groupBy("status").count().collect())))
 
 
-def _run_daily(spark: SparkSession, args: argparse.Namespace) -> None:
-    days = history.load_open_deliveries(spark.read.parquet(args.source), args.target, args.up_to)
+def _run_daily(spark: SparkSession, args: Arguments) -> None:
+    days = history.load_open_deliveries(_source_table(spark, args), args.target, args.up_to)
     print(json.dumps({"loaded_days": [day.isoformat() for day in days]}))
 
 
-def _run_table_job(job: Callable, spark: SparkSession, args: argparse.Namespace) -> None:
-    job(spark.read.parquet(args.source), args.target)
+def _run_database_load(spark: SparkSession, args: Arguments) -> None:
+    rows, database = _source_table(spark, args), Database.from_environment(args.jdbc_url)
+    report = publishing.load_into_database(rows, database, args.table, args.target)
+    print(json.dumps(asdict(report)))
+
+
+def _run_publish_summaries(spark: SparkSession, args: Arguments) -> None:
+    database = Database.from_environment(args.jdbc_url)
+    publishing.publish_summaries(_source_table(spark, args), database)
 
 
-def _run_stream(job: Callable, spark: SparkSession, args: argparse.Namespace) -> None:
+def _run_table_job(job: Callable, spark: SparkSession, args: Arguments) -> None:
+    job(_source_table(spark, args), args.target)
+
+
+def _run_stream(job: Callable, spark: SparkSession, args: Arguments) -> None:
     stream = Stream(spark, args.source, args.target, args.interval, args.files_per_batch)
     options = {"history": spark.read.parquet(args.history)} if "history" in args else {}
     await_all(job(stream, **options))
 
 
-def _run_query(spark: SparkSession, args: argparse.Namespace) -> None:
-    result = all_queries()[args.name](spark, args.data_dir)
+def _run_query(spark: SparkSession, args: Arguments) -> None:
+    _deliver(all_queries()[args.name](spark, args.data_dir), args)
+
+
+def _run_sql(spark: SparkSession, args: Arguments) -> None:
+    _deliver(run_on_staged(clean_views(_source_table(spark, args)), "views", args.statement), args)
+
+
+def _show_table(spark: SparkSession, args: Arguments) -> None:
+    _deliver(table_scan(spark, args.target, args.table), args)
+
+
+def _list_unused(spark: SparkSession, args: Arguments) -> None:
+    for folder in TableStore(spark, args.target).unused_folders(args.table):
+        print(folder)
+
+
+def _source_table(spark: SparkSession, args: Arguments) -> DataFrame:
+    return spark.read.parquet(args.source)
+
+
+def _deliver(result: DataFrame, args: Arguments) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
         result.show(args.rows, truncate=40)
 
 
-def _show_table(spark: SparkSession, args: argparse.Namespace) -> None:
-    table_scan(spark, args.target, args.table).show(args.rows, truncate=40)
-
-
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0].replace("``", "")
 
 
-def _add_job(commands, name: str, job: Callable, run: Callable) -> argparse.ArgumentParser:
-    command = commands.add_parser(name, help=_summary(job), description=_summary(job))
-    command.add_argument("source", help="the file or folder to read")
-    command.add_argument("target", help="the folder that holds the job's tables")
+def _add_command(
+    commands, name: str, summary: str, run: Callable, **positionals: str
+) -> argparse.ArgumentParser:
+    command = commands.add_parser(name, help=summary, description=summary)
+    for argument, meaning in positionals.items():
+        command.add_argument(argument, help=meaning)
     command.set_defaults(run=run)
     return command
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("viewlytics", description="Load and analyse viewing events.")
-    commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
+def _add_job(commands, name: str, job: Callable, run: Callable) -> argparse.ArgumentParser:
+    paths = {"source": "the file or folder to read", "target": "the folder of the job's tables"}
+    return _add_command(commands, name, _summary(job), run, **paths)
+
 
-    credentials = " and ".join(CREDENTIAL_VARIABLES.values())
-    for name, job in LOADS.items():
+def _add_batch_jobs(commands) -> None:
+    for name, job in (FILE_LOADS | TABLE_LOADS).items():
         load = _add_job(commands, name, job, partial(_run_load, job))
-        load.add_argument("--jdbc-url", help=f"also publish to this database, using {credentials}")
+        for option, meaning in LOAD_OPTIONS.items():
+            if option in inspect.signature(job).parameters:
+                flag = "--" + option.replace("_", "-")
+                load.add_argument(flag, action="store_true", help=meaning)
+        load.add_argument("--jdbc-url", help=f"publish the tables there too: {_JDBC_HELP}")
         load.add_argument("--table", default=loads.FACT, help="the fact table's name there")
-        if job is loads.load_damaged_export:
-            load.add_argument("--recover", action="store_true", help="restore packed records")
-            load.add_argument("--summarize", action="store_true", help="store both summaries too")
     _add_job(commands, "whole-files", load_whole_files, _run_whole_files)
     daily = _add_job(commands, "daily-load", history.load_open_deliveries, _run_daily)
     daily.add_argument("--up-to", type=date.fromisoformat, required=True, help="last complete day")
     for name, job in TABLE_JOBS.items():
         _add_job(commands, name, job, partial(_run_table_job, job))
 
+
+def _add_database_jobs(commands) -> None:
+    load = _add_job(commands, "database-load", publishing.load_into_database, _run_database_load)
+    load.add_argument("--table", default=loads.FACT, help="the database table to replace")
+    publish = _add_command(
+        commands,
+        "publish-summaries",
+        "Replace both audience summaries in a database.",
+        _run_publish_summaries,
+        source="a Parquet table of events",
+    )
+    for command in (load, publish):
+        command.add_argument("--jdbc-url", required=True, help=_JDBC_HELP)
+
+
+def _add_stream_jobs(commands) -> None:
     streams = commands.add_parser("stream", help="Run a streaming job on a landing folder.")
-    stream_jobs = streams.add_subparsers(metavar="JOB", required=True)
+    jobs = streams.add_subparsers(metavar="JOB", required=True)
     for name, job in STREAM_JOBS.items():
-        stream = _add_job(stream_jobs, name, job, partial(_run_stream, job))
+        stream = _add_job(jobs, name, job, partial(_run_stream, job))
         stream.add_argument("--interval", help="keep running at this pace, e.g. '1 minute'")
-        stream.add_argument("--files-per-batch", type=int)
+        stream.add_argument("--files-per-batch", type=int, help="the most files in one batch")
         if job is tracking.track_new_viewers:
             stream.add_argument("--history", required=True, help="Parquet table of known events")
 
+
+def _add_readers(commands) -> None:
     commands.add_parser("list", help="List the ready-made queries.")
-    query = commands.add_parser("query", help="Run a ready-made query on a data folder.")
+    query = _add_command(commands, "query", "Run a ready-made query on a data folder.", _run_query)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name")
-    query.add_argument("data_dir")
-    query.add_argument("--output", help="write the whole result to this new Parquet folder")
-    query.add_argument("--rows", type=int, default=20, help="rows to print otherwise")
-    query.set_defaults(run=_run_query)
-    show = commands.add_parser("show", help="Print the first rows of a stored table.")
-    show.add_argument("target")
-    show.add_argument("table")
-    show.add_argument("--rows", type=int, default=20)
-    show.set_defaults(run=_show_table)
+    query.add_argument("data_dir", help="the folder of the raw Parquet tables")
+    sql = _add_command(
+        commands,
+        "sql",
+        "Run Spark SQL on cleaned events.",
+        _run_sql,
+        source="a Parquet table of events",
+        statement="the SQL text, which sees the cleaned events as 'views'",
+    )
+    stored = {"target": "the folder of a job's tables", "table": "the name of one of them"}
+    show = _add_command(commands, "show", "Print or export a stored table.", _show_table, **stored)
+    for command in (query, sql, show):
+        command.add_argument("--output", help="write the whole result to this new Parquet folder")
+        command.add_argument("--rows", type=int, default=20, help="rows to print otherwise")
+    summary = "List the folders that a stored table no longer uses."
+    _add_command(commands, "unused", summary, _list_unused, **stored)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser of all subcommands; each sets ``run`` to the function that carries it out."""
+    parser = argparse.ArgumentParser("viewlytics", description="Load and analyse viewing events.")
+    commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
+    _add_batch_jobs(commands)
+    _add_database_jobs(commands)
+    _add_stream_jobs(commands)
+    _add_readers(commands)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the subcommand that ``argv``, by default the process's arguments, names."""
     args = build_parser().parse_args(argv)
     if args.command == "list":
         for name, query in sorted(all_queries().items()):
@@ -157,4 +244,6 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("viewlytics").setLevel(logging.INFO)
-    args.run(build_session(), args)
+    # Without this, the checkpoints of every batch of a long-running stream would pile up.
+    settings = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+    args.run(build_session(settings=settings), args)

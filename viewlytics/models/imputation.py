@@ -1,8 +1,8 @@
-"""Learned fills for missing content types and play times.
+"""Learned fills for missing content types, play times and provinces.
 
-Both models back off: they answer from the most specific group of training rows that is large
-enough, and from ever broader groups otherwise. Training reduces the events to counts first, and
-forms all groupings from those.
+The first two models back off: they answer from the most specific group of training rows that is
+large enough, and from ever broader groups otherwise. Training reduces the events to counts first,
+and forms all groupings from those.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewlytics.functions.numbers import total
 from viewlytics.functions.times import day_of
+from viewlytics.operators.cleaning import title_case
 from viewlytics.operators.views import has_play_time, timed_views
 from viewlytics.schema import MAX_PLAY_TIME_MS
 from viewlytics.scratch import lookup_side
@@ -105,3 +107,30 @@ def estimate_play_times(events: DataFrame, cutoff: date) -> DataFrame:
     predicted = _back_off(training, cases, PLAY_TIME_LEVELS, median)
     predicted_ms = F.coalesce("estimate", F.lit(0)).alias("predicted_ms")
     return predicted.select(*features, "row_count", predicted_ms)
+
+
+def impute_provinces(events: DataFrame, least_percent: int = 90) -> DataFrame:
+    """For each city with views that lack a province, the province that the city implies.
+
+    Filling those views with ``Unknown`` hides their users from the province where they are. Places
+    are title-cased first. Returns ``city``, its ``row_count`` of such views, ``known_rows`` with a
+    province, and ``filled_province``: the one that holds at least ``least_percent`` of the known
+    rows, or null for a name that is common in several provinces or has none.
+    """
+    spelled = events.where(F.col("city").isNotNull()).groupBy("city", "province").count()
+    rows, is_known = F.col("rows"), F.col("province").isNotNull()
+    known_rows = total(F.when(is_known, rows))
+    usual = F.min(F.when(is_known, F.struct(-rows, "province", rows)))
+    is_clear = 100 * usual["rows"] >= least_percent * known_rows
+    return (
+        title_case(spelled, ["city", "province"])
+        .groupBy("city", "province")
+        .agg(F.sum("count").alias("rows"))
+        .groupBy("city")
+        .agg(
+            total(F.when(~is_known, rows)).alias("row_count"),
+            known_rows.alias("known_rows"),
+            F.when(is_clear, usual["province"]).alias("filled_province"),
+        )
+        .where(F.col("row_count") > 0)
+    )

@@ -6,6 +6,9 @@ and a run that fails or is stopped raises its error and leaves the earlier table
 The fact table is called ``views``. ``quarantine`` has every record that could not be stored, with
 its place, a reason and its raw line: the records of files that lack a needed header, unreadable
 records, and records with a number beyond 32 bits or a text over 255 characters.
+
+``mapping`` names the column of each CSV header. Headers must match exactly, unless
+``loose_headers`` lets a file in that writes ``iduser`` or ``Device_ID``.
 """
 
 import logging
@@ -72,7 +75,11 @@ class LoadReport:
 
 
 def load_first_views(
-    spark: SparkSession, source: str, target: str, mapping: Mapping[str, str] = HEADERS
+    spark: SparkSession,
+    source: str,
+    target: str,
+    mapping: Mapping[str, str] = HEADERS,
+    loose_headers: bool = False,
 ) -> LoadReport:
     """Check the quality of a CSV export, and store when each user first saw a title on a device.
 
@@ -81,9 +88,9 @@ def load_first_views(
     are those of :func:`~viewlytics.operators.quality.quality_gate`. An export without a sound
     record fails before anything is written.
     """
-    columns = list(mapping.values())
+    columns, required = list(mapping.values()), (*VIEW_KEY, "start_watching")
     records = records_by_header(
-        read_export(spark, source), mapping, required=(*VIEW_KEY, "start_watching")
+        read_export(spark, source), mapping, required=required, loose_headers=loose_headers
     ).withColumn("sound", F.col("reason").isNull())
     # Ids are clipped later, so only the two texts can be too large.
     texts = StructType([FIRST_VIEW_FACT["session_id"], FIRST_VIEW_FACT["event_type"]])
@@ -101,7 +108,11 @@ def load_first_views(
 
 
 def load_latest_views(
-    spark: SparkSession, source: str, target: str, mapping: Mapping[str, str] = HEADERS
+    spark: SparkSession,
+    source: str,
+    target: str,
+    mapping: Mapping[str, str] = HEADERS,
+    loose_headers: bool = False,
 ) -> LoadReport:
     """Clean a CSV export, and store each user's latest view of a title on a device.
 
@@ -109,12 +120,17 @@ def load_latest_views(
     stored as one ``location``. An invalid time stays null, is warned about, and counts as the
     latest. Ties on time go to the smallest other columns, from left to right.
     """
-    records = records_by_header(read_export(spark, source), mapping, required=VIEW_COLUMNS)
+    export = read_export(spark, source)
+    records = records_by_header(export, mapping, required=VIEW_COLUMNS, loose_headers=loose_headers)
     return _load_latest(records, LATEST_VIEW_FACT, PLACE, target, summarize=False)
 
 
 def load_audience_report(
-    spark: SparkSession, source: str, target: str, mapping: Mapping[str, str] = HEADERS
+    spark: SparkSession,
+    source: str,
+    target: str,
+    mapping: Mapping[str, str] = HEADERS,
+    loose_headers: bool = False,
 ) -> LoadReport:
     """The main job: store the latest views of a CSV export and count their users.
 
@@ -122,7 +138,8 @@ def load_audience_report(
     beside the location. ``users_by_province`` and ``users_by_content_type`` are made from it as
     stored, so a user counts where their latest views are, not everywhere they ever watched.
     """
-    records = records_by_header(read_export(spark, source), mapping, required=VIEW_COLUMNS)
+    export = read_export(spark, source)
+    records = records_by_header(export, mapping, required=VIEW_COLUMNS, loose_headers=loose_headers)
     return _load_latest(records, AUDIENCE_FACT, PLACE, target, summarize=True)
 
 

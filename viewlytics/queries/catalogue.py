@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from viewlytics.analytics import audits, co_viewing, spellings, title_flow
+from viewlytics.models.imputation import impute_provinces
 from viewlytics.operators.summaries import users_by
 from viewlytics.operators.views import fill_views
 from viewlytics.queries import sql
@@ -57,6 +58,23 @@ GROUP BY 1, 2, 3
 """
 
 
+def missing_province_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The province that the city implies, for views that lack one."""
+    return impute_provinces(tables.view_events(spark, data_dir))
+
+
+MISSING_PROVINCE_BACKFILL_SQL = f"""
+SELECT city, count(*) - count(province) AS row_count, count(province) AS known_rows,
+       max(province) FILTER (10 * in_province >= 9 * in_city) AS filled_province
+FROM (
+    SELECT city, province, count(province) OVER (PARTITION BY city) AS in_city,
+           count(province) OVER (PARTITION BY city, province) AS in_province
+    FROM {sql.located("view_events")} WHERE city IS NOT NULL
+)
+GROUP BY city HAVING row_count > 0
+"""
+
+
 def title_variant_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of a title, with the title that it stands for and how it was matched."""
     return spellings.match_title_variants(tables.view_events(spark, data_dir))

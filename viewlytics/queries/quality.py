@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewlytics.analytics.deliveries import lateness_profile
+from viewlytics.analytics.deliveries import lateness_profile, value_drift
 from viewlytics.functions.text import location_of
 from viewlytics.operators import limits, quality
 from viewlytics.queries import sql
@@ -207,3 +207,30 @@ SELECT event_time::DATE AS view_day, count(*) AS row_count,
        {sql.each(_WITHIN, ["1", "6", "24", "72"])}
 FROM view_feed WHERE event_time IS NOT NULL GROUP BY view_day
 """
+
+
+DRIFT_COLUMNS = ("province", "city", "event_type", "content_type", "device_type")
+
+
+def feed_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the feed's mix of places, titles and types has moved from the export's."""
+    events, feed = tables.view_events(spark, data_dir), tables.view_feed(spark, data_dir)
+    return value_drift(events, feed, DRIFT_COLUMNS)
+
+
+_VALUE_COUNTS = """
+SELECT '@' AS column_name, @ AS val, count(*) - count(received_at) AS a, count(received_at) AS b
+FROM (FROM view_events UNION ALL BY NAME FROM view_feed) GROUP BY @
+"""
+FEED_VALUE_DRIFT_SQL = f"""
+SELECT column_name, sum(change)::DOUBLE / nullif(2 * max(all_a * all_b), 0) AS moved_share,
+       first(val ORDER BY change DESC, val NULLS FIRST) FILTER (change > 0) AS most_moved_value,
+       count(*) FILTER (a = 0) AS new_values, count(*) FILTER (b = 0) AS lost_values
+FROM (
+    SELECT *, sum(a) OVER same_column AS all_a, sum(b) OVER same_column AS all_b,
+           abs(b * all_a - a * all_b) AS change
+    FROM ({sql.each(_VALUE_COUNTS, DRIFT_COLUMNS, " UNION ALL ")})
+    WINDOW same_column AS (PARTITION BY column_name)
+)
+GROUP BY column_name
+"""

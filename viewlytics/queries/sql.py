@@ -119,6 +119,27 @@ def by_position(fields: str) -> str:
     return ", ".join(values)
 
 
+def export_records(files: str) -> str:
+    """The records of the main export with their faults, bound by the ``names`` of ``files``."""
+    by_header = ", ".join(
+        unless_missing(f"fields[list_position(names, '{header}')]") + f" AS {column}"
+        for header, column in HEADERS.items()
+    )
+    bad_number = each("NOT " + is_integer("@"), NUMBER_COLUMNS, " OR ")
+    return f"""(
+        SELECT * REPLACE ({each("try_cast(@ AS BIGINT) AS @", NUMBER_COLUMNS)}),
+               CASE WHEN fields IS NULL THEN 'bad_quotes'
+                    WHEN len(fields) > len(names) THEN 'too_many_fields'
+                    WHEN {bad_number} THEN 'bad_number' END AS reason
+        FROM (
+            SELECT *, {by_header}
+            FROM (SELECT *, {plain_fields("line")} AS fields FROM export_lines)
+            JOIN {files} USING (file_id)
+            WHERE line_no <> 1 AND trim(line, ' ') <> ''
+        )
+    )"""
+
+
 def inferred_type() -> str:
     return """CASE WHEN filled_count = 0 THEN 'empty' WHEN integer_count = filled_count THEN 'integer'
               WHEN number_count = filled_count THEN 'number' ELSE 'text' END"""
@@ -141,23 +162,7 @@ EXPORT_FILES = f"""(
     )
 )"""
 
-_BY_HEADER = ", ".join(
-    unless_missing(f"fields[list_position(names, '{header}')]") + f" AS {column}"
-    for header, column in HEADERS.items()
-)
-EXPORT_RECORDS = f"""(
-    SELECT * REPLACE ({each("try_cast(@ AS BIGINT) AS @", NUMBER_COLUMNS)}),
-           CASE WHEN fields IS NULL THEN 'bad_quotes'
-                WHEN len(fields) > len(names) THEN 'too_many_fields'
-                WHEN {each("NOT " + is_integer("@"), NUMBER_COLUMNS, " OR ")} THEN 'bad_number'
-           END AS reason
-    FROM (
-        SELECT *, {_BY_HEADER}
-        FROM (SELECT *, {plain_fields("line")} AS fields FROM export_lines)
-        JOIN {EXPORT_FILES} USING (file_id)
-        WHERE line_no <> 1 AND trim(line, ' ') <> ''
-    )
-)"""
+EXPORT_RECORDS = export_records(EXPORT_FILES)
 
 DAMAGED_RECORDS = f"""(
     SELECT file_id, line_no, {by_position("fields")}

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from viewlytics.plans.incremental import LATEST_VIEWS, USERS_BY_PROVINCE
 from viewlytics.plans.loads import FACT
 from viewlytics.queries import sql
-from viewlytics.schema import FEED_VIEW_COLUMNS
+from viewlytics.schema import FEED, FEED_VIEW_COLUMNS
 from viewlytics.scratch import scratch_folder
 from viewlytics.sources import tables
 from viewlytics.streaming import ingest, reports, tracking
@@ -24,7 +24,9 @@ def _replay(spark: SparkSession, data_dir: str, job: Job) -> Stream:
 def stream_tolerant_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every readable record of the damaged files, appended once as the files land."""
     lines, target = tables.damaged_lines(spark, data_dir), scratch_folder(spark, "stream")
-    return replay_export(lines, ingest.ingest_damaged_files, target).store.read(FACT)
+    stored = replay_export(lines, ingest.ingest_damaged_files, target).store.snapshot()
+    # The table comes into being with the first file.
+    return stored.read_or_empty(FACT, spark.createDataFrame([], FEED).drop("received_at"))
 
 
 STREAM_TOLERANT_INGEST_SQL = f"""

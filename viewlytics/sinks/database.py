@@ -16,7 +16,12 @@ from viewlytics.session import is_local
 log = logging.getLogger(__name__)
 
 URL_SETTING = "spark.viewlytics.jdbc.url"
-CREDENTIAL_VARIABLES = {"user": "VIEWLYTICS_DB_USER", "password": "VIEWLYTICS_DB_PASSWORD"}
+# JDBC connection properties, and the environment variables that give them.
+CONNECTION_VARIABLES = {
+    "user": "VIEWLYTICS_DB_USER",
+    "password": "VIEWLYTICS_DB_PASSWORD",
+    "driver": "VIEWLYTICS_DB_JDBC_CLASS",
+}
 BATCH_SIZE = 10_000
 LOAD_ATTEMPTS = 3
 
@@ -31,8 +36,8 @@ class Database:
 
     @classmethod
     def from_environment(cls, url: str) -> "Database":
-        """The database at ``url``, with the credentials that the environment variables give."""
-        found = {key: os.environ.get(variable) for key, variable in CREDENTIAL_VARIABLES.items()}
+        """The database at ``url``, with the properties that the environment variables give."""
+        found = {key: os.environ.get(variable) for key, variable in CONNECTION_VARIABLES.items()}
         return cls(url, {key: value for key, value in found.items() if value is not None})
 
     @classmethod
@@ -43,10 +48,12 @@ class Database:
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> "Database":
-        """A new in-memory Derby database. Only this process sees it, so it needs a local session."""
+        """A new in-memory Derby database. Only this process sees it: it needs a local session."""
         if not is_local(spark):
             raise RuntimeError("executors cannot reach an embedded database; give a JDBC URL")
-        return cls(f"jdbc:derby:memory:viewlytics_{uuid.uuid4().hex};create=true")
+        url = f"jdbc:derby:memory:viewlytics_{uuid.uuid4().hex};create=true"
+        # More writers would only wait for each other.
+        return cls(url, max_connections=2)
 
 
 def jdbc_load(

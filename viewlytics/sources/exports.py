@@ -7,9 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
-from viewlytics.scratch import lookup_side, scratch_folder
-
+from viewlytics.scratch import (
+    broadcast_if_small,
+    checkpoint_measured,
+    lookup_side,
+    scratch_folder,
+    weight,
+)
+from viewlytics.session import shuffle_partitions
+
+# In lines: the pieces in which a file is restored, and the most that one task should parse.
 SMALLEST_PIECE, LARGEST_PIECE = 10_000, 1_000_000
+LARGEST_SPLIT = 10_000_000
 _BYTES_PARSED_WHILE_OPENING_A_FILE = 64 * 1024
 
 
@@ -75,10 +84,11 @@ def number_lines(scan: DataFrame) -> Export:
 
     A first pass counts the lines of each split and keeps its first. From those few rows follow
     the headers, and the amount by which a split's serial numbers differ from its line numbers.
+    Only if a huge file cannot be split, as when it is gzipped, are the lines spread out afterwards.
     """
     serial = scan.withColumn("serial", F.monotonically_increasing_id())
     through_split = F.sum("lines").over(Window.partitionBy("file_id").orderBy("split_start"))
-    splits = lookup_side(
+    counted = (
         serial.withColumn("line", F.when(F.col("split_start") == 0, F.col("line")))
         .groupBy("file_id", "split_start")
         .agg(
@@ -89,15 +99,19 @@ def number_lines(scan: DataFrame) -> Export:
         )
         .withColumn("shift", through_split - F.col("last"))
     )
+    stored, found = checkpoint_measured(
+        counted, size=weight(*counted.columns), huge=F.count_if(F.col("lines") > LARGEST_SPLIT)
+    )
+    splits = broadcast_if_small(stored, found["size"])
     as_counted = F.col("serial").between(F.col("first"), F.col("last"))
     line_no = F.when(as_counted, F.col("serial") + F.col("shift")).otherwise(
         F.raise_error(F.concat("file_id", F.lit(" changed while it was being read")))
     )
-    lines = serial.join(splits, ["file_id", "split_start"], "left")
-    return Export(
-        lines.select("file_id", line_no.alias("line_no"), "line"),
-        splits.where(F.col("split_start") == 0).select("file_id", "header"),
-    )
+    placed = serial.join(splits, ["file_id", "split_start"], "left")
+    lines = placed.select("file_id", line_no.alias("line_no"), "line")
+    if found["huge"]:
+        lines = lines.repartition(shuffle_partitions(scan.sparkSession), "file_id", "line_no")
+    return Export(lines, splits.where(F.col("split_start") == 0).select("file_id", "header"))
 
 
 def restore_files(

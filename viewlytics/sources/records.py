@@ -32,12 +32,26 @@ def header_names(export: Export) -> DataFrame:
     return export.headers.select("file_id", F.coalesce(names, F.array()).alias("names"))
 
 
-def with_layout(rows: DataFrame, export: Export, headers: Sequence[str]) -> DataFrame:
-    """Add what a row needs of its file's header: its ``_width``, and ``_positions`` of ``headers``.
+def _header_position(header: str, loose: bool) -> Column:
+    def letters(name: Column) -> Column:
+        return F.lower(F.regexp_replace(name, r"[^\p{L}\p{N}]", ""))
 
-    Positions count from 0; an absent name has -1, and of a repeated name the first counts.
+    position = F.array_position("names", header)
+    if loose:
+        alike = F.array_position(F.transform("names", letters), letters(F.lit(header)))
+        position = F.when(position > 0, position).otherwise(alike)
+    return position - 1
+
+
+def with_layout(
+    rows: DataFrame, export: Export, headers: Sequence[str], loose: bool = False
+) -> DataFrame:
+    """Add what a row needs of its file's header: its ``_width`` and the ``_positions`` of names.
+
+    Positions count from 0; an absent name has -1, and of a repeated name the first counts. With
+    ``loose``, a name that is absent is looked for again regardless of case, spaces and punctuation.
     """
-    positions = F.array(*[F.array_position("names", header) - 1 for header in headers])
+    positions = F.array(*[_header_position(header, loose) for header in headers])
     layouts = header_names(export).select(
         "file_id",
         F.array_size("names").alias("_width"),
@@ -67,6 +81,7 @@ def records_by_header(
     integers: Sequence[str] = NUMBER_COLUMNS,
     required: Sequence[str] = (),
     markers: Sequence[str] = MISSING_MARKERS,
+    loose_headers: bool = False,
 ) -> DataFrame:
     """Every record, with its fields bound by the names in its own file's header.
 
@@ -77,7 +92,7 @@ def records_by_header(
     """
     columns = list(mapping.values())
     integers = [name for name in columns if name in integers]
-    placed = with_layout(export.lines.where(is_record()), export, list(mapping))
+    placed = with_layout(export.lines.where(is_record()), export, list(mapping), loose_headers)
     split = with_column_once(placed, "_fields", split_values(F.col("line"), markers=markers))
     values = split.withColumns({name: bound_field(i) for i, name in enumerate(columns)})
 
