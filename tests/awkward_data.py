@@ -41,7 +41,8 @@ DELAYS = [
 
 
 def _view(rng: random.Random, odd_share: float = 0.15) -> dict:
-    time = FIRST_TIME + timedelta(days=rng.choice([0, 0, 1, 6, 7, 28]), minutes=10 * rng.randrange(48))
+    day = rng.choice([0, 0, 1, 6, 7, 28])
+    time = FIRST_TIME + timedelta(days=day, minutes=10 * rng.randrange(48))
     user = rng.randint(1, 40)
     view = {
         "user_id": user,
@@ -72,7 +73,8 @@ def _feed(rng: random.Random) -> list[dict]:
         if rng.random() < 0.1:
             view = view | {"user_id": rng.randint(100, 110)}
         view = view | {"event_time": None if rng.random() < 0.03 else time}
-        feed += [view | {"received_at": time + rng.choice(DELAYS)} for _ in range(rng.randint(1, 2))]
+        for _ in range(rng.randint(1, 2)):
+            feed.append(view | {"received_at": time + rng.choice(DELAYS)})
     return feed
 
 
@@ -97,7 +99,8 @@ def _corrupted(rng: random.Random, line: str) -> str:
         return line
     at = rng.randrange(len(line))
     stray = line[:at] + rng.choice(['"', '""', ",", "\\", "\t", "\r"]) + line[at:]
-    return rng.choice([stray, stray, line[:at], line + ",", line + "\\", f'"{line}', "", "  ", HEADER])
+    damaged = [stray, stray, line[:at], line + ",", line + "\\", f'"{line}']
+    return rng.choice([*damaged, "", "  ", HEADER])
 
 
 def _damaged_view(rng: random.Random) -> dict:
@@ -118,7 +121,8 @@ def _export_files(rng: random.Random) -> list[list[str | None]]:
     files = [[",".join(h), *[_corrupted(rng, r) for r in records(h, 150)]] for h in layouts]
     files.append([",".join(f'"{header}"' for header in usual), *records(usual, 20, 0)])
     files.append([HEADER, *records(usual, 5, 0), "1,,,,," + "t" * 256])
-    files += [[first, *records(usual, 3)] for first in (None, "", "  ", f'"{HEADER}', HEADER.lower())]
+    unusable_headers = (None, "", "  ", f'"{HEADER}', HEADER.lower())
+    files += [[first, *records(usual, 3)] for first in unusable_headers]
     return [*files, [HEADER], [HEADER, "", " "], ["Iduser"]]
 
 

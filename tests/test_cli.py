@@ -5,7 +5,7 @@ from datetime import datetime
 
 import pytest
 
-from tests.helpers import HEADER, feed_of, rows, write_files
+from tests.helpers import HEADER, events_of, feed_of, rows, write_files
 from viewlytics.cli import main
 from viewlytics.sinks.database import Database, jdbc_scan
 
@@ -41,3 +41,25 @@ def test_queries_are_listed_and_run(spark, awkward_dir, target, capsys):
 def test_a_failure_is_raised(spark, tmp_path, target):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         main(["latest-views", str(tmp_path / "absent"), target])
+
+
+def test_recovery_is_a_switch_of_the_damaged_loads(spark, awkward_dir, target, capsys):
+    for switches in ([], ["--recover"]):
+        main(["damaged-rows", f"{awkward_dir}/damaged_rows.parquet", target, *switches])
+        report = json.loads(capsys.readouterr().out)
+        assert (report["findings"]["recovered"] > 0) == bool(switches)
+    main(["unused", target, "views"])
+    (replaced,) = capsys.readouterr().out.split()
+    assert spark.read.parquet(replaced).where("recovered").isEmpty()
+
+
+def test_database_jobs_and_sql_on_a_table_of_events(spark, tmp_path, target, capsys):
+    source, database = str(tmp_path / "events"), Database.embedded(spark)
+    events_of(spark, [{}, {"user_id": 2**31}]).write.parquet(source)
+    main(["database-load", source, target, "--jdbc-url", database.url])
+    assert json.loads(capsys.readouterr().out)["quarantined"] == 1
+    assert jdbc_scan(spark, database, "views").count() == 1
+    main(["publish-summaries", source, "--jdbc-url", database.url])
+    assert list(rows(jdbc_scan(spark, database, "users_by_content_type"))) == [("Live", 2)]
+    main(["sql", source, "SELECT DISTINCT city || year(event_time) FROM views"])
+    assert "Port2024" in capsys.readouterr().out

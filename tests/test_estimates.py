@@ -88,7 +88,8 @@ def test_heavy_hitters(spark, data_dir):
 
 
 def test_heavy_hitters_among_far_more_values_than_a_sketch_tracks(spark):
-    value = F.when(F.col("id") % 100 == 0, -1).when(F.col("id") % 202 == 1, -2).otherwise(F.col("id"))
+    serial = F.col("id")
+    value = F.when(serial % 100 == 0, -1).when(serial % 202 == 1, -2).otherwise(serial)
     df = spark.range(0, 1_000_000, numPartitions=50).select(value.alias("value"))
     found = mapping(estimates.heavy_hitters(df, ["value"]), "frequent_value", "approx_rows")
     assert found == {"-1": pytest.approx(10_000, abs=5_000)}

@@ -48,7 +48,8 @@ def solve_walk(nodes: list, moves: Counter) -> dict:
     chances[chances.sum(axis=1) == 0] = 1
     chances /= chances.sum(axis=1, keepdims=True)
     jumps = np.full(len(nodes), 0.15 / len(nodes))
-    return dict(zip(nodes, np.linalg.solve(np.eye(len(nodes)) - 0.85 * chances.T, jumps), strict=True))
+    scores = np.linalg.solve(np.eye(len(nodes)) - 0.85 * chances.T, jumps)
+    return dict(zip(nodes, scores, strict=True))
 
 
 def test_page_rank_with_cycles_dead_ends_and_loners(spark):

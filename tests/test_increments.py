@@ -84,7 +84,8 @@ def test_merging_by_day_adds_files_only_to_days_that_gain_rows(spark, target):
     stored = [{"user_id": None, "start_watching": f"4/{day}/2024 12:00"} for day in (1, 2, 3)]
     history.merge_by_day(events_of(spark, stored), target)
     before = files()
-    late = feed_of(spark, [{"user_id": None, "event_time": t} for t in (april(1), april(2, 9), None)])
+    times = (april(1), april(2, 9), None)
+    late = feed_of(spark, [{"user_id": None, "event_time": time} for time in times])
     assert list(rows(history.merge_by_day(late, target))) == [(date(2024, 4, 2), 1)]
     after = files()
     assert before < after

@@ -59,7 +59,8 @@ def test_audience_report_and_then_first_views_into_the_same_target(spark, tmp_pa
         "3|d4|Sport|2023-05-05 07:00:00|Live|TV|Isle|Cove|Isle, Cove|10",
         "4|d5|Sport|None|Live|TV|North|Cape|North, Cape|40",
     ]
-    assert summary(spark, target, "province") == {"North": 1, "Isle": 2, "Far West": 2, "Unknown": 1}
+    by_province = {"North": 1, "Isle": 2, "Far West": 2, "Unknown": 1}
+    assert summary(spark, target, "province") == by_province
     by_type = {"Catchup": 1, "Live": 2, "Movie": 1, "Series": 1, "unknown": 1}
     assert summary(spark, target, "content_type") == by_type
 
@@ -93,7 +94,8 @@ def test_the_quarantine_explains_every_record_left_out(spark, tmp_path, target):
         ("good.csv", 6, "bad_quotes", '"'),
         ("drifted.csv", 2, "missing_header: City", "2"),
     }
-    assert list(rows(table_scan(spark, target, loads.FACT), "event_time")) == [(datetime(2024, 1, 1, 1),)]
+    stored = table_scan(spark, target, loads.FACT)
+    assert list(rows(stored, "event_time")) == [(datetime(2024, 1, 1, 1),)]
 
 
 def test_only_the_first_view_load_refuses_empty_input(spark, tmp_path):
@@ -167,3 +169,28 @@ def test_whole_files_are_stored_once_or_not_at_all(spark, tmp_path, target):
         verdicts = load_whole_files(spark, source, target)
     assert set(rows(verdicts.drop("file_id"))) == {("loaded", 2, 2), ("bad_record", 2, 0)}
     assert rows(table_scan(spark, target, RECORDS), "user_id", "city") == {(-1, None): 2}
+
+
+def test_loose_headers_let_a_respelled_file_in_but_prefer_the_exact_name(spark, tmp_path, target):
+    respelled = HEADER.replace("Iduser", "ID_USER").replace("Device Id", "deviceid")
+    source = write_files(
+        tmp_path / "in",
+        respelled=f"city,{respelled}\nwrong,7,,d,north,right\n",
+        renamed=HEADER.replace("City", "Town") + "\n8\n",
+    )
+    report = loads.load_latest_views(spark, source, target, loose_headers=True)
+    assert (report.records, report.quarantined, report.stored) == (2, 1, 1)
+    stored = rows(table_scan(spark, target, loads.FACT), "user_id", "session_id", "location")
+    assert stored == {(7, "d", "North, Right"): 1}
+
+
+def test_each_oversize_row_is_quarantined_and_beats_no_other(spark, target):
+    too_long = {"start_watching": None, "play_time_ms": 2**31}
+    untimed = {"user_id": 2, "start_watching": "soon"}
+    events = events_of(spark, [{}, {}, *[too_long] * 3, *[untimed] * 4])
+    report = loads.load_audience_fact(events, target)
+    assert report == loads.LoadReport(9, 3, 2, {"invalid_times": 4})
+    stored = table_scan(spark, target, loads.FACT)
+    assert mapping(stored, "user_id", "play_time_ms") == {1: 1000, 2: 1000}
+    quarantine = table_scan(spark, target, loads.QUARANTINE)
+    assert rows(quarantine, "reason") == {("over_limit: play_time_ms",): 3}

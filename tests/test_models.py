@@ -1,5 +1,6 @@
 """The models against held-out events, and on inputs with nothing to learn from."""
 
+import random
 from collections import Counter, defaultdict
 from datetime import date
 
@@ -8,6 +9,7 @@ import pytest
 
 from tests.helpers import assert_same_result, events_of, mapping, rows, run_sql
 from viewlytics.models import imputation, recommendations, returning, segments, unusual_accounts
+from viewlytics.operators import timeline
 from viewlytics.queries import predictions, sql
 from viewlytics.queries.predictions import CUTOFF
 from viewlytics.sources import tables
@@ -46,8 +48,10 @@ def test_play_times_beat_the_overall_median(spark, sample_dir):
     assert {row[:3]: row[3] for row in rows(estimated)} == rows(later, *features)
 
     valid = f"{sql.EVENTS} WHERE play_time_ms BETWEEN 1 AND 86400000"
-    ((median,),) = rows(run_sql(sample_dir, f"SELECT median(play_time_ms) FROM {valid} AND {IS_EARLIER}"))
-    tests = rows(run_sql(sample_dir, f"FROM {valid} AND NOT {IS_EARLIER}"), *features, "play_time_ms")
+    earlier_median = f"SELECT median(play_time_ms) FROM {valid} AND {IS_EARLIER}"
+    ((median,),) = rows(run_sql(sample_dir, earlier_median))
+    held_out = run_sql(sample_dir, f"FROM {valid} AND NOT {IS_EARLIER}")
+    tests = rows(held_out, *features, "play_time_ms")
     predicted = {row[:3]: row[4] for row in rows(estimated)}
     error = sum(abs(predicted[row[:3]] - row[3]) for row in tests.elements())
     assert error <= 0.9 * sum(abs(median - row[3]) for row in tests.elements())
@@ -56,7 +60,8 @@ def test_play_times_beat_the_overall_median(spark, sample_dir):
 
 def test_segments_are_tight_and_all_used(spark, sample_dir):
     users = predictions.viewer_segments(spark, sample_dir).toArrow()
-    shares = [f"avg((hour(event_time) // 6 = {i})::INT) AS {s}" for i, s in enumerate(segments.SHARES)]
+    parts = enumerate(segments.SHARES)
+    shares = [f"avg((hour(event_time) // 6 = {i})::INT) AS {name}" for i, name in parts]
     exact = f"""SELECT user_id, {", ".join(shares)}
                 FROM (SELECT DISTINCT user_id, event_time FROM {sql.ACCOUNT_VIEWS}) GROUP BY ALL"""
     assert_same_result(users.drop_columns("segment"), run_sql(sample_dir, exact))
@@ -67,17 +72,20 @@ def test_segments_are_tight_and_all_used(spark, sample_dir):
     means = np.array([points[labels == label].mean(axis=0) for label in range(4)])
     distances = ((points[:, None] - means) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == labels).mean() >= 0.95
-    assert ((points - means[labels]) ** 2).sum() <= 0.5 * ((points - points.mean(axis=0)) ** 2).sum()
+    overall_spread = ((points - points.mean(axis=0)) ** 2).sum()
+    assert ((points - means[labels]) ** 2).sum() <= 0.5 * overall_spread
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
 def test_recommendations_are_full_unseen_and_beat_popularity(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    views = f"SELECT user_id, event_type, {IS_EARLIER} FROM {sql.ACCOUNT_VIEWS} WHERE event_type NOTNULL"
+    views = f"""SELECT user_id, event_type, {IS_EARLIER} FROM {sql.ACCOUNT_VIEWS}
+                WHERE event_type IS NOT NULL"""
     seen, later, picks = defaultdict(set), defaultdict(set), defaultdict(list)
     for user, title, is_earlier in rows(run_sql(data_dir, views)):
         (seen if is_earlier else later)[user].add(title)
-    for user, rank, title in sorted(rows(predictions.title_recommendations(spark, data_dir)).elements()):
+    recommended = predictions.title_recommendations(spark, data_dir)
+    for user, rank, title in sorted(rows(recommended).elements()):
         picks[user].append(title)
         assert rank == len(picks[user])
 
@@ -115,8 +123,8 @@ def test_return_chances_know_nothing_after_the_cutoff(spark):
     ]
     later = [{"user_id": user, "start_watching": "3/18/2024 0:00"} for user in range(1, 40, 2)]
     without, with_later = (
-        mapping(returning.predict_returns(events_of(spark, views), CUTOFF), "user_id", "return_chance")
-        for views in (earlier, earlier + later)
+        mapping(returning.predict_returns(events, CUTOFF), "user_id", "return_chance")
+        for events in (events_of(spark, earlier), events_of(spark, earlier + later))
     )
     assert with_later == pytest.approx(without, abs=1e-6)
 
@@ -124,7 +132,8 @@ def test_return_chances_know_nothing_after_the_cutoff(spark):
 def test_models_answer_with_next_to_nothing_to_learn_from(spark):
     events = events_of(spark, [{"content_type": None}])
     assert list(rows(imputation.impute_content_types(events), "predicted_type")) == [(None,)]
-    assert list(rows(imputation.estimate_play_times(events, date(2024, 1, 1)), "predicted_ms")) == [(0,)]
+    estimated = imputation.estimate_play_times(events, date(2024, 1, 1))
+    assert list(rows(estimated, "predicted_ms")) == [(0,)]
     # The one example did not return, which the rule of succession turns into a chance of 1/3.
     assert returning.predict_returns(events, CUTOFF).collect() == [(1, 1, False, 1 / 3)]
     assert list(rows(segments.segment_viewers(events))) == [(1, 0, 1, 0, 0, 0)]
@@ -133,7 +142,10 @@ def test_models_answer_with_next_to_nothing_to_learn_from(spark):
 
 def test_planted_accounts_stand_out_from_the_sample_audience(spark, sample_dir):
     def account(user_id, count, **rules):
-        usual = {"start_watching": lambda i: f"2/{i % 28 + 1}/2024 20:{i % 60}", "play_time_ms": lambda i: i + 1}
+        usual = {
+            "start_watching": lambda i: f"2/{i % 28 + 1}/2024 20:{i % 60}",
+            "play_time_ms": lambda i: i + 1,
+        }
         made = [{name: rule(i) for name, rule in (usual | rules).items()} for i in range(count)]
         return [view | {"user_id": user_id} for view in made]
 
@@ -146,7 +158,31 @@ def test_planted_accounts_stand_out_from_the_sample_audience(spark, sample_dir):
     ]
     events = tables.view_events(spark, sample_dir).unionByName(events_of(spark, planted))
     scored = unusual_accounts.score_accounts(events).toArrow()
-    looks, scores = mapping(scored, "user_id", "looks_like"), mapping(scored, "user_id", "unusual_score")
+    looks = mapping(scored, "user_id", "looks_like")
+    scores = mapping(scored, "user_id", "unusual_score")
     assert [looks[user] for user in range(1, 6)] == ["bot", "bot", "test", "resale", None]
     assert {1, 2, 3, 4} <= set(sorted(scores, key=scores.get)[-7:])
     assert sum(kind is not None for kind in looks.values()) <= 0.02 * len(looks)
+
+
+def test_a_busy_account_gets_the_list_that_it_would_get_as_an_ordinary_one(spark, monkeypatch):
+    rng = random.Random(0)
+    lists = {user: rng.sample(range(40), rng.choice([1, 3, 8, 25])) for user in range(3, 9)}
+    lists |= {1: range(100), 2: range(0, 105, 2), 9: range(100, 105)}
+    views = [{"user_id": user, "event_type": f"T{t}"} for user, ts in lists.items() for t in ts]
+    events = events_of(spark, views)
+    ordinary = rows(recommendations.recommend_titles(events, CUTOFF))
+    monkeypatch.setattr(timeline, "split_busy_keys", lambda df, _keys: (df.limit(0), df))
+    assert rows(recommendations.recommend_titles(events, CUTOFF)) == ordinary
+    assert Counter(user for user, _, _ in ordinary) == dict.fromkeys(lists, 10) | {1: 5}
+
+
+def test_a_city_implies_a_province_only_if_nearly_all_its_views_agree(spark):
+    places = [
+        *[("port", "north")] * 5 + [("PORT", "North")] * 4 + [("port", "south"), ("Port", None)],
+        *[("hill", "north"), ("hill", "south"), ("hill", None), ("hill", None)],
+        *[("cove", None), ("cape", "isle"), (None, None)],
+    ]
+    events = events_of(spark, [{"city": city, "province": province} for city, province in places])
+    expected = [("Port", 1, 10, "North"), ("Hill", 2, 2, None), ("Cove", 1, 0, None)]
+    assert rows(imputation.impute_provinces(events)) == Counter(expected)

@@ -17,12 +17,13 @@ def folders(data_root, awkward_dir):
 
 @pytest.fixture(scope="module")
 def results(request, spark, folders):
-    """The selected queries, run ahead of their tests: on small tables each leaves most cores idle."""
+    """The selected queries, run ahead of their tests: on small tables each leaves cores idle."""
 
     def run(name, tables):
         return QUERIES[name](spark.newSession(), folders[tables]).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
     pool = ThreadPoolExecutor(4)
     yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)

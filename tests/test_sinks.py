@@ -31,7 +31,8 @@ def test_replacing_takes_any_schema_and_leaves_running_readers_alone(spark, targ
 
 def test_a_failed_commit_changes_no_table(spark, target):
     replace_table(frame(spark, n=[1]), target, "a")
-    with pytest.raises(Exception, match="disk on fire"), TableStore(spark, target).commit() as commit:
+    tables = TableStore(spark, target)
+    with pytest.raises(Exception, match="disk on fire"), tables.commit() as commit:
         commit.replace_all({"a": frame(spark, n=[2]), "b": failing(spark)})
     assert list(rows(table_scan(spark, target, "a"))) == [(1,)]
     with pytest.raises(LookupError, match="no table 'b'"):

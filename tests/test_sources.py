@@ -52,12 +52,14 @@ def test_types_are_inferred_from_all_files_in_any_layout(spark, tmp_path):
     folder = write_files(tmp_path, a="﻿id,a.b,line,none\n1,2,3,\n2,NA,4\n")
     (tmp_path / "b c.csv.gz").write_bytes(gzip.compress(b'line,id,a.b\n"x,""y""",3,2.5\n'))
     table = csv_files.csv_scan(spark, folder)
-    assert dict(table.dtypes) == {"id": "bigint", "a.b": "double", "line": "string", "none": "string"}
+    types = {"id": "bigint", "a.b": "double", "line": "string", "none": "string"}
+    assert dict(table.dtypes) == types
     assert set(rows(table)) == {(1, 2, "3", None), (2, None, "4", None), (3, 2.5, 'x,"y"', None)}
 
 
 @pytest.mark.parametrize(
-    ("line", "reason"), [("1,a,", "too_many_fields"), ('1,"a"b', "bad_quotes"), ("x,a", "bad_number")]
+    ("line", "reason"),
+    [("1,a,", "too_many_fields"), ('1,"a"b', "bad_quotes"), ("x,a", "bad_number")],
 )
 def test_a_bad_line_fails_the_scan_with_its_place(spark, tmp_path, line, reason):
     folder = write_files(tmp_path, a=f"n,text\n1,a\n\n{line}\n")
@@ -83,7 +85,8 @@ def test_multiline_files_come_back_exactly(spark, tmp_path):
 
 
 def test_multiline_files_are_bound_by_their_own_headers(spark, tmp_path):
-    folder = write_files(tmp_path, a='n,text\n1,"a\nb"\n', b='text,x,n\r\n"c",x,2\r\nNA\r\n', c="n\n3")
+    files = {"a": 'n,text\n1,"a\nb"\n', "b": 'text,x,n\r\n"c",x,2\r\nNA\r\n', "c": "n\n3"}
+    folder = write_files(tmp_path, **files)
     read = csv_files.csv_scan_multiline(spark, folder, NUMBER_AND_TEXT)
     assert rows(read) == Counter([(1, "a\nb"), (2, "c"), (None, None), (3, None)])
 
@@ -93,3 +96,12 @@ def test_a_bad_multiline_record_fails_the_scan(spark, tmp_path, line, error):
     folder = write_files(tmp_path, a=f"n,text\n{line}\n")
     with pytest.raises(Exception, match=error):
         csv_files.csv_scan_multiline(spark, folder, NUMBER_AND_TEXT).collect()
+
+
+def test_a_huge_file_that_cannot_be_split_is_spread_over_tasks(spark, tmp_path, monkeypatch):
+    lines = [f"line {number}" for number in range(1, 500)]
+    (tmp_path / "all.csv.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
+    monkeypatch.setattr(exports, "LARGEST_SPLIT", 100)
+    export = exports.read_export(spark, str(tmp_path))
+    assert export.lines.select(F.spark_partition_id()).distinct().count() == 8
+    assert mapping(export.lines, "line_no", "line") == dict(enumerate(lines, 1))

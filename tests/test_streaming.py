@@ -43,7 +43,9 @@ def after(**span):
     ],
     ids=["hours", "sessions"],
 )
-def test_the_watermark_costs_no_row_over_many_batches(spark, awkward_dir, target, job, table, statement):
+def test_the_watermark_costs_no_row_over_many_batches(
+    spark, awkward_dir, target, job, table, statement
+):
     stream = replay_feed(tables.view_feed(spark, awkward_dir), job, target, deliveries=9)
     assert_same_result(stream.store.read(table).toArrow(), run_sql(awkward_dir, statement))
     untimely = run_sql(awkward_dir, f"FROM view_feed WHERE ({sql.ON_TIME}) IS NOT TRUE")
@@ -77,7 +79,8 @@ def test_a_delayed_row_bridges_sessions_and_moves_their_start(stream):
     send = partial(deliver, stream, tracking.track_sessions)
     send(*[{"event_time": after(minutes=m)} for m in (0, 60, 91)])
     send(*[{"event_time": after(minutes=m), "received_at": after(hours=5)} for m in (-10, 30, 60)])
-    assert rows(stream.store.read(tracking.SESSIONS), "session_start", "last_start", "start_count") == {
+    sessions = stream.store.read(tracking.SESSIONS)
+    assert rows(sessions, "session_start", "last_start", "start_count") == {
         (after(minutes=-10), after(minutes=60), 4): 1,
         (after(minutes=91), after(minutes=91), 1): 1,
     }
@@ -132,3 +135,22 @@ def test_a_running_job_picks_up_files_and_leaves_the_session_as_it_was(spark, st
     finally:
         query.stop()
     assert spark.conf.getAll == settings
+
+
+def test_a_mass_of_copies_reaches_the_state_as_one_row(spark, stream):
+    copies = feed_of(spark, [{"event_time": NOON}] * 5000)
+    copies.coalesce(1).write.mode("append").parquet(stream.source)
+    queries = ingest.drop_repeats(stream)
+    await_all(queries)
+    assert rows(stream.store.read("views"), "event_time") == {(NOON,): 1}
+    _, before_shuffle = queries[0]._jsq.explainInternal(False).split("Exchange")
+    assert "partial_min" in before_shuffle
+
+
+def test_a_replayed_batch_still_sees_its_rows_for_the_first_time(stream, crash_at_next_commit):
+    send, view = partial(deliver, stream, reports.report_hourly_audience), {"event_time": NOON}
+    crash_at_next_commit()
+    with pytest.raises(Exception, match="power cut"):
+        send(view, view)
+    send(view, view | {"play_time_ms": 5}, view | {"user_id": None, "play_time_ms": -5})
+    assert rows(stream.store.read("hourly_audience")) == {(NOON, "Live", 3, 2, 1005): 1}

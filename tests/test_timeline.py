@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tests.awkward_data import HOT_KEY
 from tests.helpers import events_of, frame, plan_of, rows
-from viewlytics.analytics import concurrency, engagement
+from viewlytics.analytics import audits, concurrency, engagement
+from viewlytics.models import unusual_accounts
 from viewlytics.operators import timeline
 from viewlytics.operators.skew import split_busy_keys
 from viewlytics.schema import VIEW_KEY
@@ -58,7 +59,15 @@ def test_the_hot_key_and_no_other_takes_the_split_path(spark, awkward_dir):
 
 @pytest.mark.parametrize(
     "report",
-    [engagement.viewing_sessions, engagement.province_history, concurrency.simultaneous_devices],
+    [
+        audits.ambiguous_latest_views,
+        concurrency.simultaneous_devices,
+        engagement.first_and_latest_views,
+        engagement.province_history,
+        engagement.user_profiles,
+        engagement.viewing_sessions,
+        unusual_accounts.account_signals,
+    ],
 )
 def test_ordinary_keys_are_shuffled_once(spark, report):
     assert plan_of(report(events_of(spark, [{}, {"user_id": 2}]))).count("Exchange") == 1

@@ -1,4 +1,6 @@
-"""Title variants and co-viewing. The mangled titles are made up for the tests."""
+"""Spellings of titles and cities, and co-viewing. The mangled names are made up for the tests."""
+
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ BLURB = " - " + "a long description " * 200
 
 
 def test_variants_are_matched_and_different_titles_stay_apart(spark):
-    usual = ["Harbour Lights", "Night Ferry Ep 1", "Night Ferry Ep 2", "Night Ferry Ep 12", "NOVA 星河灯"]
+    usual = ["Harbour Lights", *[f"Night Ferry Ep {n}" for n in (1, 2, 12)], "NOVA 星河灯"]
     rare_but_real = ["Night Ferry Ep", "Harbour Lights - The Film", ""]
     variants = {
         "HARBOUR LIGHTS": ("Harbour Lights", "case_or_spacing"),
@@ -32,17 +34,21 @@ def test_variants_are_matched_and_different_titles_stay_apart(spark):
     matches = rows(spellings.match_title_variants(events))
     assert {title: (matched, kind) for title, _, matched, kind in matches} == expected
 
-    unified = mapping(spellings.unify_titles(events).groupBy("event_type").count(), "event_type", "count")
+    counts = spellings.unify_titles(events).groupBy("event_type").count()
+    unified = mapping(counts, "event_type", "count")
     assert (unified["Harbour Lights"], unified[None], sum(unified.values())) == (26, 1, len(titles))
 
 
 def test_unified_audiences_follow_the_matches(spark, sample_dir):
-    matched = mapping(catalogue.title_variant_matching(spark, sample_dir), "event_type", "matched_title")
+    matches = catalogue.title_variant_matching(spark, sample_dir)
+    matched = mapping(matches, "event_type", "matched_title")
     assert all(matched[title] == title for title in matched.values())
     audiences = {}
-    for title, user in rows(run_sql(sample_dir, "SELECT event_type, greatest(user_id, 0) FROM view_events")):
+    views = run_sql(sample_dir, "SELECT event_type, greatest(user_id, 0) FROM view_events")
+    for title, user in rows(views):
         audiences.setdefault(matched.get(title, "unknown"), set()).add(user)
-    counted = mapping(catalogue.users_by_unified_title(spark, sample_dir), "event_type", "user_count")
+    unified = catalogue.users_by_unified_title(spark, sample_dir)
+    counted = mapping(unified, "event_type", "user_count")
     assert counted == {title: len(users) for title, users in audiences.items()}
 
 
@@ -64,3 +70,25 @@ def test_accounts_that_watched_a_whole_large_catalogue(spark):
         for title in range(size)
         for rank, other in enumerate([n for n in range(6) if n != title][:5], 1)
     }
+
+
+@pytest.mark.parametrize("block", [1, 3, 64])
+def test_city_clusters_do_not_depend_on_where_an_edit_falls(spark, monkeypatch, block):
+    def neighbours(text):
+        cuts = [(text[:at], text[at:]) for at in range(len(text) + 1)]
+        return {a + c + b[skip:] for a, b in cuts for c in ("", *"a|😀") for skip in (0, 1)}
+
+    rng = random.Random(0)
+    cities = {"".join(rng.choices("a|😀", k=length)) for length in [*range(1, 12), 63, 64, 65] * 3}
+    for _ in range(2):
+        cities |= {rng.choice(sorted(neighbours(city) - {""})) for city in sorted(cities)}
+    cities = set(rng.sample(sorted(cities), len(cities) * 3 // 4))
+    clusters = []
+    for city in cities:
+        near = neighbours(city)
+        linked = [cluster for cluster in clusters if cluster & near]
+        clusters = [c for c in clusters if c not in linked] + [{city}.union(*linked)]
+
+    monkeypatch.setattr(spellings, "PATTERN_BLOCK", block)
+    found = spellings.city_spelling_clusters(events_of(spark, [{"city": c} for c in cities]))
+    assert mapping(found, "city", "usual_city") == {city: min(c) for c in clusters for city in c}

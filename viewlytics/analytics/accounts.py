@@ -13,7 +13,9 @@ from viewlytics.scratch import checkpoint, lookup_side
 def linked_accounts(events: DataFrame) -> DataFrame:
     """Group the accounts that a chain of shared devices connects, to count households.
 
-    ``group_id`` is a group's smallest user id. Placeholder device names link nobody.
+    Returns every positive ``user_id`` with ``group_id``, the smallest id in its group, and
+    ``group_size``. An account that shares no device is a group of one, and placeholder device names
+    link nobody.
     """
     device = F.when(has_device(), F.col("session_id")).alias("link")
     uses = events.where(has_account()).select(F.col("user_id").alias("node"), device)
@@ -27,19 +29,32 @@ def linked_accounts(events: DataFrame) -> DataFrame:
 
 
 def households_by_province(events: DataFrame) -> DataFrame:
-    """Per province, the accounts seen there and the households that they amount to."""
+    """Per province, the accounts seen there and the households that they amount to.
+
+    A family with three accounts on one TV counts three times in ``user_count``, but once in
+    ``household_count``. Households are those of :func:`linked_accounts`, found over all provinces.
+    """
     seen = fill_views(events.where(has_account())).select("province", "user_id").distinct()
     return (
         title_case(seen, ["province"])
         .distinct()
         .join(linked_accounts(events), "user_id")
         .groupBy("province")
-        .agg(F.count("*").alias("user_count"), F.count_distinct("group_id").alias("household_count"))
+        .agg(
+            F.count("*").alias("user_count"),
+            F.count_distinct("group_id").alias("household_count"),
+        )
     )
 
 
 def backfill_missing_users(events: DataFrame) -> DataFrame:
-    """For each device and time with views that lack a user, the device's last known user."""
+    """For each device and time with views that lack a user, the device's last known user.
+
+    Cleaning would lump all such views into user 0. Returns ``session_id``, ``event_time``, their
+    ``row_count``, and the ``filled_user_id`` that was last ``seen_at`` the device up to that time;
+    the smallest id wins a tie. Both are null if the device had no user yet. Views without a time or
+    a real device are left out.
+    """
     device = ["session_id"]
 
     def backfill(rows: DataFrame, split: bool) -> DataFrame:

@@ -21,7 +21,11 @@ def latest_users_by_province(events: DataFrame) -> DataFrame:
 
 
 def place_subtotals(events: DataFrame) -> DataFrame:
-    """Users and latest views per city, per province and overall; ``grain`` says which."""
+    """Users and latest views per city, per province and overall; ``grain`` says which.
+
+    ``user_count`` does not add up from one grain to the next, since a user can have views in
+    several places; ``kept_rows`` does. Places that a grain sums over are null.
+    """
     grain = F.get(F.lit(["city", "province", "all"]), F.grouping("province") + F.grouping("city"))
     return (
         latest_views(clean_views(events), (*AUDIENCE_VALUES, "city"))
@@ -38,8 +42,8 @@ def place_subtotals(events: DataFrame) -> DataFrame:
 def cross_totals(events: DataFrame) -> DataFrame:
     """Users, views and play time by province, content type and device type, with all subtotals.
 
-    A null stands for all values. Views are added up per user first, so the eight groupings are
-    formed from those far fewer rows.
+    A null stands for all values; a missing value is ``unknown``. Exact repeats count once. Views
+    are added up per user first, so the eight groupings are formed from those far fewer rows.
     """
     dimensions = ["province", "content_type", "device_type"]
     per_user = (
@@ -61,8 +65,11 @@ def cross_totals(events: DataFrame) -> DataFrame:
 def content_type_overlap(events: DataFrame) -> DataFrame:
     """For two content types with users in common: both audiences and the part that they share.
 
-    Users with the same mix of types are counted together before any pair of types is formed, so
-    the pairs grow with the number of different mixes and not with the audience.
+    Returns ``type_a`` before ``type_b``, their accounts as ``users_a`` and ``users_b``,
+    ``shared_users``, and ``overlap_share``: those in both as a share of those in either.
+
+    Users with the same mix of types are counted together before any pair of types is formed, so the
+    pairs grow with the number of different mixes and not with the audience.
     """
     mixes = (
         events.where(has_account() & F.col("content_type").isNotNull())
@@ -91,7 +98,11 @@ def content_type_overlap(events: DataFrame) -> DataFrame:
 
 
 def top_titles_by_province(events: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` titles with the most distinct users in each province; ties go by title."""
+    """The ``n`` titles with the most distinct users in each province; ties go by title.
+
+    Returns the title-cased ``province``, ``title_rank`` from 1, ``event_type`` and ``user_count``.
+    Views without a title are left out, and all those without an account count as one user.
+    """
     views = title_case(fill_views(events.where(F.col("event_type").isNotNull())), ["province"])
     audiences = users_by(views, "province", "event_type")
     order = [F.desc("user_count"), F.asc("event_type")]

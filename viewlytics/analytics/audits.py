@@ -29,7 +29,11 @@ def _users_per_rule(members: DataFrame, rules: list[str]) -> DataFrame:
 
 
 def dedup_effect(events: DataFrame) -> DataFrame:
-    """Users per province when a load keeps every view, only the earliest, or only the latest."""
+    """Users per province when a load keeps every view, only the earliest, or only the latest.
+
+    Keeping one view per user, device and title removes a user from provinces where only their other
+    views were. ``users_all``, ``users_earliest`` and ``users_latest`` show by how much.
+    """
     kept = (
         clean_views(events)
         .groupBy(*VIEW_KEY)
@@ -45,7 +49,11 @@ def dedup_effect(events: DataFrame) -> DataFrame:
 
 
 def recovery_effect(rows: DataFrame) -> DataFrame:
-    """Users per province in a damaged export, without and with its packed records recovered."""
+    """Users per province in a damaged export, without and with its packed records recovered.
+
+    Left packed, such a record counts as user 0 in the null province (``users_plain``); unpacked, it
+    counts where it belongs (``users_recovered``).
+    """
 
     def members(df: DataFrame, rule: str) -> DataFrame:
         users = coerce_integer(df.select("user_id", "province"), ["user_id"])
@@ -58,7 +66,9 @@ def recovery_effect(rows: DataFrame) -> DataFrame:
 def merged_keys(events: DataFrame) -> DataFrame:
     """The keys into which filling and clipping merge several raw keys, hiding unrelated views.
 
-    Only a key with a missing or default part can merge, so all other rows stop at the scan.
+    Returns the cleaned key, its number of ``raw_keys`` and its ``row_count``; deduplication keeps
+    just one of those rows. Only a key with a missing or default part can merge, so all other rows
+    stop at the scan.
     """
     intact = has_account() & (F.col("session_id") != UNKNOWN) & (F.col("event_type") != UNKNOWN)
     at_risk = events.where(~F.coalesce(intact, F.lit(False))).select(*VIEW_KEY)
@@ -73,6 +83,9 @@ def merged_keys(events: DataFrame) -> DataFrame:
 def ambiguous_latest_views(events: DataFrame) -> DataFrame:
     """The keys whose latest time is shared by differing rows, so that a tie-break decides.
 
+    Returns the cleaned key, that ``event_time`` (null counts as the latest), its ``tied_rows`` with
+    repeats, and how many ``variants`` they have. Exact repeats alone are no ambiguity.
+
     Rows are counted per key and time before the latest time is chosen, so no task ever holds all
     the tied rows of a key.
     """
@@ -89,7 +102,11 @@ def ambiguous_latest_views(events: DataFrame) -> DataFrame:
 
 
 def location_spellings(events: DataFrame) -> DataFrame:
-    """Each raw spelling of a place, its cleaned location, and how many spellings share that."""
+    """Each raw spelling of a place, its cleaned location, and how many spellings share that.
+
+    Title-casing is the only change, so this also shows what it leaves apart, such as stray spaces.
+    ``location`` and ``spellings`` are null if the province or the city is.
+    """
     spelled = (
         events.groupBy("province", "city")
         .agg(F.count("*").alias("row_count"))

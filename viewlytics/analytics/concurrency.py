@@ -42,7 +42,12 @@ def _peaks(levels: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
 
 
 def peak_concurrent_views(events: DataFrame) -> DataFrame:
-    """Per content type and day: the most views running when one starts, and when that first was."""
+    """Per content type and day: the most views running when one starts, and when that first was.
+
+    This is the load that delivery must be sized for. A view runs from its start until just before
+    its play time is up, also past midnight. Exact repeats count once, and views need a time and a
+    believable play time. Returns ``content_type``, ``view_day``, ``peak_views`` and ``peak_time``.
+    """
     views = fill_views(timed_views(events.where(has_play_time()).distinct()))
     # Views start on whole seconds, so ends can wait for the next one: a row per second at most.
     end = F.col("event_time") + seconds(F.ceil(F.col("play_time_ms") / 1000))
@@ -53,7 +58,12 @@ def peak_concurrent_views(events: DataFrame) -> DataFrame:
 
 
 def simultaneous_devices(events: DataFrame) -> DataFrame:
-    """The accounts that ever play on several devices at once: how many at most, and when first."""
+    """The accounts that ever play on several devices at once: how many at most, and when first.
+
+    That is a sign of a shared account. Overlapping views on one device count as one device, and
+    views need a time, a real device and a believable play time. Returns ``user_id``,
+    ``peak_devices`` and ``peak_time``.
+    """
     user = ["user_id"]
 
     def peaks(rows: DataFrame, split: bool) -> DataFrame:

@@ -21,12 +21,16 @@ from viewlytics.schema import DEVICE_KEY, SESSION_GAP_SECONDS, VIEW_KEY
 
 def active_days(events: DataFrame) -> DataFrame:
     """Each account's distinct ``view_day`` values. The calendar bounds the rows of an account."""
-    return account_views(events).select("user_id", day_of("event_time").alias("view_day")).distinct()
+    view_day = day_of("event_time").alias("view_day")
+    return account_views(events).select("user_id", view_day).distinct()
 
 
 def rolling_active_users(events: DataFrame, spans: tuple[int, ...] = (1, 7, 28)) -> DataFrame:
     """Per day with views: the exact users of the last ``spans`` days, and the first-time users.
 
+    Returns ``view_day``, one ``users_<span>d`` per span of calendar days that ends with it, and
+    ``new_users``. Only real accounts count.
+
     A user counts on a day through their most recent visit alone. Visits are therefore reduced to
     counts by day and by distance to the next visit before they are spread over the days after.
     """
@@ -54,7 +58,11 @@ def rolling_active_users(events: DataFrame, spans: tuple[int, ...] = (1, 7, 28))
 
 
 def weekly_retention(events: DataFrame) -> DataFrame:
-    """For the users first seen in a week (from Monday), the share who watch in each later week."""
+    """For the users first seen in a week (from Monday), the share who watch in each later week.
+
+    Returns ``cohort_week``, ``weeks_later``, ``active_users``, ``cohort_users`` and their ratio
+    ``retention``, which is 1 in week 0. A week in which nobody of a cohort watched has no row.
+    """
     week = F.trunc(day_of("event_time"), "week").alias("week")
     weeks_later = (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_later")
     return (
@@ -70,7 +78,11 @@ def weekly_retention(events: DataFrame) -> DataFrame:
 
 
 def first_and_latest_views(events: DataFrame) -> DataFrame:
-    """What deduplication discards: the span, views and play time of each user, device and title."""
+    """What deduplication discards: the span, views and play time per user, device and title.
+
+    Exact repeats count once, and keys are filled as in a load. ``first_time`` and ``latest_time``
+    ignore views without a time, whereas ``view_count`` and ``total_play_ms`` include them.
+    """
     # Filling can merge raw ids, so rows are partitioned by the id that they will end up with.
     by_user = events.withColumn("filled_id", F.greatest("user_id", F.lit(0)))
     return summarise_per_key(by_user, ["filled_id"], _spans_and_totals).drop("filled_id")
@@ -90,7 +102,12 @@ def _spans_and_totals(events: DataFrame) -> DataFrame:
 
 
 def user_profiles(events: DataFrame) -> DataFrame:
-    """One row per account: views, play time, titles, devices, active span and main content type."""
+    """One row per account: views, play time, titles, devices, active span and main content type.
+
+    Exact repeats count once. Missing titles, devices and times are not counted as values, and
+    missing or negative play times add nothing. ``main_content_type`` has the most views; the first
+    by name wins a tie.
+    """
     return summarise_per_key(events.where(has_account()), ["user_id"], _profiles)
 
 
@@ -120,7 +137,13 @@ def _profiles(events: DataFrame) -> DataFrame:
 
 
 def viewing_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Each device's sessions: runs of views with at most ``gap_seconds`` of idle time between."""
+    """Each device's sessions: runs of views with at most ``gap_seconds`` of idle time between.
+
+    An export has no sessions of its own, as its ``session_id`` only names the device. Idle time is
+    counted from the latest end so far, and a view without a believable play time ends when it
+    starts. Exact repeats count once. Returns ``user_id``, ``session_id``, ``session_start``,
+    ``session_end``, ``view_count`` and ``total_play_ms``.
+    """
 
     def sessions(rows: DataFrame, split: bool) -> DataFrame:
         played = F.when(has_play_time(), F.col("play_time_ms")).otherwise(0)
@@ -141,7 +164,12 @@ def viewing_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS)
 
 
 def province_history(events: DataFrame) -> DataFrame:
-    """The periods in which each account watched from one province; the last has no ``valid_to``."""
+    """The periods in which each account watched from one province; the last has no ``valid_to``.
+
+    A period lasts from its first view (``valid_from``) until the next period's, so periods neither
+    overlap nor leave gaps, and a return to a province opens a new one. Provinces are title-cased;
+    of several at the same time, the first by name counts.
+    """
     user, order = ["user_id"], ["valid_from"]
 
     def periods(rows: DataFrame, split: bool) -> DataFrame:

@@ -22,7 +22,10 @@ _HASH_SLOTS = 1_000_000
 
 
 def approx_users_by_title(events: DataFrame) -> DataFrame:
-    """Each title's exact rows and estimated users. Only sketches are shuffled, not user ids."""
+    """Each title's exact rows and estimated users. Only sketches are shuffled, not user ids.
+
+    ``approx_users`` is typically within 1.2% of the truth, and exact for small audiences.
+    """
     users = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", SKETCH_BITS))
     return (
         fill_views(events)
@@ -44,12 +47,17 @@ def add_to_daily_audience(events: DataFrame, target: str) -> None:
     arrived = title_case(by_spelling, ["province"])
     with TableStore(events.sparkSession, target).commit() as commit:
         sketches = arrived.unionByName(commit.read_or_empty(DAILY_AUDIENCE, arrived))
-        merged = sketches.groupBy("province", "view_day").agg(F.hll_union_agg("users").alias("users"))
+        users = F.hll_union_agg("users").alias("users")
+        merged = sketches.groupBy("province", "view_day").agg(users)
         commit.replace(DAILY_AUDIENCE, merged)
 
 
 def monthly_audience(spark: SparkSession, target: str) -> DataFrame:
-    """Users per province and month, and for all time (a null month), from the sketches alone."""
+    """Users per province and month, and for all time (a null month), from the sketches alone.
+
+    Returns ``province``, ``month_start``, the exact ``day_count`` of days with views, and
+    ``approx_users``, in which a user seen on many days counts once.
+    """
     return (
         TableStore(spark, target)
         .read(DAILY_AUDIENCE)
@@ -63,7 +71,11 @@ def monthly_audience(spark: SparkSession, target: str) -> DataFrame:
 
 
 def play_time_quantiles(events: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
-    """Estimated percentiles of play time per content type and device type."""
+    """Estimated percentiles of play time per content type and device type.
+
+    Each ``p<percent>_ms`` is a play time of the group whose rank is off by at most 0.05% of its
+    ``row_count``. Missing play times are left out, and negative ones count as 0.
+    """
     shares = [percent / 100 for percent in percents]
     quantiles = F.percentile_approx("play_time_ms", shares, QUANTILE_ACCURACY)
     return (

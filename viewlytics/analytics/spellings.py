@@ -28,9 +28,12 @@ def _digest(text: Column) -> Column:
 def city_spelling_clusters(events: DataFrame) -> DataFrame:
     """Cluster a province's city spellings by chains of single edits, and name the usual one.
 
-    Spellings are compared in lower case and trimmed. No two are ever compared directly: each lists
-    its patterns with one character left open, and two are one edit apart exactly when they share
-    a pattern.
+    Returns each ``province`` and ``city`` in lower case and trimmed, its ``row_count``, the
+    ``usual_city`` with the most rows in its cluster, and the ``cluster_size`` in spellings.
+
+    No two spellings are ever compared directly: each lists its patterns with one character left
+    open, and two are one insertion, deletion or replacement apart exactly when they share a
+    pattern.
     """
     raw = events.groupBy("province", "city").count()
     spellings = checkpoint(
@@ -136,6 +139,7 @@ def _cut_off_titles(titles: DataFrame) -> DataFrame:
     looks_damaged = ((title == folded) & (title != F.lower(title))) | title.rlike(ellipsis)
     shortest = F.ceil(F.length(folded) * LEAST_KEPT_SHARE).cast("int")
     last_word = F.length(F.regexp_extract(F.reverse(title), r"\A\p{Ll}*", 0))
+    stops_mid_word = F.length(folded) - kept <= last_word
     completions = (
         titles.where(~looks_damaged)
         .withColumn("kept", F.explode(F.sequence(shortest, F.length(folded))))
@@ -144,7 +148,7 @@ def _cut_off_titles(titles: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("choices"),
             F.max(title).alias("whole_title"),
-            F.max(F.when(F.length(folded) - kept <= last_word, F.col("rows"))).alias("mid_word_rows"),
+            F.max(F.when(stops_mid_word, F.col("rows"))).alias("mid_word_rows"),
         )
     )
     is_clear = F.col("choices") == 1

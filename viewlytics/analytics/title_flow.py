@@ -30,7 +30,12 @@ def title_successions(events: DataFrame) -> DataFrame:
 
 
 def rank_titles_by_flow(events: DataFrame) -> DataFrame:
-    """Each title's ``moves_in`` from other titles, and its PageRank over those as ``flow_score``."""
+    """Rank titles by where viewers end up as they move from one title to the next.
+
+    ``moves_in`` counts the moves to a title from another. ``flow_score`` is its PageRank over those
+    moves: the share of time spent on it by someone who follows them and now and then jumps
+    anywhere. Scores add up to 1.
+    """
     successions = checkpoint(title_successions(events))
     is_move = F.col("source") != F.col("target")
     titles = checkpoint(

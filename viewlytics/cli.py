@@ -20,7 +20,7 @@ from viewlytics.operators.views import clean_views
 from viewlytics.plans import history, incremental, loads, publishing
 from viewlytics.plans.strict_load import load_whole_files
 from viewlytics.queries.registry import all_queries
-from viewlytics.session import build_session
+from viewlytics.session import JOB_SETTINGS, build_session
 from viewlytics.sinks.database import CONNECTION_VARIABLES, Database
 from viewlytics.sinks.staging import run_on_staged
 from viewlytics.sinks.store import TableStore, table_scan
@@ -244,6 +244,4 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("viewlytics").setLevel(logging.INFO)
-    # Without this, the checkpoints of every batch of a long-running stream would pile up.
-    settings = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
-    args.run(build_session(settings=settings), args)
+    args.run(build_session(settings=JOB_SETTINGS), args)

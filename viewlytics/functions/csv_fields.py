@@ -46,7 +46,8 @@ def split_fields(line: Column, dialect: Dialect = Dialect.PLAIN) -> Column:
         needs_care |= line.contains("\\")
     matched = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"(?s)\G({dialect.value}),"))
     # Passing the matches through a one-element array names them, so that they are computed once.
-    return F.when(needs_care, F.transform(F.array(matched), decoded)[0]).otherwise(F.split(line, ","))
+    carefully = F.transform(F.array(matched), decoded)[0]
+    return F.when(needs_care, carefully).otherwise(F.split(line, ","))
 
 
 def split_values(

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from viewlytics.analytics.engagement import active_days
 from viewlytics.scratch import checkpoint, checkpoint_measured
 
-FEATURES = ("days_since_last", "days_since_first", "days_of_last_14", "days_of_last_28", "active_days")
+FEATURES = (
+    "days_since_last",
+    "days_since_first",
+    "days_of_last_14",
+    "days_of_last_28",
+    "active_days",
+)
 
 
 def predict_returns(events: DataFrame, cutoff: date, horizon_days: int = 14) -> DataFrame:
@@ -59,5 +65,5 @@ def _learn_chance(past: DataFrame) -> Column:
         "count",
     )
     model = LogisticRegression(weightCol="count", regParam=0.01, tol=1e-4).fit(training)
-    terms = [float(weight) * value for weight, value in zip(model.coefficients, inputs, strict=True)]
+    terms = [float(w) * value for w, value in zip(model.coefficients, inputs, strict=True)]
     return 1 / (1 + F.exp(-(sum(terms) + model.intercept)))

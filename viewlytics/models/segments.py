@@ -22,10 +22,10 @@ def day_part_shares(events: DataFrame) -> DataFrame:
 
 
 def segment_viewers(events: DataFrame, segments: int = 4, starts: int = 3) -> DataFrame:
-    """Each account's shares and its k-means ``segment``, numbered from night owls to evening viewers.
+    """Each account's shares and its k-means ``segment``, numbered from night to evening viewers.
 
-    The best of several ``starts`` is kept. Training sees each distinct mix of shares once,
-    weighted by its users.
+    Segments tell when to reach whom. The best of several ``starts`` is kept. Training sees each
+    distinct mix of shares once, weighted by its users, so equal mixes get the same segment.
     """
     users = checkpoint(day_part_shares(events))
     centres = _find_centres(users.groupBy(*SHARES).count(), segments, starts)

@@ -107,7 +107,9 @@ def rank_events(df: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
             in_key = Window.partitionBy(*keys).orderBy(*map(F.desc_nulls_first, order))
             return rows.withColumn("row_num", F.row_number().over(in_key).cast("long"))
         distinct, copies = count_copies(rows), F.col("copies")
-        ends = accumulate(distinct, keys, order, "_end", F.sum, copies, split=True, newest_first=True)
+        ends = accumulate(
+            distinct, keys, order, "_end", F.sum, copies, split=True, newest_first=True
+        )
         row_num = (F.col("_end") - F.col("_copy")).alias("row_num")
         return repeat_rows(ends, "copies", "_copy").select(*df.columns, row_num)
 

@@ -59,7 +59,7 @@ def expand_record(df: DataFrame, column: str, suffix: str = "_new") -> DataFrame
 def recover_records(
     df: DataFrame, column: str = "user_id", fields: Sequence[str] = VIEW_COLUMNS
 ) -> DataFrame:
-    """Write the tokens of each packed record over its row's ``fields``, and flag it ``recovered``."""
+    """Write each packed record's tokens over its row's ``fields``, and flag it ``recovered``."""
     record = F.col("_record")
     restored = {
         name: F.coalesce(F.btrim(record[name], F.lit('"')), named(name)) for name in fields

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from datetime import date, timedelta
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +42,7 @@ def load_open_deliveries(
     days = due.select("delivery_day").distinct()
     finished = store.snapshot().read_or_empty(DELIVERIES, days)
     open_days = sorted(day for (day,) in days.join(finished, "delivery_day", "anti").collect())
-    batches = [open_days[i : i + days_per_commit] for i in range(0, len(open_days), days_per_commit)]
+    batches = [list(batch) for batch in batched(open_days, days_per_commit)]
     if not batches and not store.snapshot().has(DELIVERIES):
         with store.commit() as commit:
             _append_deliveries(commit, due.limit(0))

@@ -180,7 +180,8 @@ MISSING_USER_BACKFILL_SQL = f"""
 WITH seen AS (SELECT * FROM {sql.EVENTS} WHERE event_time IS NOT NULL AND {sql.REAL_DEVICE})
 SELECT gaps.*, filled_user_id, seen_at
 FROM (
-    SELECT session_id, event_time, count(*) AS row_count FROM seen WHERE user_id IS NULL GROUP BY ALL
+    SELECT session_id, event_time, count(*) AS row_count
+    FROM seen WHERE user_id IS NULL GROUP BY ALL
 ) gaps
 ASOF LEFT JOIN (
     SELECT session_id, event_time AS seen_at, min(user_id) AS filled_user_id

@@ -97,7 +97,8 @@ def clip_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CLIP_RANGE_SQL = """
 SELECT * REPLACE (
-    CASE WHEN user_id < 0 THEN 0 WHEN user_id > 1200000000 THEN 1200000000 ELSE user_id END AS user_id
+    CASE WHEN user_id < 0 THEN 0 WHEN user_id > 1200000000 THEN 1200000000 ELSE user_id END
+        AS user_id
 ) FROM view_events
 """
 

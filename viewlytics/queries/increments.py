@@ -24,7 +24,9 @@ def daily_load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DAILY_LOAD_RESUME_SQL = """
-WITH delivered AS (SELECT * EXCLUDE (received_at), received_at::DATE AS delivery_day FROM view_feed),
+WITH delivered AS (
+    SELECT * EXCLUDE (received_at), received_at::DATE AS delivery_day FROM view_feed
+),
 days AS (
     SELECT delivery_day, count(*) AS rows_received,
            count(DISTINCT delivered) FILTER (event_time IS NOT NULL) AS rows_stored
@@ -39,7 +41,7 @@ FROM totals
 
 
 def latest_view_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the export's latest views, merge the feed into them in batches, and return the table."""
+    """Store the export's latest views, merge the feed in batch by batch, and return the table."""
     target = scratch_folder(spark, "upsert")
     incremental.store_latest_views(tables.view_events(spark, data_dir), target)
     for delivery in split_by_arrival(tables.view_feed(spark, data_dir), deliveries=2):

@@ -179,7 +179,8 @@ def coercion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 _NUMBER_OUTCOME = f"""
 SELECT '@' AS column_name,
        CASE WHEN @ IS NULL THEN 'missing' WHEN NOT {sql.is_number("@")} THEN 'invalid'
-            WHEN trim(@)::DOUBLE = trunc(trim(@)::DOUBLE) THEN 'kept' ELSE 'truncated' END AS outcome
+            WHEN trim(@)::DOUBLE = trunc(trim(@)::DOUBLE) THEN 'kept'
+            ELSE 'truncated' END AS outcome
 FROM damaged_rows
 """
 COERCION_AUDIT_SQL = f"""

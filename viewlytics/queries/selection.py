@@ -19,7 +19,9 @@ def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return columns.rename_columns(tables.view_events(spark, data_dir), mapping)
 
 
-RENAME_COLUMNS_SQL = "SELECT * RENAME (session_id AS device_id, event_type AS title) FROM view_events"
+RENAME_COLUMNS_SQL = """
+SELECT * RENAME (session_id AS device_id, event_type AS title) FROM view_events
+"""
 
 
 def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:

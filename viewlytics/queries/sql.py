@@ -16,7 +16,9 @@ def each(template: str, columns=VIEW_COLUMNS, joiner: str = ", ") -> str:
 
 
 def titled(text: str) -> str:
-    runs = rf"regexp_extract_all({text}, '[\p{{Lu}}\p{{Ll}}\p{{Lt}}]+|[^\p{{Lu}}\p{{Ll}}\p{{Lt}}]+')"
+    """The text with each run of cased letters capitalised."""
+    cased = r"\p{Lu}\p{Ll}\p{Lt}"
+    runs = f"regexp_extract_all({text}, '[{cased}]+|[^{cased}]+')"
     joined = f"array_to_string(list_transform({runs}, lambda w: upper(w[1]) || lower(w[2:])), '')"
     return f"CASE WHEN {text} = '' THEN '' ELSE {joined} END"
 
@@ -34,6 +36,7 @@ def iso_time(text: str) -> str:
 
 
 def any_time(text: str) -> str:
+    """The time that the text names in any export format, else null."""
     return f"coalesce({minutes_time(text)}, {seconds_time(text)}, {iso_time(text)})"
 
 
@@ -51,6 +54,7 @@ def is_number(text: str) -> str:
 
 
 def truncated(text: str, overflow: int = 0) -> str:
+    """Number text cut toward zero; other text gives 0."""
     whole = f"try_cast(trunc(try_cast(trim({text}) AS DECIMAL(38, 18))) AS BIGINT)"
     return f"CASE WHEN {is_number(text)} THEN coalesce({whole}, {overflow}) ELSE 0 END"
 
@@ -67,31 +71,38 @@ def fits(*texts: str) -> str:
 
 
 def timed(rows: str) -> str:
+    """The rows with ``event_time`` read from ``start_watching``."""
     return f"(SELECT *, {any_time('start_watching')} AS event_time FROM {rows})"
 
 
 def filled(rows: str) -> str:
+    """The rows with missing text as ``unknown``, and missing or negative numbers as 0."""
     texts = each("coalesce(@, 'unknown') AS @", TEXT_COLUMNS)
-    return f"(SELECT * REPLACE ({texts}, {each('greatest(@, 0) AS @', NUMBER_COLUMNS)}) FROM {rows})"
+    numbers = each("greatest(@, 0) AS @", NUMBER_COLUMNS)
+    return f"(SELECT * REPLACE ({texts}, {numbers}) FROM {rows})"
 
 
 def located(rows: str) -> str:
+    """The rows with title-cased places and their ``location``."""
     places = f"SELECT * REPLACE ({each(titled('@') + ' AS @', ['province', 'city'])}) FROM {rows}"
     return f"(SELECT *, province || ', ' || city AS location FROM ({places}))"
 
 
 def latest(rows: str, ties: str) -> str:
+    """The latest row per user, device and title."""
     order = f"PARTITION BY {KEY} ORDER BY event_time DESC NULLS FIRST, {ties}"
     return f"(SELECT * FROM {rows} QUALIFY row_number() OVER ({order}) = 1)"
 
 
 def coerced(rows: str, overflow: int = 0) -> str:
+    """Damaged rows with their numbers and time forced into their types."""
     numbers = each(truncated("@", overflow) + " AS @", NUMBER_COLUMNS)
     time = f"coalesce({minutes_time('start_watching')}, {EPOCH})"
     return f"(SELECT * REPLACE ({numbers}), {time} AS event_time FROM {rows})"
 
 
 def summaries(fact: str) -> str:
+    """Both audience summaries of a fact table, one below the other."""
     users = "count(DISTINCT user_id) AS user_count"
     summary = f"SELECT '@' AS summary, @ AS label, {users} FROM {fact} GROUP BY @"
     return f"({each(summary, ['province', 'content_type'], ' UNION ALL ')})"
@@ -104,17 +115,20 @@ def _fields(line: str, field: str, text: str) -> str:
 
 
 def plain_fields(line: str) -> str:
+    """The fields of a line with doubled quotes; null if it is badly quoted."""
     text = """CASE WHEN f[1] = '"' THEN replace(f[2:-2], '""', '"') ELSE f END"""
     return _fields(line, r'"(?:[^"]|"")*"|[^",][^,]*|', text)
 
 
 def escaped_fields(line: str) -> str:
+    """The fields of a line that may use backslashes too; null if it is badly quoted."""
     text = r"""CASE WHEN f[1] = '"' THEN regexp_replace(f[2:-2], '\\(.)|"(")', '\1\2', 'g')
                ELSE regexp_replace(f, '\\(.)', '\1', 'g') END"""
     return _fields(line, r'"(?:[^"\\]|""|\\.)*"|(?:[^",\\]|\\.)(?:[^,\\]|\\.)*|', text)
 
 
 def by_position(fields: str) -> str:
+    """A list of fields as the nine columns."""
     values = [f"{unless_missing(f'{fields}[{i}]')} AS {c}" for i, c in enumerate(VIEW_COLUMNS, 1)]
     return ", ".join(values)
 
@@ -141,7 +155,8 @@ def export_records(files: str) -> str:
 
 
 def inferred_type() -> str:
-    return """CASE WHEN filled_count = 0 THEN 'empty' WHEN integer_count = filled_count THEN 'integer'
+    return """CASE WHEN filled_count = 0 THEN 'empty'
+              WHEN integer_count = filled_count THEN 'integer'
               WHEN number_count = filled_count THEN 'number' ELSE 'text' END"""
 
 

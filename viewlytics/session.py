@@ -12,6 +12,16 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# For an application that runs only the library's jobs. They take effect when its session starts.
+JOB_SETTINGS = {
+    # Otherwise the checkpoints of every batch of a long-running stream pile up.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Noting the Python call site of every expression takes longer than building the plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Enough for the plans of one batch, so that the next does not compile them again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None

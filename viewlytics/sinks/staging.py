@@ -15,6 +15,6 @@ def stage_view(df: DataFrame, name: str) -> DataFrame:
 def run_on_staged(
     df: DataFrame, name: str, statement: str, parameters: Mapping[str, Any] | None = None
 ) -> DataFrame:
-    """Stage a frame under ``name`` and run a SQL ``statement``, with named ``parameters``, on it."""
+    """Stage a frame under ``name``, and run a SQL ``statement`` with named ``parameters`` on it."""
     stage_view(df, name)
     return df.sparkSession.sql(statement, args=dict(parameters or {}))

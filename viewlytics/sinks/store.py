@@ -76,7 +76,8 @@ class Snapshot:
 
     def _all_changes(self, table: dict[str, Any]) -> DataFrame:
         schema = StructType.fromJson(table["schema"])
-        return self._scan(schema.add("_removed", "boolean").add("_version", "long"), table["changes"])
+        marked = schema.add("_removed", "boolean").add("_version", "long")
+        return self._scan(marked, table["changes"])
 
     def _latest_changes(self, table: dict[str, Any]) -> DataFrame:
         changes = self._all_changes(table)

@@ -69,7 +69,7 @@ def _session_with_fixed_splits(spark: SparkSession) -> SparkSession:
 
 
 def scan_lines(reader: DataFrameReader | DataStreamReader, source: str) -> DataFrame:
-    """Each ``line`` of the files, without its LF or CRLF, and its ``file_id`` and ``split_start``."""
+    """Each ``line`` without its LF or CRLF, beside its ``file_id`` and ``split_start``."""
     text = F.col("value")
     line = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     return reader.text(str(source), lineSep="\n", recursiveFileLookup=True).select(
