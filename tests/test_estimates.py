@@ -95,10 +95,10 @@ def test_heavy_hitters_among_far_more_values_than_a_sketch_tracks(spark):
     assert found == {"-1": pytest.approx(10_000, abs=5_000)}
 
 
-def test_the_panel_is_a_stable_tenth_with_whole_histories(spark, sample_dir, target):
-    events = tables.view_events(spark, sample_dir).where("user_id > 0")
+def test_the_panel_is_a_stable_tenth_with_whole_histories(spark, data_dir, target):
+    events = tables.view_events(spark, data_dir).where("user_id > 0")
     everyone = mapping(events.groupBy("user_id").count(), "user_id", "count")
-    panel = mapping(audience.user_panel_sample(spark, sample_dir), "user_id", "row_count")
+    panel = mapping(audience.user_panel_sample(spark, data_dir), "user_id", "row_count")
     assert abs(len(panel) - 0.1 * len(everyone)) <= 1 + 1.2 * len(everyone) ** 0.5
     assert panel.items() <= everyone.items()
 

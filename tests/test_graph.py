@@ -52,11 +52,13 @@ def solve_walk(nodes: list, moves: Counter) -> dict:
     return dict(zip(nodes, scores, strict=True))
 
 
-def test_page_rank_with_cycles_dead_ends_and_loners(spark):
+@pytest.mark.parametrize("broadcast_limit", ["0", "1000000"])
+def test_page_rank_with_cycles_dead_ends_and_loners(spark, broadcast_limit):
     moves = Counter({(0, 1): 1, (1, 0): 1, (2, 0): 5, (2, 3): 1, (4, 5): 1, (5, 6): 1, (6, 7): 2})
     source, target = zip(*moves, strict=True)
     edges = frame(spark, source=source, target=target, weight=list(moves.values()))
-    scores = mapping(graph.page_rank(frame(spark, node=range(12)), edges), "node", "score")
+    with temporary_settings(spark, {BROADCAST_LIMIT_SETTING: broadcast_limit}):
+        scores = mapping(graph.page_rank(frame(spark, node=range(12)), edges), "node", "score")
     assert scores == pytest.approx(solve_walk(list(range(12)), moves), rel=1e-3)
 
 

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -15,6 +15,11 @@ from viewlytics.queries.predictions import CUTOFF
 from viewlytics.sources import tables
 
 IS_EARLIER = f"event_time < DATE '{CUTOFF}'"
+# Made-up rows without an account or a time, which must not reach a model of accounts.
+UNUSABLE_VIEWS = [
+    *({"user_id": user} for user in (None, 0, -1)),
+    *({"user_id": 999, "start_watching": time} for time in (None, "2/30/2024 1:00")),
+]
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
@@ -186,3 +191,65 @@ def test_a_city_implies_a_province_only_if_nearly_all_its_views_agree(spark):
     events = events_of(spark, [{"city": city, "province": province} for city, province in places])
     expected = [("Port", 1, 10, "North"), ("Hill", 2, 2, None), ("Cove", 1, 0, None)]
     assert rows(imputation.impute_provinces(events)) == Counter(expected)
+
+
+def test_play_times_back_off_from_title_to_type_and_ignore_unbelievable_ones(spark):
+    def views(title, kind, play_times, day="1/1"):
+        view = {"event_type": title, "content_type": kind, "start_watching": f"{day}/2024 0:00"}
+        return [view | {"play_time_ms": ms} for ms in play_times]
+
+    earlier = [
+        *views("Epic", "Movie", [9_000_000] * 10 + [None, -1, 0, 2**40] * 10),
+        *views("Film", "Movie", [5_000_000] * 20),
+        *views(None, "Clip", [20_000] * 40),
+    ]
+    expected = {
+        ("Epic", "Movie"): 9_000_000,
+        ("Unseen", "Movie"): 5_000_000,
+        (None, "Movie"): 5_000_000,
+        (None, None): 20_000,
+    }
+    later = [view for case in expected for view in views(*case, [1] * 50, day="3/18")]
+    estimated = imputation.estimate_play_times(events_of(spark, earlier + later), CUTOFF)
+    assert {row[:2]: row[4] for row in rows(estimated)} == pytest.approx(expected, rel=0.03)
+
+
+def test_planted_day_parts_come_back_as_the_segments(spark):
+    views = [
+        {"user_id": user, "start_watching": f"3/10/2024 {hour}:{minute}"}
+        for user in range(1, 61)
+        for minute, hour in enumerate([6 * (user % 4) + 2] * (4 + user % 7) + [user * 5 % 24])
+    ]
+    found = segments.segment_viewers(events_of(spark, views + views[:50] + UNUSABLE_VIEWS))
+    assert mapping(found, "user_id", "segment") == {user: user % 4 for user in range(1, 61)}
+
+
+def test_regular_viewers_are_expected_back_and_lapsed_ones_are_not(spark):
+    views = [
+        {"user_id": user, "start_watching": f"{date(2024, 1, 1) + timedelta(day)} 12:00:00"}
+        for user in range(1, 41)
+        for day in range(user % 5, 91 if user % 2 else user + 5, 2 + user % 6)
+    ]
+    predicted = returning.predict_returns(events_of(spark, views + UNUSABLE_VIEWS), CUTOFF)
+    found = rows(predicted, "user_id", "returned", "return_chance")
+    verdicts = {user: (returned, chance > 0.5) for user, returned, chance in found}
+    assert verdicts == {user: (user % 2 == 1,) * 2 for user in range(1, 41)}
+
+
+def test_account_signals_on_awkward_rows(spark, awkward_dir):
+    exact = f"""
+        SELECT user_id, count(*) AS view_count,
+               count(DISTINCT session_id) FILTER ({sql.REAL_DEVICE}) AS devices,
+               count(DISTINCT nullif(lower(trim(province)), '')) AS provinces,
+               count(event_time) / greatest(count(DISTINCT event_time::DATE), 1) AS views_per_day,
+               count(event_time) ** 2 / greatest(sum(in_hour), 1) AS hours_in_use,
+               greatest(max(alike) - 1, 0) / (count(*) + 10) AS same_play_time_share,
+               (count(*) - count(played)) / (count(*) + 10) AS unplayed_share
+        FROM (
+            SELECT *, CASE WHEN play_time_ms BETWEEN 1 AND 86400000 THEN play_time_ms END AS played,
+                   count(played) OVER (PARTITION BY user_id, played) AS alike,
+                   count(event_time) OVER (PARTITION BY user_id, hour(event_time)) AS in_hour
+            FROM {sql.DISTINCT_EVENTS} WHERE user_id > 0
+        ) GROUP BY user_id"""
+    signals = unusual_accounts.account_signals(tables.view_events(spark, awkward_dir))
+    assert_same_result(signals.toArrow(), run_sql(awkward_dir, exact))

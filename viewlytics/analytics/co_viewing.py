@@ -152,14 +152,6 @@ def _tile_counter(bands: int, side: int, n: int, least_shared: int) -> Callable[
             down = rows[tops[i] : tops[i] + heights[i], None]
             shared[down, columns[lefts[i] : lefts[i] + widths[i]]] += users[i]
 
-    def best_cells(shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The places of the ``n`` largest counts in each row."""
-        row, column = np.nonzero(shared >= max(least_shared, 1))
-        best_first = np.lexsort((column, -shared[row, column], row))
-        row, column = row[best_first], column[best_first]
-        rank_in_row = np.arange(len(row)) - np.searchsorted(row, row)
-        return row[rank_in_row < n], column[rank_in_row < n]
-
     def count_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shared = np.zeros((side, side), dtype=np.int64)
         for batch in batches:
@@ -167,10 +159,17 @@ def _tile_counter(bands: int, side: int, n: int, least_shared: int) -> Callable[
             add_batch(shared, batch)
         if row_band == column_band:
             np.fill_diagonal(shared, 0)
-        row, column = best_cells(shared)
-        yield pa.record_batch(
-            [row * bands + row_band, column * bands + column_band, shared[row, column]],
-            names=["title", "other", "shared_users"],
-        )
+        # Take the largest count out of each row, n times over. Of equal counts the first is found.
+        for _ in range(n):
+            best = shared.argmax(axis=1)
+            row = np.flatnonzero(shared[np.arange(side), best] >= max(least_shared, 1))
+            if not row.size:
+                break
+            column = best[row]
+            yield pa.record_batch(
+                [row * bands + row_band, column * bands + column_band, shared[row, column]],
+                names=["title", "other", "shared_users"],
+            )
+            shared[row, column] = 0
 
     return count_tile

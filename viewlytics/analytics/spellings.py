@@ -35,11 +35,11 @@ def city_spelling_clusters(events: DataFrame) -> DataFrame:
     open, and two are one insertion, deletion or replacement apart exactly when they share a
     pattern.
     """
-    raw = events.groupBy("province", "city").count()
+    placed = events.where((F.trim("province") != "") & (F.trim("city") != ""))
+    raw = placed.groupBy("province", "city").count()
     spellings = checkpoint(
         raw.groupBy(*[F.lower(F.trim(name)).alias(name) for name in ("province", "city")])
         .agg(F.sum("count").alias("row_count"))
-        .where((F.col("province") != "") & (F.col("city") != ""))
         .repartition(shuffle_partitions(events.sparkSession), "province", "city")
         .withColumn("node", F.monotonically_increasing_id())
     )

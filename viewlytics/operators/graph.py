@@ -1,6 +1,6 @@
 """Connected components and random-walk scores as loops of joins and aggregations.
 
-Every step ends in a reliable checkpoint, so plans stay short and a lost executor costs one step.
+The loops write reliable checkpoints, so plans stay short and a lost executor costs a few steps.
 """
 
 from collections.abc import Iterator
@@ -12,7 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewlytics.scratch import checkpoint, checkpoint_measured, lookup_side
+from viewlytics.scratch import broadcast_limit, checkpoint, checkpoint_measured, lookup_side, weight
 from viewlytics.session import shuffle_partitions
 
 ARROW_BATCHES_AT_ONCE = 50
@@ -109,17 +109,26 @@ def page_rank(
 
     ``nodes`` has the column ``node``; ``edges`` has ``source``, ``target`` and ``weight``. With
     chance ``damping`` the walk follows an edge, chosen by weight; otherwise, and always at a dead
-    end, it jumps to any node. Every score is within the relative ``tolerance`` of its true value:
-    the loop ends when the scores would be exact for jump chances that even.
+    end, it jumps to any node.
+
+    Any scores are exact for a walk whose jumps favour some nodes. The loop ends when those implied
+    jump chances differ by no more than ``tolerance``, which then also bounds the relative error of
+    every score. The edges never move between steps: the scores come to them, by broadcast while
+    they are small enough and by a shuffle otherwise.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie in [0, 1) and tolerance must be positive")
-    links = _transition_chances(nodes, edges, damping).persist(StorageLevel.MEMORY_AND_DISK)
-    scores, jump = nodes.select("node", F.lit(1.0).alias("score")), 1 - damping
+    spark, jump = nodes.sparkSession, 1 - damping
+    even_scores = nodes.select("node", F.lit(1.0).alias("score"))
+    scores, measured = checkpoint_measured(even_scores, size=weight("node", "score"))
+    links, strategy = _transition_chances(nodes, edges, damping), "broadcast"
+    if measured["size"] > broadcast_limit(spark):
+        links, strategy = links.repartition(shuffle_partitions(spark), "source"), "shuffle_hash"
+    links.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         while True:
             for _ in range(STEPS_PER_CHECKPOINT):
-                scores = _walk_one_step(links, scores, jump)
+                scores = _walk_one_step(links, scores, jump, strategy)
             implied_jump = F.col("previous") - F.col("score") + jump
             scores, found = checkpoint_measured(
                 scores,
@@ -141,12 +150,11 @@ def _transition_chances(nodes: DataFrame, edges: DataFrame, damping: float) -> D
     chance = damping * F.col("weight") / F.col("total")
     moves = edges.join(totals, "source").select("source", "target", chance.alias("chance"))
     stays = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"))
-    links = checkpoint(moves.unionByName(stays, allowMissingColumns=True))
-    return links.repartition(shuffle_partitions(edges.sparkSession), "source")
+    return checkpoint(moves.unionByName(stays, allowMissingColumns=True))
 
 
-def _walk_one_step(links: DataFrame, scores: DataFrame, jump: float) -> DataFrame:
-    at_source = scores.select(F.col("node").alias("source"), "score").hint("shuffle_hash")
+def _walk_one_step(links: DataFrame, scores: DataFrame, jump: float, strategy: str) -> DataFrame:
+    at_source = scores.select(F.col("node").alias("source"), "score").hint(strategy)
     inflow = F.coalesce(F.sum(F.col("score") * F.col("chance")), F.lit(0.0))
     own_score = F.max(F.when(F.col("chance").isNull(), F.col("score")))
     return (

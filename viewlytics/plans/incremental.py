@@ -95,7 +95,10 @@ def store_province_summary(events: DataFrame, target: str) -> DataFrame:
 
 
 def refresh_province_summary(delivery: DataFrame, target: str) -> DataFrame:
-    """Apply a delivery to the stored ``users_by_province``, and return the refreshed summary."""
+    """Apply a delivery to the stored ``users_by_province``, and return the refreshed summary.
+
+    The result equals a full rebuild, but the export is not read again.
+    """
     with TableStore(delivery.sparkSession, target).commit() as commit:
         apply_to_province_summary(commit, delivery)
         return commit.read(USERS_BY_PROVINCE)

@@ -51,7 +51,8 @@ DROP_COLUMNS_SQL = "SELECT * EXCLUDE (received_at) FROM view_feed"
 
 def drop_null_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events whose time can be read, with that time."""
-    return rows.drop_null_rows(with_event_time(tables.view_events(spark, data_dir)), ["event_time"])
+    parsed = columns.computed_apart(with_event_time(tables.view_events(spark, data_dir)))
+    return rows.drop_null_rows(parsed, ["event_time"])
 
 
 DROP_NULL_ROWS_SQL = f"""

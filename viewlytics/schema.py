@@ -56,13 +56,18 @@ TEXT_COLUMNS = ("session_id", "province", "city", "event_type", "content_type",
 VIEW_KEY = ("user_id", "session_id", "event_type")
 DEVICE_KEY = ("user_id", "session_id")
 
+# What missing text is filled with.
 UNKNOWN = "unknown"
 # Device names left behind by filling a missing value; they identify no device.
 PLACEHOLDER_DEVICES = (UNKNOWN, "0")
 
+# The largest valid account id, and the longest believable view: one day.
 MAX_USER_ID = 1_200_000_000
 MAX_PLAY_TIME_MS = 86_400_000
+# The longest pause within one viewing session.
 SESSION_GAP_SECONDS = 30 * 60
+
+# The limits of a typed table's VARCHAR(255), INT and BIGINT columns.
 MAX_TEXT_LENGTH = 255
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 LONG_MAX = 2**63 - 1

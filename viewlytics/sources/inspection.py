@@ -14,7 +14,11 @@ from viewlytics.sources.records import header_names, is_record, with_layout
 
 
 def check_headers(export: Export, expected: Sequence[str] = tuple(HEADERS)) -> DataFrame:
-    """One row per file: the headers that it lacks or adds, and whether its layout is the usual."""
+    """One row per file: the headers that it lacks or adds, and whether its layout is the usual.
+
+    Returns ``file_id``, ``missing_headers`` in the expected order, ``extra_headers`` in the file's,
+    ``usual_layout``, and the ``record_count`` that is at stake. Names are compared exactly.
+    """
     usual = F.lit(list(expected))
     names = F.coalesce("names", F.array())
     return (
@@ -32,7 +36,11 @@ def check_headers(export: Export, expected: Sequence[str] = tuple(HEADERS)) -> D
 
 
 def profile_column_types(export: Export) -> DataFrame:
-    """One row per file and header: the type that all its values in unbroken records allow."""
+    """One row per file and header: the type that all its values in unbroken records allow.
+
+    The counts of filled, integer and number values beside ``inferred_type`` show when just a few
+    bad values turn a numeric column into text.
+    """
     placed = with_layout(export.lines.where(is_record()), export, [])
     counts = type_counts(F.col("value"))
     counted = (

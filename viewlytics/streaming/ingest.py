@@ -8,6 +8,7 @@ from viewlytics.functions.times import hour_start, seconds, to_instant
 from viewlytics.operators.cleaning import coerce_integer, parse_timestamp_or_default
 from viewlytics.plans.loads import FACT, QUARANTINE
 from viewlytics.schema import FEED_VIEW_COLUMNS, NUMBER_COLUMNS
+from viewlytics.scratch import checkpoint
 from viewlytics.sinks.store import Commit
 from viewlytics.sources.exports import number_lines, scan_lines
 from viewlytics.sources.records import escaped_records, faulty, usable
@@ -72,7 +73,8 @@ def set_aside_untimely(stream: Stream) -> StreamingQuery:
 def drop_repeats(stream: Stream) -> list[StreamingQuery]:
     """Append each distinct on-time view once to the table ``views``.
 
-    A view is forgotten as soon as a repeat of it could no longer be on time.
+    Rows are repeats if they differ only in ``received_at``. A view is forgotten as soon as a repeat
+    of it could no longer be on time, so the other rows cannot be checked and go to ``set_aside``.
     """
     new_views = first_sightings(on_time_views(stream)).drop("hour")
     appends = stream.apply_batches(FACT, new_views, lambda commit, df: commit.append(FACT, df))
@@ -80,10 +82,16 @@ def drop_repeats(stream: Stream) -> list[StreamingQuery]:
 
 
 def ingest_damaged_files(stream: Stream) -> list[StreamingQuery]:
-    """Append the readable records of damaged CSV files to ``views``, the rest to ``quarantine``."""
+    """Append the readable records of damaged CSV files to ``views``, the rest to ``quarantine``.
+
+    Numbers are cut toward zero or else become 0, and a time in any but the usual format becomes
+    1970-01-01. Text stays as read, packed records stay packed, and repeats stay.
+    """
 
     def append(commit: Commit, lines: DataFrame) -> None:
-        records = escaped_records(number_lines(lines).lines)
+        parsed = escaped_records(number_lines(lines).lines)
+        faulty_line = F.when(F.col("reason").isNotNull(), F.col("line"))
+        records = checkpoint(parsed.withColumn("line", faulty_line))
         numeric = coerce_integer(usable(records), NUMBER_COLUMNS)
         timed = parse_timestamp_or_default(numeric, "start_watching")
         views = timed.withColumnRenamed("start_watching", "event_time")

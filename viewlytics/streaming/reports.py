@@ -24,7 +24,10 @@ HOURLY_QUALITY = "hourly_quality"
 
 
 def report_users_by_province(stream: Stream) -> list[StreamingQuery]:
-    """Keep ``users_by_province`` exact on latest views; a count falls when its users move away."""
+    """Keep ``users_by_province`` exact on latest views; a count falls when its users move away.
+
+    No row is too late, and neither the order of arrival nor repeats change the result.
+    """
     return [stream.apply_batches(USERS_BY_PROVINCE, stream.feed(), apply_to_province_summary)]
 
 
@@ -62,7 +65,11 @@ def _add_to_hours(commit: Commit, sightings: DataFrame) -> None:
 
 
 def report_hourly_quality(stream: Stream) -> list[StreamingQuery]:
-    """Keep the findings of the quality checks per hour of arrival in ``hourly_quality``."""
+    """Keep the findings of the quality checks per hour of arrival in ``hourly_quality``.
+
+    Every row counts, repeats too. Beside ``row_count`` there are its missing cells and times, ids
+    out of range, negative play times, and rows that came late or before their own time.
+    """
     hours = (
         stream.feed()
         .groupBy(hour_start("received_at").alias("hour_start"))
