@@ -9,7 +9,7 @@ import pytest
 
 from tests.helpers import assert_same_result, events_of, mapping, rows, run_sql
 from viewlytics.models import imputation, recommendations, returning, segments, unusual_accounts
-from viewlytics.operators import timeline
+from viewlytics.operators import skew
 from viewlytics.queries import predictions, sql
 from viewlytics.queries.predictions import CUTOFF
 from viewlytics.sources import tables
@@ -177,7 +177,7 @@ def test_a_busy_account_gets_the_list_that_it_would_get_as_an_ordinary_one(spark
     views = [{"user_id": user, "event_type": f"T{t}"} for user, ts in lists.items() for t in ts]
     events = events_of(spark, views)
     ordinary = rows(recommendations.recommend_titles(events, CUTOFF))
-    monkeypatch.setattr(timeline, "split_busy_keys", lambda df, _keys: (df.limit(0), df))
+    monkeypatch.setattr(skew, "split_busy_keys", lambda df, _keys: (df.limit(0), df))
     assert rows(recommendations.recommend_titles(events, CUTOFF)) == ordinary
     assert Counter(user for user, _, _ in ordinary) == dict.fromkeys(lists, 10) | {1: 5}
 

@@ -154,3 +154,10 @@ def test_a_replayed_batch_still_sees_its_rows_for_the_first_time(stream, crash_a
         send(view, view)
     send(view, view | {"play_time_ms": 5}, view | {"user_id": None, "play_time_ms": -5})
     assert rows(stream.store.read("hourly_audience")) == {(NOON, "Live", 3, 2, 1005): 1}
+
+
+def test_hours_up_to_1970_are_not_lost_to_the_first_watermark(stream):
+    times = [datetime(1969, 7, 20, 20), datetime(1970, 1, 1)]
+    for time in times:
+        deliver(stream, reports.report_hourly_audience, {"event_time": time})
+    assert rows(stream.store.read("hourly_audience")) == {(t, "Live", 1, 1, 1000): 1 for t in times}

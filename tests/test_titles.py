@@ -52,13 +52,24 @@ def test_unified_audiences_follow_the_matches(spark, sample_dir):
     assert counted == {title: len(users) for title, users in audiences.items()}
 
 
-@pytest.mark.parametrize("short_list", [1, 10_000])
-def test_short_and_long_lists_are_counted_alike(spark, awkward_dir, monkeypatch, short_list):
-    monkeypatch.setattr(co_viewing, "SHORT_LIST", short_list)
+@pytest.mark.parametrize(("few_cells", "widest_tile"), [(0, 1000), (10_000, 1000), (4, 7)])
+def test_short_and_long_lists_are_counted_alike(
+    spark, awkward_dir, monkeypatch, few_cells, widest_tile
+):
+    monkeypatch.setattr(co_viewing, "FEW_CELLS", few_cells)
+    monkeypatch.setattr(co_viewing, "WIDEST_TILE", widest_tile)
     expected = run_sql(awkward_dir, catalogue.CO_VIEWED_TITLES_SQL)
     assert_same_result(catalogue.co_viewed_titles(spark, awkward_dir).toArrow(), expected)
 
 
+def test_the_counts_of_a_title_that_everyone_saw_add_up_over_its_shards(spark):
+    lists = {user: ["Hit", f"Niche {user // 2:02}"] for user in range(2, 200)}
+    views = [{"user_id": user, "event_type": t} for user, titles in lists.items() for t in titles]
+    expected = [("Hit", rank, f"Niche {rank:02}", 2) for rank in range(1, 6)]
+    expected += [(f"Niche {number:02}", 1, "Hit", 2) for number in range(1, 100)]
+    assert rows(co_viewing.co_viewed_titles(events_of(spark, views))) == dict.fromkeys(expected, 1)
+
+
 def test_accounts_that_watched_a_whole_large_catalogue(spark):
     size = 6000
     events = spark.range(3 * size).select(

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from viewlytics.operators.cleaning import title_case
 from viewlytics.operators.graph import group_by_shared_link
-from viewlytics.operators.timeline import accumulate, walk_histories
+from viewlytics.operators.skew import apply_per_key
+from viewlytics.operators.timeline import accumulate
 from viewlytics.operators.views import fill_views, has_account, has_device, timed_views
 from viewlytics.scratch import checkpoint, lookup_side
 
@@ -77,4 +78,4 @@ def backfill_missing_users(events: DataFrame) -> DataFrame:
         )
 
     telling = events.where(has_device() & (has_account() | F.col("user_id").isNull()))
-    return walk_histories(telling, device, backfill)
+    return apply_per_key(telling, device, backfill)

@@ -1,10 +1,11 @@
 """Which titles share their viewers: the top of the title-by-title matrix of common users.
 
-Counts are exact and every account takes part, in one of two ways. An account with a short list
-adds its few title pairs to a map-side count. An account with a long list, such as a guest account
-that has seen the whole catalogue, never yields pair rows: the titles are dealt into bands, which
-cut the matrix into square tiles, the account sends each tile two short lists, and the tile's task
-adds them up in an array and returns only the best few cells of each row.
+Counts are exact and every account takes part, yet no account's titles are ever paired up as rows.
+The matrix is cut into flat, wide tiles. An account sends each tile that it touches two lists, its
+titles along either edge, and the tile's task adds them up in an array of bounded size and returns
+the best few cells of each row. So a guest account that has seen the whole catalogue is spread over
+all tiles. A title that nearly everyone has seen is spread too: its viewers are dealt into shards,
+whose counts are added up afterwards.
 """
 
 import math
@@ -13,39 +14,35 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewlytics.functions.numbers import total
 from viewlytics.operators.dedup import top_per_key
 from viewlytics.operators.numbering import assign_ids
 from viewlytics.operators.views import has_account
-from viewlytics.scratch import (
-    broadcast_if_small,
-    checkpoint,
-    checkpoint_measured,
-    materialize,
-    weight,
-)
+from viewlytics.scratch import broadcast_if_small, checkpoint_measured, materialize, weight
 from viewlytics.session import shuffle_partitions
 
-SHORT_LIST = 32
-# A tile of this side takes 32 MiB of counts.
-LARGEST_TILE = 2048
-
-Batches = Iterator[pa.RecordBatch]
+# A tile has at most this many columns, which bounds a list, and about this many cells (32 MiB).
+WIDEST_TILE = 2**16
+TILE_CELLS = 2**22
+# Accounts that touch at most this many cells of a tile are added together, others one by one.
+FEW_CELLS = 256
 
 
 @dataclass(frozen=True)
 class WatchLists:
     """Who watched what, with the titles numbered from 0.
 
-    ``seen`` has distinct ``user_id`` and ``title``. ``titles`` has each ``title``, its name as
-    ``event_type`` and its number of ``users``, and is prepared as the lookup side of a join.
+    ``titles`` has each ``title``, its name as ``event_type`` and its number of ``users``, and is
+    prepared as the lookup side of a join. ``seen`` has the same for each ``user_id`` who saw it.
     """
 
-    seen: DataFrame
     titles: DataFrame
     title_count: int
+    seen: DataFrame
+    seen_count: int
 
 
 def watch_lists(events: DataFrame, order: Sequence[Column], least_users: int = 1) -> WatchLists:
@@ -55,10 +52,11 @@ def watch_lists(events: DataFrame, order: Sequence[Column], least_users: int = 1
     audiences = watched.groupBy("event_type").agg(F.count("*").alias("users"))
     in_order = audiences.where(F.col("users") >= least_users).orderBy(*order)
     numbered = assign_ids(in_order, "title", first=0)
-    stored, found = checkpoint_measured(numbered, rows=F.count("*"), size=weight(*numbered.columns))
+    stored, found = checkpoint_measured(
+        numbered, titles=F.count("*"), seen=total(F.col("users")), size=weight(*numbered.columns)
+    )
     titles = broadcast_if_small(stored, found["size"])
-    seen = watched.join(titles, "event_type").select("user_id", "title")
-    return WatchLists(seen, titles, found["rows"])
+    return WatchLists(titles, found["titles"], watched.join(titles, "event_type"), found["seen"])
 
 
 def co_viewed_titles(events: DataFrame, n: int = 5, least_shared: int = 2) -> DataFrame:
@@ -83,93 +81,80 @@ def top_partners(lists: WatchLists, n: int, least_shared: int = 2) -> DataFrame:
 
     Ties go to the smaller number.
     """
-    # Enough tiles to keep all tasks busy. A list is long once it has a few titles in each band.
-    tasks = shuffle_partitions(lists.seen.sparkSession)
-    bands = math.ceil(max(math.sqrt(2 * tasks), lists.title_count / LARGEST_TILE))
-    is_long = F.col("list_length") > max(SHORT_LIST, 2 * bands)
-
-    per_user = Window.partitionBy("user_id")
-    banded = checkpoint(
-        lists.seen.groupBy("user_id", (F.col("title") % bands).alias("band"))
-        .agg(F.collect_list("title").alias("titles"))
-        .withColumn("list_length", F.sum(F.array_size("titles")).over(per_user))
-        .withColumn("bands", F.collect_list(F.when(is_long, F.col("band"))).over(per_user))
-    )
-    cells = _count_short_lists(banded.where(~is_long), bands)
-    tile_work = cells.unionByName(_deal_to_tiles(banded.where(is_long), tasks))
-    best_of_tiles = tile_work.groupBy("row_band", "column_band").applyInArrow(
-        _tile_counter(bands, math.ceil(lists.title_count / bands), n, least_shared),
-        "title long, other long, shared_users long",
-    )
-    order = [F.desc("shared_users"), F.asc("other")]
-    return top_per_key(best_of_tiles, ["title"], order, n, "pair_rank")
-
-
-def _count_short_lists(banded: DataFrame, bands: int) -> DataFrame:
-    """Count one half of the matrix in the JVM, and hand each cell to both tiles that hold it."""
-    counted = (
-        banded.groupBy("user_id")
-        .agg(F.flatten(F.collect_list("titles")).alias("titles"))
-        .select("titles", F.explode("titles").alias("a"))
-        .select("a", F.explode("titles").alias("b"))
-        .where(F.col("a") < F.col("b"))
-        .groupBy("a", "b")
-        .agg(F.count("*").alias("users"))
-    )
-    mirrored = [
-        F.struct(
-            (F.col(row) % bands).alias("row_band"),
-            (F.col(column) % bands).alias("column_band"),
-            F.array(row).alias("rows"),
-            F.array(column).alias("columns"),
+    tasks, size = shuffle_partitions(lists.seen.sparkSession), max(lists.title_count, 1)
+    column_bands = math.ceil(size / WIDEST_TILE)
+    row_bands = max(2 * tasks, math.ceil(size**2 / column_bands / TILE_CELLS))
+
+    # A title is sharded if its viewers alone would be more than half of one task's work.
+    shards = F.ceil(F.col("users") * 2 * tasks / max(lists.seen_count, 1))
+    shard = F.when(shards > 1, F.pmod(F.xxhash64("user_id"), shards))
+    rows = _edge_lists(lists.seen.withColumn("shard", shard), "row", row_bands, "shard")
+    columns = _edge_lists(lists.seen, "column", column_bands)
+    tile = ["row_band", "column_band", "shard"]
+    cells = (
+        rows.withColumn("column_band", F.explode(F.sequence(F.lit(0), F.lit(column_bands - 1))))
+        .join(columns.hint("merge"), ["user_id", "column_band"])
+        .repartition(2 * tasks, *tile)
+        .groupBy(*tile)
+        .applyInArrow(
+            _tile_counter(size, row_bands, column_bands, n, least_shared),
+            "title long, other long, users long",
         )
-        for row, column in (("a", "b"), ("b", "a"))
-    ]
-    return counted.select(F.inline(F.array(*mirrored)), "users")
+        .groupBy("title", "other")
+        .agg(F.sum("users").alias("shared_users"))
+        .where(F.col("shared_users") >= least_shared)
+    )
+    return top_per_key(cells, ["title"], [F.desc("shared_users"), F.asc("other")], n, "pair_rank")
 
 
-def _deal_to_tiles(banded: DataFrame, tasks: int) -> DataFrame:
-    """One row per account and tile, with the account's titles along each edge of the tile."""
-    spread = banded.repartition(tasks, "user_id", "band")
-    edges = spread.select("user_id", "band", F.explode("bands"), "titles")
-    rows = edges.toDF("user_id", "row_band", "column_band", "rows")
-    columns = edges.toDF("user_id", "column_band", "row_band", "columns")
-    tiles = rows.join(columns.hint("merge"), ["user_id", "row_band", "column_band"])
-    return tiles.drop("user_id").withColumn("users", F.lit(1))
+def _edge_lists(seen: DataFrame, edge: str, bands: int, *keys: str) -> DataFrame:
+    """Each account's places along an edge: title ``t`` has ``t // bands`` in band ``t % bands``."""
+    band, place = F.col("title") % bands, F.floor(F.col("title") / bands)
+    return seen.groupBy("user_id", band.cast("int").alias(f"{edge}_band"), *keys).agg(
+        F.collect_list(place.cast("int")).alias(f"{edge}s")
+    )
 
 
-def _tile_counter(bands: int, side: int, n: int, least_shared: int) -> Callable[[Batches], Batches]:
-    """The task for one tile. Title ``t`` has the place ``t // bands`` along a tile's edge."""
+def _tile_counter(size: int, row_bands: int, column_bands: int, n: int, least: int) -> Callable:
+    """The task for one tile. It is self-contained, so executors need not have this package."""
+    height, width = math.ceil(size / row_bands), math.ceil(size / column_bands)
 
-    def add_batch(shared: np.ndarray, batch: pa.RecordBatch) -> None:
-        """Add each row's ``users`` to all cells of its ``rows`` by its ``columns``."""
-        rows, columns = (batch[e].flatten().to_numpy() // bands for e in ("rows", "columns"))
-        heights, widths = (batch[e].value_lengths().to_numpy() for e in ("rows", "columns"))
+    def add_accounts(shared: np.ndarray, batch: pa.RecordBatch) -> None:
+        """For each account, add 1 to all cells of its ``rows`` by its ``columns``."""
+        rows, columns = (batch[edge].flatten().to_numpy() for edge in ("rows", "columns"))
+        heights, widths = (batch[edge].value_lengths().to_numpy() for edge in ("rows", "columns"))
         tops, lefts = heights.cumsum() - heights, widths.cumsum() - widths
-        users, is_cell = batch["users"].to_numpy(), (heights == 1) & (widths == 1)
-        np.add.at(shared, (rows[tops[is_cell]], columns[lefts[is_cell]]), users[is_cell])
-        for i in np.flatnonzero(~is_cell):
-            down = rows[tops[i] : tops[i] + heights[i], None]
-            shared[down, columns[lefts[i] : lefts[i] + widths[i]]] += users[i]
-
-    def count_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shared = np.zeros((side, side), dtype=np.int64)
+        cells = heights * widths
+        for i in np.flatnonzero(cells > FEW_CELLS):
+            own_rows = rows[tops[i] : tops[i] + heights[i], None]
+            shared[own_rows, columns[lefts[i] : lefts[i] + widths[i]]] += 1
+            cells[i] = 0
+        account = np.repeat(np.arange(len(cells)), cells)
+        nth_cell = np.arange(len(account)) - (cells.cumsum() - cells)[account]
+        down, across = np.divmod(nth_cell, widths[account])
+        row, column = rows[tops[account] + down], columns[lefts[account] + across]
+        np.add.at(shared.ravel(), row * width + column, 1)
+
+    def partners(counts: np.ndarray, is_shard: bool) -> np.ndarray:
+        """The columns of a row to pass on: the best ``n``, or all while its counts are partial."""
+        if is_shard:
+            return np.flatnonzero(counts)
+        found = np.flatnonzero(counts >= max(least, 1))
+        return found[np.argsort(-counts[found], kind="stable")[:n]]
+
+    def count_tile(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row_band, column_band, shard = (part.as_py() for part in key)
+        shared = np.zeros((height, width), dtype=np.int64)
         for batch in batches:
-            row_band, column_band = batch["row_band"][0].as_py(), batch["column_band"][0].as_py()
-            add_batch(shared, batch)
-        if row_band == column_band:
-            np.fill_diagonal(shared, 0)
-        # Take the largest count out of each row, n times over. Of equal counts the first is found.
-        for _ in range(n):
-            best = shared.argmax(axis=1)
-            row = np.flatnonzero(shared[np.arange(side), best] >= max(least_shared, 1))
-            if not row.size:
-                break
-            column = best[row]
-            yield pa.record_batch(
-                [row * bands + row_band, column * bands + column_band, shared[row, column]],
-                names=["title", "other", "shared_users"],
-            )
-            shared[row, column] = 0
+            add_accounts(shared, batch)
+        titles = np.arange(height) * row_bands + row_band
+        others = np.arange(width) * column_bands + column_band
+        _, own_row, own_column = np.intersect1d(titles, others, return_indices=True)
+        shared[own_row, own_column] = 0
+        kept = [partners(counts, shard is not None) for counts in shared]
+        row, column = np.repeat(np.arange(height), list(map(len, kept))), np.concatenate(kept)
+        yield pa.record_batch(
+            {"title": titles[row], "other": others[column], "users": shared[row, column]}
+        )
 
     return count_tile

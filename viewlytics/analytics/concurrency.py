@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from viewlytics.functions.times import day_of, milliseconds, seconds
 from viewlytics.operators.dedup import best_per_key
-from viewlytics.operators.timeline import accumulate, walk_histories
+from viewlytics.operators.skew import apply_per_key
+from viewlytics.operators.timeline import accumulate
 from viewlytics.operators.views import (
     fill_views,
     has_account,
@@ -81,4 +82,4 @@ def simultaneous_devices(events: DataFrame) -> DataFrame:
         levels = _open_spans(changes, user, split)
         return _peaks(levels.where(F.col("open") > 1), user, "peak_devices")
 
-    return walk_histories(events.where(has_account() & has_device() & has_play_time()), user, peaks)
+    return apply_per_key(events.where(has_account() & has_device() & has_play_time()), user, peaks)

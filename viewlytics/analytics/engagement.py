@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from viewlytics.functions.text import titled
 from viewlytics.functions.times import day_of, milliseconds
-from viewlytics.operators.skew import summarise_per_key
+from viewlytics.operators.skew import apply_per_key, summarise_per_key
 from viewlytics.operators.summaries import per_user_and_facet
-from viewlytics.operators.timeline import accumulate, merge_intervals, walk_histories, with_previous
+from viewlytics.operators.timeline import accumulate, merge_intervals, with_previous
 from viewlytics.operators.views import (
     account_views,
     fill_views,
@@ -160,7 +160,7 @@ def viewing_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS)
         )
 
     on_devices = events.where(has_account() & F.col("session_id").isNotNull())
-    return walk_histories(on_devices, DEVICE_KEY, sessions)
+    return apply_per_key(on_devices, DEVICE_KEY, sessions)
 
 
 def province_history(events: DataFrame) -> DataFrame:
@@ -185,4 +185,4 @@ def province_history(events: DataFrame) -> DataFrame:
         return closed.select("user_id", "valid_from", "valid_to", "province")
 
     located = events.where(has_account() & F.col("province").isNotNull())
-    return walk_histories(located, user, periods)
+    return apply_per_key(located, user, periods)

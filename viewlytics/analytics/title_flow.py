@@ -4,28 +4,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewlytics.operators.graph import page_rank
-from viewlytics.operators.timeline import walk_histories, with_previous
+from viewlytics.operators.skew import apply_per_key
+from viewlytics.operators.timeline import with_previous
 from viewlytics.operators.views import has_account, timed_views
 from viewlytics.schema import DEVICE_KEY, VIEW_KEY
 from viewlytics.scratch import checkpoint
 
 
-def title_successions(events: DataFrame) -> DataFrame:
-    """How often (``weight``) the title ``target`` follows ``source`` on a user's device.
+def title_moves(events: DataFrame) -> DataFrame:
+    """How often (``weight``) the title ``target`` follows another, ``source``, on a user's device.
 
-    A device's first view has a null ``source``. Views at one time are taken in title order.
+    Views at one time are taken in title order. Views that are no move, being a device's first or
+    of the same title again, have a null ``source`` and no weight, so every title is a ``target``.
     """
     order = ["event_time", "event_type"]
 
-    def successions(rows: DataFrame, split: bool) -> DataFrame:
-        views = timed_views(rows).select(*DEVICE_KEY, *order).distinct()
-        return with_previous(views, DEVICE_KEY, order, "event_type", "source", split=split)
+    def with_title_before(rows: DataFrame, split: bool) -> DataFrame:
+        views = timed_views(rows).select(*DEVICE_KEY, *order)
+        # Repeats are no moves, so they need to go only where they could crowd one task.
+        views = views.distinct() if split else views
+        return with_previous(views, DEVICE_KEY, order, "event_type", "before", split=split)
 
     complete = events.where(has_account()).dropna(subset=list(VIEW_KEY))
+    source = F.nullif(F.col("before"), F.col("event_type"))
     return (
-        walk_histories(complete, DEVICE_KEY, successions)
-        .groupBy("source", F.col("event_type").alias("target"))
-        .agg(F.count("*").alias("weight"))
+        apply_per_key(complete, DEVICE_KEY, with_title_before)
+        .select(source.alias("source"), F.col("event_type").alias("target"))
+        .groupBy("source", "target")
+        .agg(F.count("source").alias("weight"))
     )
 
 
@@ -36,12 +42,7 @@ def rank_titles_by_flow(events: DataFrame) -> DataFrame:
     moves: the share of time spent on it by someone who follows them and now and then jumps
     anywhere. Scores add up to 1.
     """
-    successions = checkpoint(title_successions(events))
-    is_move = F.col("source") != F.col("target")
-    titles = checkpoint(
-        successions.groupBy(F.col("target").alias("node")).agg(
-            F.sum(F.when(is_move, F.col("weight")).otherwise(0)).alias("moves_in")
-        )
-    )
-    scores = page_rank(titles.select("node"), successions.where(is_move))
+    moves = checkpoint(title_moves(events))
+    titles = checkpoint(moves.groupBy(F.col("target").alias("node")).agg(F.sum("weight")))
+    scores = page_rank(titles.select("node"), moves.where(F.col("weight") > 0))
     return titles.join(scores, "node").toDF("event_type", "moves_in", "flow_score")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from viewlytics.analytics.co_viewing import WatchLists, top_partners, watch_lists
 from viewlytics.functions.times import day_of
 from viewlytics.operators.dedup import top_per_key
-from viewlytics.operators.timeline import walk_histories
+from viewlytics.operators.skew import apply_per_key
 from viewlytics.operators.views import account_views
 from viewlytics.scratch import lookup_side
 
@@ -46,7 +46,7 @@ def recommend_titles(events: DataFrame, cutoff: date, picks: int = 10) -> DataFr
         return top_per_key(unseen, ["user_id"], order, picks, "pick_rank")
 
     # The join also removes numbers past the last title, which can only trail a list.
-    best = walk_histories(lists.seen, ["user_id"], best_picks).join(lists.titles, "title")
+    best = apply_per_key(lists.seen, ["user_id"], best_picks).join(lists.titles, "title")
     return best.select("user_id", "pick_rank", "event_type")
 
 

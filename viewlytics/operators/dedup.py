@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from viewlytics.functions.text import named
 from viewlytics.functions.times import epoch
-from viewlytics.operators.skew import repeat_rows
-from viewlytics.operators.timeline import accumulate, walk_histories
+from viewlytics.operators.skew import apply_per_key, repeat_rows
+from viewlytics.operators.timeline import accumulate
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
@@ -113,4 +113,4 @@ def rank_events(df: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
         row_num = (F.col("_end") - F.col("_copy")).alias("row_num")
         return repeat_rows(ends, "copies", "_copy").select(*df.columns, row_num)
 
-    return walk_histories(df, keys, rank)
+    return apply_per_key(df, keys, rank)

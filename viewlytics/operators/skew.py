@@ -34,17 +34,25 @@ def split_busy_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Data
     return df.where(~is_busy), df.where(is_busy)
 
 
-def summarise_per_key(
-    df: DataFrame, keys: Sequence[str], summarise: Callable[[DataFrame], DataFrame]
+def apply_per_key(
+    df: DataFrame, keys: Sequence[str], work: Callable[[DataFrame, bool], DataFrame]
 ) -> DataFrame:
-    """Apply ``summarise``, a chain of groupings that all include ``keys``, with one shuffle.
+    """Apply ``work(rows, split)``, which must treat every key on its own, to all keys of ``df``.
 
-    The rows of ordinary keys are partitioned by ``keys`` once, and every grouping reuses that. Only
-    busy keys are shuffled for each grouping, which spreads them by the other grouping columns.
+    The rows of ordinary keys are partitioned by ``keys`` once, and all of the work's groupings and
+    windows reuse that. Busy keys come as they lie, with ``split`` set: for them the work must
+    group by something more than the key, so that they are spread over many tasks.
     """
     quiet, busy = split_busy_keys(df, keys)
-    summary = summarise(quiet.repartition(*map(named, keys)))
-    return summary if busy is None else summary.unionByName(summarise(busy))
+    result = work(quiet.repartition(*map(named, keys)), False)
+    return result if busy is None else result.unionByName(work(busy, True))
+
+
+def summarise_per_key(
+    df: DataFrame, keys: Sequence[str], summarise: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """:func:`apply_per_key` for a chain of aggregations, which suits busy keys as it is."""
+    return apply_per_key(df, keys, lambda rows, _split: summarise(rows))
 
 
 def repeat_rows(df: DataFrame, copies: str, index: str) -> DataFrame:

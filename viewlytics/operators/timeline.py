@@ -3,7 +3,8 @@
 A window partitioned by user puts the guest account's whole history into a single task. So the
 operators here have two modes with the same result. Without ``split`` they are plain windows. With
 it, a history is cut into clock hours that are worked on in parallel, and only one summary row per
-hour meets the other hours of its key. :func:`walk_histories` gives each key the mode that suits it.
+hour meets the other hours of its key.
+:func:`~viewlytics.operators.skew.apply_per_key` gives each key the mode that suits it.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,20 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewlytics.functions.times import hour_start, seconds
-from viewlytics.operators.skew import split_busy_keys
-
-
-def walk_histories(
-    df: DataFrame, keys: Sequence[str], walk: Callable[[DataFrame, bool], DataFrame]
-) -> DataFrame:
-    """Apply ``walk(rows, split)``, which must treat every key on its own, to all keys of ``df``.
-
-    Ordinary keys are shuffled once, and all of the walk's groupings and windows reuse that
-    partitioning. Only busy keys pay for being split.
-    """
-    quiet, busy = split_busy_keys(df, keys)
-    walked = walk(quiet.repartition(*keys), False)
-    return walked if busy is None else walked.unionByName(walk(busy, True))
 
 
 def accumulate(

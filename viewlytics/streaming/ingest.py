@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from viewlytics.functions.times import hour_start, seconds, to_instant
+from viewlytics.functions.times import epoch, hour_start, seconds, to_instant
 from viewlytics.operators.cleaning import coerce_integer, parse_timestamp_or_default
 from viewlytics.plans.loads import FACT, QUARANTINE
 from viewlytics.schema import FEED_VIEW_COLUMNS, NUMBER_COLUMNS
@@ -39,10 +39,12 @@ def on_time_views(stream: Stream) -> DataFrame:
     batches cannot change a result. The watermark only frees state. It trails the newest hour far
     enough that, with files landing in order of ``received_at``, no on-time row can be behind it.
     """
+    # A watermark starts at 1970-01-01, so earlier hours are moved up to stay ahead of it.
+    hour = F.greatest(hour_start("event_time"), epoch() + seconds(3600))
     return (
         stream.feed()
         .where(_is_on_time())
-        .select(*FEED_VIEW_COLUMNS, to_instant(hour_start("event_time")).alias("hour"))
+        .select(*FEED_VIEW_COLUMNS, to_instant(hour).alias("hour"))
         .withWatermark("hour", f"{ON_TIME_HOURS + 1} hours")
     )
 

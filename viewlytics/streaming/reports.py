@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from viewlytics.functions.times import from_instant, hour_start
+from viewlytics.functions.times import hour_start
 from viewlytics.operators.quality import null_cells
 from viewlytics.operators.views import fill_views
 from viewlytics.plans.incremental import USERS_BY_PROVINCE, apply_to_province_summary
@@ -41,7 +41,8 @@ def report_hourly_audience(stream: Stream) -> list[StreamingQuery]:
     views = fill_views(on_time_views(stream).withColumn("view", F.struct(*FEED_VIEW_COLUMNS)))
     # Every row is sighted twice: as the view that was delivered, and without it as just its user.
     view_or_user = F.explode(F.array("view", F.lit(None))).alias("view")
-    new = first_sightings(views.select("hour", "content_type", "user_id", view_or_user))
+    group = [hour_start("event_time").alias("hour_start"), "content_type"]
+    new = first_sightings(views.select("hour", *group, "user_id", view_or_user))
     return [stream.apply_batches(HOURLY_AUDIENCE, new, _add_to_hours), set_aside_untimely(stream)]
 
 
@@ -52,8 +53,7 @@ def _add_to_hours(commit: Commit, sightings: DataFrame) -> None:
         "user_count": F.col("view").isNull().cast("long"),
         "total_play_ms": F.greatest("view.play_time_ms", F.lit(0)),
     }
-    hour = {"hour_start": from_instant(F.col("hour"))}
-    gained = sightings.withColumns(hour | gains).select(*keys, *gains)
+    gained = sightings.withColumns(gains).select(*keys, *gains)
     changed_hours = (
         gained.withColumn("changed", F.lit(True))
         .unionByName(commit.read_or_empty(HOURLY_AUDIENCE, gained), allowMissingColumns=True)
