@@ -16,7 +16,7 @@ from viewlytics.functions.times import day_of
 from viewlytics.operators.cleaning import title_case
 from viewlytics.operators.views import has_play_time, timed_views
 from viewlytics.schema import MAX_PLAY_TIME_MS
-from viewlytics.scratch import lookup_side
+from viewlytics.scratch import checkpoint, lookup_side
 
 # Groupings from the most specific to the broadest, each with the training rows that it needs.
 Levels = Sequence[tuple[tuple[str, ...], int]]
@@ -39,7 +39,8 @@ PLAY_TIME_LEVELS: Levels = (
 def _back_off(training: DataFrame, cases: DataFrame, levels: Levels, estimate: Column) -> DataFrame:
     """Add ``estimate`` to each case, from its first group with enough training rows.
 
-    ``estimate`` aggregates a group's distinct ``answer`` values, each with its ``count``.
+    ``training`` has the features, an ``answer`` and its ``count`` of rows. ``estimate`` aggregates
+    a group's distinct answers, each with its total ``count``.
     """
     features = list(dict.fromkeys(name for names, _ in levels for name in names))
     groups = F.array(
@@ -54,9 +55,7 @@ def _back_off(training: DataFrame, cases: DataFrame, levels: Levels, estimate: C
     level = F.col("group.level")
     known_values = sum(F.col(f"group.{name}").isNotNull().cast("int") for name in features)
     model = lookup_side(
-        training.groupBy(*features, "answer")
-        .count()
-        .withColumn("group", F.explode(groups))
+        training.withColumn("group", F.explode(groups))
         .where(known_values == F.get(F.lit([len(names) for names, _ in levels]), level))
         .groupBy("group", "answer")
         .agg(F.sum("count").alias("count"))
@@ -85,7 +84,11 @@ def impute_content_types(events: DataFrame) -> DataFrame:
         .groupBy(*features, "play_class")
         .agg(F.count("*").alias("row_count"))
     )
-    training = classed.where(is_known).withColumnRenamed("content_type", "answer")
+    training = (
+        classed.where(is_known)
+        .groupBy("event_type", "device_type", "play_class", F.col("content_type").alias("answer"))
+        .count()
+    )
     usual_type = F.min(F.struct(-F.col("count"), "answer"))["answer"]
     predicted = _back_off(training, cases, CONTENT_TYPE_LEVELS, usual_type)
     return predicted.select(*features, "row_count", F.col("estimate").alias("predicted_type"))
@@ -97,12 +100,17 @@ def estimate_play_times(events: DataFrame, cutoff: date) -> DataFrame:
     It is the median of similar earlier views, which makes the absolute error smallest.
     """
     features = ["event_type", "content_type", "device_type"]
-    views, is_earlier = timed_views(events), day_of("event_time") < cutoff
-    cases = views.where(~is_earlier).groupBy(*features).agg(F.count("*").alias("row_count"))
+    is_later = day_of("event_time") >= cutoff
     # Steps of 5% leave a few hundred possible answers, so a group's counts stay small.
     step = F.pow(1.05, F.rint(F.log(1.05, "play_time_ms"))).cast("long")
-    answer = F.least(step, F.lit(MAX_PLAY_TIME_MS))
-    training = views.where(is_earlier & has_play_time()).withColumn("answer", answer)
+    answer = F.when(~is_later & has_play_time(), F.least(step, F.lit(MAX_PLAY_TIME_MS)))
+    counts = checkpoint(
+        timed_views(events)
+        .groupBy(*features, is_later.alias("later"), answer.alias("answer"))
+        .count()
+    )
+    cases = counts.where("later").select(*features, F.col("count").alias("row_count"))
+    training = counts.where(F.col("answer").isNotNull())
     median = F.percentile("answer", 0.5, F.col("count")).cast("long")
     predicted = _back_off(training, cases, PLAY_TIME_LEVELS, median)
     predicted_ms = F.coalesce("estimate", F.lit(0)).alias("predicted_ms")

@@ -151,4 +151,4 @@ def restore_files(
 
 def restored_file_id(path: Column) -> Column:
     """The archive's ``file_id`` of a piece that :func:`restore_files` wrote."""
-    return F.regexp_extract(path, r"/file=(-?\d+)_[^/]+/[^/]+\z", 1).cast("long")
+    return F.substring_index(F.substring_index(path, "/file=", -1), "_", 1).cast("long")
