@@ -1,6 +1,7 @@
 """Streaming jobs give the same tables however their input is cut, and wherever they stop."""
 
 from collections import Counter
+from dataclasses import replace
 from datetime import datetime, timedelta
 from functools import partial
 from pathlib import Path
@@ -75,6 +76,14 @@ def test_files_far_out_of_order_are_not_dropped_silently(stream):
         send({"event_time": NOON})
 
 
+def test_a_job_that_would_run_forever_also_stops_when_it_misses_rows(stream):
+    for days in (5, 6):
+        deliver(stream, ingest.drop_repeats, {"event_time": after(days=days)})
+    with pytest.raises(RuntimeError, match="in order of received_at"):
+        deliver(replace(stream, interval="1 hour"), ingest.drop_repeats, {"event_time": NOON})
+    assert not stream.spark.streams.active
+
+
 def test_a_delayed_row_bridges_sessions_and_moves_their_start(stream):
     send = partial(deliver, stream, tracking.track_sessions)
     send(*[{"event_time": after(minutes=m)} for m in (0, 60, 91)])

@@ -37,7 +37,7 @@ from viewlytics.operators.packed import recover_records
 from viewlytics.operators.quality import narrowest_type, quality_gate
 from viewlytics.operators.summaries import SUMMARY_TABLES, audience_summaries
 from viewlytics.operators.views import fill_views, timed_views, with_event_time
-from viewlytics.plans.screening import Screened, as_records, is_accepted, judge, stage
+from viewlytics.plans.screening import Screened, as_records, is_accepted, mark_faults, stage
 from viewlytics.schema import (
     AUDIENCE_FACT,
     FIRST_VIEW_FACT,
@@ -94,7 +94,7 @@ def load_first_views(
     ).withColumn("sound", F.col("reason").isNull())
     # Ids are clipped later, so only the two texts can be too large.
     texts = StructType([FIRST_VIEW_FACT["session_id"], FIRST_VIEW_FACT["event_type"]])
-    screened = stage(judge(records, texts, PLACE, extra=[*columns, "sound"]), with_ids=False)
+    screened = stage(mark_faults(records, texts, PLACE, extra=[*columns, "sound"]), with_ids=False)
     checks = quality_gate(project_columns(screened.staged.where("sound"), columns)).first()
 
     filled = fill_constant(timed_views(screened.accepted), 0, VIEW_KEY)
@@ -174,7 +174,7 @@ def load_damaged_export(
 
     incomplete = F.col("missing_columns") != ""
     screened = stage(
-        judge(cleaned, AUDIENCE_FACT, PLACE, extra=[*PLACE, *signs, "recovered"]),
+        mark_faults(cleaned, AUDIENCE_FACT, PLACE, extra=[*PLACE, *signs, "recovered"]),
         with_ids=True,
         incomplete_records=F.count_if(incomplete),
         quoted_ids=F.count_if("quoted_id"),
@@ -198,7 +198,7 @@ def load_damaged_rows(
     schema = StructType([row_id, *AUDIENCE_FACT, StructField("recovered", BooleanType())])
     cleaned = _force_into_types(as_records(rows, VIEW_COLUMNS), recover)
     recovered = F.count_if(is_accepted() & F.col("recovered"))
-    screened = stage(judge(cleaned, schema, ["row_id"]), with_ids=False, recovered=recovered)
+    screened = stage(mark_faults(cleaned, schema, ["row_id"]), with_ids=False, recovered=recovered)
     return _publish(target, conform_schema(screened.accepted, schema), screened, summarize)
 
 
@@ -213,7 +213,7 @@ def _load_latest(
     ties = [name for name in schema.names if name not in (*VIEW_KEY, "event_time")]
     # With its fault in the key, a faulty record competes with no other and reaches the quarantine.
     latest = (
-        judge(cleaned, schema, place)
+        mark_faults(cleaned, schema, place)
         .groupBy(*VIEW_KEY, "fault")
         .agg(
             latest_row("event_time", ties).alias("latest"),

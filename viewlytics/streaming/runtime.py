@@ -4,11 +4,12 @@ A job keeps its checkpoints under ``<target>/_checkpoints``, so starting it agai
 target resumes it, without losing or repeating a row.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from viewlytics.schema import FEED
 from viewlytics.session import temporary_settings, unset_settings
@@ -101,18 +102,23 @@ class Stream:
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait for a job's queries to end. If one fails, stop the others and raise its error."""
+    """Wait for a job's queries to end. If one fails or loses rows, stop them all and raise."""
     try:
         while not all([query.awaitTermination(1) for query in queries]):
-            pass
+            _raise_if_rows_were_missed(query.lastProgress for query in queries)
     finally:
         for query in queries:
             query.stop()
-    dropped = sum(
+    _raise_if_rows_were_missed(batch for query in queries for batch in query.recentProgress)
+
+
+def _raise_if_rows_were_missed(batches: Iterable[StreamingQueryProgress | None]) -> None:
+    """Spark silently drops rows that are behind the watermark, and only counts them."""
+    missed = sum(
         operator.numRowsDroppedByWatermark
-        for query in queries
-        for progress in query.recentProgress
-        for operator in progress.stateOperators
+        for batch in batches
+        if batch is not None
+        for operator in batch.stateOperators
     )
-    if dropped:
-        raise RuntimeError(f"{dropped} rows were missed: files must land in order of received_at")
+    if missed:
+        raise RuntimeError(f"{missed} rows were missed: files must land in order of received_at")
