@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
-from tests.helpers import frame, mapping, rows
+from tests.helpers import frame, mapping, plan_of, rows
 from viewlytics.plans.publishing import load_into_database
+from viewlytics.scratch import lookup_side
+from viewlytics.session import temporary_settings
 from viewlytics.sinks import store
 from viewlytics.sinks.database import Database, jdbc_load, jdbc_scan
 from viewlytics.sinks.staging import run_on_staged
@@ -72,10 +74,23 @@ def test_upserts_act_like_a_dictionary_through_every_fold(spark, target, monkeyp
             commit.upsert("t", batch, ["key"], removed=F.col("value") < 0)
         expected = {key: value for key, value in (expected | changes).items() if value >= 0}
         assert mapping(tables.read("t"), "key", "value") == expected
+        some = tables.snapshot().read_matching("t", frame(spark, key=[1, 2]), F.col("value") < 10)
+        wanted = {key: expected[key] for key in (1, 2) if expected.get(key, 10) < 10}
+        assert mapping(some, "key", "value") == wanted
     assert len(tables.snapshot().folders()) <= 3
     assert (first_folders <= tables.snapshot().folders()) == (size > 5)
 
 
+def test_looking_up_a_few_keys_shuffles_only_their_rows(spark, target):
+    replace_table(frame(spark, key=[1, 2], value=[1, 2]), target, "t")
+    no_guessing = temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with no_guessing, TableStore(spark, target).commit() as commit:
+        commit.upsert("t", frame(spark, key=[2], value=[3]), ["key"])
+        plan = plan_of(commit.read_matching("t", lookup_side(frame(spark, key=[2]))))
+    after_shuffle, before_shuffle = plan.split("Exchange hashpartitioning")
+    assert "Join" not in after_shuffle and "BroadcastHashJoin" in before_shuffle
+
+
 def test_a_staged_view_lasts_only_for_its_session(spark):
     statement = "SELECT sum(n) FROM staged_numbers WHERE n > :least"
     result = run_on_staged(frame(spark, n=[1, 2, 3]), "staged_numbers", statement, {"least": 1})

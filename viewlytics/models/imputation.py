@@ -53,6 +53,7 @@ def _back_off(training: DataFrame, cases: DataFrame, levels: Levels, estimate: C
         ]
     )
     level = F.col("group.level")
+    # A null feature says nothing, so a group counts only if all features of its level are known.
     known_values = sum(F.col(f"group.{name}").isNotNull().cast("int") for name in features)
     model = lookup_side(
         training.withColumn("group", F.explode(groups))

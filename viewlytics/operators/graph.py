@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from viewlytics.scratch import broadcast_limit, checkpoint, checkpoint_measured, lookup_side, weight
 from viewlytics.session import shuffle_partitions
 
+# How many Arrow batches of edges a task connects in memory: half a million edges by default.
 ARROW_BATCHES_AT_ONCE = 50
 STEPS_PER_CHECKPOINT = 8
 
@@ -57,6 +58,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             edges = relabelled.withColumnRenamed("leader", end)
         edges, remaining = _distinct_links(edges)
 
+    # Undo the merges from the last, so that every node ends up with its final leader.
     labels = (merges.pop() if merges else edges).toDF("node", "component")
     for leaders in reversed(merges):
         later = labels.toDF("leader", "component")
@@ -75,21 +77,30 @@ def _distinct_links(edges: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _leaders(edges: DataFrame, step: int) -> DataFrame:
+    """Each ``node`` and its ``leader``: the lowest-ranked node that some batch connects it to."""
+
+    def smallest_connected(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
+        """Union-find on the nodes 0 to ``size - 1``, for all edges at once."""
+        parent = np.arange(size)
+        while (a != b).any():
+            np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
+            while (parent != parent[parent]).any():
+                parent = parent[parent]
+            a, b = parent[a], parent[b]
+        return parent
+
     def lead_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while group := list(islice(batches, ARROW_BATCHES_AT_ONCE)):
             table = pa.Table.from_batches(group)
             ends = np.concatenate([table["a"], table["b"]])
             ranks = np.concatenate([table["rank_a"], table["rank_b"]])
+            # Number the nodes from 0 in the order of their ranks.
             nodes, seen_at, index = np.unique(ends, return_index=True, return_inverse=True)
             by_rank = np.argsort(ranks[seen_at])
             a, b = np.split(np.argsort(by_rank)[index], 2)
-            parent = np.arange(len(nodes))
-            while (a != b).any():
-                np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
-                while (parent != parent[parent]).any():
-                    parent = parent[parent]
-                a, b = parent[a], parent[b]
-            yield pa.record_batch([nodes[by_rank], nodes[by_rank][parent]], ["node", "leader"])
+            nodes = nodes[by_rank]
+            leaders = nodes[smallest_connected(a, b, len(nodes))]
+            yield pa.record_batch({"node": nodes, "leader": leaders})
 
     def rank(node: str) -> Column:
         return F.xxhash64(F.lit(step), node)

@@ -48,7 +48,7 @@ def winning_changes(
         return best.withColumn("beaten", F.when(F.lit(False), row))
     best, measured = checkpoint_measured(best, size=weight(*keys))
     delivered_keys = broadcast_if_small(best.select(*keys), measured["size"])
-    touched = commit.read(table).join(delivered_keys, list(keys), "semi")
+    touched = commit.read_matching(table, delivered_keys)
     rivals = touched.select(*delivery.columns, F.lit(False).alias("_new")).unionByName(
         best.withColumn("_new", F.lit(True))
     )
@@ -132,12 +132,13 @@ def _add_to_counts(
     """Add the column ``change`` to a table of counts; return each new count with its change."""
     net = changes.groupBy(*keys).agg(F.sum("change").alias("change"))
     net = lookup_side(net.where(F.col("change") != 0))
-    stored = commit.read_or_empty(table, net.withColumnRenamed("change", count))
-    updated = (
-        stored.join(net, keys, "semi")
-        .unionByName(net.withColumn(count, F.col("change")), allowMissingColumns=True)
-        .groupBy(*keys)
-        .agg(F.sum(count).alias(count), F.sum("change").alias("change"))
-    )
+    updated = net.withColumn(count, F.col("change"))
+    if commit.has(table):
+        updated = (
+            commit.read_matching(table, net.select(*keys))
+            .unionByName(updated, allowMissingColumns=True)
+            .groupBy(*keys)
+            .agg(F.sum(count).alias(count), F.sum("change").alias("change"))
+        )
     commit.upsert(table, updated.drop("change"), keys, removed=F.col(count) == 0)
     return updated

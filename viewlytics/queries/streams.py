@@ -9,6 +9,7 @@ from viewlytics.plans.loads import FACT
 from viewlytics.queries import sql
 from viewlytics.schema import FEED, FEED_VIEW_COLUMNS
 from viewlytics.scratch import scratch_folder
+from viewlytics.session import no_rows
 from viewlytics.sources import tables
 from viewlytics.streaming import ingest, reports, tracking
 from viewlytics.streaming.replay import Job, replay_export, replay_feed
@@ -26,7 +27,7 @@ def stream_tolerant_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, target = tables.damaged_lines(spark, data_dir), scratch_folder(spark, "stream")
     stored = replay_export(lines, ingest.ingest_damaged_files, target).store.snapshot()
     # The table comes into being with the first file.
-    return stored.read_or_empty(FACT, spark.createDataFrame([], FEED).drop("received_at"))
+    return stored.read_or_empty(FACT, no_rows(spark, FEED).drop("received_at"))
 
 
 STREAM_TOLERANT_INGEST_SQL = f"""

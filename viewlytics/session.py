@@ -3,7 +3,8 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # Results depend on none of these; they only help speed.
 RECOMMENDED_SETTINGS = {
@@ -44,6 +45,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame, which the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def unset_settings(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
     """Those of ``defaults`` that nobody has configured for the session."""
     return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}

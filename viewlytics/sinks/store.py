@@ -30,13 +30,19 @@ from viewlytics.operators.columns import project_columns
 from viewlytics.operators.dedup import best_per_key
 from viewlytics.operators.joins import join_null_safe
 from viewlytics.operators.summaries import SUMMARY_TABLES, users_by
+from viewlytics.session import no_rows
 
 _MANIFESTS = "_manifests"
+_MARKS = StructType().add("_removed", "boolean").add("_version", "long")
 MOST_CHANGE_FOLDERS = 16
 
 
 class Snapshot:
-    """The tables of a store as one commit left them, and the ``notes`` that jobs keep beside."""
+    """The tables of a store as one commit left them, and the ``notes`` that jobs keep beside.
+
+    A table is its ``rows`` folders and the ``changes`` folders of later upserts. A changed row also
+    has the ``_version`` that wrote it, and whether its key was ``_removed``.
+    """
 
     def __init__(self, spark: SparkSession, folder: Folder, version: int):
         self._spark, self._folder, self.version = spark, folder, version
@@ -45,6 +51,7 @@ class Snapshot:
         self.notes: dict[str, Any] = manifest.get("notes", {})
 
     def has(self, name: str) -> bool:
+        """Whether there is a table of this name."""
         return name in self._tables
 
     def folders(self) -> set[str]:
@@ -53,37 +60,45 @@ class Snapshot:
 
     def read(self, name: str) -> DataFrame:
         """A table's rows. Changes that were merged in are applied while reading."""
-        if not self.has(name):
-            raise LookupError(f"{self._folder.path} has no table {name!r}")
-        table = self._tables[name]
-        rows = self._scan(StructType.fromJson(table["schema"]), table["rows"])
+        table = self._table(name)
+        rows = self._scan(table, table["rows"]).drop(*_MARKS.names)
         if not table["changes"]:
             return rows
-        changes = self._latest_changes(table)
-        current = project_columns(changes.where(~F.col("_removed")), rows.columns)
+        changes = self._scan(table, table["changes"])
+        newest = _newest(changes, table) if len(table["changes"]) > 1 else changes
         if not table["rows"]:
-            return current
-        changed_keys = self._all_changes(table).select(*table["keys"])
-        return join_null_safe(rows, changed_keys, table["keys"], "anti").unionByName(current)
+            return _unless_removed(newest)
+        unchanged = join_null_safe(rows, changes.select(*table["keys"]), table["keys"], "anti")
+        return unchanged.unionByName(_unless_removed(newest))
 
     def read_or_empty(self, name: str, like: DataFrame) -> DataFrame:
         """A table's rows, or none with the columns of ``like`` if it does not exist yet."""
         return self.read(name) if self.has(name) else like.limit(0)
 
-    def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
-        paths = [f"{self._folder.path}/{folder}" for folder in folders]
-        return self._spark.read.schema(schema).parquet(*paths)
+    def read_matching(self, name: str, keys: DataFrame, where: Column | None = None) -> DataFrame:
+        """The rows that match ``keys``, a lookup table of some or all key columns, and ``where``.
 
-    def _all_changes(self, table: dict[str, Any]) -> DataFrame:
-        schema = StructType.fromJson(table["schema"])
-        marked = schema.add("_removed", "boolean").add("_version", "long")
-        return self._scan(marked, table["changes"])
+        Other rows are left out before changes are applied, so they are never shuffled as long as
+        ``keys`` can be broadcast.
+        """
+        table, where = self._table(name), F.lit(True) if where is None else where
+        rows, changes = self._scan(table, table["rows"]), self._scan(table, table["changes"])
+        matching = rows.where(where).union(changes).join(keys, keys.columns, "semi")
+        newest = _newest(matching, table) if table["changes"] else matching
+        return _unless_removed(newest).where(where)
 
-    def _latest_changes(self, table: dict[str, Any]) -> DataFrame:
-        changes = self._all_changes(table)
-        if len(table["changes"]) == 1:
-            return changes
-        return best_per_key(changes, table["keys"], [F.desc("_version")])
+    def _table(self, name: str) -> dict[str, Any]:
+        if not self.has(name):
+            raise LookupError(f"{self._folder.path} has no table {name!r}")
+        return self._tables[name]
+
+    def _scan(self, table: dict[str, Any], folders: Sequence[str]) -> DataFrame:
+        """Folders of a table with the marks of a change, which are null where there is none."""
+        schema = StructType([*StructType.fromJson(table["schema"]), *_MARKS])
+        if not folders:
+            return no_rows(self._spark, schema)
+        paths = [f"{self._folder.path}/{folder}" for folder in folders]
+        return self._spark.read.schema(schema).parquet(*paths)
 
 
 class Commit(Snapshot):
@@ -113,7 +128,7 @@ class Commit(Snapshot):
         """Add rows to a table, and return them as stored."""
         table = self._tables.setdefault(name, _new_table(df, rows=[]))
         table["rows"].append(self._write(name, _in_columns_of(table, df)))
-        return self._scan(StructType.fromJson(table["schema"]), table["rows"][-1:])
+        return self._scan(table, table["rows"][-1:]).drop(*_MARKS.names)
 
     def upsert(
         self, name: str, df: DataFrame, keys: Sequence[str], removed: Column | None = None
@@ -135,9 +150,11 @@ class Commit(Snapshot):
         if 2 * self._size(table["changes"]) >= self._size(table["rows"]):
             self.replace(name, self.read(name))
         else:
-            table["changes"] = [self._write(name, self._latest_changes(table))]
+            folded = _newest(self._scan(table, table["changes"]), table)
+            table["changes"] = [self._write(name, folded)]
 
     def publish(self) -> None:
+        """Make the writes visible. Fails if another commit was published in the meantime."""
         manifest = json.dumps({"tables": self._tables, "notes": self.notes}, indent=1)
         self._folder.publish_text(_manifest_name(self.version + 1), manifest)
 
@@ -206,6 +223,14 @@ def _manifest_name(version: int) -> str:
     return f"{_MANIFESTS}/{version:08d}.json"
 
 
+def _newest(versions: DataFrame, table: dict[str, Any]) -> DataFrame:
+    return best_per_key(versions, table["keys"], [F.desc_nulls_last("_version")])
+
+
+def _unless_removed(newest: DataFrame) -> DataFrame:
+    return newest.where(~F.col("_removed").eqNullSafe(True)).drop(*_MARKS.names)
+
+
 def _new_table(df: DataFrame, rows: list[str]) -> dict[str, Any]:
     return {"schema": df.schema.jsonValue(), "rows": rows, "changes": []}
 

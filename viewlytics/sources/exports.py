@@ -14,7 +14,7 @@ from viewlytics.scratch import (
     scratch_folder,
     weight,
 )
-from viewlytics.session import shuffle_partitions
+from viewlytics.session import no_rows, shuffle_partitions
 
 # In lines: the pieces in which a file is restored, and the most that one task should parse.
 SMALLEST_PIECE, LARGEST_PIECE = 10_000, 1_000_000
@@ -47,7 +47,7 @@ def read_export(spark: SparkSession, source: str) -> Export:
     """
     scan = scan_lines(_session_with_fixed_splits(spark).read, source)
     # A union belongs to the session of its first frame, while the scan keeps its own settings.
-    return number_lines(spark.read.schema(scan.schema).parquet().limit(0).union(scan))
+    return number_lines(no_rows(spark, scan.schema).union(scan))
 
 
 def _session_with_fixed_splits(spark: SparkSession) -> SparkSession:

@@ -39,8 +39,10 @@ def track_latest_views(stream: Stream) -> list[StreamingQuery]:
 def track_sessions(stream: Stream) -> list[StreamingQuery]:
     """Keep each device's viewing sessions, the open ones too, in the table ``sessions``.
 
-    A delayed row can move a session's start or bridge two sessions; the rows that it outdates are
-    removed from the table.
+    A session is a run of an account's on-time starts on one device, at most 30 minutes apart. Its
+    row has ``session_start``, ``last_start`` and the ``start_count`` of distinct times. A delayed
+    row can move a session's start or bridge two sessions; the rows that it outdates are removed
+    from the table.
     """
     starts = first_sightings(
         on_time_views(stream)
@@ -66,8 +68,7 @@ def _extend_sessions(commit: Commit, new_starts: DataFrame) -> None:
     if commit.has(SESSIONS):
         recent = F.col("last_start") >= F.lit(found["reach"]).cast("timestamp_ntz")
         devices = broadcast_if_small(single_starts.select(*DEVICE_KEY).distinct(), found["size"])
-        nearby = commit.read(SESSIONS).where(recent).join(devices, list(DEVICE_KEY), "semi")
-        nearby = checkpoint(nearby)
+        nearby = checkpoint(commit.read_matching(SESSIONS, devices, recent))
     merged = merge_intervals(
         single_starts.unionByName(nearby),
         DEVICE_KEY,
@@ -77,6 +78,7 @@ def _extend_sessions(commit: Commit, new_starts: DataFrame) -> None:
         totals=["start_count"],
         split=True,
     )
+    # A stored session whose start opens no merged one has been absorbed, and is removed.
     key = [*DEVICE_KEY, "session_start"]
     with_old_keys = merged.unionByName(nearby.select(*key), allowMissingColumns=True)
     changes = best_per_key(with_old_keys, key, [F.desc_nulls_last("start_count")])
