@@ -1,5 +1,6 @@
 """Reading real CSV files. All broken lines here are made up for the tests."""
 
+import csv
 import gzip
 import random
 from collections import Counter
@@ -105,3 +106,15 @@ def test_a_huge_file_that_cannot_be_split_is_spread_over_tasks(spark, tmp_path,
     export = exports.read_export(spark, str(tmp_path))
     assert export.lines.select(F.spark_partition_id()).distinct().count() == 8
     assert mapping(export.lines, "line_no", "line") == dict(enumerate(lines, 1))
+
+
+def test_one_file_with_line_breaks_in_its_values_is_read_in_splits(spark, tmp_path, monkeypatch):
+    rng = random.Random(0)
+    texts = ["".join(rng.choices('a, "\\\n\n😀', k=rng.randint(1, 9))) for _ in range(2000)]
+    records = [*enumerate(texts), (-1, "\n" * 500), (None, None), (None, None)]
+    with (tmp_path / "all.csv").open("w", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows([NUMBER_AND_TEXT.names, *records])
+    monkeypatch.setattr(exports, "SMALLEST_PIECE", 70)
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        read = csv_files.csv_scan(spark, str(tmp_path), NUMBER_AND_TEXT, line_breaks=True)
+    assert rows(read) == Counter(records)

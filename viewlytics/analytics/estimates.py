@@ -9,6 +9,7 @@ from viewlytics.functions.text import named
 from viewlytics.functions.times import day_of
 from viewlytics.operators.cleaning import title_case
 from viewlytics.operators.views import fill_views, has_account, timed_views
+from viewlytics.session import shuffle_partitions
 from viewlytics.sinks.store import TableStore, replace_table
 
 DAILY_AUDIENCE = "daily_audience"
@@ -70,6 +71,12 @@ def monthly_audience(spark: SparkSession, target: str) -> DataFrame:
     )
 
 
+def _in_long_tasks(df: DataFrame) -> DataFrame:
+    """Scan in a bounded number of tasks, as one task must merge a sketch from each of them."""
+    spark = df.sparkSession
+    return df.coalesce(4 * max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
+
+
 def play_time_quantiles(events: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Estimated percentiles of play time per content type and device type.
 
@@ -79,7 +86,7 @@ def play_time_quantiles(events: DataFrame, percents: Sequence[int] = (50, 90, 99
     shares = [percent / 100 for percent in percents]
     quantiles = F.percentile_approx("play_time_ms", shares, QUANTILE_ACCURACY)
     return (
-        fill_views(events.where(F.col("play_time_ms").isNotNull()))
+        fill_views(_in_long_tasks(events).where(F.col("play_time_ms").isNotNull()))
         .groupBy("content_type", "device_type")
         .agg(
             F.count("*").alias("row_count"),
@@ -106,7 +113,8 @@ def heavy_hitters(df: DataFrame, columns: Sequence[str], share: float = 0.01) ->
         for name in columns
     ]
     return (
-        df.agg(F.count("*").alias("all_rows"), F.array(*sketches).alias("sketches"))
+        _in_long_tasks(df)
+        .agg(F.count("*").alias("all_rows"), F.array(*sketches).alias("sketches"))
         .select("all_rows", F.inline("sketches"))
         .select("all_rows", "column_name", F.inline("top"))
         .where(F.col("frequent_value").isNotNull())

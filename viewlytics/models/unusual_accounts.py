@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewlytics.analytics.estimates import QUANTILE_ACCURACY
 from viewlytics.functions.text import names_where
 from viewlytics.functions.times import day_of
 from viewlytics.operators.skew import summarise_per_key
@@ -75,7 +76,10 @@ def score_accounts(events: DataFrame) -> DataFrame:
     ``bot``, ``test`` or ``resale`` after the strongest of them, or null for an ordinary account.
     """
     accounts = checkpoint(account_signals(events))
-    quantiles = [F.percentile_approx(F.log1p(name), [0.5, 0.9]).alias(name) for name in SIGNALS]
+    quantiles = [
+        F.percentile_approx(F.log1p(name), [0.5, 0.9], QUANTILE_ACCURACY).alias(name)
+        for name in SIGNALS
+    ]
     yardsticks = accounts.agg(*quantiles).first()
     deviations = {}
     for name, (_, least_spread) in SIGNALS.items():

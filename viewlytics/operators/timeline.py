@@ -26,11 +26,13 @@ def accumulate(
     split: bool,
     include_current: bool = True,
     newest_first: bool = False,
+    chunk: Column | None = None,
 ) -> DataFrame:
     """Add ``name``: the running ``aggregate`` of ``value`` over each key's rows.
 
-    ``order`` starts with the time column and is unique within a key. A null time counts as the
-    newest. ``aggregate`` must accept its own results, as sum, min and max do.
+    ``order`` is unique within a key and starts with a time, of which null counts as the newest.
+    For any other order, give a ``chunk`` that never falls along it, to split by instead of the
+    hour. ``aggregate`` must accept its own results, as sum, min and max do.
     """
     direction = F.desc_nulls_first if newest_first else F.asc_nulls_last
     so_far = Window.rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
@@ -38,26 +40,28 @@ def accumulate(
         in_key = so_far.partitionBy(*keys).orderBy(*map(direction, order))
         return df.withColumn(name, aggregate(value).over(in_key))
 
-    rows = df.withColumns({"_hour": hour_start(order[0]), "_value": value})
+    chunk = hour_start(order[0]) if chunk is None else chunk
+    rows = df.withColumns({"_chunk": chunk, "_value": value})
     running = aggregate(F.col("_value"))
-    earlier_hours = (
+    earlier_chunks = (
         Window.partitionBy(*keys)
-        .orderBy(direction("_hour"))
+        .orderBy(direction("_chunk"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    carried_into_hour = (
-        rows.groupBy(*keys, "_hour")
+    # Each chunk gets one extra row in front, which carries in the aggregate of all earlier chunks.
+    carried = (
+        rows.groupBy(*keys, "_chunk")
         .agg(running.alias("_value"))
-        .withColumns({"_value": running.over(earlier_hours), "_carried": F.lit(True)})
+        .withColumns({"_value": running.over(earlier_chunks), "_carried": F.lit(True)})
     )
-    in_hour = so_far.partitionBy(*keys, "_hour").orderBy(
+    in_chunk = so_far.partitionBy(*keys, "_chunk").orderBy(
         F.desc_nulls_last("_carried"), *map(direction, order)
     )
     return (
-        rows.unionByName(carried_into_hour, allowMissingColumns=True)
-        .withColumn(name, running.over(in_hour))
+        rows.unionByName(carried, allowMissingColumns=True)
+        .withColumn(name, running.over(in_chunk))
         .where(F.col("_carried").isNull())
-        .drop("_hour", "_value", "_carried")
+        .drop("_chunk", "_value", "_carried")
     )
 
 

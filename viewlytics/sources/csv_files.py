@@ -10,7 +10,7 @@ from viewlytics.functions.csv_fields import unless_missing
 from viewlytics.operators.columns import project_columns
 from viewlytics.operators.quality import EmptyInputError, type_profile
 from viewlytics.schema import HEADERS, MISSING_MARKERS, NUMBER_COLUMNS, VIEW_COLUMNS
-from viewlytics.sources.exports import read_export
+from viewlytics.sources.exports import join_quoted_lines, read_export
 from viewlytics.sources.records import (
     PLACE,
     bound_field,
@@ -53,14 +53,19 @@ def csv_scan(
     schema: StructType | None = None,
     na_values: Sequence[str] = MISSING_MARKERS,
     skip_bad_lines: bool = False,
+    line_breaks: bool = False,
 ) -> DataFrame:
-    """Read CSV files with one record per line, binding each file's columns by header name.
+    """Read CSV files in parallel splits, binding each file's columns by header name.
 
     Without ``schema``, the columns are those of the first file, and each gets the narrowest type
     that holds all its values. Short records are padded with nulls. A badly quoted or too wide
     line, or text in an integer column, fails the read unless ``skip_bad_lines`` is set.
+
+    Each line is one record, unless ``line_breaks`` allows them inside quoted fields on the terms of
+    :func:`~viewlytics.sources.exports.join_quoted_lines`.
     """
     export = read_export(spark, path)
+    export = join_quoted_lines(export) if line_breaks else export
     if schema is not None:
         names = schema.names
     elif first_file := header_names(export).where("names != array()").orderBy("file_id").first():
@@ -99,9 +104,12 @@ def csv_scan_multiline(
 ) -> DataFrame:
     """Read CSV files whose quoted fields may hold line breaks, binding columns by header name.
 
-    Such a file cannot be split, so its size bounds a task. Give ``line_end`` to keep carriage
-    returns inside values exactly; by default it is detected per file. A record wider than its
-    header, or a value that is not of its declared type, fails the read.
+    Give ``line_end`` to keep carriage returns inside values exactly; by default it is detected per
+    file. A record wider than its header, or a value that is not of its declared type, fails the
+    read.
+
+    Each file is read by one task and nothing is shuffled, which suits many moderate files. For a
+    few huge ones, use :func:`csv_scan` with ``line_breaks``.
     """
     export = read_export(spark, path)
     widest = header_names(export).agg(F.max(F.array_size("names"))).first()[0] or 0

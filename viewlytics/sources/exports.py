@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
+from viewlytics.operators.timeline import accumulate
 from viewlytics.scratch import (
     broadcast_if_small,
     checkpoint_measured,
@@ -114,6 +115,28 @@ def number_lines(scan: DataFrame) -> Export:
     return Export(lines, splits.where(F.col("split_start") == 0).select("file_id", "header"))
 
 
+def join_quoted_lines(export: Export) -> Export:
+    """Join the lines of each record that has line breaks inside quotes, under its first number.
+
+    A line with an odd number of quotes opens such a record, and the next one closes it. Counting
+    those lines is a running sum, so even one huge file is worked on by many tasks. It must quote
+    every field that holds a quote. All line breaks inside values become line feeds.
+    """
+    line, line_no = F.col("line"), F.col("line_no")
+    is_odd = (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2
+    in_pieces = {"split": True, "chunk": F.floor(line_no / SMALLEST_PIECE)}
+    counted = accumulate(export.lines, ["file_id"], ["line_no"], "odd", F.sum, is_odd, **in_pieces)
+    is_part = (F.col("odd") % 2 == 1) | (is_odd == 1)
+    in_order = F.sort_array(F.collect_list(F.struct(line_no, line)))["line"]
+    joined = (
+        counted.where(is_part)
+        .groupBy("file_id", F.ceil(F.col("odd") / 2).alias("record"))
+        .agg(F.min(line_no).alias("line_no"), F.array_join(in_order, "\n").alias("line"))
+        .drop("record")
+    )
+    return Export(counted.where(~is_part).drop("odd").unionByName(joined), export.headers)
+
+
 def restore_files(
     lines: DataFrame, folder: str | None = None, lines_per_piece: int | None = None
 ) -> str:
