@@ -6,14 +6,15 @@ task cannot change them, and each task's run of numbers is then moved to its pla
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from viewlytics.functions.text import named
 from viewlytics.operators.dedup import count_copies
 from viewlytics.operators.joins import join_null_safe
 from viewlytics.operators.skew import repeat_rows, split_busy_keys
-from viewlytics.scratch import lookup_side, materialize
+from viewlytics.scratch import FIELD_OVERHEAD_BYTES, broadcast_if_small, materialize
 
 
 def assign_ids(
@@ -28,19 +29,25 @@ def assign_ids(
     local = {"_task": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
     frozen = materialize(in_batches.withColumns(local))
     run = [*batch, "_task"]
-    # This window sees one row per task and batch, however many rows the table has.
-    through_run = F.sum("_rows").over(Window.orderBy(*run))
-    shifts = (
-        frozen.groupBy(*run)
-        .agg(F.count("*").alias("_rows"), F.max("_serial").alias("_last"))
-        .coalesce(1)
-        .select(*run, (through_run + (first - 1) - F.col("_last")).alias("_shift"))
-    )
-    return join_null_safe(frozen, lookup_side(shifts), run, "inner").select(
+    return join_null_safe(frozen, _shifts(frozen, run, first), run, "inner").select(
         (F.col("_serial") + F.col("_shift")).alias(name), *map(named, df.columns)
     )
 
 
+def _shifts(frozen: DataFrame, run: list[str], first: int) -> DataFrame:
+    """A lookup table of how far each run of serial numbers lies from its ids.
+
+    Only one count per task and batch is collected, however many rows the tasks had.
+    """
+    counted = frozen.groupBy(*run).agg(F.count("*").alias("_rows"), F.max("_serial").alias("_last"))
+    runs = counted.toArrow().sort_by([(column, "ascending") for column in run])
+    last_ids = first - 1 + runs["_rows"].to_numpy().cumsum()
+    shifts = runs.select(run).append_column("_shift", [last_ids - runs["_last"].to_numpy()])
+    schema = StructType([counted.schema[column] for column in run]).add("_shift", "long")
+    size = shifts.nbytes + FIELD_OVERHEAD_BYTES * shifts.num_rows * shifts.num_columns
+    return broadcast_if_small(frozen.sparkSession.createDataFrame(shifts, schema), size)
+
+
 def surrogate_key(
     df: DataFrame, order: Sequence[str], name: str = "id", first: int = 1
 ) -> DataFrame:

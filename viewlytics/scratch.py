@@ -13,7 +13,7 @@ from viewlytics.session import is_local
 
 BROADCAST_LIMIT_SETTING = "spark.viewlytics.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 2**20
-_FIELD_OVERHEAD_BYTES = 16
+FIELD_OVERHEAD_BYTES = 16
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -68,7 +68,7 @@ def broadcast_limit(spark: SparkSession) -> int:
 def weight(*columns: str) -> Column:
     """An aggregate: about how many bytes ``columns`` would take up in a broadcast table."""
     row_bytes = F.octet_length(F.struct(*map(named, columns)).cast("string"))
-    return total(row_bytes + _FIELD_OVERHEAD_BYTES * len(columns))
+    return total(row_bytes + FIELD_OVERHEAD_BYTES * len(columns))
 
 
 def broadcast_if_small(df: DataFrame, size: int) -> DataFrame:
