@@ -117,6 +117,11 @@ def test_a_database_load_replaces_and_quarantines(spark, target):
     assert list(rows(quarantine)) == [("over_limit: n", '{"n":2147483648,"text":"b"}')]
 
 
+def test_a_column_that_the_load_would_overwrite_is_refused(spark, target):
+    with pytest.raises(ValueError, match="itself: reason"):
+        load_into_database(frame(spark, reason=["moved"]), Database("unused"), "views", target)
+
+
 def test_a_failed_database_load_raises_and_keeps_the_earlier_tables(spark):
     database = Database.embedded(spark)
     jdbc_load({"a": frame(spark, n=[1])}, database)

@@ -14,7 +14,7 @@ from tests.helpers import events_of, frame, mapping, rows, write_files
 from viewlytics.operators.quality import EmptyInputError
 from viewlytics.schema import VIEW_COLUMNS
 from viewlytics.session import temporary_settings
-from viewlytics.sources import csv_files, exports, tables
+from viewlytics.sources import archive, csv_files, exports, tables
 from viewlytics.sources.records import records_by_header, skip_faulty
 
 NUMBER_AND_TEXT = StructType().add("n", "long").add("text", "string")
@@ -33,17 +33,17 @@ def test_lines_are_numbered_across_splits_whatever_the_session_does_later(spark,
 
 def test_a_file_restored_in_pieces_holds_the_same_records(spark, awkward_dir):
     lines, columns = tables.export_lines(spark, awkward_dir), ["file_id", "line", "reason"]
-    pieces = exports.read_export(spark, exports.restore_files(lines, lines_per_piece=40))
+    pieces = exports.read_export(spark, archive.restore_files(lines, lines_per_piece=40))
     restored = records_by_header(pieces).withColumn(
-        "file_id", exports.restored_file_id(F.col("file_id"))
+        "file_id", archive.restored_file_id(F.col("file_id"))
     )
-    archived = records_by_header(exports.archived_export(lines))
+    archived = records_by_header(archive.archived_export(lines))
     assert rows(restored, *columns, *VIEW_COLUMNS) == rows(archived, *columns, *VIEW_COLUMNS)
 
 
 def test_the_mapping_is_the_callers_and_faults_are_reported(spark, caplog):
     lines = frame(spark, file_id=[1] * 4, line_no=[1, 2, 3, 4], line=["x,Kunde", "a,5", "a,b", '"'])
-    result = skip_faulty(records_by_header(exports.archived_export(lines), {"Kunde": "user_id"}))
+    result = skip_faulty(records_by_header(archive.archived_export(lines), {"Kunde": "user_id"}))
     assert list(rows(result.records)) == [(1, 2, 5)]
     assert result.faulty_count == 2
     assert "left out 2 records" in caplog.text
@@ -114,7 +114,7 @@ def test_one_file_with_line_breaks_in_its_values_is_read_in_splits(spark, tmp_pa
     records = [*enumerate(texts), (-1, "\n" * 500), (None, None), (None, None)]
     with (tmp_path / "all.csv").open("w", newline="", encoding="utf-8") as file:
         csv.writer(file).writerows([NUMBER_AND_TEXT.names, *records])
-    monkeypatch.setattr(exports, "SMALLEST_PIECE", 70)
+    monkeypatch.setattr(exports, "CHUNK_LINES", 70)
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         read = csv_files.csv_scan(spark, str(tmp_path), NUMBER_AND_TEXT, line_breaks=True)
     assert rows(read) == Counter(records)

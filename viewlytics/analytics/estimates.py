@@ -124,9 +124,11 @@ def heavy_hitters(df: DataFrame, columns: Sequence[str], share: float = 0.01) ->
 
 
 def store_user_panel(events: DataFrame, target: str, share: float = 0.1) -> DataFrame:
-    """Replace ``panel_events`` by all events of about ``share`` of the accounts, and return them.
+    """Replace ``panel_events`` by all events of a stable sample of the accounts.
 
-    A hash of the id decides, so the same users stay in the panel from one export to the next.
+    Each account is chosen with the chance ``share``. A hash of the id decides, so the same users
+    stay in the panel from one export to the next, with their whole histories. Returns the events as
+    stored.
     """
     slot = F.pmod(F.xxhash64(F.col("user_id").cast("long")), F.lit(_HASH_SLOTS))
     panel = events.where(has_account() & (slot < share * _HASH_SLOTS))

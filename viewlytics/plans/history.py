@@ -30,12 +30,15 @@ _DAY_HISTORY_SCHEMA = (
 def load_open_deliveries(
     feed: DataFrame, target: str, up_to: date | None = None, days_per_commit: int = 7
 ) -> list[date]:
-    """Append each unfinished day of ``received_at``, through ``up_to``, to the table ``history``.
+    """Append each daily delivery that has not been loaded yet to the table ``history``.
 
-    Rows without a time are dropped, and a repeat within a delivery is stored once. Ids continue
-    without gaps, earlier deliveries first. The table ``deliveries`` logs the finished ones and
-    changes in the same commit as the history, so a stopped run is simply started again. A backlog
-    is worked off ``days_per_commit`` days at a time. Returns the days that were loaded.
+    A delivery is one day of ``received_at``, and ``up_to`` is the last day to load. Rows without a
+    time are dropped, and a repeat within a delivery is stored once. Ids continue without gaps,
+    earlier deliveries first.
+
+    The table ``deliveries`` logs the finished ones and changes in the same commit as the history,
+    so a stopped run is simply started again. A backlog is worked off ``days_per_commit`` days at a
+    time. Returns the days that were loaded.
     """
     store = TableStore(feed.sparkSession, target)
     due = _received_between(feed, None, up_to).withColumn("delivery_day", day_of("received_at"))

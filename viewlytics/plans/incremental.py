@@ -60,7 +60,11 @@ def winning_changes(
 
 
 def store_latest_views(events: DataFrame, target: str) -> DataFrame:
-    """Start the table ``latest_views`` afresh from a full export. Every ``outcome`` is ``kept``."""
+    """Start the table ``latest_views`` afresh from a full export.
+
+    Missing values are filled, and the latest view per user, device and title is stored with the
+    ``outcome`` ``kept``, which later merges change. Returns the table as stored.
+    """
     latest = latest_views(fill_views(with_event_time(events)), _VIEW_VALUES)
     return replace_table(latest.withColumn("outcome", F.lit("kept")), target, LATEST_VIEWS)
 

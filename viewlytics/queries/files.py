@@ -9,7 +9,7 @@ from viewlytics.schema import HEADERS
 from viewlytics.scratch import scratch_folder
 from viewlytics.sinks.store import replace_table
 from viewlytics.sources import csv_files, inspection, tables
-from viewlytics.sources.exports import archived_export, restore_files
+from viewlytics.sources.archive import archived_export, restore_files
 from viewlytics.sources.records import escaped_records, faulty, records_by_header, skip_faulty
 
 

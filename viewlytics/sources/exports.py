@@ -1,25 +1,19 @@
-"""An export as numbered lines, whether it lies in CSV files or in an archive table."""
+"""Reading the files of an export as numbered lines, so that every fault can name its place."""
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
 from viewlytics.operators.timeline import accumulate
-from viewlytics.scratch import (
-    broadcast_if_small,
-    checkpoint_measured,
-    lookup_side,
-    scratch_folder,
-    weight,
-)
+from viewlytics.scratch import broadcast_if_small, checkpoint_measured, weight
 from viewlytics.session import no_rows, shuffle_partitions
 
-# In lines: the pieces in which a file is restored, and the most that one task should parse.
-SMALLEST_PIECE, LARGEST_PIECE = 10_000, 1_000_000
+# In lines: the most that one task should parse, and the chunks in which a running sum is taken.
 LARGEST_SPLIT = 10_000_000
+CHUNK_LINES = 100_000
 _BYTES_PARSED_WHILE_OPENING_A_FILE = 64 * 1024
 
 
@@ -35,12 +29,6 @@ class Export:
     headers: DataFrame
 
 
-def archived_export(lines: DataFrame) -> Export:
-    """The export held by a table of ``file_id``, ``line_no`` and ``line``."""
-    headers = lines.where(F.col("line_no") == 1).select("file_id", F.col("line").alias("header"))
-    return Export(lines, lookup_side(headers))
-
-
 def read_export(spark: SparkSession, source: str) -> Export:
     """The export in a UTF-8 file, a folder tree or a glob. A file's ``file_id`` is its path.
 
@@ -124,8 +112,8 @@ def join_quoted_lines(export: Export) -> Export:
     """
     line, line_no = F.col("line"), F.col("line_no")
     is_odd = (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2
-    in_pieces = {"split": True, "chunk": F.floor(line_no / SMALLEST_PIECE)}
-    counted = accumulate(export.lines, ["file_id"], ["line_no"], "odd", F.sum, is_odd, **in_pieces)
+    in_chunks = {"split": True, "chunk": F.floor(line_no / CHUNK_LINES)}
+    counted = accumulate(export.lines, ["file_id"], ["line_no"], "odd", F.sum, is_odd, **in_chunks)
     is_part = (F.col("odd") % 2 == 1) | (is_odd == 1)
     in_order = F.sort_array(F.collect_list(F.struct(line_no, line)))["line"]
     joined = (
@@ -135,43 +123,3 @@ def join_quoted_lines(export: Export) -> Export:
         .drop("record")
     )
     return Export(counted.where(~is_part).drop("odd").unionByName(joined), export.headers)
-
-
-def restore_files(
-    lines: DataFrame, folder: str | None = None, lines_per_piece: int | None = None
-) -> str:
-    """Write an archived export out as CSV files again, and return the new folder that holds them.
-
-    Without ``folder`` they go to scratch space. A long file is written by many tasks, as pieces
-    that each repeat its header; :func:`restored_file_id` tells which file a piece belongs to.
-    """
-    spark = lines.sparkSession
-    folder = folder or f"{scratch_folder(spark, 'export')}/files"
-    if lines_per_piece is None:
-        even_share = lines.count() // (4 * spark.sparkContext.defaultParallelism)
-        lines_per_piece = min(max(even_share, SMALLEST_PIECE), LARGEST_PIECE)
-    pieces = lines.withColumn("piece", F.floor((F.col("line_no") - 1) / lines_per_piece))
-    headers = (
-        pieces.select("file_id", "piece")
-        .distinct()
-        .join(lines.where(F.col("line_no") == 1), "file_id", "left")
-        .select("file_id", "piece", F.coalesce("line", F.lit("")).alias("line"))
-    )
-    # A reader takes one carriage return as part of the line end, so a line's own needs another.
-    line = F.concat("line", F.when(F.col("line").endswith("\r"), "\r").otherwise(""))
-    (
-        pieces.where(F.col("line_no") != 1)
-        .unionByName(headers, allowMissingColumns=True)
-        .repartition("file_id", "piece")
-        .select(F.concat_ws("_", "file_id", "piece").alias("file"), "line_no", line.alias("line"))
-        .sortWithinPartitions("file", F.asc_nulls_first("line_no"))
-        .drop("line_no")
-        .write.partitionBy("file")
-        .text(folder, lineSep="\n")
-    )
-    return folder
-
-
-def restored_file_id(path: Column) -> Column:
-    """The archive's ``file_id`` of a piece that :func:`restore_files` wrote."""
-    return F.substring_index(F.substring_index(path, "/file=", -1), "_", 1).cast("long")

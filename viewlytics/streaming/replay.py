@@ -14,7 +14,7 @@ from viewlytics.filesystem import Folder
 from viewlytics.functions.times import epoch, seconds
 from viewlytics.schema import FEED
 from viewlytics.scratch import scratch_folder
-from viewlytics.sources.exports import restore_files
+from viewlytics.sources.archive import restore_files
 from viewlytics.streaming.runtime import Stream, await_all
 
 Job = Callable[[Stream], Sequence[StreamingQuery]]
