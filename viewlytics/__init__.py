@@ -1,3 +1,10 @@
 """Clean, load and analyse viewing-event exports with Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Code that runs in tasks travels with its job, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -3,6 +3,7 @@
 The loops write reliable checkpoints, so plans stay short and a lost executor costs a few steps.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import islice
 
@@ -17,6 +18,7 @@ from viewlytics.session import shuffle_partitions
 
 # How many Arrow batches of edges a task connects in memory: half a million edges by default.
 ARROW_BATCHES_AT_ONCE = 50
+EDGES_PER_TASK = 500_000
 STEPS_PER_CHECKPOINT = 8
 
 
@@ -51,7 +53,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     edges, remaining = _distinct_links(edges)
     while remaining:
-        leaders = lookup_side(_leaders(edges, step=len(merges)))
+        # Full batches contract the most, so the tasks become fewer as the graph shrinks.
+        batched = edges.coalesce(math.ceil(remaining / EDGES_PER_TASK))
+        leaders = lookup_side(_leaders(batched, step=len(merges)))
         merges.append(leaders)
         for end in ("a", "b"):
             relabelled = edges.join(leaders.toDF(end, "leader"), end).drop(end)
@@ -68,6 +72,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def smallest_connected(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
+    """Union-find on the nodes 0 to ``size - 1``, for all edges at once."""
+    parent = np.arange(size)
+    while (a != b).any():
+        np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
+        while (parent != parent[parent]).any():
+            parent = parent[parent]
+        a, b = parent[a], parent[b]
+    return parent
+
+
 def _distinct_links(edges: DataFrame) -> tuple[DataFrame, int]:
     links = edges.where(F.col("a") != F.col("b")).select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
@@ -79,16 +94,6 @@ def _distinct_links(edges: DataFrame) -> tuple[DataFrame, int]:
 def _leaders(edges: DataFrame, step: int) -> DataFrame:
     """Each ``node`` and its ``leader``: the lowest-ranked node that some batch connects it to."""
 
-    def smallest_connected(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
-        """Union-find on the nodes 0 to ``size - 1``, for all edges at once."""
-        parent = np.arange(size)
-        while (a != b).any():
-            np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
-            while (parent != parent[parent]).any():
-                parent = parent[parent]
-            a, b = parent[a], parent[b]
-        return parent
-
     def lead_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while group := list(islice(batches, ARROW_BATCHES_AT_ONCE)):
             table = pa.Table.from_batches(group)
