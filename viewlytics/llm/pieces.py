@@ -30,6 +30,8 @@ SPACE_MARK = "▁"
 SLICE_BYTES = 3 * 2**20
 # Rounds take quadratic time in a word's length. Longer words merge in the same order from a heap.
 LONGEST_WORD_IN_ROUNDS = 512
+# As many symbols go through their rounds together as the processor's cache holds.
+SYMBOLS_IN_ROUNDS = 2**16
 _NO_PAIR = -1
 _LAST_RANK = 2**30
 _INVALID_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
@@ -106,13 +108,17 @@ class PieceModel:
         ids, bounds = np.delete(ids, silent), bounds - np.searchsorted(silent, bounds)
         ids[bounds[:-1][np.diff(bounds) > 0]] += self.size
         data, offsets = text_bytes(self.surfaces.take(ids))
-        buffers = [None, pa.py_buffer(offsets[bounds]), pa.py_buffer(data)]
-        texts = pa.Array.from_buffers(pa.large_binary(), len(id_lists), buffers)
+        # A begin or end mark also ends a character that byte pieces have begun.
+        cuts = np.union1d(bounds, silent - np.arange(len(silent)))
+        buffers = [None, pa.py_buffer(offsets[cuts]), pa.py_buffer(data)]
+        parts = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
         try:
-            return texts.cast(pa.string())
+            parts = parts.cast(pa.string())
         except pa.ArrowInvalid:
-            escaped = (text.decode(errors="surrogateescape") for text in texts.to_pylist())
-            return pa.array([text.translate(_INVALID_BYTES) for text in escaped], pa.string())
+            escaped = (part.decode(errors="surrogateescape") for part in parts.to_pylist())
+            parts = pa.array([part.translate(_INVALID_BYTES) for part in escaped], pa.string())
+        first_parts = np.searchsorted(cuts, bounds).astype(np.int32)
+        return pc.binary_join(pa.ListArray.from_arrays(first_parts, parts), "")
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         letters = code_points(text_bytes(words)[0])
@@ -128,8 +134,9 @@ class PieceModel:
         symbols = np.where(symbols < 0, -1 - letters, symbols)
         alive = np.ones(len(symbols), bool)
         long = lengths > LONGEST_WORD_IN_ROUNDS
-        short = ~long & (lengths > 1)
-        self._merge_in_rounds(symbols, alive, starts[short], lengths[short])
+        short = np.flatnonzero(~long & (lengths > 1))
+        for group in slices(lengths[short], SYMBOLS_IN_ROUNDS):
+            self._merge_in_rounds(symbols, alive, starts[short[group]], lengths[short[group]])
         for start, end in zip(starts[long], bounds[1:][long]):
             self._merge_from_heap(symbols[start:end], alive[start:end])
 

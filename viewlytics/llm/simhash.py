@@ -11,11 +11,10 @@ pass a chain that begins at one of those, and only the rest get the full Hamming
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import combinations, repeat
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +22,7 @@ from viewlytics.llm.batches import map_texts
 from viewlytics.llm.buckets import BLOCK_LOAD, cluster_buckets
 from viewlytics.llm.rows import keep_one_per_group, row_key
 from viewlytics.llm.words import NON_SPACES, Words
+from viewlytics.llm.xxh64 import xxh64_spans
 from viewlytics.scratch import checkpoint, checkpoint_measured, lookup_side, materialize
 
 BITS = 64
@@ -178,9 +178,8 @@ def _members(
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
     words = Words(texts, NON_SPACES)
     rows, starts, ends = words.shingles(shingle_words)
-    spans = map(slice, words.offsets[starts].tolist(), (words.offsets[ends] - 1).tolist())
-    shingles = map(words.text.tobytes().__getitem__, spans)
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8", len(rows))
+    offsets = words.offsets[starts]
+    hashes = xxh64_spans(words.text, offsets, words.offsets[ends] - offsets - 1, HASH_SEED)
 
     # Counting the values of each byte per text gives the votes for eight bits in one pass.
     cells = rows * 256
