@@ -80,12 +80,16 @@ class Words:
         """The words from ``start`` up to ``end``, each followed by a space."""
         return self.text[self.offsets[start] : self.offsets[end]].tobytes()
 
-    def character_offsets(self, positions: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """Positions in ``source`` as offsets in code points from the start of their texts."""
+    def byte_spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Where ranges of words begin and end in ``source``, as two rows."""
+        return np.array([self.origins[starts], self.origins[ends - 1] + self.lengths[ends - 1]])
+
+    def character_spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Where ranges of words begin and end in their texts, in code points, as two rows."""
+        spans, begins = self.byte_spans(starts, ends), self.source_offsets[self.rows_of(starts)]
         continuing = np.flatnonzero(self.source & 0xC0 == 0x80)
-        begins = self.source_offsets[rows]
-        surplus = np.searchsorted(continuing, positions) - np.searchsorted(continuing, begins)
-        return positions - begins - surplus
+        surplus = np.searchsorted(continuing, spans) - np.searchsorted(continuing, begins)
+        return spans - begins - surplus
 
     @cached_property
     def hashes(self) -> np.ndarray:
@@ -97,6 +101,12 @@ class Words:
         sums, inverse_powers = self._polynomial
         return mix((sums[ends] - sums[starts]) * inverse_powers[starts])
 
+    def window_hashes(self, width: int) -> np.ndarray:
+        """The phrase hash of the ``width`` words from each word on, across the ends of texts too."""
+        sums, inverse_powers = self._polynomial
+        differences = sums[width:] - sums[:-width]
+        return mix(differences * inverse_powers[: len(differences)])
+
     @cached_property
     def _polynomial(self) -> tuple[np.ndarray, np.ndarray]:
         sums = np.zeros(len(self) + 1, np.uint64)
