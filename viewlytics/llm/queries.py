@@ -11,8 +11,15 @@ from pyspark.sql import functions as F
 from viewlytics.llm.decontamination import find_contamination
 from viewlytics.llm.exact_copies import mark_exact_copies, normalized_text
 from viewlytics.llm.language import LanguageFilters, identify_language, train_language_filters
+from viewlytics.llm.licenses import scan_licenses
+from viewlytics.llm.page_templates import extract_main_text
+from viewlytics.llm.passages import remove_repeated_passages
+from viewlytics.llm.personal_data import find_personal_data, train_tagger
+from viewlytics.llm.personal_data_examples import starter_examples
+from viewlytics.llm.personal_data_patterns import PATTERN_KINDS
 from viewlytics.llm.pieces import load_piece_model, round_trip
 from viewlytics.llm.simhash import find_near_copies
+from viewlytics.llm.toxicity import score_toxicity, train_toxicity_model
 from viewlytics.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -44,6 +51,33 @@ def tokenized(docs: DataFrame) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's personal data as ``kind:start:end``, with counts of the fixed-form kinds."""
+    docs = read_table(spark, data_dir, "documents")
+    found = find_personal_data(docs, train_tagger(starter_examples(spark)))
+    base = F.filter("spans", lambda span: ~span["learned"])
+
+    def spelled(spans: Column) -> Column:
+        return F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long")
+
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        list_digest(spelled(base)).alias("base_sha256"),
+        F.concat_ws(",", spelled(F.col("spans"))).alias("spans"),
+    )
+
+
+def html_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, without what its host's template puts around it."""
+    return extract_main_text(read_table(spark, data_dir, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
+
+
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and report its token count and digests of both results."""
     return tokenized(read_table(spark, data_dir, "documents")).drop("ids")
@@ -57,6 +91,12 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that every document declares, where it does, and the strictest kind of them."""
+    docs = read_table(spark, data_dir, "documents")
+    return scan_licenses(docs).select("doc_id", "licenses", "strictest", "matches")
+
+
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document repeats benchmark items, and whether that is too much."""
     docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -102,6 +142,15 @@ FROM docs LEFT JOIN found USING (doc_id)
 """
 
 
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity; ``held_out`` marks those whose label was not learned."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    model = train_toxicity_model(docs, labels.where(~in_fold(2, 4)))
+    return score_toxicity(docs, model, threshold=0.3).select(
+        "doc_id", in_fold(2, 4).alias("held_out"), "score", "predicted"
+    )
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the one that stays of those with the same text up to white space."""
     docs = read_table(spark, data_dir, "documents")
@@ -121,6 +170,13 @@ WINDOW copies AS (PARTITION BY normal)
 """
 
 
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the long passages that an earlier one has, and what was cut."""
+    return remove_repeated_passages(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_repeated_words", "n_removed_words", "removed_spans", "text"
+    )
+
+
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash, and the smallest id among its direct and indirect near copies."""
     docs = read_table(spark, data_dir, "documents")
