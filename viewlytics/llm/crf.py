@@ -61,8 +61,8 @@ def train_chain_model(
     bounds: np.ndarray,
     label_count: int,
     *,
-    l2: float = 0.05,
-    iterations: int = 60,
+    l2: float = 0.1,
+    iterations: int = 80,
 ) -> ChainModel:
     """Maximise the conditional likelihood of the ``labels`` of sequences, none of them empty."""
     features = HashIndex(hashes.ravel())

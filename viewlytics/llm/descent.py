@@ -12,12 +12,16 @@ def minimize(
     first_step: float,
     floor: np.ndarray | float = -np.inf,
 ) -> np.ndarray:
-    """Full-batch Adam whose steps shrink evenly to nothing. No value goes below ``floor``."""
+    """Full-batch Adam whose steps shrink evenly to nothing. No value goes below ``floor``.
+
+    Slopes far below 1, which is what one example contributes, lead to steps in proportion. So rare
+    features do not catch up with frequent ones that explain the same examples.
+    """
     point, mean, square = start, np.zeros_like(start), np.zeros_like(start)
     for step in range(1, steps + 1):
         slope = gradient(point)
         mean = 0.8 * mean + 0.2 * slope
         square = 0.9 * square + 0.1 * slope**2
-        direction = mean / (1 - 0.8**step) / (np.sqrt(square / (1 - 0.9**step)) + 1e-3)
+        direction = mean / (1 - 0.8**step) / (np.sqrt(square / (1 - 0.9**step)) + 1)
         point = np.maximum(point - first_step * (1 - (step - 1) / steps) * direction, floor)
     return point

@@ -13,20 +13,25 @@ from pyspark.sql import DataFrame, SparkSession
 EXAMPLES_SCHEMA = "text string, spans array<struct<kind:string, start:long, end:long>>"
 
 # How values are written. In a form, 9 is a digit, A a capital, w a word, W a capitalised word,
-# h a long hexadecimal number, k a long key and p a password. Text in <> stands as it is.
+# h a long hexadecimal number, k a long key, K a cloud access key and p a password. Text in <>
+# stands as it is.
 _FORMS = {
-    "name": ("W W", "W W", "W A. W"),
+    "name": ("W W",),
     "surname": ("W", "W W"),
     "phone_number": ("(999) 999-9999", "999-999-9999", "999.999.9999", "+9 (999) 999-9999"),
     "dialled_number": ("999-9999", "9999999999", "999 9999 9999", "9999 999999"),
     "spelled_email": ("w <at> w <dot com>", "w.w <[at]> w <[dot] org>", "w <(at)> w <(dot) net>"),
-    "secret": ("h", "h", "k", "w_k", "p"),
+    "secret": ("h", "h", "k", "w_k", "p", "w999"),
+    "access_key": ("K",),
     "national_id": ("999-99-9999",),
     "iban": ("AA99 9999 9999 9999 9999 99", "AA99" + "9" * 18, "AA99 AAAA 9999 9999 9999 99"),
     "birth_date": ("9999-99-99", "99/99/9999", "99.99.9999", "9 W 9999", "W 99, 9999"),
     "address": ("99 W <Street>", "999 W W <Road>", "9 W <Lane>", "9999 W <Avenue>"),
     "date": ("9999-99-99", "99/99/9999", "99.99.9999", "9 W 9999", "W 99, 9999"),
     "digest": ("h",),
+    "heading": ("W " * 20 + "W", "W W W", "W W", "W. W. W.", "W w W W"),
+    "letter": ("A.", "W. A. W", "A. A.", "A W", "w. A.\nW"),
+    "words": ("w", "w", "W", "w w", "w. W", "w.w"),
     "number": (
         *("9" * digits for digits in (1, 2, 3, 4, 6, 10, 13, 16, 16)),
         *("9.9", "9.9.99", "99.99", "9,999", "99:99", "9999-9999", "99-99", "999-9-99-999999-9"),
@@ -37,6 +42,7 @@ _FORMS = {
 # the fixed patterns decide on.
 _KINDS = {
     "surname": "name",
+    "access_key": "secret",
     "dialled_number": "phone_number",
     **{slot: slot for slot in ("name", "phone_number", "spelled_email", "secret")},
     **{slot: slot for slot in ("national_id", "iban", "birth_date", "address")},
@@ -47,19 +53,22 @@ _PHRASES = (
     *("{phone_number}", "{phone_number}", "call {phone_number}", "Phone: {dialled_number}"),
     *("tel. {dialled_number}", "{spelled_email}", "{spelled_email}"),
     *('token = "{secret}"', "password: {secret}", "API_KEY={secret}", "'secret': '{secret}'"),
-    *("Bearer {secret}", "the password is {secret}"),
-    *("{national_id}", "SSN: {national_id}", "{iban}", "IBAN {iban}"),
-    *("born on {birth_date}", "DOB: {birth_date}", "date of birth {birth_date}"),
+    *("Bearer {secret}", "the password is {secret}", "{access_key}", "{access_key}"),
+    *("{national_id}", "{national_id}", "SSN: {national_id}", "{iban}", "IBAN {iban}"),
+    *("was born on {birth_date}", "born {birth_date}", "DOB: {birth_date}", "date of birth {birth_date}"),
     *("{address}", "lives at {address}"),
     *("{number}", "{number}", "{number} {number}", "order {number}", "Version {number}"),
     *("at {number}", "{date}", "on {date}", "commit {digest}", 'sha256 = "{digest}"', "{digest}"),
-    *("at", "at", "at", "a dot", "the key", "call", "a token", "the name", "born", "net", "road"),
+    *("{words} at {words}", "at {words} at {words}", "At {words}", "at at at at", "at. {words}"),
+    *("a dot", "the key", "call", "a token", "the name of", "born", "net", "the road at"),
+    *("{heading}", "{heading}", "{heading}", "{letter}", "{letter}"),
 )
 _ENDINGS = ("",) * 14 + (",", ",", ".", ".", ".\n", ":", "?", "!!", "*", "#", "%", "&", "$")
+_BASE32 = string.ascii_uppercase + "234567"
 _SIGN = re.compile(r"<([^>]*)>|.")
 
 
-def starter_examples(spark: SparkSession, count: int = 900, seed: int = 7) -> DataFrame:
+def starter_examples(spark: SparkSession, count: int = 1200, seed: int = 7) -> DataFrame:
     """``count`` sentences of filler words around one phrase each, with their labelled ``spans``."""
     chance = random.Random(seed)
     rows = [_example(_PHRASES[n % len(_PHRASES)], chance) for n in range(count)]
@@ -81,7 +90,7 @@ def _example(phrase: str, chance: random.Random) -> tuple[str, list[tuple[str, i
 
 
 def _filler(chance: random.Random) -> str:
-    forms = chance.choices(("w", "W", "w-w"), (12, 3, 0.3), k=chance.randrange(5))
+    forms = chance.choices(("w", "W", "w-w", "w.w"), (12, 3, 0.2, 0.2), k=chance.randrange(8))
     return "".join(f"{_value(form, chance)}{chance.choice(_ENDINGS)} " for form in forms)
 
 
@@ -96,6 +105,7 @@ def _value(form: str, chance: random.Random) -> str:
         "W": lambda: drawn(string.ascii_lowercase, 4, 6, 9).title(),
         "h": lambda: drawn("0123456789abcdef", 32, 40, 64),
         "k": lambda: drawn(string.ascii_letters + string.digits * 2, 20, 28, 36),
+        "K": lambda: drawn(string.ascii_uppercase, 4) + drawn(_BASE32, 15) + drawn("234567", 1),
         "p": lambda: drawn(string.ascii_letters, 6, 9) + drawn(string.digits, 2, 4),
     }
     return _SIGN.sub(lambda sign: sign[1] or signs.get(sign[0], lambda: sign[0])(), form)

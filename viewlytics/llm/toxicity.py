@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewlytics.functions.text import named
-from viewlytics.llm.arrays import HashIndex, mix, numbers_at_each_byte, run_bounds
+from viewlytics.llm.arrays import HashIndex, mix, run_bounds
 from viewlytics.llm.batches import list_array, map_texts, text_slices, whole_text
 from viewlytics.llm.descent import minimize
 from viewlytics.llm.words import LETTERS_AND_DIGITS, Words
@@ -35,11 +35,11 @@ IDENTITY_TERMS = (
     ("person", "woman", "man", "girl", "boy", "immigrant", "refugee"),
     ("local", "female", "male", "disabled", "deaf", "blind", "autistic", "elderly"),
 )
-STEM_BYTES = (4, 5, 6, 7)
+STEM_BYTES = range(3, 13)
 # The log-likelihood ratio at which a feature is as likely to mark toxicity as to do so by chance.
-CONVINCING_EVIDENCE = 9.0
+CONVINCING_EVIDENCE = 8.0
 # The prior variance of the weight of a feature whose evidence is beyond doubt.
-WEIGHT_VARIANCE = 16.0
+WEIGHT_VARIANCE = 100.0
 TRAINING_STEPS = 250
 # A feature is a hash whose low bits are cleared, so that the number of a text fits beside it.
 _ROW_MASK = np.uint64(2**20 - 1)
@@ -153,11 +153,13 @@ def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     words = Words(pc.utf8_lower(texts), LETTERS_AND_DIGITS)
     rows = np.repeat(np.arange(len(texts)), words.counts)
     yield rows, words.hashes & ~_ROW_MASK
-    beginnings, lengths = numbers_at_each_byte(words.text, 8)[words.offsets[:-1]], words.lengths
-    for size in STEM_BYTES:
+    places, lengths, stems = words.offsets[:-1], words.lengths, np.zeros(len(words), np.uint64)
+    for size in range(1, STEM_BYTES.stop):
         fitting = np.flatnonzero(lengths >= size)
-        rows, beginnings, lengths = rows[fitting], beginnings[fitting], lengths[fitting]
-        yield rows, mix(~(beginnings & (256**size - 1))) & ~_ROW_MASK
+        rows, places, lengths = rows[fitting], places[fitting], lengths[fitting]
+        stems = mix(~stems[fitting] + words.text[places + (size - 1)])
+        if size in STEM_BYTES:
+            yield rows, stems & ~_ROW_MASK
 
 
 def _present(features: HashIndex, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

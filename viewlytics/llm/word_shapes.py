@@ -48,7 +48,8 @@ def _class_of(character: str) -> int:
 _CLASSES = np.array([_class_of(chr(code)) for code in range(2**16)], np.uint8)
 _CLASS_BITS = np.zeros(256, np.uint16)
 _CLASS_BITS[[_UPPER, _LOWER, _DIGIT, *_JOINERS]] = 1 << np.arange(3 + len(_JOINERS))
-_SIZE_CLASSES = np.searchsorted([1, 2, 3, 4, 5, 7, 11, 15, 23, 31], np.arange(33)).astype(np.uint64)
+_LARGEST_SIZES = (1, 2, 3, 4, 5, 7, 11, 15, 20, 31)
+_SIZE_CLASSES = np.searchsorted(_LARGEST_SIZES, np.arange(33)).astype(np.uint64)
 
 
 def _cue_table() -> tuple[HashIndex, np.ndarray]:
@@ -98,14 +99,18 @@ class Tokens:
             for trait in self._traits
         )
         templates = [
+            (),
             *((shape[offset],) for offset in (-1, 0, 1)),
             *((build[offset],) for offset in (-2, -1, 0, 1, 2)),
             *((cue[offset], build[0]) for offset in (-2, -1, 0, 1, 2)),
+            *((cue[offset], build[0] >> 8) for offset in (-2, -1)),
             (cue[-1], cue[1]),
             (cue[0], cue[2]),
             (cue[-2], cue[0]),
             (cue[-1], shape[-1], marks[-1]),
             (marks[0], build[0]),
+            (cue[0], shape[0]),
+            (cue[1], shape[0]),
             (shape[-1], marks[-1], shape[0]),
             (shape[0], marks[0], shape[1]),
         ]
