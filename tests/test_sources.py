@@ -3,7 +3,10 @@
 import csv
 import gzip
 import random
+import re
 from collections import Counter
+from datetime import date, datetime
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -118,3 +121,64 @@ def test_one_file_with_line_breaks_in_its_values_is_read_in_splits(spark, tmp_pa
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         read = csv_files.csv_scan(spark, str(tmp_path), NUMBER_AND_TEXT, line_breaks=True)
     assert rows(read) == Counter(records)
+
+
+def test_the_columns_of_all_files_are_kept_with_all_their_digits(spark, tmp_path):
+    ids = [1234567890123456789, 1234567890123456788]
+    files = {
+        "a": f"x\n{ids[0]}\n",
+        "b": f"y,x,z,w\n{10**30},{ids[1]},{ids[0]},0.30000000000000004\n1,,0.5,1e3\n",
+    }
+    table = csv_files.csv_scan(spark, write_files(tmp_path, **files))
+    assert table.dtypes == [("x", "bigint"), ("y", "decimal(38,0)"), ("z", "string"), ("w", "double")]
+    assert set(rows(table)) == {
+        (ids[0], None, None, None),
+        (ids[1], Decimal(10**30), str(ids[0]), 0.3),
+        (None, 1, "0.5", 1000),
+    }
+
+
+def test_every_declared_type_skips_and_counts_its_bad_values(spark, tmp_path, caplog):
+    schema = StructType.fromDDL("d double, i int, t timestamp_ntz, day date, b boolean")
+    good = ["1.5,7,5/7/2023 9:05,2024-02-29,true", ",,2024-01-05T10:00:00"]
+    bad = ["abc", "12d", ",3000000000", ",1.5", ",,soon", ",,,2023-02-29", ",,,,maybe"]
+    folder = write_files(tmp_path, a="\n".join(["d,i,t,day,b", *good, *bad]))
+    assert set(rows(csv_files.csv_scan(spark, folder, schema, skip_bad_lines=True))) == {
+        (1.5, 7, datetime(2023, 5, 7, 9, 5), date(2024, 2, 29), True),
+        (None, None, datetime(2024, 1, 5, 10), None, None),
+    }
+    assert "left out 7 records" in caplog.text
+    with pytest.raises(Exception, match="a.csv, line 4: bad_number: d"):
+        csv_files.csv_scan(spark, folder, schema).collect()
+
+
+def test_a_stray_quote_costs_no_other_record(spark, tmp_path, caplog):
+    lines = ["n,text", '1,12" single', "2,b", '3,"never closed', "4,d", '5,"two\r', 'lines"', '6,"']
+    folder = write_files(tmp_path, a="\n".join([*lines, "7,g"]))
+    read = csv_files.csv_scan(spark, folder, NUMBER_AND_TEXT, skip_bad_lines=True, line_breaks=True)
+    texts = {1: '12" single', 2: "b", 4: "d", 5: "two\r\nlines", 7: "g"}
+    assert mapping(read, "n", "text") == texts
+    assert "left out 2 records" in caplog.text
+
+
+def test_lines_are_joined_as_by_reading_them_one_after_the_other(spark, tmp_path, monkeypatch):
+    field = r'(?:"(?:[^"]|"")*+"|(?!")[^,]*)'
+    still_open, closed = rf'({field},)*"([^"]|"")*', rf"({field},)*{field}"
+    rng, longest = random.Random(0), 4
+    lines = ["h", *("".join(rng.choices('a,""', k=rng.randrange(5))) for _ in range(3000)), "end"]
+    expected, at = dict(enumerate(lines, 1)), 1
+    while at < len(lines):
+        text, end = lines[at], at + 1
+        while re.fullmatch(still_open, text) and end < len(lines):
+            text, end = f"{text}\n{lines[end]}", end + 1
+        if not re.fullmatch(closed, text):
+            end = max(end - 1, at + 1)
+        elif end - at <= longest:
+            expected[at + 1] = text
+            for swallowed in range(at + 2, end + 1):
+                del expected[swallowed]
+        at = end
+
+    monkeypatch.setattr(exports, "CHUNK_LINES", 70)
+    export = exports.read_export(spark, write_files(tmp_path, a="\n".join(lines)))
+    assert mapping(exports.join_quoted_lines(export, longest).lines, "line_no", "line") == expected

@@ -28,6 +28,16 @@ def is_blank(line: Column) -> Column:
     return F.ltrim(line) == ""
 
 
+def is_well_quoted(line: Column) -> Column:
+    """Whether all quoted fields of a line in the plain dialect are closed where they end."""
+    return F.concat(line, F.lit(",")).rlike(rf"\A(?:(?:{Dialect.PLAIN.value}),)*+\z")
+
+
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line in the plain dialect is well quoted but for a last field that is still open."""
+    return line.rlike(rf'\A(?:(?:{Dialect.PLAIN.value}),)*+"(?:[^"]++|"")*+\z')
+
+
 def unless_missing(text: Column, markers: Sequence[str] = MISSING_MARKERS) -> Column:
     """The text, or null if it is one of the markers for a missing value."""
     return F.when(~text.isin(*markers), text)

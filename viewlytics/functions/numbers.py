@@ -40,6 +40,13 @@ def is_whole_number(number: Column) -> Column:
     return F.length(needed_digits) <= _whole_digit_count(number)
 
 
+def is_exact_as_double(number: Column) -> Column:
+    """Whether number text has the same digits again after it was read as a double."""
+    written_back = number.try_cast("double").cast("string")
+    before, after = (F.rtrim(_significant_digits(n), F.lit("0")) for n in (number, written_back))
+    return before == after
+
+
 def to_integer(text: Column, default: int | None = 0, overflow: int | None = 0) -> Column:
     """Cut number text toward zero.
 

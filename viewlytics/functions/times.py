@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 MINUTES_FORMAT = "M/d/yyyy H:m"
 SECONDS_FORMAT = "M/d/yyyy H:m:s"
 ISO_FORMAT = "yyyy-MM-dd HH:mm:ss"
+# Formats that some sources use, and that a load accepts when it is told to.
+ISO_T_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
+AM_PM_FORMAT = "M/d/yyyy h:mm[:ss] a"
 
 # The time formats that exports use, and the shape of each.
 _SHAPES = {

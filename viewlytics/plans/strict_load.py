@@ -9,7 +9,7 @@ from viewlytics.operators.limits import conform_schema, fits, target_schema
 from viewlytics.schema import HEADERS
 from viewlytics.scratch import lookup_side, materialize
 from viewlytics.sinks.store import TableStore
-from viewlytics.sources.exports import read_export
+from viewlytics.sources.exports import files_without_lines, read_export
 from viewlytics.sources.records import header_names, records_by_header
 
 RECORDS = "records"
@@ -26,8 +26,9 @@ def load_whole_files(
     """Store the records of the faultless files as read, and return the verdict on every file.
 
     A file is refused for the first of: ``missing_header``, ``empty``, ``bad_record`` and
-    ``over_limit``. ``file_id`` turns a path into the file's id; paths with the same id stand or
-    fall together. The tables ``records`` and ``file_status`` are replaced on every run.
+    ``over_limit``; one of zero bytes lacks its header. ``file_id`` turns a path into the file's id;
+    paths with the same id stand or fall together. The tables ``records`` and ``file_status`` are
+    replaced on every run.
     """
     export = read_export(spark, source)
     records = records_by_header(export, mapping).withColumn("file_id", file_id(F.col("file_id")))
@@ -40,7 +41,9 @@ def load_whole_files(
             (~fits(schema)).alias("too_large"),
         )
     )
-    headers = header_names(export).select(
+    headless = files_without_lines(spark, source, export).withColumn("names", F.array())
+    files = header_names(export).unionByName(headless)
+    headers = files.select(
         file_id(F.col("file_id")).alias("file_id"),
         (F.array_size(F.array_except(F.lit(list(mapping)), "names")) > 0).alias("lacks_header"),
     )

@@ -8,6 +8,7 @@ from viewlytics.sources.exports import Export
 
 # The lines in one piece of a restored file.
 SMALLEST_PIECE, LARGEST_PIECE = 10_000, 1_000_000
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def archived_export(lines: DataFrame) -> Export:
@@ -36,8 +37,11 @@ def restore_files(
         .join(lines.where(F.col("line_no") == 1), "file_id", "left")
         .select("file_id", "piece", F.coalesce("line", F.lit("")).alias("line"))
     )
-    # A reader takes one carriage return as part of the line end, so a line's own needs another.
-    line = F.concat("line", F.when(F.col("line").endswith("\r"), "\r").otherwise(""))
+    # A reader takes one carriage return as part of the line end, and one byte-order mark as part
+    # of the file's beginning, so a line's own need another.
+    text = F.col("line")
+    mark = F.when(F.col("line_no").isNull() & text.startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK)
+    line = F.concat_ws("", mark, text, F.when(text.endswith("\r"), "\r"))
     (
         pieces.where(F.col("line_no") != 1)
         .unionByName(headers, allowMissingColumns=True)

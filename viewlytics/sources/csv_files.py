@@ -1,27 +1,44 @@
 """One-call readers from CSV files to a typed table, and the matching writer."""
 
 from collections.abc import Mapping, Sequence
+from itertools import compress
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    DecimalType,
+    DoubleType,
+    IntegralType,
+    LongType,
+    NumericType,
+    StringType,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from viewlytics.functions.csv_fields import unless_missing
+from viewlytics.functions.numbers import is_exact_as_double, is_number_text
+from viewlytics.functions.times import EXPORT_FORMATS, parse_time
 from viewlytics.operators.columns import project_columns
-from viewlytics.operators.quality import EmptyInputError, type_profile
+from viewlytics.operators.quality import EmptyInputError
 from viewlytics.schema import HEADERS, MISSING_MARKERS, NUMBER_COLUMNS, VIEW_COLUMNS
-from viewlytics.sources.exports import join_quoted_lines, read_export
+from viewlytics.sources.exports import Export, read_export
 from viewlytics.sources.records import (
     PLACE,
     bound_field,
     escaped_records,
     header_names,
     records_by_header,
+    skip_faulty,
     usable,
     with_layout,
 )
 
-_SPARK_TYPES = {"integer": "long", "number": "double", "text": "string", "empty": "string"}
+# The types that a column of numbers can be given, from the narrowest.
+_NUMBER_TYPES = (LongType(), DecimalType(38, 0), DoubleType())
 
 # Standard CSV: quotes are doubled, and spaces and backslashes are plain text.
 _STANDARD_CSV = {
@@ -41,10 +58,10 @@ def export_schema(mapping: Mapping[str, str] = HEADERS) -> StructType:
 
 
 def _as_table(records: DataFrame, skip_bad_lines: bool) -> DataFrame:
-    if not skip_bad_lines:
-        error = F.raise_error(F.format_string("%s, line %d: %s", *PLACE, "reason"))
-        records = records.withColumn("reason", F.when(F.col("reason").isNotNull(), error))
-    return usable(records).drop(*PLACE)
+    if skip_bad_lines:
+        return skip_faulty(records.drop(*PLACE)).records
+    error = F.raise_error(F.format_string("%s, line %d: %s", *PLACE, "reason"))
+    return usable(records.withColumn("reason", F.when(F.isnotnull("reason"), error))).drop(*PLACE)
 
 
 def csv_scan(
@@ -54,35 +71,72 @@ def csv_scan(
     na_values: Sequence[str] = MISSING_MARKERS,
     skip_bad_lines: bool = False,
     line_breaks: bool = False,
+    time_formats: Sequence[str] = EXPORT_FORMATS,
 ) -> DataFrame:
     """Read CSV files in parallel splits, binding each file's columns by header name.
 
-    Without ``schema``, the columns are those of the first file, and each gets the narrowest type
-    that holds all its values. Short records are padded with nulls. A badly quoted or too wide
-    line, or text in an integer column, fails the read unless ``skip_bad_lines`` is set.
+    Without ``schema``, the columns are those of all files, and each gets the narrowest type that
+    holds all its values with all their digits. Short records are padded with nulls. A declared
+    time may be in one of ``time_formats`` or in ISO 8601.
+
+    A badly quoted or too wide line, or a value that is not of its declared type, fails the read
+    with its file and line. With ``skip_bad_lines`` such lines are left out instead: the table is
+    then read at once, and a warning says how many they were.
 
     Each line is one record, unless ``line_breaks`` allows them inside quoted fields on the terms of
     :func:`~viewlytics.sources.exports.join_quoted_lines`.
     """
-    export = read_export(spark, path)
-    export = join_quoted_lines(export) if line_breaks else export
-    if schema is not None:
-        names = schema.names
-    elif first_file := header_names(export).where("names != array()").orderBy("file_id").first():
-        names = first_file.names
-    else:
+    export = read_export(spark, path, line_breaks)
+    names = _all_headers(export) if schema is None else schema.names
+    if not names:
         raise EmptyInputError(str(path))
 
     # Numbered working names keep a header such as "line" apart from the reader's own columns.
     mapping = {name: f"_c{i}" for i, name in enumerate(dict.fromkeys(names))}
-    types = {mapping[field.name]: field.dataType for field in schema or ()}
-    integers = [column for column, kind in types.items() if isinstance(kind, IntegralType)]
-    records = records_by_header(export, mapping, integers, markers=["", *na_values])
-    table = _as_table(records, skip_bad_lines)
+    records = records_by_header(export, mapping, integers=(), markers=["", *na_values])
     if schema is None:
-        profile = type_profile(table).collect()
-        types = {row.column_name: _SPARK_TYPES[row.inferred_type] for row in profile}
-    return table.select(*[F.col(c).cast(types[c]).alias(name) for name, c in mapping.items()])
+        schema = _inferred_schema(usable(records), mapping)
+    values, faults = {}, []
+    for name, column in mapping.items():
+        kind = schema[name].dataType
+        values[column] = _converted(F.col(column), kind, time_formats)
+        fault = "bad_number" if isinstance(kind, NumericType) else "bad_value"
+        faults.append(F.when(F.isnotnull(column) & values[column].isNull(), f"{fault}: {name}"))
+    typed = records.withColumns({**values, "reason": F.coalesce("reason", *faults)})
+    return _as_table(typed, skip_bad_lines).toDF(*mapping)
+
+
+def _all_headers(export: Export) -> list[str]:
+    """The distinct headers, in the order in which the files, taken by name, bring them up."""
+    headers = header_names(export).select("file_id", F.posexplode("names").alias("at", "name"))
+    places = headers.groupBy("name").agg(F.min(F.struct("file_id", "at")).alias("first"))
+    return [row.name for row in sorted(places.collect(), key=lambda row: row.first)]
+
+
+def _converted(text: Column, kind: DataType, time_formats: Sequence[str] = EXPORT_FORMATS) -> Column:
+    """The text as a value of the given type, or null if it is none."""
+    value = text.try_cast(kind)
+    if isinstance(kind, IntegralType) or (isinstance(kind, DecimalType) and not kind.scale):
+        return F.when(text.rlike(r"\A-?[0-9]+\z"), value)
+    if isinstance(kind, NumericType):
+        return F.when(is_number_text(text), value)
+    if isinstance(kind, DateType | TimestampType | TimestampNTZType):
+        return F.coalesce(parse_time(text, time_formats).cast(kind), value)
+    return value
+
+
+def _inferred_schema(texts: DataFrame, mapping: Mapping[str, str]) -> StructType:
+    def holds(kind: DataType, text: Column) -> Column:
+        fitting = _converted(text, kind).isNotNull()
+        if kind == DoubleType():
+            fitting &= is_exact_as_double(text)
+        return F.bool_and(F.when(text.isNotNull(), fitting))
+
+    tests = [F.array(*(holds(kind, F.col(c)) for kind in _NUMBER_TYPES)) for c in mapping.values()]
+    schema = StructType()
+    for name, passed in zip(mapping, texts.agg(*tests).first()):
+        schema.add(name, next(compress(_NUMBER_TYPES, passed), StringType()))
+    return schema
 
 
 def csv_scan_escaped(
@@ -130,7 +184,7 @@ def csv_scan_multiline(
     for index, field in enumerate(schema):
         text = unless_missing(bound_field(index), ["", *na_values])
         mistyped = F.when(text.isNotNull(), fail(f"bad value in column {field.name}"))
-        columns.append(F.coalesce(text.try_cast(field.dataType), mistyped).alias(field.name))
+        columns.append(F.coalesce(_converted(text, field.dataType), mistyped).alias(field.name))
     return placed.select(*columns)
 
 

@@ -1,19 +1,30 @@
 """Reading the files of an export as numbered lines, so that every fault can name its place."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
+from viewlytics.functions.csv_fields import ends_inside_quotes, is_well_quoted
 from viewlytics.operators.timeline import accumulate
-from viewlytics.scratch import broadcast_if_small, checkpoint_measured, weight
+from viewlytics.scratch import (
+    broadcast_if_small,
+    checkpoint,
+    checkpoint_measured,
+    lookup_side,
+    weight,
+)
 from viewlytics.session import no_rows, shuffle_partitions
 
 # In lines: the most that one task should parse, and the chunks in which a running sum is taken.
 LARGEST_SPLIT = 10_000_000
 CHUNK_LINES = 100_000
+# A quote that stays open for more lines than this was never meant to open a field.
+LONGEST_RECORD_LINES = 10_000
 _BYTES_PARSED_WHILE_OPENING_A_FILE = 64 * 1024
 
 
@@ -21,36 +32,54 @@ _BYTES_PARSED_WHILE_OPENING_A_FILE = 64 * 1024
 class Export:
     """The files of one export.
 
-    ``lines`` has ``file_id``, ``line_no`` (from 1) and ``line``. ``headers`` has ``file_id`` and
-    the file's line 1 as ``header``, prepared as the lookup side of a join.
+    ``lines`` has ``file_id``, ``line_no`` (from 1) and ``line``, and for real files also whether
+    the line ended in ``crlf``. ``headers`` has ``file_id`` and the file's line 1 as ``header``,
+    prepared as the lookup side of a join.
     """
 
     lines: DataFrame
     headers: DataFrame
 
 
-def read_export(spark: SparkSession, source: str) -> Export:
+def read_export(spark: SparkSession, source: str, line_breaks: bool = False) -> Export:
     """The export in a UTF-8 file, a folder tree or a glob. A file's ``file_id`` is its path.
 
-    Large files are read in parallel splits. A file of zero bytes has no line and is not seen.
+    Large files are read in parallel splits. A file of zero bytes has no line; see
+    :func:`files_without_lines`. With ``line_breaks``, quoted fields may run over several lines, as
+    :func:`join_quoted_lines` describes.
     """
     scan = scan_lines(_session_with_fixed_splits(spark).read, source)
     # A union belongs to the session of its first frame, while the scan keeps its own settings.
-    return number_lines(no_rows(spark, scan.schema).union(scan))
+    export = number_lines(no_rows(spark, scan.schema).union(scan))
+    return join_quoted_lines(export) if line_breaks else export
 
 
-def _session_with_fixed_splits(spark: SparkSession) -> SparkSession:
-    """A copy of the session that cuts files into the same splits every time.
+def files_without_lines(spark: SparkSession, source: str, export: Export) -> DataFrame:
+    """The ``file_id`` of each file of zero bytes in the ``source`` that ``export`` was read from."""
+
+    def spelled_alike(files: DataFrame) -> DataFrame:
+        return files.select(F.regexp_replace("file_id", r"\A(\w+):///", "$1:/").alias("file_id"))
+
+    paths = pa.array(scan_lines(spark.read, source).inputFiles(), pa.string())
+    listed = spark.createDataFrame(pa.table({"file_id": paths}))
+    return spelled_alike(listed).join(spelled_alike(export.headers), "file_id", "anti")
+
+
+def fixed_split_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings that cut files into the same splits every time, as :func:`number_lines` needs.
 
     By default the cut follows the number of live executors, which can change between two passes.
     """
-    splits = {
+    return {
         "spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism),
         "spark.sql.files.openCostInBytes": str(_BYTES_PARSED_WHILE_OPENING_A_FILE),
     }
+
+
+def _session_with_fixed_splits(spark: SparkSession) -> SparkSession:
     copy = spark.newSession()
     inherited = copy.conf.getAll
-    for key, value in (splits | spark.conf.getAll).items():
+    for key, value in (fixed_split_settings(spark) | spark.conf.getAll).items():
         is_file_system_setting = not key.startswith("spark.")
         if inherited.get(key) != value and (is_file_system_setting or copy.conf.isModifiable(key)):
             copy.conf.set(key, value)
@@ -60,11 +89,13 @@ def _session_with_fixed_splits(spark: SparkSession) -> SparkSession:
 def scan_lines(reader: DataFrameReader | DataStreamReader, source: str) -> DataFrame:
     """Each ``line`` without its LF or CRLF, beside its ``file_id`` and ``split_start``."""
     text = F.col("value")
-    line = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    crlf = text.endswith("\r")
+    line = F.when(crlf, F.left(text, F.length(text) - 1)).otherwise(text)
     return reader.text(str(source), lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_block_start").alias("split_start"),
         line.alias("line"),
+        crlf.alias("crlf"),
     )
 
 
@@ -97,29 +128,70 @@ def number_lines(scan: DataFrame) -> Export:
         F.raise_error(F.concat("file_id", F.lit(" changed while it was being read")))
     )
     placed = serial.join(splits, ["file_id", "split_start"], "left")
-    lines = placed.select("file_id", line_no.alias("line_no"), "line")
+    lines = placed.select("file_id", line_no.alias("line_no"), "line", "crlf")
     if found["huge"]:
         lines = lines.repartition(shuffle_partitions(scan.sparkSession), "file_id", "line_no")
     return Export(lines, splits.where(F.col("split_start") == 0).select("file_id", "header"))
 
 
-def join_quoted_lines(export: Export) -> Export:
+def join_quoted_lines(export: Export, longest_record: int = LONGEST_RECORD_LINES) -> Export:
     """Join the lines of each record that has line breaks inside quotes, under its first number.
 
-    A line with an odd number of quotes opens such a record, and the next one closes it. Counting
-    those lines is a running sum, so even one huge file is worked on by many tasks. It must quote
-    every field that holds a quote. All line breaks inside values become line feeds.
+    Only a quote at the start of a field opens it. If it is not closed properly within
+    ``longest_record`` lines, nothing is joined: its own line is then badly quoted, and the lines
+    after it are records of their own. Even one huge file is worked on by many tasks, and only the
+    lines that are joined are shuffled, as long as their numbers can be broadcast.
     """
-    line, line_no = F.col("line"), F.col("line_no")
-    is_odd = (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2
-    in_chunks = {"split": True, "chunk": F.floor(line_no / CHUNK_LINES)}
-    counted = accumulate(export.lines, ["file_id"], ["line_no"], "odd", F.sum, is_odd, **in_chunks)
-    is_part = (F.col("odd") % 2 == 1) | (is_odd == 1)
-    in_order = F.sort_array(F.collect_list(F.struct(line_no, line)))["line"]
+    first, last = F.col("first"), F.col("last")
+    parts = (
+        _quoted_spans(export.lines)
+        .where(last - first < longest_record)
+        .select("file_id", first, last, F.explode(F.sequence(first, last)).alias("line_no"))
+    )
+    placed = export.lines.join(lookup_side(parts), ["file_id", "line_no"], "left")
+    line_end = F.when(F.col("line_no") == last, "").when(F.col("crlf"), "\r\n").otherwise("\n")
+    part = F.struct("line_no", F.concat("line", line_end).alias("text"))
     joined = (
-        counted.where(is_part)
-        .groupBy("file_id", F.ceil(F.col("odd") / 2).alias("record"))
-        .agg(F.min(line_no).alias("line_no"), F.array_join(in_order, "\n").alias("line"))
-        .drop("record")
+        placed.where(first.isNotNull())
+        .groupBy("file_id", first)
+        .agg(F.array_join(F.sort_array(F.collect_list(part))["text"], ""))
+    )
+    single = placed.where(first.isNull()).select("file_id", "line_no", "line")
+    return Export(single.union(joined), export.headers)
+
+
+def _quoted_spans(lines: DataFrame) -> DataFrame:
+    """``file_id``, ``first`` and ``last`` for the records that run over several lines.
+
+    A line begins either inside quotes or outside. It leaves that state as it is, swaps it, or sets
+    it whatever it was. So the state before a line follows from two running aggregates: the last
+    line that set it, and the number of swaps.
+    """
+
+    def before(rows: DataFrame, name: str, aggregate: Callable, value: Column) -> DataFrame:
+        options = {"include_current": False, "chunk": F.floor(F.col("line_no") / CHUNK_LINES)}
+        found = accumulate(
+            rows, ["file_id"], ["line_no"], name, aggregate, value, split=True, **options
+        )
+        return checkpoint(found.fillna(0, [name]))
+
+    line, line_no, opens, stays, closes = map(F.col, ("line", "line_no", "opens", "stays", "closes"))
+    continued = F.concat(F.lit('"'), line)
+    marks = checkpoint(
+        lines.where(line.contains('"') & (line_no > 1)).select(
+            "file_id",
+            line_no,
+            ends_inside_quotes(line).alias("opens"),
+            ends_inside_quotes(continued).alias("stays"),
+            is_well_quoted(continued).alias("closes"),
+        )
     )
-    return Export(counted.where(~is_part).drop("odd").unionByName(joined), export.headers)
+    # A line that can neither continue an open field nor close it is read afresh.
+    inside_after_inside = stays | (~closes & opens)
+    marks = before(marks, "swaps", F.sum, (opens & ~inside_after_inside).cast("long"))
+    setting = 2 * line_no + (opens.cast("long") + F.col("swaps")) % 2
+    marks = before(marks, "last_setting", F.max, F.when(opens == inside_after_inside, setting))
+    inside = (F.col("last_setting") + F.col("swaps")) % 2 == 1
+    begins = opens & ~(inside & (stays | closes))
+    marks = before(marks.where(begins | (inside & closes)), "first", F.max, F.when(begins, line_no))
+    return marks.where(~begins).select("file_id", "first", line_no.alias("last"))
