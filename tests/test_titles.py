@@ -1,6 +1,7 @@
 """Spellings of titles and cities, and co-viewing. The mangled names are made up for the tests."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_result, events_of, mapping, rows, run_sql
 from viewlytics.analytics import co_viewing, spellings
 from viewlytics.queries import catalogue
+from viewlytics.session import temporary_settings
 
 BLURB = " - " + "a long description " * 200
 
@@ -39,6 +41,25 @@ def test_variants_are_matched_and_different_titles_stay_apart(spark):
     assert (unified["Harbour Lights"], unified[None], sum(unified.values())) == (26, 1, len(titles))
 
 
+def test_stumps_are_judged_by_their_completion_and_not_by_their_length(spark):
+    whole = "Harbour Lights Forever"
+    counts = {whole: 50, "ALIEN": 500, "Aliens": 1, "UP": 40, "Upstream": 60}
+    counts |= {"Room 12": 30, "Room 1 2": 1, f"{whole}: The Return": 1}
+    variants = {
+        "Harbour Lights F…": (whole, "cut_off"),
+        "HARBOURLIGHTSFO": (whole, "cut_off"),
+        "Ups...": ("Upstream", "cut_off"),
+        f"{whole}: a tale of two keepers and one storm": (whole, "padded"),
+        f"{whole} ({'so long ' * 9})": (whole, "padded"),
+        "Ups..." + BLURB: ("Upstream", "padded"),
+        "ROOM  1  2": ("Room 1 2", "case_or_spacing"),
+    }
+    titles = [*Counter(counts).elements(), *variants]
+    matches = spellings.match_title_variants(events_of(spark, [{"event_type": t} for t in titles]))
+    expected = variants | {title: (title, "usual") for title in counts}
+    assert {title: (matched, kind) for title, _, matched, kind in rows(matches)} == expected
+
+
 def test_unified_audiences_follow_the_matches(spark, sample_dir):
     matches = catalogue.title_variant_matching(spark, sample_dir)
     matched = mapping(matches, "event_type", "matched_title")
@@ -52,14 +73,15 @@ def test_unified_audiences_follow_the_matches(spark, sample_dir):
     assert counted == {title: len(users) for title, users in audiences.items()}
 
 
-@pytest.mark.parametrize(("few_cells", "widest_tile"), [(0, 1000), (10_000, 1000), (4, 7)])
-def test_short_and_long_lists_are_counted_alike(
-    spark, awkward_dir, monkeypatch, few_cells, widest_tile
+@pytest.mark.parametrize(("longest_list", "mask_bits"), [(4, 0), (20, 2), (1, 12)])
+def test_whole_lists_parts_and_masks_are_counted_alike(
+    spark, awkward_dir, monkeypatch, longest_list, mask_bits
 ):
-    monkeypatch.setattr(co_viewing, "FEW_CELLS", few_cells)
-    monkeypatch.setattr(co_viewing, "WIDEST_TILE", widest_tile)
-    expected = run_sql(awkward_dir, catalogue.CO_VIEWED_TITLES_SQL)
-    assert_same_result(catalogue.co_viewed_titles(spark, awkward_dir).toArrow(), expected)
+    monkeypatch.setattr(co_viewing, "LONGEST_LIST", longest_list)
+    monkeypatch.setattr(co_viewing, "MASK_BITS", mask_bits)
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        found = catalogue.co_viewed_titles(spark, awkward_dir).toArrow()
+    assert_same_result(found, run_sql(awkward_dir, catalogue.CO_VIEWED_TITLES_SQL))
 
 
 def test_the_counts_of_a_title_that_everyone_saw_add_up_over_its_shards(spark):
@@ -71,7 +93,7 @@ def test_the_counts_of_a_title_that_everyone_saw_add_up_over_its_shards(spark):
 
 
 def test_accounts_that_watched_a_whole_large_catalogue(spark):
-    size = 6000
+    size = 60_000
     events = spark.range(3 * size).select(
         (F.floor(F.col("id") / size) + 1).alias("user_id"),
         F.format_string("%05d", F.col("id") % size).alias("event_type"),

@@ -1,16 +1,18 @@
-"""Which titles share their viewers: the top of the title-by-title matrix of common users.
-
-Counts are exact and every account takes part, yet no account's titles are ever paired up as rows.
-The matrix is cut into flat, wide tiles. An account sends each tile that it touches two lists, its
-titles along either edge, and the tile's task adds them up in an array of bounded size and returns
-the best few cells of each row. So a guest account that has seen the whole catalogue is spread over
-all tiles. A title that nearly everyone has seen is spread too: its viewers are dealt into shards,
-whose counts are added up afterwards.
+"""Which titles share their viewers, counted exactly and with every account taking part.
+
+The work follows the pairs that occur, not the size of the catalogue. Each title gets the watch
+lists of its viewers, and a task counts their entries as they stream by and hands on only the
+partners that can make the top. A title that nearly everyone has seen is dealt into shards.
+
+The few busiest accounts, such as a guest who has seen the whole catalogue, would pair every title
+with every other. They become one bit each in a mask per title instead. What they add to a pair is
+then the number of bits that its masks share, and the partners that only they support are found per
+mask.
 """
 
-import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,14 +23,19 @@ from viewlytics.functions.numbers import total
 from viewlytics.operators.dedup import top_per_key
 from viewlytics.operators.numbering import assign_ids
 from viewlytics.operators.views import has_account
-from viewlytics.scratch import broadcast_if_small, checkpoint_measured, materialize, weight
+from viewlytics.scratch import (
+    broadcast_if_small,
+    checkpoint_measured,
+    lookup_side,
+    materialize,
+    weight,
+)
 from viewlytics.session import shuffle_partitions
 
-# A tile has at most this many columns, which bounds a list, and about this many cells (32 MiB).
-WIDEST_TILE = 2**16
-TILE_CELLS = 2**22
-# Accounts that touch at most this many cells of a tile are added together, others one by one.
-FEW_CELLS = 256
+# A longer watch list is cut into parts of about this many titles, or gets a bit in the masks.
+LONGEST_LIST = 256
+# At most so many accounts get one, which bounds the number of different masks.
+MASK_BITS = 12
 
 
 @dataclass(frozen=True)
@@ -81,80 +88,129 @@ def top_partners(lists: WatchLists, n: int, least_shared: int = 2) -> DataFrame:
 
     Ties go to the smaller number.
     """
-    tasks, size = shuffle_partitions(lists.seen.sparkSession), max(lists.title_count, 1)
-    column_bands = math.ceil(size / WIDEST_TILE)
-    row_bands = max(2 * tasks, math.ceil(size**2 / column_bands / TILE_CELLS))
+    least_shared = max(least_shared, 1)
+    sizes = lists.seen.groupBy("user_id").agg(F.count("*").alias("titles"))
+    long_lists, found = checkpoint_measured(
+        sizes.where(F.col("titles") > LONGEST_LIST), count=F.count("*"), size=weight(*sizes.columns)
+    )
+    busiest = [user for user, _ in long_lists.orderBy(F.desc("titles"), "user_id").take(MASK_BITS)]
 
     # A title is sharded if its viewers alone would be more than half of one task's work.
+    tasks = shuffle_partitions(lists.seen.sparkSession)
     shards = F.ceil(F.col("users") * 2 * tasks / max(lists.seen_count, 1))
     shard = F.when(shards > 1, F.pmod(F.xxhash64("user_id"), shards))
-    rows = _edge_lists(lists.seen.withColumn("shard", shard), "row", row_bands, "shard")
-    columns = _edge_lists(lists.seen, "column", column_bands)
-    tile = ["row_band", "column_band", "shard"]
+    listed = lists.seen.where(~F.col("user_id").isin(busiest)).withColumn("shard", shard)
+    if found["count"] > len(busiest):
+        sized = listed.join(broadcast_if_small(long_lists, found["size"]), "user_id", "left")
+        is_long = F.col("titles").isNotNull()
+        company = _whole_lists(sized.where(~is_long)).union(_lists_in_parts(sized.where(is_long)))
+    else:
+        company = _whole_lists(listed)
+
+    count = partial(_count_partners, n=n, least=least_shared, unseen=len(busiest))
     cells = (
-        rows.withColumn("column_band", F.explode(F.sequence(F.lit(0), F.lit(column_bands - 1))))
-        .join(columns.hint("merge"), ["user_id", "column_band"])
-        .repartition(2 * tasks, *tile)
-        .groupBy(*tile)
-        .applyInArrow(
-            _tile_counter(size, row_bands, column_bands, n, least_shared),
-            "title long, other long, users long",
+        company.repartition(tasks, "title", "shard")
+        .sortWithinPartitions("title")
+        .mapInArrow(count, "title long, other long, shared_users long")
+    )
+    if busiest:
+        bit = F.array_position(F.lit(busiest).cast("array<long>"), F.col("user_id")) - 1
+        marked = lists.seen.where(F.col("user_id").isin(busiest))
+        masks = lookup_side(marked.groupBy("title").agg(F.sum(2**bit).cast("long").alias("mask")))
+        cells = cells.union(_partners_by_mask(masks, n, least_shared))
+    pairs = cells.groupBy("title", "other").agg(F.sum("shared_users").alias("shared_users"))
+    if busiest:
+        both = F.coalesce(F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask"))), F.lit(0))
+        pairs = (
+            pairs.join(masks, "title", "left")
+            .join(masks.toDF("other", "other_mask"), "other", "left")
+            .select("title", "other", (F.col("shared_users") + both).alias("shared_users"))
         )
-        .groupBy("title", "other")
-        .agg(F.sum("users").alias("shared_users"))
-        .where(F.col("shared_users") >= least_shared)
+    enough = pairs.where(F.col("shared_users") >= least_shared)
+    return top_per_key(enough, ["title"], [F.desc("shared_users"), F.asc("other")], n, "pair_rank")
+
+
+def _entries() -> Column:
+    entry = F.struct(F.col("title").cast("int").alias("title"), "shard")
+    return F.collect_list(entry).alias("entries")
+
+
+def _whole_lists(seen: DataFrame) -> DataFrame:
+    """Each ``title`` and ``shard`` of an account, beside all its titles as ``others``."""
+    lists = seen.groupBy("user_id").agg(_entries())
+    return lists.select(F.inline("entries"), F.col("entries.title").alias("others"))
+
+
+def _lists_in_parts(seen: DataFrame) -> DataFrame:
+    """The same in several rows. Every two parts of a list meet under a key of their own."""
+    parts = F.ceil(F.col("titles") / LONGEST_LIST)
+    lists = (
+        seen.groupBy("user_id", "titles", F.pmod(F.xxhash64("title"), parts).alias("part"))
+        .agg(_entries())
+        .select("user_id", "part", "entries", F.explode(F.sequence(F.lit(0), parts - 1)))
+    )
+    own = lists.toDF("user_id", "part", "entries", "other_part")
+    other = lists.toDF("user_id", "other_part", "other_entries", "part")
+    return own.join(other.hint("merge"), ["user_id", "part", "other_part"]).select(
+        F.inline("entries"), F.col("other_entries.title").alias("others")
     )
-    return top_per_key(cells, ["title"], [F.desc("shared_users"), F.asc("other")], n, "pair_rank")
 
 
-def _edge_lists(seen: DataFrame, edge: str, bands: int, *keys: str) -> DataFrame:
-    """Each account's places along an edge: title ``t`` has ``t // bands`` in band ``t % bands``."""
-    band, place = F.col("title") % bands, F.floor(F.col("title") / bands)
-    return seen.groupBy("user_id", band.cast("int").alias(f"{edge}_band"), *keys).agg(
-        F.collect_list(place.cast("int")).alias(f"{edge}s")
+def _count_partners(
+    batches: Iterator[pa.RecordBatch], n: int, least: int, unseen: int
+) -> Iterator[pa.RecordBatch]:
+    """Count the lists of one title after the other. Only the last title's counts are held over.
+
+    A cell is one number: the title, a bit that says whether it is sharded, and the other title.
+    """
+    cells = counts = np.empty(0, np.int64)
+    for batch in batches:
+        is_sharded = batch["shard"].is_valid().to_numpy(zero_copy_only=False)
+        rows = (batch["title"].to_numpy().astype(np.int64) << 1 | is_sharded) << 31
+        others = batch["others"]
+        met = np.repeat(rows, others.value_lengths().to_numpy()) | others.flatten().to_numpy()
+        new_cells, new_counts = np.unique(met, return_counts=True)
+        cells, places = np.unique(np.concatenate([cells, new_cells]), return_inverse=True)
+        counts = np.bincount(places, np.concatenate([counts, new_counts])).astype(np.int64)
+        done = np.searchsorted(cells, rows[-1])
+        yield _contenders(cells[:done], counts[:done], n, least, unseen)
+        cells, counts = cells[done:], counts[done:]
+    yield _contenders(cells, counts, n, least, unseen)
+
+
+def _contenders(
+    cells: np.ndarray, counts: np.ndarray, n: int, least: int, unseen: int
+) -> pa.RecordBatch:
+    """The cells that can be among a title's best ``n`` once ``unseen`` more accounts are added."""
+    order = np.lexsort((-counts, cells >> 32))
+    order = order[cells[order] >> 32 != cells[order] % 2**31]
+    cells, counts = cells[order], counts[order]
+    titles, is_sharded = cells >> 32, cells >> 31 & 1 == 1
+    first, end = np.searchsorted(titles, titles), np.searchsorted(titles, titles, "right")
+    leading = np.arange(len(cells)) < first + n
+    close = (unseen > 0) & (counts + unseen >= counts[np.minimum(first + n, end) - 1])
+    kept = is_sharded | ((leading | close) & (counts + unseen >= least))
+    return pa.record_batch(
+        {"title": titles[kept], "other": cells[kept] % 2**31, "shared_users": counts[kept]}
     )
 
 
-def _tile_counter(size: int, row_bands: int, column_bands: int, n: int, least: int) -> Callable:
-    """The task for one tile. It is self-contained, so executors need not have this package."""
-    height, width = math.ceil(size / row_bands), math.ceil(size / column_bands)
-
-    def add_accounts(shared: np.ndarray, batch: pa.RecordBatch) -> None:
-        """For each account, add 1 to all cells of its ``rows`` by its ``columns``."""
-        rows, columns = (batch[edge].flatten().to_numpy() for edge in ("rows", "columns"))
-        heights, widths = (batch[edge].value_lengths().to_numpy() for edge in ("rows", "columns"))
-        tops, lefts = heights.cumsum() - heights, widths.cumsum() - widths
-        cells = heights * widths
-        for i in np.flatnonzero(cells > FEW_CELLS):
-            own_rows = rows[tops[i] : tops[i] + heights[i], None]
-            shared[own_rows, columns[lefts[i] : lefts[i] + widths[i]]] += 1
-            cells[i] = 0
-        account = np.repeat(np.arange(len(cells)), cells)
-        nth_cell = np.arange(len(account)) - (cells.cumsum() - cells)[account]
-        down, across = np.divmod(nth_cell, widths[account])
-        row, column = rows[tops[account] + down], columns[lefts[account] + across]
-        np.add.at(shared.ravel(), row * width + column, 1)
-
-    def partners(counts: np.ndarray, is_shard: bool) -> np.ndarray:
-        """The columns of a row to pass on: the best ``n``, or all while its counts are partial."""
-        if is_shard:
-            return np.flatnonzero(counts)
-        found = np.flatnonzero(counts >= max(least, 1))
-        return found[np.argsort(-counts[found], kind="stable")[:n]]
-
-    def count_tile(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row_band, column_band, shard = (part.as_py() for part in key)
-        shared = np.zeros((height, width), dtype=np.int64)
-        for batch in batches:
-            add_accounts(shared, batch)
-        titles = np.arange(height) * row_bands + row_band
-        others = np.arange(width) * column_bands + column_band
-        _, own_row, own_column = np.intersect1d(titles, others, return_indices=True)
-        shared[own_row, own_column] = 0
-        kept = [partners(counts, shard is not None) for counts in shared]
-        row, column = np.repeat(np.arange(height), list(map(len, kept))), np.concatenate(kept)
-        yield pa.record_batch(
-            {"title": titles[row], "other": others[column], "users": shared[row, column]}
-        )
+def _partners_by_mask(masks: DataFrame, n: int, least: int) -> DataFrame:
+    """Each ``title`` with the ``other`` titles that lead if only the busiest accounts count.
 
-    return count_tile
+    Of the titles with one mask, only the first few can lead. So at most ``n + 1`` titles for each
+    of the ``2 ** MASK_BITS`` masks are collected and ranked, however large the catalogue is.
+    """
+    firsts = top_per_key(masks, ["mask"], [F.asc("title")], n + 1, "nth").toArrow().sort_by("title")
+    titles, their_masks = firsts["title"].to_numpy(), firsts["mask"].to_numpy()
+    leaders = []
+    for mask in np.unique(their_masks).tolist():
+        shared = np.bitwise_count(their_masks & mask).astype(np.int8)
+        best = np.argsort(-shared, kind="stable")[: n + 1]
+        leaders.append((mask, titles[best[shared[best] >= least]].tolist()))
+    by_mask = masks.sparkSession.createDataFrame(leaders, "mask long, others array<long>")
+    return (
+        masks.join(F.broadcast(by_mask), "mask")
+        .select("title", F.explode("others").alias("other"), F.lit(0).alias("shared_users"))
+        .where(F.col("title") != F.col("other"))
+    )

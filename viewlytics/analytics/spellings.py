@@ -11,13 +11,12 @@ from viewlytics.session import shuffle_partitions
 
 # The characters of a spelling pattern that are digested together.
 PATTERN_BLOCK = 64
-# A description pasted after a title follows this separator and is longer than a subtitle.
-PADDING_SEPARATOR = " - "
+# What stands between a title and a description that was pasted after it.
+PADDING_SEPARATOR = r"\s[-–—|/(\[]|[:;,.]\s"
+# A tail longer than this is a description. So is one of half that length on a rare spelling.
 LONGEST_SUBTITLE = 60
-# A cut-off title keeps at least this share of its characters.
-LEAST_KEPT_SHARE = 0.8
-# A well-formed title counts as cut off only if the longer one is this much more common.
-CUT_OFF_RARITY = 10
+# A spelling is rare beside a title that is this much more common.
+RARITY = 10
 
 
 def _digest(text: Column) -> Column:
@@ -80,7 +79,9 @@ def _one_edit_patterns(spellings: DataFrame) -> DataFrame:
 
 
 def _folded(title: Column) -> Column:
-    return F.upper(F.regexp_replace(title, r"(?U)\s+", ""))
+    """The title in upper case and without white space, but for one space between two digits."""
+    spaced = F.regexp_replace(title, r"(?U)\s+", " ")
+    return F.upper(F.regexp_replace(spaced, r"(?U)(?<!\d) | (?!\d)", ""))
 
 
 def _is_tidy(title: Column) -> Column:
@@ -91,7 +92,7 @@ def match_title_variants(events: DataFrame) -> DataFrame:
     """Map each spelling of a title to the ``matched_title`` that it stands for.
 
     ``match_kind`` says how: ``usual`` for the spelling that is kept, ``case_or_spacing``,
-    ``padded`` with a description, or ``cut_off`` at its end. A stump that several titles could
+    ``padded`` with a description, or ``cut_off`` at any length. A stump that several titles could
     complete, such as one that lost its episode number, is ``ambiguous`` and left alone, because
     a wrong merge does more harm than none. Every step is an equi-join on distinct titles.
     """
@@ -107,7 +108,15 @@ def match_title_variants(events: DataFrame) -> DataFrame:
         spellings.groupBy("folded").agg(usual.alias("title"), F.sum("row_count").alias("rows"))
     )
     padded = checkpoint(_padded_titles(titles))
-    damaged = padded.unionByName(_cut_off_titles(titles.join(padded, "folded", "anti")))
+    cut_off = checkpoint(_cut_off_titles(titles.join(padded, "folded", "anti")))
+    # What was padded may itself have been cut off.
+    completed = cut_off.select(F.col("folded").alias("stem"), F.col("whole_title").alias("longer"))
+    damaged = (
+        padded.join(completed, "stem", "left")
+        .withColumn("whole_title", F.coalesce("longer", "whole_title"))
+        .drop("stem", "longer")
+        .unionByName(cut_off)
+    )
     matched = F.coalesce("whole_title", "title")
     kind = F.coalesce("match_kind", F.when(title == matched, "usual").otherwise("case_or_spacing"))
     return spellings.join(titles.join(damaged, "folded", "left"), "folded").select(
@@ -116,46 +125,61 @@ def match_title_variants(events: DataFrame) -> DataFrame:
 
 
 def _padded_titles(titles: DataFrame) -> DataFrame:
-    """The titles that are another title, the separator and a long tail. The longest stem wins."""
-    parts = F.split("title", PADDING_SEPARATOR)
+    """The titles that are another title, a separator and a long tail. The longest stem wins."""
+    parts = F.split("title", f"(?={PADDING_SEPARATOR})")
     stems = (
-        titles.where(F.col("title").contains(PADDING_SEPARATOR))
-        .withColumn("kept", F.explode(F.sequence(F.lit(1), F.array_size(parts) - 1)))
-        .withColumn("stem", F.array_join(F.slice(parts, 1, F.col("kept")), PADDING_SEPARATOR))
-        .where(F.length("title") - F.length("stem") > LONGEST_SUBTITLE)
-        .select("folded", "kept", _folded(F.col("stem")).alias("stem"))
+        titles.where(F.array_size(parts) > 1)
+        .withColumn("parts", parts)
+        .withColumn("kept", F.explode(F.sequence(F.lit(1), F.array_size("parts") - 1)))
+        .withColumn("stem", F.array_join(F.slice("parts", 1, F.col("kept")), ""))
+        .withColumn("tail", F.length("title") - F.length("stem"))
+        .where(2 * F.col("tail") > LONGEST_SUBTITLE)
+        .select("folded", "rows", "tail", _folded(F.col("stem")).alias("stem"))
+    )
+    found = stems.join(titles.toDF("stem", "whole_title", "whole_rows"), "stem").where(
+        (F.col("tail") > LONGEST_SUBTITLE) | (F.col("whole_rows") >= RARITY * F.col("rows"))
     )
-    wholes = titles.select(F.col("folded").alias("stem"), F.col("title").alias("whole_title"))
-    found = stems.join(wholes, "stem")
     unpadded = found.join(found.select(F.col("folded").alias("stem")), "stem", "anti")
-    best = best_per_key(unpadded, ["folded"], [F.desc("kept")])
-    return best.select("folded", "whole_title", F.lit("padded").alias("match_kind"))
+    best = best_per_key(unpadded, ["folded"], [F.asc("tail")])
+    return best.select("folded", "stem", "whole_title", F.lit("padded").alias("match_kind"))
 
 
 def _cut_off_titles(titles: DataFrame) -> DataFrame:
-    """The titles that begin a longer one and look damaged, or are rare and stop inside a word."""
-    title, folded, kept = F.col("title"), F.col("folded"), F.col("kept")
+    """The titles that begin a longer one, where there is reason to think that they lost their end.
+
+    An ellipsis says so. A title that was squeezed into one upper-case word must be less common than
+    its completion, and rare beside it unless it occurs only once. A well-formed title must be rare
+    beside a completion that only finishes its last word. A completion is clear if all others,
+    which are mostly its own longer stumps, are together rare beside it.
+    """
+    title, folded, kept, rows = map(F.col, ("title", "folded", "kept", "rows"))
     ellipsis = r"(?:…|\.\.\.)\z"
-    looks_damaged = ((title == folded) & (title != F.lower(title))) | title.rlike(ellipsis)
-    shortest = F.ceil(F.length(folded) * LEAST_KEPT_SHARE).cast("int")
+    is_squeezed = (title == folded) & (title != F.lower(title))
     last_word = F.length(F.regexp_extract(F.reverse(title), r"\A\p{Ll}*", 0))
-    stops_mid_word = F.length(folded) - kept <= last_word
     completions = (
-        titles.where(~looks_damaged)
-        .withColumn("kept", F.explode(F.sequence(shortest, F.length(folded))))
-        .where(kept < F.length(folded))
+        titles.where(~is_squeezed & ~title.rlike(ellipsis) & (F.length(folded) > 1))
+        .withColumn("last_word_from", F.length(folded) - last_word)
+        .withColumn("kept", F.explode(F.sequence(F.lit(1), F.length(folded) - 1)))
         .groupBy(_digest(F.left(folded, kept)).alias("stump"))
         .agg(
-            F.count("*").alias("choices"),
-            F.max(title).alias("whole_title"),
-            F.max(F.when(stops_mid_word, F.col("rows"))).alias("mid_word_rows"),
+            F.sum(rows).alias("all_rows"),
+            F.max_by(F.xxhash64(folded), rows).alias("whole"),
+            F.max(rows).alias("whole_rows"),
+            F.max(F.when(kept >= F.col("last_word_from"), rows)).alias("mid_word_rows"),
         )
     )
-    is_clear = F.col("choices") == 1
+    is_cut_off = (
+        title.rlike(ellipsis)
+        | (is_squeezed & (F.col("whole_rows") > F.greatest(rows, RARITY * (rows - 1))))
+        | (F.col("mid_word_rows") >= RARITY * rows)
+    )
+    is_clear = F.col("whole_rows") >= RARITY * (F.col("all_rows") - F.col("whole_rows"))
+    wholes = titles.select(F.xxhash64(folded).alias("whole"), title.alias("whole_title"))
     return (
         titles.withColumn("stump", _digest(F.regexp_replace(folded, ellipsis, "")))
         .join(completions, "stump")
-        .where(looks_damaged | (F.col("mid_word_rows") >= CUT_OFF_RARITY * F.col("rows")))
+        .where(is_cut_off)
+        .join(wholes, "whole")
         .select(
             folded,
             F.when(is_clear, F.col("whole_title")).alias("whole_title"),

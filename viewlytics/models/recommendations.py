@@ -1,76 +1,113 @@
-"""Recommending titles from what the same viewers watched."""
+"""Recommending what accounts of the same taste watch most.
 
+Accounts are clustered by spherical k-means over their watch lists, and each cluster ranks the whole
+catalogue. The model has one number per title and taste, so it grows in proportion to the catalogue,
+and no title is ever paired with another.
+"""
+
+import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewlytics.analytics.co_viewing import WatchLists, top_partners, watch_lists
+from viewlytics.analytics.co_viewing import WatchLists, watch_lists
 from viewlytics.functions.times import day_of
 from viewlytics.operators.dedup import top_per_key
+from viewlytics.operators.numbering import assign_ids
 from viewlytics.operators.skew import apply_per_key
 from viewlytics.operators.views import account_views
-from viewlytics.scratch import lookup_side
+from viewlytics.scratch import checkpoint, lookup_side
 
-# The size of the model: how many related titles each title votes for.
-NEIGHBOURS = 20
-# Added to a title's audience, so that the votes of a barely watched title count for little.
-SHRINKAGE = 10
-# Votes are whole numbers, so that their sum does not depend on the order of the rows.
-FULL_VOTE = 1_000_000
+# Added to a title's audience, so that a barely watched title does not decide an account's taste.
+SHRINKAGE = 5
+# Affinities are whole numbers, so that their sum does not depend on the order of the rows.
+FULL_AFFINITY = 10**9
 
 
-def recommend_titles(events: DataFrame, cutoff: date, picks: int = 10) -> DataFrame:
+def recommend_titles(
+    events: DataFrame, cutoff: date, picks: int = 10, tastes: int = 16, rounds: int = 3
+) -> DataFrame:
     """For every account with views before ``cutoff``, its best ``picks`` among the unseen titles.
 
-    Each watched title votes for its neighbours with the share of its viewers who saw them too.
-    Titles with equal votes, or none, go by popularity, so every list is full unless the account
-    has seen nearly everything. Returns ``user_id``, ``pick_rank`` from 1, and ``event_type``.
+    Accounts are sorted into ``tastes`` clusters in so many ``rounds``. Titles go by their viewers
+    in the account's cluster, and then by popularity, so every list is full unless the account has
+    seen nearly everything. Returns ``user_id``, ``pick_rank`` from 1, and ``event_type``.
     """
     earlier = account_views(events).where(day_of("event_time") < cutoff)
     # A title's number is its rank by popularity.
     lists = watch_lists(earlier, [F.desc("users"), F.asc("event_type")])
-    ballots = lookup_side(_ballots(lists))
-
-    def best_picks(seen: DataFrame, is_busy: bool) -> DataFrame:
-        candidates = F.arrays_zip(F.concat("picks", "popular").alias("pick"), "votes")
-        unseen = (
-            seen.withColumn("popular", _popular_titles(picks, is_busy))
-            .join(ballots, "title")
-            .select("user_id", F.inline(candidates))
-            .groupBy("user_id", F.col("pick").alias("title"))
-            .agg(F.sum("votes").alias("score"), F.count_if(F.col("votes") < 0).alias("vetoes"))
-            .where(F.col("vetoes") == 0)
+    seen = lists.seen.select("user_id", "title", "users")
+
+    # Each of the most popular titles founds a taste.
+    rarest_hit = F.max(F.when(F.col("title") < tastes, F.col("title")))
+    first_guess = F.coalesce(rarest_hit, F.pmod(F.xxhash64("user_id"), F.lit(tastes)))
+    members = seen.groupBy("user_id").agg(first_guess.alias("taste"))
+    for _ in range(rounds):
+        members = _nearest_tastes(seen, _audiences(seen, members), tastes)
+    members = checkpoint(members)
+    rankings = lookup_side(_rankings(lists, _audiences(seen, members), tastes))
+
+    def best_places(taken: DataFrame, is_busy: bool) -> DataFrame:
+        free = (
+            taken.withColumn("candidates", _leading_places(picks, is_busy))
+            .select("user_id", "taste", F.posexplode(F.array_prepend("candidates", F.col("place"))))
+            .groupBy("user_id", "taste", F.col("col").alias("place"))
+            .agg(F.min("pos").alias("pos"))
+            .where(F.col("pos") > 0)
         )
-        order = [F.desc_nulls_last("score"), F.asc("title")]
-        return top_per_key(unseen, ["user_id"], order, picks, "pick_rank")
+        return top_per_key(free, ["user_id"], [F.asc("place")], picks, "pick_rank")
+
+    taken = seen.join(members, "user_id").join(rankings, ["taste", "title"])
+    best = apply_per_key(taken.select("user_id", "taste", "place"), ["user_id"], best_places)
+    # The join also removes places past the last title, which can only trail a list.
+    return best.join(rankings, ["taste", "place"]).select("user_id", "pick_rank", "event_type")
 
-    # The join also removes numbers past the last title, which can only trail a list.
-    best = apply_per_key(lists.seen, ["user_id"], best_picks).join(lists.titles, "title")
-    return best.select("user_id", "pick_rank", "event_type")
 
+def _audiences(seen: DataFrame, members: DataFrame) -> DataFrame:
+    """The ``viewers`` that each ``title`` has in each ``taste``, beside all its ``users``."""
+    by_taste = seen.join(members, "user_id").groupBy("title", "users", "taste")
+    return checkpoint(by_taste.agg(F.count("*").alias("viewers")))
 
-def _ballots(lists: WatchLists) -> DataFrame:
-    """Per ``title``, the ``picks`` that it gives ``votes`` to. It vetoes itself with -1 votes."""
-    share = F.col("shared_users") / (F.col("users") + SHRINKAGE)
-    neighbours = top_partners(lists, NEIGHBOURS).join(lists.titles, "title")
+
+def _nearest_tastes(seen: DataFrame, audiences: DataFrame, tastes: int) -> DataFrame:
+    """Each ``user_id`` with the ``taste`` whose viewing has the greatest cosine with its own."""
+    # The square of a title's weight: one that everybody watches says little about taste.
+    telling = 1 / F.sqrt(F.col("users") + SHRINKAGE)
+    squares = dict(audiences.groupBy("taste").agg(F.sum(F.col("viewers") ** 2 * telling)).collect())
+    lengths = F.lit([math.sqrt(squares.get(taste, 1)) for taste in range(tastes)])
+    cosine = F.col("viewers") * telling / lengths[F.col("taste").cast("int")]
+    affinity = F.round(FULL_AFFINITY * cosine).cast("long")
+    own = [F.max(F.when(F.col("taste") == taste, affinity).otherwise(0)) for taste in range(tastes)]
+    affinities = audiences.groupBy("title").agg(F.array(*own).alias("affinities"))
+    sums = F.array(*[F.sum(F.col("affinities")[taste]) for taste in range(tastes)])
     return (
-        neighbours.select("title", "other", F.ceil(share * FULL_VOTE))
-        .union(lists.titles.select("title", "title", F.lit(-1)))
-        .toDF("title", "picks", "votes")
-        .groupBy("title")
-        .agg(F.collect_list(F.struct("picks", "votes")).alias("ballot"))
-        .select("title", "ballot.picks", "ballot.votes")
+        seen.join(lookup_side(affinities), "title")
+        .groupBy("user_id")
+        .agg(sums.alias("sums"))
+        .select("user_id", (F.array_position("sums", F.array_max("sums")) - 1).alias("taste"))
+    )
+
+
+def _rankings(lists: WatchLists, audiences: DataFrame, tastes: int) -> DataFrame:
+    """The ``place`` from 0 of every ``title``, named ``event_type``, in every ``taste``."""
+    in_order = (
+        lists.titles.withColumn("taste", F.explode(F.sequence(F.lit(0), F.lit(tastes - 1))))
+        .join(audiences, ["title", "taste"], "left")
+        .orderBy("taste", F.desc_nulls_last("viewers"), "title")
+        .select("taste", "title", "event_type")
     )
+    numbered = assign_ids(in_order, "place", first=0)
+    return numbered.withColumn("place", F.col("place") % max(lists.title_count, 1))
 
 
-def _popular_titles(picks: int, is_busy: bool) -> Column:
-    """Titles that, over all rows of an account, include its ``picks`` most popular unseen ones."""
-    top, title = F.sequence(F.lit(0), F.lit(picks - 1)), F.col("title")
+def _leading_places(picks: int, is_busy: bool) -> Column:
+    """Places that, over all rows of an account, include the first ``picks`` that it has not seen."""
+    top, place = F.sequence(F.lit(0), F.lit(picks - 1)).cast("array<long>"), F.col("place")
     if is_busy:
         # Each of them is at the very top, or at most ``picks`` places behind a seen title.
-        return F.concat(top, F.sequence(title + 1, title + picks))
+        return F.concat(top, F.sequence(place + 1, place + picks))
     # Each seen title pushes the last of them back by one place at most.
-    nth = F.row_number().over(Window.partitionBy("user_id").orderBy(title))
+    nth = F.row_number().over(Window.partitionBy("user_id").orderBy(place))
     one_more = F.array(picks - 1 + nth)
     return F.when(nth == 1, F.concat(top, one_more)).otherwise(one_more)
