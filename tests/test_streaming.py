@@ -1,7 +1,6 @@
 """Streaming jobs give the same tables however their input is cut, and wherever they stop."""
 
 from collections import Counter
-from dataclasses import replace
 from datetime import datetime, timedelta
 from functools import partial
 from pathlib import Path
@@ -50,7 +49,7 @@ def test_the_watermark_costs_no_row_over_many_batches(
     stream = replay_feed(tables.view_feed(spark, awkward_dir), job, target, deliveries=9)
     assert_same_result(stream.store.read(table).toArrow(), run_sql(awkward_dir, statement))
     untimely = run_sql(awkward_dir, f"FROM view_feed WHERE ({sql.ON_TIME}) IS NOT TRUE")
-    assert_same_result(stream.appended(ingest.SET_ASIDE).drop("reason").toArrow(), untimely)
+    assert_same_result(stream.store.read(ingest.SET_ASIDE).drop("reason").toArrow(), untimely)
 
 
 def test_a_view_is_remembered_just_as_long_as_a_repeat_can_be_on_time(stream):
@@ -64,24 +63,44 @@ def test_a_view_is_remembered_just_as_long_as_a_repeat_can_be_on_time(stream):
 
     stored = rows(stream.store.read("views"), "event_time", "play_time_ms")
     assert stored == Counter([(NOON, 1000), (NOON, 5), (day_later, 1000), (after(days=5), 1000)])
-    assert rows(stream.appended(ingest.SET_ASIDE), "event_time", "reason") == {(NOON, "late"): 1}
+    assert rows(stream.store.read(ingest.SET_ASIDE), "event_time", "reason") == {(NOON, "late"): 1}
     assert views.lastProgress.stateOperators[0].numRowsTotal == 1
 
 
-def test_files_far_out_of_order_are_not_dropped_silently(stream):
-    send = partial(deliver, stream, ingest.drop_repeats)
-    send({"event_time": after(days=5)})
-    send({"event_time": after(days=6)})
-    with pytest.raises(RuntimeError, match="in order of received_at"):
-        send({"event_time": NOON})
+@pytest.mark.parametrize(
+    ("job", "table", "time"),
+    [
+        (ingest.drop_repeats, "views", "event_time"),
+        (reports.report_hourly_audience, "hourly_audience", "hour_start"),
+        (tracking.track_sessions, "sessions", "session_start"),
+    ],
+    ids=["repeats", "hours", "sessions"],
+)
+def test_every_row_of_files_far_out_of_order_is_accounted_for(stream, caplog, job, table, time):
+    for days in (9, 10, 0, 11):
+        deliver(stream, job, {"event_time": after(days=days)})
+    assert rows(stream.store.read(table), time) == {(after(days=n),): 1 for n in (9, 10, 11)}
+    set_aside = rows(stream.store.read(ingest.SET_ASIDE), "event_time", "reason")
+    assert set_aside == {(NOON, "out_of_order"): 1}
+    assert "set aside 1 rows" in caplog.text
+
+
+def test_a_row_that_spark_would_still_take_is_not_both_stored_and_set_aside(stream):
+    deliver(stream, ingest.drop_repeats, {"event_time": after(hours=25)})
+    deliver(stream, ingest.drop_repeats, *[{"event_time": after(minutes=m)} for m in (59, 60)])
+    stored = rows(stream.store.read("views"), "event_time")
+    assert stored == {(after(hours=25),): 1, (after(hours=1),): 1}
+    assert rows(stream.store.read(ingest.SET_ASIDE), "event_time") == {(after(minutes=59),): 1}
+
+
+def test_a_batch_cuts_its_files_into_fixed_splits(spark, stream):
+    found = []
 
+    def note_setting(_commit, batch):
+        found.append(batch.sparkSession.conf.get("spark.sql.files.minPartitionNum"))
 
-def test_a_job_that_would_run_forever_also_stops_when_it_misses_rows(stream):
-    for days in (5, 6):
-        deliver(stream, ingest.drop_repeats, {"event_time": after(days=days)})
-    with pytest.raises(RuntimeError, match="in order of received_at"):
-        deliver(replace(stream, interval="1 hour"), ingest.drop_repeats, {"event_time": NOON})
-    assert not stream.spark.streams.active
+    deliver(stream, lambda job: [job.apply_batches("probe", job.feed(), note_setting)], {})
+    assert found == [str(spark.sparkContext.defaultParallelism)]
 
 
 def test_a_delayed_row_bridges_sessions_and_moves_their_start(stream):

@@ -31,6 +31,11 @@ class Folder:
         self._files.deleteOnExit(self._resolve(name))
         return f"{self.path}/{name}"
 
+    def remove(self) -> None:
+        """Delete the folder with all that it holds."""
+        if not self._files.delete(self._resolve(), True) and self.exists():
+            raise OSError(f"{self.path} could not be removed")
+
     def names(self, name: str = "") -> list[str]:
         """The sorted entries of a subfolder; none if it does not exist."""
         if not self.exists(name):
@@ -54,13 +59,18 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
-        """Create a file that appears whole or not at all. An existing file is never replaced."""
-        draft = self._resolve(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+    def write_text(self, name: str, text: str) -> None:
+        """Write a small file in place. A reader may meet it half written."""
+        stream = self._files.create(self._resolve(name), True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Create a file that appears whole or not at all. An existing file is never replaced."""
+        draft_name = f"{name}.{uuid.uuid4().hex}.draft"
+        self.write_text(draft_name, text)
+        draft = self._resolve(draft_name)
         if self.exists(name) or not self._files.rename(draft, self._resolve(name)):
             raise FileExistsError(f"{self.path}/{name} was written by someone else")

@@ -17,9 +17,11 @@ import json
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from itertools import count
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,8 +35,13 @@ from viewlytics.operators.summaries import SUMMARY_TABLES, users_by
 from viewlytics.session import no_rows
 
 _MANIFESTS = "_manifests"
+# The number of a recent manifest, which spares readers a listing of all of them.
+_HINT = f"{_MANIFESTS}/newest"
 _MARKS = StructType().add("_removed", "boolean").add("_version", "long")
 MOST_CHANGE_FOLDERS = 16
+# So many appended folders are folded into one, and so many of those again, until they are large.
+FOLDERS_PER_FOLD = 8
+LARGE_FOLDER_BYTES = 8 * 2**30
 
 
 class Snapshot:
@@ -125,10 +132,23 @@ class Commit(Snapshot):
             self._tables.pop(name, None)
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
-        """Add rows to a table, and return them as stored."""
+        """Add rows to a table, and return them as stored.
+
+        Small folders are folded together in tiers. So their number, and the times that a row is
+        rewritten, grow only with the logarithm of the number of appends.
+        """
         table = self._tables.setdefault(name, _new_table(df, rows=[]))
-        table["rows"].append(self._write(name, _in_columns_of(table, df)))
-        return self._scan(table, table["rows"][-1:]).drop(*_MARKS.names)
+        added = folder = self._write(name, _in_columns_of(table, df))
+        for tier in count():
+            table["rows"].append(folder)
+            small = table.setdefault("tiers", {}).setdefault(str(tier), [])
+            if self._size([folder]) < LARGE_FOLDER_BYTES:
+                small.append(folder)
+            if len(small) < FOLDERS_PER_FOLD:
+                return self._scan(table, [added]).drop(*_MARKS.names)
+            folder = self._write(name, self._scan(table, small).drop(*_MARKS.names).hint("rebalance"))
+            table["rows"] = [kept for kept in table["rows"] if kept not in small]
+            small.clear()
 
     def upsert(
         self, name: str, df: DataFrame, keys: Sequence[str], removed: Column | None = None
@@ -157,6 +177,8 @@ class Commit(Snapshot):
         """Make the writes visible. Fails if another commit was published in the meantime."""
         manifest = json.dumps({"tables": self._tables, "notes": self.notes}, indent=1)
         self._folder.publish_text(_manifest_name(self.version + 1), manifest)
+        with suppress(Py4JJavaError):
+            self._folder.write_text(_HINT, str(self.version + 1))
 
     def _size(self, folders: Sequence[str]) -> int:
         return sum(map(self._folder.size, folders))
@@ -174,6 +196,13 @@ class TableStore:
         self._spark, self._folder = spark, Folder(spark, root)
 
     def _version(self) -> int:
+        """The newest manifest's number. The hint may be absent, half written or behind."""
+        with suppress(Py4JJavaError, ValueError):
+            version = int(self._folder.read_text(_HINT))
+            if self._folder.exists(_manifest_name(version)):
+                while self._folder.exists(_manifest_name(version + 1)):
+                    version += 1
+                return version
         latest = self._folder.last_name(f"{_MANIFESTS}/*.json")
         return int(latest.removesuffix(".json")) if latest else 0
 

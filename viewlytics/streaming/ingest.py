@@ -1,5 +1,8 @@
 """Jobs that append what arrives: damaged CSV files, and the feed without its repeats."""
 
+import logging
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,15 +10,19 @@ from pyspark.sql.streaming import StreamingQuery
 from viewlytics.functions.times import epoch, hour_start, seconds, to_instant
 from viewlytics.operators.cleaning import coerce_integer, parse_timestamp_or_default
 from viewlytics.plans.loads import FACT, QUARANTINE
-from viewlytics.schema import FEED_VIEW_COLUMNS, NUMBER_COLUMNS
-from viewlytics.scratch import checkpoint
+from viewlytics.schema import FEED, FEED_VIEW_COLUMNS, NUMBER_COLUMNS
+from viewlytics.scratch import checkpoint, observed
 from viewlytics.sinks.store import Commit
 from viewlytics.sources.exports import number_lines, scan_lines
 from viewlytics.sources.records import escaped_records, faulty, usable
 from viewlytics.streaming.runtime import Stream
 
+log = logging.getLogger(__name__)
+
 SET_ASIDE = "set_aside"
 ON_TIME_HOURS = 24
+# How far behind the newest hour the state of an hour is dropped.
+REMEMBERED_HOURS = ON_TIME_HOURS + 1
 
 
 def is_early() -> Column:
@@ -32,21 +39,56 @@ def _is_on_time() -> Column:
     return F.coalesce(~is_early() & ~is_late(), F.lit(False))
 
 
-def on_time_views(stream: Stream) -> DataFrame:
-    """The feed's on-time rows, with a watermark on their clock ``hour``.
+def apply_first_sightings(
+    stream: Stream,
+    name: str,
+    sighted: Callable[[DataFrame], DataFrame],
+    apply: Callable[[Commit, DataFrame], None],
+) -> StreamingQuery:
+    """Hand ``apply`` each distinct row, once, that ``sighted`` makes of the feed's on-time views.
+
+    ``sighted`` must keep their column ``hour``. Lateness is judged by each row's own two times, so
+    the cut into batches cannot change a result, and the watermark only frees state. With files
+    landing in order of ``received_at``, no on-time row can be behind it.
 
-    Lateness is judged by each row's own two times, never by the watermark, so the cut into
-    batches cannot change a result. The watermark only frees state. It trails the newest hour far
-    enough that, with files landing in order of ``received_at``, no on-time row can be behind it.
+    All other rows go to the table ``set_aside`` in the same commit, with a ``reason``: ``early``,
+    ``late``, ``no_time``, or ``out_of_order`` if their file landed after their hour was forgotten.
     """
     # A watermark starts at 1970-01-01, so earlier hours are moved up to stay ahead of it.
-    hour = F.greatest(hour_start("event_time"), epoch() + seconds(3600))
-    return (
-        stream.feed()
-        .where(_is_on_time())
-        .select(*FEED_VIEW_COLUMNS, to_instant(hour).alias("hour"))
-        .withWatermark("hour", f"{ON_TIME_HOURS + 1} hours")
-    )
+    hour = to_instant(F.greatest(hour_start("event_time"), epoch() + seconds(3600)))
+    feed = stream.feed().withColumn("hour", hour)
+    views = feed.where(_is_on_time()).drop("received_at")
+    new = first_sightings(sighted(views.withWatermark("hour", f"{REMEMBERED_HOURS} hours")))
+    # Spark drops rows behind the watermark, so every arrival also passes by the state.
+    second = F.unix_seconds("hour")
+    sightings = new.select(second.alias("second"), F.struct(*new.drop("hour").columns).alias("new"))
+    arrivals = feed.select(*FEED.names, F.when(_is_on_time(), second).alias("second"))
+    note = f"newest_hour.{name}"
+
+    def sort_out(commit: Commit, batch: DataFrame) -> None:
+        # This is never behind Spark's watermark, which follows some of the same hours.
+        horizon = commit.notes.get(note, 0) - REMEMBERED_HOURS * 3600
+        remembered = F.coalesce(F.col("second") > horizon, F.lit(False))
+        is_new = F.col("new").isNotNull()
+        watched, found = observed(
+            batch,
+            newest=F.max("second"),
+            out_of_order=F.count_if(~is_new & (F.col("second") <= horizon)),
+        )
+        rows = checkpoint(watched.where(is_new == remembered))
+        apply(commit, rows.where(is_new).select("new.*"))
+        commit.append(SET_ASIDE, rows.where(~is_new).select(*FEED.names, _reason().alias("reason")))
+        commit.notes[note] = max(commit.notes.get(note, 0), found.get["newest"] or 0)
+        if found.get["out_of_order"]:
+            log.warning("set aside %(out_of_order)d rows whose files came out of order", found.get)
+
+    both = sightings.unionByName(arrivals, allowMissingColumns=True)
+    return stream.apply_batches(name, both, sort_out)
+
+
+def _reason() -> Column:
+    untimely = F.when(is_early(), "early").when(is_late(), "late")
+    return untimely.when(_is_on_time(), "out_of_order").otherwise("no_time")
 
 
 def first_sightings(rows: DataFrame) -> DataFrame:
@@ -65,22 +107,17 @@ def first_sightings(rows: DataFrame) -> DataFrame:
     )
 
 
-def set_aside_untimely(stream: Stream) -> StreamingQuery:
-    """Append the rows that :func:`on_time_views` leaves out to the folder ``set_aside``."""
-    reason = F.when(is_early(), "early").when(is_late(), "late").otherwise("no_time")
-    untimely = stream.feed().where(~_is_on_time())
-    return stream.append_to(SET_ASIDE, untimely.withColumn("reason", reason))
-
-
 def drop_repeats(stream: Stream) -> list[StreamingQuery]:
     """Append each distinct on-time view once to the table ``views``.
 
     Rows are repeats if they differ only in ``received_at``. A view is forgotten as soon as a repeat
     of it could no longer be on time, so the other rows cannot be checked and go to ``set_aside``.
     """
-    new_views = first_sightings(on_time_views(stream)).drop("hour")
-    appends = stream.apply_batches(FACT, new_views, lambda commit, df: commit.append(FACT, df))
-    return [appends, set_aside_untimely(stream)]
+
+    def append(commit: Commit, views: DataFrame) -> None:
+        commit.append(FACT, views)
+
+    return [apply_first_sightings(stream, FACT, lambda views: views, append)]
 
 
 def ingest_damaged_files(stream: Stream) -> list[StreamingQuery]:

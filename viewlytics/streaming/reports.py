@@ -10,13 +10,7 @@ from viewlytics.operators.views import fill_views
 from viewlytics.plans.incremental import USERS_BY_PROVINCE, apply_to_province_summary
 from viewlytics.schema import FEED_VIEW_COLUMNS, MAX_USER_ID
 from viewlytics.sinks.store import Commit
-from viewlytics.streaming.ingest import (
-    first_sightings,
-    is_early,
-    is_late,
-    on_time_views,
-    set_aside_untimely,
-)
+from viewlytics.streaming.ingest import apply_first_sightings, is_early, is_late
 from viewlytics.streaming.runtime import Stream
 
 HOURLY_AUDIENCE = "hourly_audience"
@@ -38,12 +32,15 @@ def report_hourly_audience(stream: Stream) -> list[StreamingQuery]:
     ``set_aside``. A user is counted when first seen in an hour and type. That takes one small state
     row per user instead of one growing set per hour, so a crowded hour is spread over all tasks.
     """
-    views = fill_views(on_time_views(stream).withColumn("view", F.struct(*FEED_VIEW_COLUMNS)))
-    # Every row is sighted twice: as the view that was delivered, and without it as just its user.
+    return [apply_first_sightings(stream, HOURLY_AUDIENCE, _views_and_users, _add_to_hours)]
+
+
+def _views_and_users(views: DataFrame) -> DataFrame:
+    """Every row twice: as the view that was delivered, and without it as just its user."""
+    filled = fill_views(views.withColumn("view", F.struct(*FEED_VIEW_COLUMNS)))
     view_or_user = F.explode(F.array("view", F.lit(None))).alias("view")
     group = [hour_start("event_time").alias("hour_start"), "content_type"]
-    new = first_sightings(views.select("hour", *group, "user_id", view_or_user))
-    return [stream.apply_batches(HOURLY_AUDIENCE, new, _add_to_hours), set_aside_untimely(stream)]
+    return filled.select("hour", *group, "user_id", view_or_user)
 
 
 def _add_to_hours(commit: Commit, sightings: DataFrame) -> None:

@@ -4,16 +4,16 @@ A job keeps its checkpoints under ``<target>/_checkpoints``, so starting it agai
 target resumes it, without losing or repeating a row.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
-from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from viewlytics.schema import FEED
 from viewlytics.session import temporary_settings, unset_settings
 from viewlytics.sinks.store import Commit, TableStore
+from viewlytics.sources.exports import fixed_split_settings
 
 _STREAM_DEFAULTS = {
     # State grows with the audience, so it lives on disk and not on the heap.
@@ -56,15 +56,6 @@ class Stream:
         """The Parquet files of the live feed, as they land."""
         return self.reader().schema(FEED).parquet(self.source)
 
-    def append_to(self, name: str, rows: DataFrame) -> StreamingQuery:
-        """Append rows, exactly once, to the Parquet folder ``<target>/<name>``."""
-        writer = rows.writeStream.format("parquet").option("path", f"{self.target}/{name}")
-        return self._start(name, writer)
-
-    def appended(self, name: str) -> DataFrame:
-        """The rows that :meth:`append_to` has stored so far."""
-        return self.spark.read.parquet(f"{self.target}/{name}")
-
     def apply_batches(
         self, name: str, rows: DataFrame, apply: Callable[[Commit, DataFrame], None]
     ) -> StreamingQuery:
@@ -92,7 +83,7 @@ class Stream:
         return self.apply_batches(name, rows, lambda commit, df: commit.upsert(name, df, keys))
 
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
-        settings = unset_settings(self.spark, _STREAM_DEFAULTS)
+        settings = unset_settings(self.spark, _STREAM_DEFAULTS | fixed_split_settings(self.spark))
         if self.state_partitions is not None:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
@@ -102,23 +93,10 @@ class Stream:
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait for a job's queries to end. If one fails or loses rows, stop them all and raise."""
+    """Wait for a job's queries to end. If one fails, stop them all and raise its error."""
     try:
         while not all([query.awaitTermination(1) for query in queries]):
-            _raise_if_rows_were_missed(query.lastProgress for query in queries)
+            pass
     finally:
         for query in queries:
             query.stop()
-    _raise_if_rows_were_missed(batch for query in queries for batch in query.recentProgress)
-
-
-def _raise_if_rows_were_missed(batches: Iterable[StreamingQueryProgress | None]) -> None:
-    """Spark silently drops rows that are behind the watermark, and only counts them."""
-    missed = sum(
-        operator.numRowsDroppedByWatermark
-        for batch in batches
-        if batch is not None
-        for operator in batch.stateOperators
-    )
-    if missed:
-        raise RuntimeError(f"{missed} rows were missed: files must land in order of received_at")

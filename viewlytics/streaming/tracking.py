@@ -13,7 +13,7 @@ from viewlytics.plans.incremental import LATEST_VIEWS, winning_changes
 from viewlytics.schema import DEVICE_KEY, SESSION_GAP_SECONDS, VIEW_KEY
 from viewlytics.scratch import broadcast_if_small, checkpoint, checkpoint_measured, weight
 from viewlytics.sinks.store import Commit
-from viewlytics.streaming.ingest import first_sightings, on_time_views, set_aside_untimely
+from viewlytics.streaming.ingest import apply_first_sightings
 from viewlytics.streaming.runtime import Stream
 
 SESSIONS = "sessions"
@@ -44,12 +44,12 @@ def track_sessions(stream: Stream) -> list[StreamingQuery]:
     row can move a session's start or bridge two sessions; the rows that it outdates are removed
     from the table.
     """
-    starts = first_sightings(
-        on_time_views(stream)
-        .where(has_account() & F.col("session_id").isNotNull())
-        .select(*DEVICE_KEY, "event_time", "hour")
-    )
-    return [stream.apply_batches(SESSIONS, starts, _extend_sessions), set_aside_untimely(stream)]
+
+    def starts(views: DataFrame) -> DataFrame:
+        on_devices = views.where(has_account() & F.col("session_id").isNotNull())
+        return on_devices.select(*DEVICE_KEY, "event_time", "hour")
+
+    return [apply_first_sightings(stream, SESSIONS, starts, _extend_sessions)]
 
 
 def _extend_sessions(commit: Commit, new_starts: DataFrame) -> None:
