@@ -9,6 +9,8 @@ from viewlytics.functions.text import named
 from viewlytics.functions.times import epoch
 from viewlytics.operators.skew import apply_per_key, repeat_rows
 from viewlytics.operators.timeline import accumulate
+from viewlytics.scratch import checkpoint
+from viewlytics.session import shuffle_partitions
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
@@ -98,7 +100,8 @@ def rank_events(df: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """Keep every row, and number each key's rows from the newest as ``row_num``.
 
     Null times come first; ties are numbered by the other columns, descending. A busy key is ranked
-    as distinct rows with a count, and its copies are written out again afterwards.
+    as distinct rows with a count, in even ranges of that whole order, and its copies are written
+    out again afterwards.
     """
     order = [time, *_ties(df, keys, time)]
 
@@ -106,10 +109,12 @@ def rank_events(df: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
         if not split:
             in_key = Window.partitionBy(*keys).orderBy(*map(F.desc_nulls_first, order))
             return rows.withColumn("row_num", F.row_number().over(in_key).cast("long"))
-        distinct, copies = count_copies(rows), F.col("copies")
-        ends = accumulate(
-            distinct, keys, order, "_end", F.sum, copies, split=True, newest_first=True
-        )
+        ranges = shuffle_partitions(rows.sparkSession)
+        ranged = count_copies(rows).repartitionByRange(ranges, *keys, *map(F.asc_nulls_last, order))
+        # The ranges come from a sample, so they are fixed before anything reads them twice.
+        distinct = checkpoint(ranged.withColumn("_range", F.spark_partition_id()))
+        in_ranges = {"split": True, "newest_first": True, "chunk": F.col("_range")}
+        ends = accumulate(distinct, keys, order, "_end", F.sum, F.col("copies"), **in_ranges)
         row_num = (F.col("_end") - F.col("_copy")).alias("row_num")
         return repeat_rows(ends, "copies", "_copy").select(*df.columns, row_num)
 
