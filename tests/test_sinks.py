@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
-from tests.helpers import frame, mapping, plan_of, rows
-from viewlytics.plans.publishing import load_into_database
+from tests.helpers import HEADER, frame, mapping, plan_of, rows, write_files
+from viewlytics.filesystem import Folder
+from viewlytics.plans.publishing import load_fact_into_database, load_into_database
 from viewlytics.scratch import lookup_side
 from viewlytics.session import temporary_settings
 from viewlytics.sinks import store
@@ -91,6 +92,30 @@ def test_looking_up_a_few_keys_shuffles_only_their_rows(spark, target):
     assert "Join" not in after_shuffle and "BroadcastHashJoin" in before_shuffle
 
 
+def test_many_appends_leave_few_folders_and_the_same_rows(spark, target):
+    for number in range(200):
+        with TableStore(spark, target).commit() as commit:
+            added = commit.append("t", spark.range(number, number + 1, numPartitions=1))
+    assert list(rows(added)) == [(199,)]
+    assert len(TableStore(spark, target).snapshot().folders()) == 4
+    assert rows(table_scan(spark, target, "t")) == {(number,): 1 for number in range(200)}
+
+
+def test_the_newest_manifest_is_found_without_a_listing_even_if_the_hint_is_off(
+    spark, target, monkeypatch
+):
+    tables, folder = TableStore(spark, target), Folder(spark, target)
+    for _ in range(5):
+        with tables.commit():
+            pass
+    for useless in ("", "9"):
+        folder.write_text("_manifests/newest", useless)
+        assert tables.snapshot().version == 5
+    monkeypatch.delattr(Folder, "last_name")
+    folder.write_text("_manifests/newest", "2")
+    assert tables.snapshot().version == 5
+
+
 def test_a_staged_view_lasts_only_for_its_session(spark):
     statement = "SELECT sum(n) FROM staged_numbers WHERE n > :least"
     result = run_on_staged(frame(spark, n=[1, 2, 3]), "staged_numbers", statement, {"least": 1})
@@ -117,6 +142,20 @@ def test_a_database_load_replaces_and_quarantines(spark, target):
     assert list(rows(quarantine)) == [("over_limit: n", '{"n":2147483648,"text":"b"}')]
 
 
+def test_the_database_itself_refuses_a_null_or_repeated_id(spark, tmp_path, target):
+    database = Database.embedded(spark)
+    source = write_files(tmp_path / "in", views=f"{HEADER}\n1,,d,north\n2,,d,NORTH\n3\nx\n")
+    for _ in range(2):
+        report = load_fact_into_database(spark, source, database, "views", target)
+    assert (report.records, report.quarantined, report.stored) == (4, 1, 3)
+    assert rows(jdbc_scan(spark, database, "views", key="id"), "id") == {(1,): 1, (2,): 1, (3,): 1}
+    by_province = jdbc_scan(spark, database, "users_by_province")
+    assert mapping(by_province, "province", "user_count") == {"North": 2, "Unknown": 1}
+    for value, error in ((1, "duplicate key"), (None, "cannot accept a NULL")):
+        with pytest.raises(Exception, match=error):
+            spark.createDataFrame([(value,)], "id long").write.jdbc(database.url, "views", "append")
+
+
 def test_a_column_that_the_load_would_overwrite_is_refused(spark, target):
     with pytest.raises(ValueError, match="itself: reason"):
         load_into_database(frame(spark, reason=["moved"]), Database("unused"), "views", target)

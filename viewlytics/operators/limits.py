@@ -42,8 +42,11 @@ def fits(schema: StructType) -> Column:
     return F.coalesce(*verdicts, F.lit(True))
 
 
-def conform_schema(df: DataFrame, schema: StructType) -> DataFrame:
-    """Select and cast to ``schema``. A value over a limit fails the job; it is never cut to fit."""
+def conform_schema(df: DataFrame, schema: StructType, unchecked: Sequence[str] = ()) -> DataFrame:
+    """Select and cast to ``schema``. A value over a limit fails the job; it is never cut to fit.
+
+    The ``unchecked`` columns follow as they are.
+    """
     require_columns(df, schema.names)
     breaches = limit_breaches(schema)
     columns = []
@@ -53,7 +56,7 @@ def conform_schema(df: DataFrame, schema: StructType) -> DataFrame:
             error = F.raise_error(f"a value of {field.name} does not fit the target table")
             value = F.when(breaches[field.name], error).otherwise(value)
         columns.append(value.alias(field.name))
-    return df.select(*columns)
+    return df.select(*columns, *map(named, unchecked))
 
 
 def limit_violations(df: DataFrame, schema: StructType) -> DataFrame:

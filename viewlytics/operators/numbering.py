@@ -1,12 +1,14 @@
 """Gapless row ids without a global window.
 
-Every task numbers its own rows. Those numbers are frozen in a written table, so that a retried
-task cannot change them, and each task's run of numbers is then moved to its place in the whole.
+Every task numbers its own rows, and each task's run of numbers is moved to its place in the whole.
+Where a retried task might get other rows, the numbers are frozen in a written table first.
 """
 
+import json
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,6 +19,19 @@ from viewlytics.operators.skew import repeat_rows, split_busy_keys
 from viewlytics.scratch import FIELD_OVERHEAD_BYTES, broadcast_if_small, materialize
 
 
+def ids_by_partition(sizes: Sequence[int]) -> Column:
+    """Ids from 1 for a frame whose partitions are known to hold ``sizes`` rows, retried or not.
+
+    A partition that turns out larger fails the job, so no id is ever given twice.
+    """
+    ends = F.from_json(F.lit(json.dumps([*accumulate(sizes, initial=0)])), "array<long>")
+    partition = F.spark_partition_id()
+    # The low 33 bits of such a serial number count the rows of its partition.
+    number = F.get(ends, partition) + F.monotonically_increasing_id() % 2**33 + 1
+    changed = F.raise_error("the rows changed after they were counted")
+    return F.when(number <= F.get(ends, partition + 1), number).otherwise(changed)
+
+
 def assign_ids(
     df: DataFrame, name: str = "id", first: int = 1, batch: Sequence[str] = ()
 ) -> DataFrame:

@@ -123,9 +123,14 @@ def inferred_type(filled_count: Column, integer_count: Column, number_count: Col
     )
 
 
-def narrowest_type(text: Column) -> Column:
-    """:func:`inferred_type` as a single aggregate over a text column, without the counts."""
-    width = F.when(is_integer_text(text), 1).when(is_number_text(text), 2).when(text.isNotNull(), 3)
+def type_width(text: Column) -> Column:
+    """0 for a missing value, 1 for an integer, 2 for another number and 3 for any other text."""
+    numeric = F.when(is_integer_text(text), 1).when(is_number_text(text), 2)
+    return numeric.when(text.isNotNull(), 3).otherwise(0)
+
+
+def narrowest_type(width: Column) -> Column:
+    """:func:`inferred_type` as a single aggregate over the :func:`type_width` of each value."""
     names = F.lit(["empty", "integer", "number", "text"])
     return F.get(names, F.coalesce(F.max(width), F.lit(0)))
 
@@ -191,12 +196,18 @@ def quality_gate(events: DataFrame) -> DataFrame:
     """
     distinct = count_copies(require_non_empty(events))
     checked = with_column_once(distinct, "_timed", parse_time(F.col("start_watching")).isNotNull())
-    timed = F.col("_timed")
-    return checked.agg(
-        F.sum("copies").alias("rows_in"),
-        F.sum(F.col("copies") - 1).alias("duplicate_rows"),
-        F.sum(null_cells(events.columns)).alias("missing_cells"),
-        F.count_if(~timed).alias("invalid_times"),
-        F.count_if(timed & ~F.col("user_id").between(0, MAX_USER_ID)).alias("ids_out_of_range"),
-        F.count_if(timed).alias("rows_out"),
-    )
+    findings = gate_findings(F.col("copies"), null_cells(events.columns), F.col("_timed"))
+    return checked.agg(*[F.sum(found).alias(name) for name, found in findings.items()])
+
+
+def gate_findings(copies: Column, missing_cells: Column, timed: Column) -> dict[str, Column]:
+    """What one distinct row adds to each finding of :func:`quality_gate`."""
+    out_of_range = F.col("user_id").between(0, MAX_USER_ID).eqNullSafe(False)
+    return {
+        "rows_in": copies,
+        "duplicate_rows": copies - 1,
+        "missing_cells": missing_cells,
+        "invalid_times": (~timed).cast("long"),
+        "ids_out_of_range": (timed & out_of_range).cast("long"),
+        "rows_out": timed.cast("long"),
+    }

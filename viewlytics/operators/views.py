@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewlytics.functions.times import EXPORT_FORMATS
 from viewlytics.operators.cleaning import (
     clip_non_negative,
     fill_by_type,
@@ -40,9 +41,9 @@ def has_play_time() -> Column:
     return F.col("play_time_ms").between(1, MAX_PLAY_TIME_MS)
 
 
-def with_event_time(events: DataFrame) -> DataFrame:
+def with_event_time(events: DataFrame, formats: Sequence[str] = EXPORT_FORMATS) -> DataFrame:
     """Turn the text ``start_watching`` into the time ``event_time``; feed rows have it already."""
-    parsed = parse_timestamp(events, "start_watching")
+    parsed = parse_timestamp(events, "start_watching", formats)
     return parsed.withColumnRenamed("start_watching", "event_time")
 
 

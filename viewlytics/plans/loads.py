@@ -8,7 +8,9 @@ its place, a reason and its raw line: the records of files that lack a needed he
 records, and records with a number beyond 32 bits or a text over 255 characters.
 
 ``mapping`` names the column of each CSV header. Headers must match exactly, unless
-``loose_headers`` lets a file in that writes ``iduser`` or ``Device_ID``.
+``loose_headers`` lets a file in that writes ``iduser`` or ``Device_ID``. Each line is a record,
+unless ``line_breaks`` allows them inside quoted fields. ``time_formats`` are the Spark datetime
+patterns in which a time may be written.
 """
 
 import logging
@@ -22,6 +24,7 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from viewlytics.functions.numbers import total
 from viewlytics.functions.text import listed_where
+from viewlytics.functions.times import EXPORT_FORMATS, parse_time
 from viewlytics.operators.cleaning import (
     clip_range,
     coerce_integer,
@@ -29,15 +32,20 @@ from viewlytics.operators.cleaning import (
     fill_constant,
     parse_timestamp_or_default,
 )
-from viewlytics.operators.columns import computed_apart, project_columns, require_columns
-from viewlytics.operators.dedup import latest_row
+from viewlytics.operators.columns import computed_apart, require_columns, with_column_once
+from viewlytics.operators.dedup import count_copies, latest_row
 from viewlytics.operators.limits import conform_schema
-from viewlytics.operators.numbering import assign_ids
 from viewlytics.operators.packed import recover_records
-from viewlytics.operators.quality import narrowest_type, quality_gate
+from viewlytics.operators.quality import (
+    EmptyInputError,
+    gate_findings,
+    narrowest_type,
+    null_cells,
+    type_width,
+)
 from viewlytics.operators.summaries import SUMMARY_TABLES, audience_summaries
-from viewlytics.operators.views import fill_views, timed_views, with_event_time
-from viewlytics.plans.screening import Screened, as_records, is_accepted, mark_faults, stage
+from viewlytics.operators.views import fill_views, with_event_time
+from viewlytics.plans.screening import Screened, as_records, is_accepted, mark_faults, screen
 from viewlytics.schema import (
     AUDIENCE_FACT,
     FIRST_VIEW_FACT,
@@ -52,7 +60,12 @@ from viewlytics.schema import (
 from viewlytics.scratch import observed
 from viewlytics.sinks.store import TableStore
 from viewlytics.sources.exports import read_export
-from viewlytics.sources.records import PLACE, escaped_records, records_by_header
+from viewlytics.sources.records import (
+    PLACE,
+    escaped_records,
+    missing_other_fields,
+    records_by_header,
+)
 
 log = logging.getLogger(__name__)
 
@@ -80,31 +93,44 @@ def load_first_views(
     target: str,
     mapping: Mapping[str, str] = HEADERS,
     loose_headers: bool = False,
+    line_breaks: bool = False,
+    time_formats: Sequence[str] = EXPORT_FORMATS,
 ) -> LoadReport:
     """Check the quality of a CSV export, and store when each user first saw a title on a device.
 
     A file needs only the headers for user, time, device and title. Records without a usable time
     are dropped, missing key values become 0, and ids are clipped to their valid range. The findings
-    are those of :func:`~viewlytics.operators.quality.quality_gate`. An export without a sound
-    record fails before anything is written.
+    are those of :func:`~viewlytics.operators.quality.quality_gate`, over all columns of the files,
+    mapped or not. An export without a sound record fails before anything is written.
     """
-    columns, required = list(mapping.values()), (*VIEW_KEY, "start_watching")
     records = records_by_header(
-        read_export(spark, source), mapping, required=required, loose_headers=loose_headers
-    ).withColumn("sound", F.col("reason").isNull())
-    # Ids are clipped later, so only the two texts can be too large.
-    texts = StructType([FIRST_VIEW_FACT["session_id"], FIRST_VIEW_FACT["event_type"]])
-    screened = stage(mark_faults(records, texts, PLACE, extra=[*columns, "sound"]), with_ids=False)
-    checks = quality_gate(project_columns(screened.staged.where("sound"), columns)).first()
-
-    filled = fill_constant(timed_views(screened.accepted), 0, VIEW_KEY)
+        read_export(spark, source, line_breaks),
+        mapping,
+        required=(*VIEW_KEY, "start_watching"),
+        loose_headers=loose_headers,
+        other_fields=True,
+    )
+    columns, time = list(mapping.values()), F.col("event_time")
+    parsed = parse_time(F.col("start_watching"), time_formats)
+    distinct = with_column_once(_distinct_records(records, columns), "event_time", parsed)
+    missing = null_cells(columns) + missing_other_fields()
+    findings = gate_findings(F.col("copies"), missing, time.isNotNull())
+    checked = distinct.withColumns({n: F.when(is_accepted(), f) for n, f in findings.items()})
+    sums = {name: total(F.col(name)) for name in findings}
     first_views = (
-        clip_range(filled, "user_id", 0, MAX_USER_ID)
-        .groupBy(*VIEW_KEY)
-        .agg(F.min("event_time").alias("event_time"))
+        clip_range(fill_constant(checked, 0, VIEW_KEY), "user_id", 0, MAX_USER_ID)
+        .groupBy(*VIEW_KEY, "fault")
+        .agg(
+            F.min(F.when(~F.col("only_checked"), time)).alias("event_time"),
+            F.sum(F.when(~F.col("only_checked"), F.col("copies"))).alias("records"),
+            *[added.alias(name) for name, added in sums.items()],
+        )
     )
-    fact = conform_schema(assign_ids(first_views), _with_id(FIRST_VIEW_FACT))
-    return _publish(target, fact, screened, checks=checks.asDict())
+    with screen(first_views, with_ids=True, storable=time.isNotNull(), **sums) as screened:
+        if not screened.counts["rows_in"]:
+            raise EmptyInputError(str(source))
+        fact = conform_schema(screened.accepted, _with_id(FIRST_VIEW_FACT))
+        return _publish(target, fact, screened)
 
 
 def load_latest_views(
@@ -113,6 +139,8 @@ def load_latest_views(
     target: str,
     mapping: Mapping[str, str] = HEADERS,
     loose_headers: bool = False,
+    line_breaks: bool = False,
+    time_formats: Sequence[str] = EXPORT_FORMATS,
 ) -> LoadReport:
     """Clean a CSV export, and store each user's latest view of a title on a device.
 
@@ -120,9 +148,9 @@ def load_latest_views(
     stored as one ``location``. An invalid time stays null, is warned about, and counts as the
     latest. Ties on time go to the smallest other columns, from left to right.
     """
-    export = read_export(spark, source)
+    export = read_export(spark, source, line_breaks)
     records = records_by_header(export, mapping, required=VIEW_COLUMNS, loose_headers=loose_headers)
-    return _load_latest(records, LATEST_VIEW_FACT, PLACE, target, summarize=False)
+    return load_latest_records(records, LATEST_VIEW_FACT, target, time_formats=time_formats)
 
 
 def load_audience_report(
@@ -131,6 +159,8 @@ def load_audience_report(
     target: str,
     mapping: Mapping[str, str] = HEADERS,
     loose_headers: bool = False,
+    line_breaks: bool = False,
+    time_formats: Sequence[str] = EXPORT_FORMATS,
 ) -> LoadReport:
     """The main job: store the latest views of a CSV export and count their users.
 
@@ -138,9 +168,11 @@ def load_audience_report(
     beside the location. ``users_by_province`` and ``users_by_content_type`` are made from it as
     stored, so a user counts where their latest views are, not everywhere they ever watched.
     """
-    export = read_export(spark, source)
+    export = read_export(spark, source, line_breaks)
     records = records_by_header(export, mapping, required=VIEW_COLUMNS, loose_headers=loose_headers)
-    return _load_latest(records, AUDIENCE_FACT, PLACE, target, summarize=True)
+    return load_latest_records(
+        records, AUDIENCE_FACT, target, summarize=True, time_formats=time_formats
+    )
 
 
 def load_audience_fact(events: DataFrame, target: str, summarize: bool = False) -> LoadReport:
@@ -148,7 +180,8 @@ def load_audience_fact(events: DataFrame, target: str, summarize: bool = False)
 
     Raises ``ValueError``, naming the column, if one of the nine is absent.
     """
-    return _load_latest(as_records(events, VIEW_COLUMNS), AUDIENCE_FACT, (), target, summarize)
+    records = as_records(events, VIEW_COLUMNS)
+    return load_latest_records(records, AUDIENCE_FACT, target, place=(), summarize=summarize)
 
 
 def load_damaged_export(
@@ -168,22 +201,22 @@ def load_damaged_export(
         "missing_columns": F.when(readable, missing),
         "quoted_id": F.when(readable & F.col("user_id").contains('"'), True).otherwise(False),
     }
-    profile = [_profile(F.col(name), readable).alias(name) for name in VIEW_COLUMNS]
-    profiled, columns = observed(records, columns=F.struct(*profile))
-    cleaned = _force_into_types(profiled.withColumns(signs), recover)
+    widths = F.when(readable, F.array(*[type_width(F.col(name)) for name in VIEW_COLUMNS]))
+    cleaned = _force_into_types(records.withColumns({**signs, "widths": widths}), recover)
 
     incomplete = F.col("missing_columns") != ""
-    screened = stage(
-        mark_faults(cleaned, AUDIENCE_FACT, PLACE, extra=[*PLACE, *signs, "recovered"]),
+    profile = [_profile(F.col("widths")[i]).alias(name) for i, name in enumerate(VIEW_COLUMNS)]
+    with screen(
+        mark_faults(cleaned, AUDIENCE_FACT, PLACE, extra=[*PLACE, *signs, "widths", "recovered"]),
         with_ids=True,
         incomplete_records=F.count_if(incomplete),
         quoted_ids=F.count_if("quoted_id"),
         recovered=F.count_if(is_accepted() & F.col("recovered")),
-    )
-    suspects = screened.staged.where(incomplete | F.col("quoted_id")).select(*PLACE, *signs)
-    fact = conform_schema(screened.accepted, _with_id(AUDIENCE_FACT))
-    side_tables = {SUSPECTS: suspects.hint("rebalance")}
-    return _publish(target, fact, screened, summarize, side_tables, checks=columns.get)
+        columns=F.struct(*profile),
+    ) as screened:
+        suspects = screened.rows.where(incomplete | F.col("quoted_id")).select(*PLACE, *signs)
+        fact = conform_schema(screened.accepted, _with_id(AUDIENCE_FACT))
+        return _publish(target, fact, screened, summarize, {SUSPECTS: suspects.hint("rebalance")})
 
 
 def load_damaged_rows(
@@ -198,22 +231,31 @@ def load_damaged_rows(
     schema = StructType([row_id, *AUDIENCE_FACT, StructField("recovered", BooleanType())])
     cleaned = _force_into_types(as_records(rows, VIEW_COLUMNS), recover)
     recovered = F.count_if(is_accepted() & F.col("recovered"))
-    screened = stage(mark_faults(cleaned, schema, ["row_id"]), with_ids=False, recovered=recovered)
-    return _publish(target, conform_schema(screened.accepted, schema), screened, summarize)
-
-
-def _with_id(schema: StructType) -> StructType:
-    return StructType([StructField("id", LongType()), *schema])
+    marked = mark_faults(cleaned, schema, ["row_id"])
+    with screen(marked, with_ids=False, recovered=recovered) as screened:
+        return _publish(target, conform_schema(screened.accepted, schema), screened, summarize)
 
 
-def _load_latest(
-    records: DataFrame, schema: StructType, place: Sequence[str], target: str, summarize: bool
+def load_latest_records(
+    records: DataFrame,
+    schema: StructType,
+    target: str,
+    *,
+    place: Sequence[str] = PLACE,
+    lineage: Sequence[str] = (),
+    summarize: bool = False,
+    time_formats: Sequence[str] = EXPORT_FORMATS,
 ) -> LoadReport:
-    cleaned = derive_location(fill_views(with_event_time(computed_apart(records))))
-    ties = [name for name in schema.names if name not in (*VIEW_KEY, "event_time")]
+    """Clean records, and store the latest of each user, device and title under ``schema``.
+
+    The quarantine gets the ``place`` columns. The fact table also gets the ``lineage`` columns,
+    which break the last ties.
+    """
+    cleaned = clean_records(records, time_formats)
+    ties = [name for name in (*schema.names, *lineage) if name not in (*VIEW_KEY, "event_time")]
     # With its fault in the key, a faulty record competes with no other and reaches the quarantine.
     latest = (
-        mark_faults(cleaned, schema, place)
+        mark_faults(cleaned, schema, place, extra=lineage)
         .groupBy(*VIEW_KEY, "fault")
         .agg(
             latest_row("event_time", ties).alias("latest"),
@@ -223,11 +265,38 @@ def _load_latest(
         .select(*VIEW_KEY, "latest.*", "fault", "records", "untimed")
     )
     invalid_times = total(F.when(is_accepted(), F.col("untimed")))
-    screened = stage(latest, with_ids=True, invalid_times=invalid_times)
-    if screened.counts["invalid_times"]:
-        log.warning("%(invalid_times)d records have no valid time; it stays null", screened.counts)
-    fact = conform_schema(screened.accepted, _with_id(schema))
-    return _publish(target, fact, screened, summarize)
+    with screen(latest, with_ids=True, invalid_times=invalid_times) as screened:
+        if untimed := screened.counts["invalid_times"]:
+            log.warning("%d records have no valid time; it stays null", untimed)
+        fact = conform_schema(screened.accepted, _with_id(schema), unchecked=lineage)
+        return _publish(target, fact, screened, summarize)
+
+
+def clean_records(records: DataFrame, time_formats: Sequence[str] = EXPORT_FORMATS) -> DataFrame:
+    """Parse the time, fill what is missing, title-case the places and add their location."""
+    return derive_location(fill_views(with_event_time(computed_apart(records), time_formats)))
+
+
+def _with_id(schema: StructType) -> StructType:
+    return StructType([StructField("id", LongType()), *schema])
+
+
+def _distinct_records(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The faulty records, and the distinct sound ones with their number of ``copies``.
+
+    A sound record with an oversize text is both. Its row without the fault is ``only_checked``.
+    """
+    # Ids are clipped later, so only the two texts can be too large.
+    texts = StructType([FIRST_VIEW_FACT["session_id"], FIRST_VIEW_FACT["event_type"]])
+    values = [*columns, "other_fields"]
+    sound = records.withColumn("sound", F.col("reason").isNull())
+    oversize = F.col("sound") & ~is_accepted()
+    return count_copies(
+        mark_faults(sound, texts, PLACE, extra=[*values, "sound"])
+        .withColumn("only_checked", F.explode(F.array_distinct(F.array(F.lit(False), oversize))))
+        .withColumn("fault", F.when(~F.col("only_checked"), F.col("fault")))
+        .drop("sound", "records")
+    )
 
 
 def _force_into_types(records: DataFrame, recover: bool) -> DataFrame:
@@ -238,12 +307,10 @@ def _force_into_types(records: DataFrame, recover: bool) -> DataFrame:
     return derive_location(timed.withColumnRenamed("start_watching", "event_time"))
 
 
-def _profile(text: Column, readable: Column) -> Column:
-    """An aggregate: the type and the missing values of one column, over the readable records."""
-    return F.struct(
-        narrowest_type(F.when(readable, text)).alias("inferred_type"),
-        F.count_if(readable & text.isNull()).alias("missing"),
-    )
+def _profile(width: Column) -> Column:
+    """An aggregate: the type and the missing values of a column, given each value's type width."""
+    missing = F.count_if(width == 0)
+    return F.struct(narrowest_type(width).alias("inferred_type"), missing.alias("missing"))
 
 
 def _publish(
@@ -252,18 +319,20 @@ def _publish(
     screened: Screened,
     summarize: bool = False,
     side_tables: Mapping[str, DataFrame] | None = None,
-    checks: Mapping[str, Any] | None = None,
 ) -> LoadReport:
-    findings = Row(**screened.counts, **(checks or {})).asDict(recursive=True)
-    records, quarantined = findings.pop("records"), findings.pop("quarantined")
+    findings = Row(**screened.counts).asDict(recursive=True)
+    records, quarantined, accepted = map(findings.pop, ("records", "quarantined", "accepted"))
     counted_fact, fact_size = observed(fact, rows=F.count("*"))
     with TableStore(fact.sparkSession, target).commit() as commit:
         # What another kind of load derived from the earlier fact table goes with that table.
         commit.drop(SUSPECTS, *SUMMARY_TABLES)
-        stored = commit.replace(FACT, counted_fact)
-        summaries = audience_summaries(stored) if summarize else {}
-        commit.replace_all({QUARANTINE: screened.quarantine, **summaries, **(side_tables or {})})
-        report = LoadReport(records, quarantined, fact_size.get["rows"], findings)
+        tables = {FACT: counted_fact, QUARANTINE: screened.quarantine, **(side_tables or {})}
+        commit.replace_all(tables)
+        if (stored := fact_size.get["rows"]) != accepted:
+            raise RuntimeError(f"{accepted} rows were accepted, but {stored} were written")
+        if summarize:
+            commit.replace_all(audience_summaries(commit.read(FACT)))
+        report = LoadReport(records, quarantined, stored, findings)
         commit.notes["load"] = asdict(report)
     log.info("loaded %s: %s", target, report)
     return report

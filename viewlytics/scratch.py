@@ -1,6 +1,9 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
 import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -9,12 +12,14 @@ from pyspark.sql import functions as F
 from viewlytics.filesystem import Folder
 from viewlytics.functions.numbers import total
 from viewlytics.functions.text import named
-from viewlytics.session import is_local
+from viewlytics.session import is_local, temporary_settings
 
 BROADCAST_LIMIT_SETTING = "spark.viewlytics.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 2**20
 FIELD_OVERHEAD_BYTES = 16
 
+_made_in_this_run: set[str] = set()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -31,7 +36,18 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder on shared storage that lasts until the application exits."""
-    return Folder(spark, shared_folder(spark)).create_temporary(f"viewlytics-{purpose}")
+    folder = Folder(spark, shared_folder(spark)).create_temporary(f"viewlytics-{purpose}")
+    _made_in_this_run.add(folder)
+    return folder
+
+
+def discard_scratch(spark: SparkSession, folder: str) -> None:
+    """Remove a folder within one that :func:`scratch_folder` made in this run, and no other."""
+    parts = folder.split("/")
+    parents = {"/".join(parts[:depth]) for depth in range(len(parts))}
+    if ".." in parts or parents.isdisjoint(_made_in_this_run):
+        raise PermissionError(f"{folder} is no scratch space of this run")
+    Folder(spark, folder).remove()
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -47,6 +63,20 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep a frame on the executors for the length of the block. Lost parts are computed again."""
+    # Spark keeps one cache for equal plans, and another job must not drop this one.
+    own = df.where(F.lit(uuid.uuid4().hex).isNotNull())
+    merge_small_partitions = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with temporary_settings(df.sparkSession, merge_small_partitions):
+        own.persist()
+    try:
+        yield own
+    finally:
+        own.unpersist()
+
+
 def observed(df: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
     """Attach aggregates that the next action on the returned frame computes along the way."""
     observation = Observation()

@@ -57,13 +57,17 @@ class Database:
 
 
 def jdbc_load(
-    tables: Mapping[str, DataFrame], database: Database, text_length: int | None = None
+    tables: Mapping[str, DataFrame],
+    database: Database,
+    text_length: int | None = None,
+    primary_keys: Mapping[str, str] | None = None,
 ) -> dict[str, int]:
     """Replace database tables by the given frames, and return the row counts found there.
 
     Executors fill staging tables in parallel batches; one transaction then swaps them all in. A
     failure is raised and leaves the earlier tables in place. The database must have transactional
     DDL, as PostgreSQL and Derby do. ``text_length`` declares text as ``VARCHAR`` of that length.
+    ``primary_keys`` names the key column of some tables; it is indexed once, after the rows are in.
     """
     spark = next(iter(tables.values())).sparkSession
     staging = {table: f"{table}_{uuid.uuid4().hex[:8]}" for table in tables}
@@ -73,6 +77,9 @@ def jdbc_load(
             for table, df in tables.items()
         }
         with _transaction(spark, database) as connection:
+            for table, key in (primary_keys or {}).items():
+                for change in (f'ALTER COLUMN "{key}" SET NOT NULL', f'ADD PRIMARY KEY ("{key}")'):
+                    connection.createStatement().execute(f"ALTER TABLE {staging[table]} {change}")
             for table, staged in staging.items():
                 _drop_if_present(connection, table)
                 connection.createStatement().execute(_rename_statement(database, staged, table))
@@ -84,17 +91,29 @@ def jdbc_load(
 
 
 def jdbc_scan(
-    spark: SparkSession, database: Database, table: str, split_by: str | None = None
+    spark: SparkSession,
+    database: Database,
+    table: str,
+    split_by: str | None = None,
+    *,
+    key: str | None = None,
 ) -> DataFrame:
-    """Read a database table; over several connections if ``split_by`` names an integer column."""
+    """Read a database table, over several connections if an integer column is named.
+
+    Each connection reads one range of a dense ``key``, which its index finds. A table without one
+    can be dealt out by the remainders of ``split_by``, but then each connection scans all of it.
+    """
     reader = spark.read.option("preferTimestampNTZ", True).option("fetchsize", BATCH_SIZE)
-    predicates = None
-    if split_by is not None:
-        # Remainders spread ids evenly, where ranges would be thrown off by a few outliers.
+    shares = {}
+    if key is not None:
+        extremes = f'(SELECT MIN("{key}") AS low, MAX("{key}") AS high FROM {table}) extremes'
+        low, high = (value or 0 for value in jdbc_scan(spark, database, extremes).first())
+        shares = {"column": key, "lowerBound": low, "upperBound": high}
+        shares["numPartitions"] = database.max_connections
+    elif split_by is not None:
         share = f'ABS(MOD(COALESCE("{split_by}", 0), {database.max_connections}))'
-        predicates = [f"{share} = {number}" for number in range(database.max_connections)]
-    properties = dict(database.properties)
-    return reader.jdbc(database.url, table, predicates=predicates, properties=properties)
+        shares["predicates"] = [f"{share} = {number}" for number in range(database.max_connections)]
+    return reader.jdbc(database.url, table, properties=dict(database.properties), **shares)
 
 
 def _is_derby(database: Database) -> bool:

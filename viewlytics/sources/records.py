@@ -46,7 +46,7 @@ def _header_position(header: str, loose: bool) -> Column:
 def with_layout(
     rows: DataFrame, export: Export, headers: Sequence[str], loose: bool = False
 ) -> DataFrame:
-    """Add what a row needs of its file's header: its ``_width`` and the ``_positions`` of names.
+    """Add a row's file's header: its ``_names``, its ``_width`` and the ``_positions`` of some.
 
     Positions count from 0; an absent name has -1, and of a repeated name the first counts. With
     ``loose``, a name that is absent is looked for again regardless of case, spaces and punctuation.
@@ -54,6 +54,7 @@ def with_layout(
     positions = F.array(*[_header_position(header, loose) for header in headers])
     layouts = header_names(export).select(
         "file_id",
+        F.col("names").alias("_names"),
         F.array_size("names").alias("_width"),
         positions.cast("array<int>").alias("_positions"),
     )
@@ -69,6 +70,19 @@ def bound_field(index: int) -> Column:
     return F.get("_fields", F.col("_positions")[index])
 
 
+def _unbound_fields() -> Column:
+    """The ``name`` and ``value`` of a row under each other header of its file, sorted."""
+    everywhere = F.transform("_names", lambda _, position: position)
+    fields = F.transform(
+        F.array_except(everywhere, "_positions"),
+        lambda at: F.struct(F.get("_names", at).alias("name"), at.alias("at")),
+    )
+    return F.transform(
+        F.sort_array(fields),
+        lambda f: F.struct(f["name"].alias("name"), F.get("_fields", f["at"]).alias("value")),
+    )
+
+
 def _shape_fault(width: Column | int) -> Column:
     return F.when(F.col("_fields").isNull(), "bad_quotes").when(
         F.array_size("_fields") > width, "too_many_fields"
@@ -82,6 +96,7 @@ def records_by_header(
     required: Sequence[str] = (),
     markers: Sequence[str] = MISSING_MARKERS,
     loose_headers: bool = False,
+    other_fields: bool = False,
 ) -> DataFrame:
     """Every record, with its fields bound by the names in its own file's header.
 
@@ -89,6 +104,7 @@ def records_by_header(
     ``line`` and a ``reason``. That is null for a sound record, else the first that applies of:
     ``missing_header: <headers>`` when the file lacks one of the ``required`` columns,
     ``bad_quotes``, ``too_many_fields``, and ``bad_number`` for other text in one of ``integers``.
+    With ``other_fields``, a column of that name lists what lies under the unmapped headers.
     """
     columns = list(mapping.values())
     integers = [name for name in columns if name in integers]
@@ -109,9 +125,16 @@ def records_by_header(
         *[F.when(~is_integer_text(named(name)), "bad_number") for name in integers],
     )
     typed = [named(c).try_cast("long").alias(c) if c in integers else named(c) for c in columns]
+    if other_fields:
+        typed.append(_unbound_fields().alias("other_fields"))
     return values.select(*PLACE, *typed, "line", reason.alias("reason"))
 
 
+def missing_other_fields() -> Column:
+    """How many of a record's ``other_fields`` have no value."""
+    return F.array_size("other_fields") - F.array_size(F.array_compact("other_fields.value"))
+
+
 def escaped_records(lines: DataFrame, columns: Sequence[str] = VIEW_COLUMNS) -> DataFrame:
     """Every record of a damaged export, whose lines mix backslash escapes and doubled quotes.
 
