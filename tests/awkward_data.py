@@ -65,6 +65,11 @@ def _views(rng: random.Random, ordinary: int, hot: int) -> list[dict]:
     return views + rng.sample(views, len(views) // 10)
 
 
+def _episode_views(rng: random.Random) -> list[dict]:
+    titles = [f"Saga Ep {n}" for n in (1, 1, 2, 2, 3, 5, "01", 10**9)] + [" Ep 1", "A Ep 1 Ep 2"]
+    return [_view(rng) | {"event_type": rng.choice(titles)} for _ in range(300)]
+
+
 def _feed(rng: random.Random) -> list[dict]:
     feed = []
     for view in _views(rng, 700, 200):
@@ -148,12 +153,17 @@ def awkward_tables(seed: int = 1) -> dict[str, pa.Table]:
         for first in (HEADER, "", None, "1,2,3")
     ]
     damaged_rows = [{"row_id": 9000 - 3 * i} | _damaged_view(rng) for i in range(3900)]
+    events = _views(rng, 2500, 3500) + _episode_views(random.Random(seed))
+    askers = [3, 3, 7, 104, 999, 0, -3, None, 10**17]
     return {
-        "view_events": pa.Table.from_pylist(_views(rng, 2500, 3500), EVENT_SCHEMA),
+        "view_events": pa.Table.from_pylist(events, EVENT_SCHEMA),
         "view_feed": pa.Table.from_pylist(_feed(rng), FEED_SCHEMA),
         "damaged_rows": pa.Table.from_pylist(damaged_rows),
         "export_lines": _lines_table(_export_files(rng)),
         "damaged_lines": _lines_table(damaged_files),
+        "erasure_requests": pa.Table.from_pylist(
+            [{"request_id": n, "user_id": u, "requested_at": FIRST_TIME} for n, u in enumerate(askers)]
+        ),
     }
 
 

@@ -21,6 +21,14 @@ def test_a_load_with_publication_to_a_database(spark, tmp_path, target, capsys):
     assert "North" in capsys.readouterr().out
 
 
+def test_a_load_takes_line_breaks_and_more_time_formats(spark, tmp_path, target, capsys):
+    text = f'{HEADER}\n1,1/1/2024 1:00,d,,,"a\nb"\n2,02.01.2024 01:00\n'
+    options = ["--line-breaks", "--time-format", "dd.MM.yyyy HH:mm"]
+    main(["latest-views", write_files(tmp_path / "in", views=text), target, *options])
+    report = {"records": 2, "quarantined": 0, "stored": 2, "findings": {"invalid_times": 0}}
+    assert json.loads(capsys.readouterr().out) == report
+
+
 def test_a_scheduled_daily_load_and_a_stream(spark, tmp_path, target, capsys):
     feed = str(tmp_path / "feed")
     feed_of(spark, [{"event_time": datetime(2024, 4, day)} for day in (1, 2)]).write.parquet(feed)

@@ -3,13 +3,17 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameWriter
 
-from tests.helpers import HEADER, events_of, mapping, rows, write_files
+from tests.helpers import HEADER, events_of, frame, mapping, rows, write_files
+from viewlytics.functions.times import AM_PM_FORMAT, ISO_T_FORMAT
 from viewlytics.operators.quality import EmptyInputError
-from viewlytics.plans import loads
+from viewlytics.plans import loads, reconciliation
+from viewlytics.plans.screening import as_records, mark_faults, screen
 from viewlytics.plans.strict_load import RECORDS, load_whole_files
 from viewlytics.sinks.store import TableStore, table_scan
-from viewlytics.sources import tables
+from viewlytics.sources import archive, inspection, tables
 
 DIRTY = f"""{HEADER}
 1,5/1/2023 9:05,d1,east,old town,News,1000,Live,Android
@@ -194,3 +198,86 @@ def test_each_oversize_row_is_quarantined_and_beats_no_other(spark, target):
     assert mapping(stored, "user_id", "play_time_ms") == {1: 1000, 2: 1000}
     quarantine = table_scan(spark, target, loads.QUARANTINE)
     assert rows(quarantine, "reason") == {("over_limit: play_time_ms",): 3}
+
+
+def test_line_breaks_and_other_time_formats_are_options(spark, tmp_path, target):
+    source = write_files(
+        tmp_path / "in",
+        a=f'{HEADER}\n1,4/5/2024 12:05:09 AM,d,north,port,"Top,\n10, best",5,Live,TV\n',
+        b=f"{HEADER}\n2,4/5/2024 9:05 PM,d,,,T\n3,2024-04-05T21:05:09,d,,,T\n4,soon,d,,,T\n",
+    )
+    options = {"line_breaks": True, "time_formats": [AM_PM_FORMAT, ISO_T_FORMAT]}
+    report = loads.load_first_views(spark, source, target, **options)
+    assert (report.records, report.quarantined, report.findings["invalid_times"]) == (4, 0, 1)
+    expected = [
+        "1|d|Top,\n10, best|2024-04-05 00:05:09",
+        "2|d|T|2024-04-05 21:05:00",
+        "3|d|T|2024-04-05 21:05:09",
+    ]
+    assert fact_lines(spark, target) == expected
+    loads.load_latest_views(spark, source, target, **options)
+    keys_and_times = [line.rsplit("|", 4)[0] for line in fact_lines(spark, target)]
+    assert keys_and_times == [*expected, "4|d|T|None"]
+
+
+def test_repeats_and_missing_cells_are_counted_over_unmapped_columns_too(spark, tmp_path, target):
+    view = "1,1/1/2024 1:00,d,p,c,{},5,Live,TV,{}"
+    lines = [view.format("T", build) for build in ("a", "a", "b", "NA")]
+    lines += [view.format("T" * 256, "a")] * 2
+    source = write_files(tmp_path / "in", views="\n".join([f"{HEADER},Build", *lines]))
+    checks = {"duplicate_rows": 2, "missing_cells": 1, "invalid_times": 0, "ids_out_of_range": 0}
+    report = loads.load_first_views(spark, source, target)
+    assert report == loads.LoadReport(6, 2, 1, {"rows_in": 6, "rows_out": 4} | checks)
+
+
+def test_a_file_of_zero_bytes_is_refused_by_name(spark, tmp_path, target):
+    source = write_files(tmp_path / "in box", good=f"{HEADER}\n1\n", nothing="")
+    verdicts = mapping(load_whole_files(spark, source, target), "file_id", "status")
+    (good,) = [path for path in verdicts if "good" in path]
+    assert verdicts == {good: "loaded", good.replace("good", "nothing"): "missing_header"}
+
+
+def test_the_header_check_and_the_loads_agree_on_an_archived_byte_order_mark(spark, target):
+    lines = frame(spark, file_id=[1, 1], line_no=[1, 2], line=["\ufeff" + HEADER, "1"])
+    assert inspection.check_headers(archive.archived_export(lines)).first()[1] == ["Iduser"]
+    verdicts = load_whole_files(spark, archive.restore_files(lines), target)
+    assert verdicts.first().status == "missing_header"
+
+
+def test_a_load_writes_nothing_but_its_tables(spark, target, monkeypatch):
+    written, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda w, p: written.append(p) or write(w, p))
+    loads.load_audience_fact(events_of(spark, [{}]), target)
+    assert sorted(path.split("/")[-2] for path in written) == [loads.QUARANTINE, loads.FACT]
+
+
+def test_ids_stay_gapless_when_all_intermediate_results_are_lost(spark):
+    views = spark.range(0, 9000, numPartitions=5).select((F.col("id") % 3000).alias("n"))
+    marked = mark_faults(as_records(views, ["n"]), views.schema).repartition(7, "n").distinct()
+    with screen(marked, with_ids=True, storable=F.col("n") % 3 > 0) as screened:
+        env = spark.sparkContext._jsc.sc().env()
+        for number in spark.sparkContext._jsc.getPersistentRDDs():
+            env.blockManager().master().removeRdd(number, True)
+        env.mapOutputTracker().removeOutputsOnExecutor(env.executorId())
+        assert sorted(rows(screened.accepted, "id").elements()) == [(n + 1,) for n in range(2000)]
+
+
+def test_each_file_is_reconciled(spark, tmp_path, target):
+    view = "1,1/{}/2024 1:00,d,,,T"
+    source = write_files(
+        tmp_path / "in",
+        a="\n".join([HEADER, view.format(1), view.format(2), "x"]),
+        b="\n".join([HEADER, view.format(2), "2", ""]),
+        c="Iduser\n1\n",
+        d="",
+    )
+    found = reconciliation.load_and_reconcile(
+        spark, source, target, file_id=lambda path: path.substr(-5, 1)
+    )
+    expected = {("a", 3, 1, 1, 1), ("b", 2, 0, 1, 1), ("c", 1, 1, 0, 0), ("d", 0, 0, 0, 0)}
+    assert set(rows(found)) == expected
+    assert mapping(table_scan(spark, target, loads.FACT), "user_id", "file_id") == {1: "a", 2: "b"}
+
+    counts = {"record_count": [3], "storable": [2], "quarantined_rows": [0], "stored_rows": [1]}
+    with pytest.raises(Exception, match="counts of file a do not add up"):
+        reconciliation.balanced(frame(spark, file_id=["a"], **counts)).collect()

@@ -15,9 +15,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from viewlytics.analytics import estimates
+from viewlytics.functions.times import AM_PM_FORMAT, EXPORT_FORMATS
 from viewlytics.operators.summaries import SUMMARY_TABLES
 from viewlytics.operators.views import clean_views
-from viewlytics.plans import history, incremental, loads, publishing
+from viewlytics.plans import erasure, history, incremental, loads, publishing, rollback
+from viewlytics.plans.reconciliation import load_and_reconcile
+from viewlytics.plans.star_schema import add_to_star
 from viewlytics.plans.strict_load import load_whole_files
 from viewlytics.queries.registry import all_queries
 from viewlytics.session import JOB_SETTINGS, build_session
@@ -44,6 +47,7 @@ TABLE_LOADS = {
 # The switches of the loads. Each load gets those that its function takes.
 LOAD_OPTIONS = {
     "loose_headers": "accept headers that differ only in case, spacing or punctuation",
+    "line_breaks": "allow line breaks inside quoted fields",
     "recover": "restore records that landed whole in the first field",
     "summarize": "store both summaries too",
 }
@@ -53,6 +57,8 @@ TABLE_JOBS = {
     "merge-latest": incremental.merge_latest_views,
     "store-summary": incremental.store_province_summary,
     "refresh-summary": incremental.refresh_province_summary,
+    "store-deliveries": rollback.store_deliveries,
+    "store-audience": erasure.store_audience,
     "merge-by-day": history.merge_by_day,
     "daily-audience": estimates.add_to_daily_audience,
     "user-panel": estimates.store_user_panel,
@@ -72,7 +78,7 @@ _JDBC_HELP = f"a JDBC URL; {', '.join(CONNECTION_VARIABLES.values())} complete t
 
 
 def _run_load(job: Callable, spark: SparkSession, args: Arguments) -> None:
-    options = {name: getattr(args, name) for name in LOAD_OPTIONS if name in args}
+    options = {key: getattr(args, key) for key in (*LOAD_OPTIONS, "time_formats") if key in args}
     source = (spark, args.source) if job in FILE_LOADS.values() else (_source_table(spark, args),)
     report = asdict(job(*source, args.target, **options))
     if args.jdbc_url:
@@ -93,6 +99,31 @@ def _run_daily(spark: SparkSession, args: Arguments) -> None:
     print(json.dumps({"loaded_days": [day.isoformat() for day in days]}))
 
 
+def _run_reconciled(spark: SparkSession, args: Arguments) -> None:
+    files = load_and_reconcile(spark, args.source, args.target).drop("file_id")
+    print(json.dumps(dict(zip(files.columns, files.groupBy().sum().first()))))
+
+
+def _run_star_load(spark: SparkSession, args: Arguments) -> None:
+    loaded = add_to_star(_source_table(spark, args), args.target, args.name or args.source)
+    print(json.dumps({"loaded": loaded}))
+
+
+def _run_withdrawal(spark: SparkSession, args: Arguments) -> None:
+    withdrawn = rollback.withdraw_delivery(spark, args.target, date.fromisoformat(args.day))
+    print(json.dumps({"withdrawn": withdrawn}))
+
+
+def _run_erasure(spark: SparkSession, args: Arguments) -> None:
+    print(json.dumps(asdict(erasure.erase_accounts(_source_table(spark, args), args.target))))
+
+
+def _run_database_fact(spark: SparkSession, args: Arguments) -> None:
+    database = Database.from_environment(args.jdbc_url)
+    job = publishing.load_fact_into_database
+    print(json.dumps(asdict(job(spark, args.source, database, args.table, args.target))))
+
+
 def _run_database_load(spark: SparkSession, args: Arguments) -> None:
     rows, database = _source_table(spark, args), Database.from_environment(args.jdbc_url)
     report = publishing.load_into_database(rows, database, args.table, args.target)
@@ -168,18 +199,49 @@ def _add_batch_jobs(commands) -> None:
             if option in inspect.signature(job).parameters:
                 flag = "--" + option.replace("_", "-")
                 load.add_argument(flag, action="store_true", help=meaning)
+        if "time_formats" in inspect.signature(job).parameters:
+            load.add_argument(
+                "--time-format",
+                dest="time_formats",
+                action="append",
+                default=list(EXPORT_FORMATS),
+                metavar="PATTERN",
+                help=f"also accept times like this, e.g. '{AM_PM_FORMAT}'; may be repeated",
+            )
         load.add_argument("--jdbc-url", help=f"publish the tables there too: {_JDBC_HELP}")
         load.add_argument("--table", default=loads.FACT, help="the fact table's name there")
     _add_job(commands, "whole-files", load_whole_files, _run_whole_files)
     daily = _add_job(commands, "daily-load", history.load_open_deliveries, _run_daily)
     daily.add_argument("--up-to", type=date.fromisoformat, required=True, help="last complete day")
+    _add_job(commands, "reconciled-load", load_and_reconcile, _run_reconciled)
+    star = _add_job(commands, "star-load", add_to_star, _run_star_load)
+    star.add_argument("--name", help="what tells this delivery from others; by default its path")
+    _add_command(
+        commands,
+        "withdraw-delivery",
+        "Take one day's delivery out of the tables of store-deliveries.",
+        _run_withdrawal,
+        target="the folder of those tables",
+        day="the day of arrival, as YYYY-MM-DD",
+    )
+    _add_command(
+        commands,
+        "erase-accounts",
+        "Erase accounts from the tables of store-audience, and list the folders left to delete.",
+        _run_erasure,
+        source="a Parquet table of requests, with their user_id",
+        target="the folder of those tables",
+    )
     for name, job in TABLE_JOBS.items():
         _add_job(commands, name, job, partial(_run_table_job, job))
 
 
 def _add_database_jobs(commands) -> None:
     load = _add_job(commands, "database-load", publishing.load_into_database, _run_database_load)
-    load.add_argument("--table", default=loads.FACT, help="the database table to replace")
+    job = publishing.load_fact_into_database
+    fact = _add_job(commands, "database-fact", job, _run_database_fact)
+    for command in (load, fact):
+        command.add_argument("--table", default=loads.FACT, help="the database table to replace")
     publish = _add_command(
         commands,
         "publish-summaries",
@@ -187,7 +249,7 @@ def _add_database_jobs(commands) -> None:
         _run_publish_summaries,
         source="a Parquet table of events",
     )
-    for command in (load, publish):
+    for command in (load, fact, publish):
         command.add_argument("--jdbc-url", required=True, help=_JDBC_HELP)
 
 

@@ -32,7 +32,8 @@ AUDIENCE_VIEWS = "audience_views"
 PROVINCE_USERS = "province_users"
 USERS_BY_PROVINCE = "users_by_province"
 
-_VIEW_VALUES = ("content_type", "device_type", "play_time_ms")
+# What a latest view keeps beside its key and time, in the order that breaks ties.
+VIEW_VALUES = ("content_type", "device_type", "play_time_ms")
 
 
 def winning_changes(
@@ -65,7 +66,7 @@ def store_latest_views(events: DataFrame, target: str) -> DataFrame:
     Missing values are filled, and the latest view per user, device and title is stored with the
     ``outcome`` ``kept``, which later merges change. Returns the table as stored.
     """
-    latest = latest_views(fill_views(with_event_time(events)), _VIEW_VALUES)
+    latest = latest_views(fill_views(with_event_time(events)), VIEW_VALUES)
     return replace_table(latest.withColumn("outcome", F.lit("kept")), target, LATEST_VIEWS)
 
 
@@ -75,9 +76,9 @@ def merge_latest_views(delivery: DataFrame, target: str) -> None:
     ``outcome`` tells how a row differs from the first table: ``inserted``, ``updated`` or ``kept``.
     """
     views = fill_views(with_event_time(delivery)).select(
-        *VIEW_KEY, "event_time", *_VIEW_VALUES, F.lit("inserted").alias("outcome")
+        *VIEW_KEY, "event_time", *VIEW_VALUES, F.lit("inserted").alias("outcome")
     )
-    order = latest_first("event_time", _VIEW_VALUES)
+    order = latest_first("event_time", VIEW_VALUES)
     outcome = F.when(F.col("beaten.outcome") != "inserted", "updated").otherwise("inserted")
     with TableStore(delivery.sparkSession, target).commit() as commit:
         changes = winning_changes(commit, LATEST_VIEWS, views, VIEW_KEY, order)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewlytics.analytics import accounts, concurrency, engagement
+from viewlytics.analytics import accounts, concurrency, engagement, episodes
 from viewlytics.queries import sql
 from viewlytics.sources import tables
 
@@ -217,3 +217,32 @@ HOUSEHOLDS_BY_PROVINCE_SQL = f"""
 SELECT province, count(DISTINCT user_id) AS user_count, count(DISTINCT group_id) AS household_count
 FROM {sql.CLEAN_EVENTS} JOIN ({LINKED_ACCOUNTS_SQL}) USING (user_id) GROUP BY province
 """
+
+
+def episode_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each series, how many viewers go from its first episode through each later one."""
+    return episodes.episode_funnel(tables.view_events(spark, data_dir))
+
+
+_EPISODE = "(?s)(.+) Ep ([1-9][0-9]{0,8})"
+EPISODE_FUNNEL_SQL = f"""
+WITH RECURSIVE views AS MATERIALIZED (
+    SELECT DISTINCT user_id, event_time, regexp_extract(event_type, '{_EPISODE}$', 1) AS series,
+           regexp_extract(event_type, '{_EPISODE}$', 2)::INTEGER AS episode
+    FROM {sql.ACCOUNT_VIEWS} WHERE regexp_full_match(event_type, '{_EPISODE}')
+), reached AS (
+    SELECT * FROM views WHERE episode = 1
+    UNION
+    SELECT views.* FROM reached JOIN views
+    ON views.user_id = reached.user_id AND views.series = reached.series
+       AND views.episode = reached.episode + 1 AND views.event_time >= reached.event_time
+), counts AS (
+    SELECT series, episode, count(DISTINCT user_id) AS user_count,
+           count(DISTINCT user_id) FILTER (in_order) AS reached_users
+    FROM (SELECT *, false AS in_order FROM views UNION ALL SELECT *, true FROM reached)
+    GROUP BY ALL
+)
+SELECT *, reached_users / max(user_count) FILTER (episode = 1) OVER (PARTITION BY series)
+          AS reached_share
+FROM counts
+"""

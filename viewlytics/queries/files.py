@@ -20,7 +20,15 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return rename_columns(table, HEADERS)
 
 
-CSV_SCAN_SQL = f"SELECT {sql.NINE} FROM {sql.EXPORT_RECORDS} WHERE reason IS NULL"
+# A declared 64-bit column also takes numbers of 19 digits, which the loads do not.
+_NUMBER_TEXT = sql.unless_missing("fields[list_position(names, '@')]")
+_IS_LONG = f"""coalesce(regexp_full_match({_NUMBER_TEXT}, '-?[0-9]+'), true)
+    AND (({_NUMBER_TEXT}) IS NULL OR try_cast({_NUMBER_TEXT} AS BIGINT) IS NOT NULL)"""
+CSV_SCAN_SQL = f"""
+SELECT {sql.NINE} FROM {sql.EXPORT_RECORDS}
+WHERE len(fields) <= len(names)
+  AND {sql.each(_IS_LONG, ["Iduser", "Playing Time Millisecond"], " AND ")}
+"""
 
 
 def csv_scan_escaped(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,3 +103,30 @@ SELECT file_id, header, count(cell) AS filled_count,
        {sql.inferred_type()} AS inferred_type
 FROM cells GROUP BY file_id, header
 """
+
+
+def export_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The findings of the checks that precede a load, for each export file by itself."""
+    return inspection.check_files(archived_export(tables.export_lines(spark, data_dir)))
+
+
+_NUMBER_PLACES = "[list_position(names, 'Iduser'), list_position(names, 'Playing Time Millisecond')]"
+EXPORT_QUALITY_GATE_SQL = f"""
+WITH records AS (
+    SELECT file_id, user_id, count(*) AS copies,
+           event_time IS NULL AND list_contains(names, 'start watching') AS untimed,
+           list_transform(range(1, len(names) + 1), lambda i:
+               CASE WHEN list_contains({_NUMBER_PLACES}, i)
+                    THEN try_cast(fields[i] AS BIGINT)::VARCHAR
+                    ELSE {sql.unless_missing("fields[i]")} END) AS cells
+    FROM {sql.timed(sql.EXPORT_RECORDS)} WHERE reason IS NULL GROUP BY ALL
+)
+SELECT file_id, coalesce(sum(copies), 0)::BIGINT AS rows_in,
+       coalesce(sum(copies - 1), 0)::BIGINT AS duplicate_rows,
+       coalesce(sum(len(cells) - list_count(cells)), 0)::BIGINT AS missing_cells,
+       count(*) FILTER (untimed) AS invalid_times,
+       count(*) FILTER (NOT untimed AND user_id NOT BETWEEN 0 AND 1200000000) AS ids_out_of_range,
+       count(*) FILTER (NOT untimed) AS rows_out
+FROM (SELECT DISTINCT file_id FROM export_lines) LEFT JOIN records USING (file_id)
+GROUP BY file_id
+"""

@@ -1,13 +1,18 @@
 """Bringing stored tables up to date from the feed."""
 
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlytics.functions.times import day_of
-from viewlytics.plans import history, incremental
+from viewlytics.operators.summaries import SUMMARY_TABLES, stack_summaries
+from viewlytics.operators.views import with_event_time
+from viewlytics.plans import erasure, history, incremental, rollback, star_schema
 from viewlytics.queries import sql
-from viewlytics.scratch import scratch_folder
-from viewlytics.sinks.store import table_scan
+from viewlytics.scratch import discard_scratch, scratch_folder
+from viewlytics.sinks.store import TableStore, table_scan
 from viewlytics.sources import tables
 from viewlytics.streaming.replay import split_by_arrival
 
@@ -115,3 +120,74 @@ FROM (
 )
 GROUP BY ALL
 """
+
+
+def star_schema_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the export and then the feed into a star, and report each dimension's members."""
+    target = scratch_folder(spark, "star")
+    star_schema.add_to_star(tables.view_events(spark, data_dir), target, "export")
+    star_schema.add_to_star(tables.view_feed(spark, data_dir), target, "feed")
+    return star_schema.dimension_report(spark, target)
+
+
+def delivery_rollback(
+    spark: SparkSession, data_dir: str, day: date = date(2024, 4, 7)
+) -> DataFrame:
+    """Store the feed, withdraw one day's delivery, and show what became of each latest view."""
+    target = scratch_folder(spark, "rollback")
+    before = rollback.store_deliveries(tables.view_feed(spark, data_dir), target)
+    rollback.withdraw_delivery(spark, target, day)
+    after = table_scan(spark, target, incremental.LATEST_VIEWS)
+    return rollback.compare_latest_views(before, after)
+
+
+_OTHER_DELIVERIES = sql.filled("view_feed WHERE received_at::DATE <> DATE '2024-04-07'")
+DELIVERY_ROLLBACK_SQL = f"""
+WITH before AS (
+    SELECT {sql.KEY}, event_time, {_VALUES} FROM {sql.latest(sql.filled("view_feed"), _VALUES)}
+), after AS (
+    SELECT {sql.KEY}, event_time, {_VALUES} FROM {sql.latest(_OTHER_DELIVERIES, _VALUES)}
+)
+SELECT {sql.KEY}, after.* EXCLUDE ({sql.KEY}),
+       CASE WHEN after.play_time_ms IS NULL THEN 'removed'
+            WHEN before IS DISTINCT FROM after THEN 'reverted' ELSE 'kept' END AS outcome
+FROM before LEFT JOIN after USING ({sql.KEY})
+"""
+
+
+def user_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store export and feed, erase the accounts that asked for it, and compare the summaries."""
+    target = scratch_folder(spark, "erasure")
+
+    def stored_summaries(name: str) -> DataFrame:
+        snapshot = TableStore(spark, target).snapshot()
+        stacked = stack_summaries({table: snapshot.read(table) for table in SUMMARY_TABLES})
+        return stacked.withColumnRenamed("user_count", name)
+
+    feed = tables.view_feed(spark, data_dir).drop("received_at")
+    events = with_event_time(tables.view_events(spark, data_dir)).unionByName(feed)
+    erasure.store_audience(events, target)
+    before = stored_summaries("users_before")
+    requests = tables.erasure_requests(spark, data_dir)
+    report = erasure.erase_accounts(requests, target, purge=partial(discard_scratch, spark))
+    return (
+        before.join(stored_summaries("users_after"), ["summary", "label"], "left")
+        .fillna(0)
+        .withColumn("rows_erased", F.lit(report.rows_erased).cast("long"))
+        .withColumn("rows_left", F.lit(report.rows_left).cast("long"))
+    )
+
+
+_BEFORE_AND_AFTER = """
+    SELECT '@' AS summary, @ AS label, count(DISTINCT user_id) AS users_before,
+           count(DISTINCT user_id) FILTER (NOT erased) AS users_after
+    FROM latest GROUP BY @"""
+USER_ERASURE_SQL = f"""
+WITH history AS MATERIALIZED (
+    SELECT *, user_id IN (SELECT user_id FROM erasure_requests WHERE user_id > 0) AS erased
+    FROM {sql.located(sql.filled(_EVENTS_AND_FEED))}
+), latest AS {sql.latest("history", "content_type, device_type, province")}
+SELECT *, (SELECT count(*) FROM history WHERE erased) AS rows_erased,
+       (SELECT count(*) FROM history WHERE NOT erased) AS rows_left
+FROM ({sql.each(_BEFORE_AND_AFTER, ["province", "content_type"], " UNION ALL ")})
+"""

@@ -6,11 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewlytics.functions.csv_fields import split_values
+from viewlytics.functions.numbers import total
+from viewlytics.functions.times import parse_time
 from viewlytics.operators.columns import with_column_once
-from viewlytics.operators.quality import inferred_type, type_counts
-from viewlytics.schema import HEADERS
+from viewlytics.operators.dedup import count_copies
+from viewlytics.operators.quality import gate_findings, inferred_type, null_cells, type_counts
+from viewlytics.schema import HEADERS, VIEW_COLUMNS
 from viewlytics.sources.exports import Export
-from viewlytics.sources.records import header_names, is_record, with_layout
+from viewlytics.sources.records import (
+    header_names,
+    is_record,
+    missing_other_fields,
+    records_by_header,
+    usable,
+    with_layout,
+)
 
 
 def check_headers(export: Export, expected: Sequence[str] = tuple(HEADERS)) -> DataFrame:
@@ -62,3 +72,26 @@ def profile_column_types(export: Export) -> DataFrame:
         .withColumn("inferred_type", inferred_type(*map(F.col, counts)))
         .drop("position")
     )
+
+
+def check_files(export: Export) -> DataFrame:
+    """One row per file: what :func:`~viewlytics.operators.quality.quality_gate` finds in it.
+
+    Only sound records count, but with all their file's columns, unknown and repeated ones too. A
+    column that the file lacks has neither missing cells nor invalid times. A file without a sound
+    record gets zeros.
+    """
+    distinct = count_copies(usable(records_by_header(export, other_fields=True)).drop("line_no"))
+    positions = F.col("_positions")
+    absent = F.array_size(F.filter(positions, lambda position: position < 0))
+    lacks_time = positions[VIEW_COLUMNS.index("start_watching")] < 0
+    timed = lacks_time | parse_time(F.col("start_watching")).isNotNull()
+    missing = null_cells(VIEW_COLUMNS) - absent + missing_other_fields()
+    findings = gate_findings(F.col("copies"), missing, F.col("_timed"))
+    return (
+        with_column_once(with_layout(distinct, export, list(HEADERS)), "_timed", timed)
+        .select("file_id", *[found.alias(name) for name, found in findings.items()])
+        .unionByName(export.lines.select("file_id"), allowMissingColumns=True)
+        .groupBy("file_id")
+        .agg(*[total(F.col(name)).alias(name) for name in findings])
+    )

@@ -2,7 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ("view_events", "view_feed", "damaged_rows", "export_lines", "damaged_lines")
+TABLES = (
+    "view_events",
+    "view_feed",
+    "damaged_rows",
+    "export_lines",
+    "damaged_lines",
+    "erasure_requests",
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -33,3 +40,8 @@ def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def damaged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived CSV files of the damaged export: ``file_id``, ``line_no`` and ``line``."""
     return read_table(spark, data_dir, "damaged_lines")
+
+
+def erasure_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests to have an account's views erased: ``request_id``, ``user_id``, ``requested_at``."""
+    return read_table(spark, data_dir, "erasure_requests")
