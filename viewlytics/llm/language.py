@@ -41,10 +41,12 @@ class LanguageFilters:
         best, scores = np.zeros(len(texts), np.int64), np.zeros(len(texts))
         if self.languages:
             grams, counts = _grams(texts)
-            known = self._hits(grams, counts) / np.maximum(counts, 1)[:, None]
-            chance = self.false_positive_rates
-            corrected = np.clip((known - chance) / np.maximum(1 - chance, 1e-9), 0, 1)
-            best, scores = corrected.argmax(axis=1), corrected.max(axis=1)
+            sizes, chance = np.maximum(counts, 1)[:, None], self.false_positive_rates
+            room = np.maximum(1 - chance, 1e-9)
+            corrected = (self._hits(grams, counts) / sizes - chance) / room
+            # One standard error is held against each, as a crowded filter is also a noisy one.
+            best = (corrected - np.sqrt(chance / room / sizes)).clip(0).argmax(axis=1)
+            scores = corrected[np.arange(len(texts)), best].clip(0, 1)
         lettered = pc.match_substring_regex(texts, _ANY_LETTER).to_numpy(zero_copy_only=False)
         names = pa.array([*self.languages, UNDETERMINED])
         predicted = names.take(np.where(lettered, best, len(self.languages)))
