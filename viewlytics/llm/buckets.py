@@ -23,7 +23,10 @@ LinkFinder = Callable[[pa.RecordBatch, np.ndarray], Iterable[tuple[np.ndarray, n
 
 
 def cluster_buckets(
-    members: DataFrame, find_links: LinkFinder, block_load: int = BLOCK_LOAD
+    members: DataFrame,
+    find_links: LinkFinder,
+    block_load: int = BLOCK_LOAD,
+    hopeful: Callable[[DataFrame], DataFrame] = lambda crowd: crowd,
 ) -> DataFrame:
     """``node`` and ``component`` for each node that is similar to another in one of its buckets.
 
@@ -34,6 +37,7 @@ def cluster_buckets(
     searched apart. That is linear work, and since each bucket is dealt differently it connects
     most of a large group of near copies. Then whatever lies outside the bucket's largest cluster
     meets all other members, two blocks to a tile. The result is that of comparing every pair.
+    ``hopeful`` may spare that last step the members that provably have no link at all.
     """
     loads = members.groupBy("bucket").agg(F.ceil(F.sum("load") / block_load).alias("blocks"))
     crowded, measured = checkpoint_measured(
@@ -52,7 +56,7 @@ def cluster_buckets(
         .withColumn("component", F.coalesce("component", "node"))
     )
     tile = F.xxhash64("bucket", F.least("block", "partner"), F.greatest("block", "partner"))
-    more_links = _links(_unsettled_tiles(labelled, block_load), tile, find_links)
+    more_links = _links(_unsettled_tiles(hopeful(labelled), block_load), tile, find_links)
     return connected_components(more_links.union(clusters.toDF("a", "b")))
 
 
@@ -88,7 +92,7 @@ def _unsettled_tiles(labelled: DataFrame, block_load: int) -> DataFrame:
 
 
 def _links(members: DataFrame, tile: Column, find_links: LinkFinder) -> DataFrame:
-    """Edges ``a`` to ``b`` that connect the similar members of each tile, one per member at most."""
+    """Edges ``a`` to ``b`` that connect the similar members of each tile: a spanning forest."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tiles in _whole_tiles(batches):

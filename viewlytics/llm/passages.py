@@ -12,6 +12,8 @@ The corpus is scanned three times: to outline it, to fetch the shingles of what
 cut. Only hashes and positions are compared.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -87,7 +89,7 @@ def _colliding_paragraphs(paragraphs: DataFrame) -> DataFrame:
 
 
 def _colliding_stretches(stretches: DataFrame) -> DataFrame:
-    """The stretches whose anchor is in several documents; ``mixed`` unless all of them are equal."""
+    """The stretches whose anchor is in several documents; ``mixed`` unless all are equal."""
     anchors = (
         stretches.groupBy("anchor")
         .agg(_in_several_documents().alias("shared"), _varies("node").alias("mixed"))
@@ -144,12 +146,30 @@ def _paragraph_clusters(
         .withColumn("load", F.ceil(F.size("shingles") / SHINGLES_PER_LOAD))
     )
     members = materialize(candidates.join(shingles, "node"))
-    clusters = cluster_buckets(members, rules.links, block_load)
+    clusters = cluster_buckets(members, rules.links, block_load, partial(_hopeful, rules=rules))
     return paragraphs.join(clusters, "node", "left").select(
         "row", "start", "length", F.coalesce("component", "node").alias("node")
     )
 
 
+def _hopeful(crowd: DataFrame, rules: PassageRules) -> DataFrame:
+    """Leave out the paragraphs with too many shingles of their own to be similar to any other.
+
+    A passage that is quoted everywhere crowds its buckets with such paragraphs.
+    """
+    own = (
+        crowd.select("node", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("node").alias("owner"), _varies("node").alias("shared"))
+        .where(~F.col("shared"))
+        .groupBy(F.col("owner").alias("node"))
+        .agg(F.count("*").alias("own"))
+    )
+    best_possible = (F.size("shingles") - F.coalesce("own", F.lit(0))) / F.size("shingles")
+    counted = crowd.join(own, "node", "left")
+    return checkpoint(counted.where(best_possible >= rules.min_similarity).drop("own"))
+
+
 def _runs(evidence: DataFrame, rules: PassageRules) -> DataFrame:
     """The place and the ``node`` of each run of words in the mixed stretches."""
     runs = evidence.where(~F.col("is_paragraph")).select("row", "start", F.posexplode("hashes"))
@@ -184,18 +204,17 @@ def _spans_by_row(repeats: DataFrame) -> DataFrame:
     start, end, removed = F.col("start"), F.col("end"), F.col("removed")
     covered_to = F.greatest(start, F.max(end).over(before))
     removed_to = F.coalesce(F.max(F.when(removed, end)).over(before), F.lit(-1))
-    opens_span = removed & (start > F.col("removed_to"))
+    new_words = F.greatest(end - covered_to, F.lit(0))
+    # A place that opens a span also knows where the span before it ended.
+    opening = F.when(removed & (start > F.col("removed_to")), F.struct(start, "removed_to"))
     ends = F.array_append(F.slice("opens.removed_to", 2, F.size("opens")), F.col("last_end"))
     return (
         repeats.distinct()
-        .withColumns({"new_words": F.greatest(end - covered_to, F.lit(0)), "removed_to": removed_to})
+        .withColumns({"new_words": new_words, "removed_to": removed_to})
         .groupBy("row")
         .agg(
             F.sum("new_words").alias("words"),
-            # Where each span opens, with where the one before it ended.
-            F.sort_array(F.collect_list(F.when(opens_span, F.struct(start, "removed_to")))).alias(
-                "opens"
-            ),
+            F.sort_array(F.collect_list(opening)).alias("opens"),
             F.max(F.when(removed, end)).alias("last_end"),
         )
         .withColumns({"start": F.col("opens.start"), "end": ends})
