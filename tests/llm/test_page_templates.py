@@ -45,7 +45,7 @@ def extracted(spark, pairs):
         ("<form><main><p>body</p></main></form>", "body"),
         ("<article><header><h1>T</h1>by me</header><p>b</p><article>c</article></article>", "T\nb"),
         ("<p>see <a href=x>this</a> too<ul><li><a href=y>Next</a></ul>", "see this too"),
-        ("<h1>T</h1><div><p>the long body</p></div><div class=comments><p>no</div>", "T\nthe long body"),
+        ("<h1>T</h1><div><p>the body</p></div><div class=comments><p>no</div>", "T\nthe body"),
         ("<div class=a>left</div><div class=b>also</div>", "left"),
         ("<div>" * 20_000 + "deep" + "<" * 50_000, "deep" + "<" * 50_000),
     ],
@@ -60,7 +60,7 @@ def unmarked_page(number):
     lines = [said(5, number), *(said(40, 100 * number + n) for n in range(1, 1 + number % 5))]
     body = "".join(f"<p>{line}</p>" for line in lines[1:])
     comments = "".join(
-        f"<div class=x8><div class=x9>reader{n}</div><p>{said(45, -100 * number - n - 50)}</p></div>"
+        f"<div class=x8><div class=x9>reader{n}</div><p>{said(45, 100 * number + n + 50)}</div>"
         for n in range(number % 7)
     )
     source = f"""<div class=x1>{said(300, 9001)}</div>
@@ -79,6 +79,41 @@ def test_the_template_finds_the_article_where_markup_does_not_tell(spark, no_bro
     assert extracted(spark, list(zip(urls, sources))) == list(articles)
 
 
+LAYOUTS = {
+    "semantic": """<header><h1>Site</h1>{menu}</header><div class=cookie-bar>We use cookies.</div>
+        <main><article>{article}</article><section id=comments><h2>Comments</h2>{comments}</section>
+        </main><aside>{teaser}</aside><footer>{foot}</footer>""",
+    "classes": """<div id=top>{menu}</div><div class=wrap><div class=post>{article}
+        <div class=share>Share this</div></div><div class=side>{teaser}</div>
+        <div class=talk>{comments}</div></div><div id=bottom>{foot}</div>""",
+    "table": """<table><tr><td>Site</td></tr><tr><td>{menu}</td><td>{article}</td><td>{teaser}</td>
+        </tr><tr><td>{comments}</td></tr><tr><td>{foot}</td></tr></table>""",
+    "bare": """<div>{menu}</div><div>We use cookies.</div><div><div>{article}</div>
+        <div>{teaser}</div></div><div><div>{comments}</div></div><div>{foot}</div>""",
+    "flat": "<p>{menu}</p>{article}<h3>Comments</h3>{comments}",
+}
+
+
+def test_sites_of_many_layouts_give_their_articles(spark):
+    pairs, articles = [], []
+    for number in range(12 * len(LAYOUTS)):
+        host, layout = list(LAYOUTS.items())[number % len(LAYOUTS)]
+        tags = ["h1", "p", "p", "h2", "li", "li", "blockquote", "p"][: 3 + number % 6]
+        lines = [said(40 if tag == "p" else 6, 100 * number + n) for n, tag in enumerate(tags)]
+        remarks = [said(25, 100 * number + 50 + n) for n in range(number % 4)]
+        source = layout.format(
+            menu="<ul><li><a href=/a>Home</a><li><a href=/b>News</a></ul>",
+            article="".join(f"<{tag}>{line}</{tag}>" for tag, line in zip(tags, lines)),
+            teaser=f"<h3>Also read</h3><p>{said(20, 100 * number + 99)}</p>",
+            comments="".join(f"<div><b>reader</b><p>{remark}</p></div>" for remark in remarks),
+            foot=f"Page {number}",
+        )
+        pairs.append((f"http://{host}.example/{number}", source))
+        articles.append("\n".join(lines))
+    found = extracted(spark, pairs)
+    assert [url for (url, _), text, article in zip(pairs, found, articles) if text != article] == []
+
+
 def test_odd_rows_have_their_defined_results(spark):
     def page(*lines):
         return f"<div class=top>Site</div><div><p>{'</p><p>'.join(lines)}</p></div>"
@@ -112,4 +147,5 @@ def test_the_sample_pages_give_their_articles(spark, sample_dir):
 
     sources = pq.read_table(f"{sample_dir}/pages.parquet").sort_by("page_id")["html"].to_pylist()
     found = records(queries.html_main_text(spark, sample_dir), "page_id")
-    assert [(r["text"], r["n_chars"]) for r in found] == [(t, len(t)) for t in map(article, sources)]
+    expected = [(text, len(text)) for text in map(article, sources)]
+    assert [(row["text"], row["n_chars"]) for row in found] == expected

@@ -17,6 +17,8 @@ ARTICLE_BONUS = 4
 MIN_UNLINKED_SHARE = 0.2
 # A place shows stock text, such as rotating adverts, if it is this much less varied than its slot.
 MIN_RELATIVE_NOVELTY = 0.25
+# Elements that lay a page out without saying anything about their content.
+_BOXES = frozenset("div center table tr td".split())
 
 
 class Template:
@@ -60,21 +62,54 @@ class Template:
         return element and element["fresh_chars"] / element["pages"]
 
 
+class Layout:
+    """How the elements of a page nest into frames, and into the records that repeat within them.
+
+    Attributes:
+        frames: for each element, the nearest one around it that no page has twice.
+        weights: what its text counts for in choosing a slot.
+        articles: the page's one ``article`` element around it, if any.
+        in_boxed_records: the elements within a ``div`` that repeats.
+    """
+
+    def __init__(self, page: Page, template: Template):
+        on_page = Counter(element.role for element in page.elements)
+        root = page.elements[0]
+        self.frames, self.weights, self.articles = {root: root}, {root: 1.0}, {root: None}
+        self.in_boxed_records, repeated = set(), set()
+        for element in page.elements[1:]:
+            known, parent = template.elements.get(element.role), element.parent
+            once = (known["most"] if known else on_page[element.role]) == 1
+            weight = self.weights[parent] * (RECORD_WEIGHT if parent in repeated else 1)
+            is_frame = element.tag not in PROSE and once and weight == 1
+            self.frames[element] = element if is_frame else self.frames[parent]
+            self.weights[element] = weight
+            if element.tag not in PROSE and not is_frame:
+                repeated.add(element)
+            if parent in self.in_boxed_records or (parent in repeated and parent.tag == "div"):
+                self.in_boxed_records |= {parent, element}
+            is_article = element.tag == "article" and on_page[element.role] == 1
+            self.articles[element] = element if is_article else self.articles[parent]
+
+
 def article_text(page: Page, template: Template) -> str:
     """The blocks of the page's article slot that are neither template nor furniture, as lines."""
-    furniture = _furniture(page)
-    fixed = template.fixed_tokens(page)
-    blocks = _without_menus([block for block in page.blocks if block.element not in furniture])
+    furniture, fixed = _furniture(page), template.fixed_tokens(page)
+    blocks = [block for block in page.blocks if block.element not in furniture]
     if not blocks:
         return ""
-    slot = _article_slot(page, blocks, template, furniture)
+    layout = Layout(page, template)
+    frame = _richest_frame(blocks, layout, template)
+    own = [block for block in blocks if block.token not in fixed]
+    slot = layout.articles[frame] or _narrowed(frame, page, own, layout)
     inside = _with_descendants(page, {slot})
-    body = _without_stock([block for block in blocks if block.element in inside], fixed, template)
+    body = _without_menus([block for block in blocks if block.element in inside])
+    body = _without_trailing_records(_without_stock(body, fixed, template), layout)
 
     if body and not any(block.element.tag == "h1" for block in body):
         above = [b for b in page.blocks if b.element.tag == "h1" and b.position < body[0].position]
-        own = [b for b in above if b.element in inside or b.element not in furniture]
-        body = [block for block in own[-1:] if block.token not in fixed] + body
+        titles = [b for b in above if b.element in inside or b.element not in furniture]
+        body = [block for block in titles[-1:] if block.token not in fixed] + body
     return "\n".join(block.text for block in body)
 
 
@@ -92,8 +127,8 @@ def _furniture(page: Page) -> set[Element]:
         for element in reversed(page.elements[1:]):
             if element.tag != "h1" and (element in titled or element not in suspects):
                 chars[element.parent] += chars[element]
-        wrappers = {e for e in titled if e.tag != "header" and 2 * chars[e] > chars[page.elements[0]]}
-        suspects -= wrappers
+        half = chars[page.elements[0]] / 2
+        suspects -= {e for e in titled if e.tag != "header" and chars[e] > half}
     articles = {element for element in page.elements if element.tag == "article"}
     if len(articles) > 1:
         # By the HTML standard, an article within an article is a comment on it.
@@ -111,28 +146,8 @@ def _without_menus(blocks: list[Block]) -> list[Block]:
     return [b for b in blocks if b.element.role not in menus or b.element.tag in ("h1", "h2", "h3")]
 
 
-def _article_slot(
-    page: Page, blocks: list[Block], template: Template, furniture: set[Element]
-) -> Element:
+def _richest_frame(blocks: list[Block], layout: Layout, template: Template) -> Element:
     """The frame in which the host's pages differ most. Without a template, the page decides."""
-    on_page = Counter(element.role for element in page.elements)
-    root = page.elements[0]
-    frames, weights, articles = {root: root}, {root: 1.0}, {root: None}
-    repeated = set()
-    for element in page.elements[1:]:
-        known, parent = template.elements.get(element.role), element.parent
-        once = (known["most"] if known else on_page[element.role]) == 1
-        grouping = element.tag not in PROSE
-        if grouping and once and parent not in repeated and weights[parent] == 1:
-            frames[element], weights[element] = element, 1.0
-        else:
-            frames[element] = frames[parent]
-            weights[element] = RECORD_WEIGHT if parent in repeated else weights[parent]
-            if grouping:
-                repeated.add(element)
-        is_article = element.tag == "article" and on_page[element.role] == 1
-        articles[element] = element if is_article else articles[parent]
-
     own_chars, holders = Counter(), {}
     for block in blocks:
         own_chars[block.element.role] += block.unlinked_chars
@@ -140,14 +155,45 @@ def _article_slot(
     scores = defaultdict(float)
     for role, element in holders.items():
         usual = template.usual_chars(role)
-        scores[frames[element]] += weights[element] * (own_chars[role] if usual is None else usual)
-    headed = {frames[e] for e in page.elements if e.tag == "h1" and e not in furniture}
+        chars = own_chars[role] if usual is None else usual
+        scores[layout.frames[element]] += layout.weights[element] * chars
+    headed = {layout.frames[block.element] for block in blocks if block.element.tag == "h1"}
 
     def merit(frame: Element) -> float:
-        return scores[frame] * ARTICLE_BONUS ** (bool(articles[frame]) + (frame in headed))
+        return scores[frame] * ARTICLE_BONUS ** (bool(layout.articles[frame]) + (frame in headed))
+
+    return max(scores, key=merit)
+
 
-    best = max(scores, key=merit)
-    return articles[best] or best
+def _narrowed(slot: Element, page: Page, blocks: list[Block], layout: Layout) -> Element:
+    """Go down into the richest part of a slot that holds nothing but cells and bare boxes.
+
+    Such parts share one role, although one may be the article and the next a sidebar.
+    """
+    mass, counts, parts = Counter(), Counter(), defaultdict(list)
+    for block in blocks:
+        mass[block.element] += block.unlinked_chars * layout.weights[block.element]
+        counts[block.element] += 1
+    has_text = {element for element, chars in mass.items() if chars}
+    for element in reversed(page.elements[1:]):
+        if mass[element]:
+            mass[element.parent] += mass[element]
+            counts[element.parent] += counts[element]
+            parts[element.parent].append(element)
+    headed = _with_ancestors(block.element for block in blocks if block.element.tag == "h1")
+    while parts[slot] and slot not in has_text and all(p.tag in _BOXES for p in parts[slot]):
+        best = max(reversed(parts[slot]), key=lambda p: mass[p] * ARTICLE_BONUS ** (p in headed))
+        if counts[best] < 2 or (best.labels and len(parts[slot]) > 1):
+            break
+        slot = best
+    return slot
+
+
+def _without_trailing_records(blocks: list[Block], layout: Layout) -> list[Block]:
+    """Boxes that repeat after the last paragraph of running text are comments or teasers."""
+    plain = [n for n, block in enumerate(blocks) if block.element not in layout.in_boxed_records]
+    has_paragraphs = sum(blocks[n].element.tag == "p" for n in plain) > 1
+    return blocks[: plain[-1] + 1] if has_paragraphs else blocks
 
 
 def _without_stock(blocks: list[Block], fixed: set[int], template: Template) -> list[Block]:

@@ -66,7 +66,8 @@ def deduce_templates(
     contents = tokens.groupBy("host", F.col("role").alias("token")).agg(
         F.sum("chars").alias("fresh_chars"), F.sum("all_chars").alias("all_chars")
     )
-    member = F.struct("position", "token", "is_element", "pages", "most", "fresh_chars", "all_chars")
+    fields = ("position", "token", "is_element", "pages", "most", "fresh_chars", "all_chars")
+    in_page_order = F.sort_array(F.collect_list(F.struct(*fields)))
     return (
         tokens.where(F.col("pages") > 1)
         .join(hosts, "host")
@@ -75,7 +76,7 @@ def deduce_templates(
         .join(contents, ["host", "token"], "left")
         .withColumn("is_element", F.col("token") == F.col("role"))
         .groupBy("host", "vector")
-        .agg(F.sort_array(F.collect_list(member)).alias("tokens"), F.bool_or("is_element").alias("valid"))
+        .agg(in_page_order.alias("tokens"), F.bool_or("is_element").alias("valid"))
         .where("valid")
         .groupBy("host")
         .agg(F.sort_array(F.collect_list("tokens")).alias("classes"))
