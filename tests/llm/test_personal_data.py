@@ -72,7 +72,7 @@ def test_viterbi_and_the_marginals_agree_with_trying_every_path():
     best, chances, moves = [], np.zeros((12, 3)), np.zeros((3, 3))
     for tokens in (np.arange(*ends) for ends in pairwise(bounds)):
         paths = [np.array([0, *path, 0]) for path in product(range(3), repeat=len(tokens))]
-        scores = [emissions[tokens, p[1:-1]].sum() + transitions[p[:-1], p[1:]].sum() for p in paths]
+        scores = [sum(emissions[tokens, p[1:-1]]) + sum(transitions[p[:-1], p[1:]]) for p in paths]
         best += list(paths[np.argmax(scores)][1:-1])
         for path, chance in zip(paths, np.exp(scores) / np.exp(scores).sum()):
             chances[tokens, path[1:-1]] += chance

@@ -54,7 +54,7 @@ def mark_exact_copies(
 def drop_exact_copies(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """Keep exactly one row of each group of :func:`mark_exact_copies`, also where its id repeats."""
+    """Keep one row of each group of :func:`mark_exact_copies`, also where its id repeats."""
     members = _groups_of_copies(docs, id_column, text_column)
     return keep_one_per_group(docs, row_key(id_column, text_column), checkpoint(members))
 
@@ -88,7 +88,7 @@ def _with_company(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def _digests(rows: DataFrame, survivors: DataFrame) -> DataFrame:
-    """``row`` and, as ``group``, the SHA-256 of the whole text, for the rows among ``survivors``."""
+    """``row`` and, as ``group``, the SHA-256 of the whole text, for each of the ``survivors``."""
     survivors, measured = checkpoint_measured(survivors, size=weight("row"))
     digest = F.unhex(F.sha2(normalized_text("text"), 256)).alias("group")
     if measured["size"] <= broadcast_limit(rows.sparkSession):

@@ -14,6 +14,11 @@ class LicenseTemplate(NamedTuple):
     text: str
 
 
+def _versioned(name: str, short_name: str, version: str) -> list[str]:
+    forms = ("{}, version {}", "{} v{}", "{} {}")
+    return [form.format(called, version) for called in (name, short_name) for form in forms]
+
+
 # Each license's SPDX id, its category, and the names by which short notices call it.
 _LICENSES = {
     "CC0-1.0": ("public_domain", ["CC0 1.0", "CC0 license"]),
@@ -22,14 +27,14 @@ _LICENSES = {
     "ISC": ("permissive", ["ISC License"]),
     "BSD-2-Clause": ("permissive", ["BSD 2-Clause License", "2-Clause BSD License"]),
     "BSD-3-Clause": ("permissive", ["BSD 3-Clause License", "3-Clause BSD License"]),
-    "Apache-2.0": ("permissive", ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0"]),
-    "MPL-2.0": ("share_alike", ["Mozilla Public License 2.0", "Mozilla Public License, version 2.0"]),
-    "GPL-2.0": ("share_alike", ["GNU General Public License, version 2", "GNU GPL v2", "GNU GPLv2"]),
-    "GPL-3.0": ("share_alike", ["GNU General Public License, version 3", "GNU GPL v3", "GNU GPLv3"]),
-    "LGPL-2.1": ("share_alike", ["GNU Lesser General Public License, version 2.1"]),
-    "LGPL-3.0": ("share_alike", ["GNU Lesser General Public License, version 3"]),
-    "AGPL-3.0": ("share_alike", ["GNU Affero General Public License, version 3"]),
-    "GFDL-1.3": ("share_alike", ["GNU Free Documentation License, Version 1.3"]),
+    "Apache-2.0": ("permissive", _versioned("Apache License", "Apache", "2.0")),
+    "MPL-2.0": ("share_alike", _versioned("Mozilla Public License", "MPL", "2.0")),
+    "GPL-2.0": ("share_alike", _versioned("GNU General Public License", "GNU GPL", "2")),
+    "GPL-3.0": ("share_alike", _versioned("GNU General Public License", "GNU GPL", "3")),
+    "LGPL-2.1": ("share_alike", _versioned("GNU Lesser General Public License", "GNU LGPL", "2.1")),
+    "LGPL-3.0": ("share_alike", _versioned("GNU Lesser General Public License", "GNU LGPL", "3")),
+    "AGPL-3.0": ("share_alike", _versioned("GNU Affero General Public License", "GNU AGPL", "3")),
+    "GFDL-1.3": ("share_alike", _versioned("GNU Free Documentation License", "GNU FDL", "1.3")),
 }
 
 # The Creative Commons variants: their code, their category and their name in words.
@@ -42,12 +47,12 @@ _CREATIVE_COMMONS = (
     ("BY-NC-ND", "restricted", "Attribution-NonCommercial-NoDerivatives"),
 )
 _LICENSES |= {
-    f"CC-{code}-{version}": (category, [f"CC {code} {version}", f"Creative Commons {name} {version}"])
+    f"CC-{code}-{number}": (category, [f"CC {code} {number}", f"Creative Commons {name} {number}"])
     for code, category, name in _CREATIVE_COMMONS
-    for version in ("3.0", "4.0")
+    for number in ("3.0", "4.0")
 }
 
-_SHORT_FORMS = ("under {}", "under a {}", "under the {}", "under the terms of the {}")
+_SHORT_FORMS = ("under {}", "under a {}", "under the {}", "terms of the {}")
 
 _BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without
 modification, are permitted provided that the following conditions are met: 1. Redistributions of

@@ -35,7 +35,7 @@ class Banding:
         return 1 - (1 - similarity**self.rows) ** self.bands
 
     def keys(self, hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """A 64-bit key for each set and band. The sets, none empty, lie end to end in ``hashes``."""
+        """A 64-bit key per set and band. The sets, none empty, lie end to end in ``hashes``."""
         members = (hashes >> 32).astype(np.uint32)
         seeds = mix(np.arange(1, self.bands * self.rows + 1, dtype=np.uint64))
         factors = seeds.astype(np.uint32) | 1

@@ -133,9 +133,8 @@ def cut_words(texts: pa.Array, spans: pa.ListArray) -> pa.StructArray:
     """
     words = Words(texts, NON_SPACES)
     rows = np.repeat(np.arange(len(texts)), spans.value_lengths().fill_null(0).to_numpy())
-    starts, ends = (
-        words.first_words[rows] + spans.flatten().field(name).to_numpy() for name in ("start", "end")
-    )
+    flat = spans.flatten()
+    starts, ends = (words.first_words[rows] + flat.field(f).to_numpy() for f in ("start", "end"))
     kept = np.ones(len(words.source), bool)
     for row, start, end in zip(rows.tolist(), starts.tolist(), ends.tolist()):
         opens, closes = start == words.first_words[row], end == words.first_words[row + 1]

@@ -55,8 +55,8 @@ _PHRASES = (
     *('token = "{secret}"', "password: {secret}", "API_KEY={secret}", "'secret': '{secret}'"),
     *("Bearer {secret}", "the password is {secret}", "{access_key}", "{access_key}"),
     *("{national_id}", "{national_id}", "SSN: {national_id}", "{iban}", "IBAN {iban}"),
-    *("was born on {birth_date}", "born {birth_date}", "DOB: {birth_date}", "date of birth {birth_date}"),
-    *("{address}", "lives at {address}"),
+    *("was born on {birth_date}", "born {birth_date}", "DOB: {birth_date}"),
+    *("date of birth {birth_date}", "{address}", "lives at {address}"),
     *("{number}", "{number}", "{number} {number}", "order {number}", "Version {number}"),
     *("at {number}", "{date}", "on {date}", "commit {digest}", 'sha256 = "{digest}"', "{digest}"),
     *("{words} at {words}", "at {words} at {words}", "At {words}", "at at at at", "at. {words}"),

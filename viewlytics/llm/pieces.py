@@ -277,7 +277,7 @@ def decode_ids(docs: DataFrame, model: PieceModel, ids_column: str = "ids") -> D
 
 
 def round_trip(docs: DataFrame, model: PieceModel, text_column: str = "text") -> DataFrame:
-    """Add ``ids`` and ``decoded`` as :func:`encode_texts` and :func:`decode_ids` do, in one pass."""
+    """Add ``ids`` and ``decoded`` like :func:`encode_texts` and :func:`decode_ids`, in one pass."""
 
     def there_and_back(texts: pa.Array) -> pa.StructArray:
         ids = model.encode(texts)

@@ -102,7 +102,7 @@ class Words:
         return mix((sums[ends] - sums[starts]) * inverse_powers[starts])
 
     def window_hashes(self, width: int) -> np.ndarray:
-        """The phrase hash of the ``width`` words from each word on, across the ends of texts too."""
+        """The phrase hash of the ``width`` words from each word on, even across two texts."""
         sums, inverse_powers = self._polynomial
         differences = sums[width:] - sums[:-width]
         return mix(differences * inverse_powers[: len(differences)])
