@@ -161,9 +161,7 @@ def awkward_tables(seed: int = 1) -> dict[str, pa.Table]:
         "damaged_rows": pa.Table.from_pylist(damaged_rows),
         "export_lines": _lines_table(_export_files(rng)),
         "damaged_lines": _lines_table(damaged_files),
-        "erasure_requests": pa.Table.from_pylist(
-            [{"request_id": n, "user_id": u, "requested_at": FIRST_TIME} for n, u in enumerate(askers)]
-        ),
+        "erasure_requests": pa.table({"request_id": range(len(askers)), "user_id": askers}),
     }
 
 

@@ -130,7 +130,7 @@ def test_the_columns_of_all_files_are_kept_with_all_their_digits(spark, tmp_path
         "b": f"y,x,z,w\n{10**30},{ids[1]},{ids[0]},0.30000000000000004\n1,,0.5,1e3\n",
     }
     table = csv_files.csv_scan(spark, write_files(tmp_path, **files))
-    assert table.dtypes == [("x", "bigint"), ("y", "decimal(38,0)"), ("z", "string"), ("w", "double")]
+    assert table.dtypes == list(zip("xyzw", ["bigint", "decimal(38,0)", "string", "double"]))
     assert set(rows(table)) == {
         (ids[0], None, None, None),
         (ids[1], Decimal(10**30), str(ids[0]), 0.3),

@@ -59,7 +59,7 @@ def test_a_view_is_remembered_just_as_long_as_a_repeat_can_be_on_time(stream):
     send({"event_time": day_later})
     send(view | {"received_at": day_later}, view | {"received_at": day_later, "play_time_ms": 5})
     send({"event_time": after(days=5)})
-    views, _ = send({"event_time": after(days=5)}, view | {"received_at": after(days=5)})
+    (views,) = send({"event_time": after(days=5)}, view | {"received_at": after(days=5)})
 
     stored = rows(stream.store.read("views"), "event_time", "play_time_ms")
     assert stored == Counter([(NOON, 1000), (NOON, 5), (day_later, 1000), (after(days=5), 1000)])

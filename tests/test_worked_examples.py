@@ -116,7 +116,7 @@ def test_a_user_counts_for_seven_and_for_twenty_eight_days(report, any_key):
 
 
 def test_the_minute_from_sunday_to_monday_is_a_week_later(report):
-    views = events(at("23:59", 7), at("0:00", 8), at("0:00", 1, user_id=2), at("0:00", 8, user_id=3))
+    views = events(at("23:59", 7), at("0:00", 8), at("0:00", user_id=2), at("0:00", 8, user_id=3))
     first, second = date(2024, 1, 1), date(2024, 1, 8)
     assert report("weekly_retention", view_events=views) == Counter(
         [(first, 0, 2, 2, 1.0), (first, 1, 1, 2, 0.5), (second, 0, 1, 1, 1.0)]

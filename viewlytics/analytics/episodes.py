@@ -35,9 +35,9 @@ def episode_funnel(events: DataFrame) -> DataFrame:
             F.count_if(F.col("episode") <= F.col("reached")).alias("reached_users"),
         )
     )
-    openers = counts.where(F.col("episode") == 1).select("series", F.col("user_count").alias("began"))
+    first = counts.where(F.col("episode") == 1).select("series", F.col("user_count").alias("began"))
     share = F.col("reached_users") / F.col("began")
-    return counts.join(openers, "series", "left").withColumn("reached_share", share).drop("began")
+    return counts.join(first, "series", "left").withColumn("reached_share", share).drop("began")
 
 
 def _progress(views: DataFrame, is_busy: bool) -> DataFrame:
@@ -68,6 +68,8 @@ def _progress(views: DataFrame, is_busy: bool) -> DataFrame:
 
 def _walk(steps: Column, start: Column) -> Column:
     """Take each step that continues from where the walk has got to."""
-    return F.aggregate(
-        steps, start, lambda at, step: F.when(step["episode"] == at + 1, step["reach"]).otherwise(at)
-    )
+
+    def take(at: Column, step: Column) -> Column:
+        return F.when(step["episode"] == at + 1, step["reach"]).otherwise(at)
+
+    return F.aggregate(steps, start, take)

@@ -34,7 +34,7 @@ def is_well_quoted(line: Column) -> Column:
 
 
 def ends_inside_quotes(line: Column) -> Column:
-    """Whether a line in the plain dialect is well quoted but for a last field that is still open."""
+    """Whether a line in the plain dialect is well quoted but for its last field, which is open."""
     return line.rlike(rf'\A(?:(?:{Dialect.PLAIN.value}),)*+"(?:[^"]++|"")*+\z')
 
 

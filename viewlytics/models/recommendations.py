@@ -102,7 +102,7 @@ def _rankings(lists: WatchLists, audiences: DataFrame, tastes: int) -> DataFrame
 
 
 def _leading_places(picks: int, is_busy: bool) -> Column:
-    """Places that, over all rows of an account, include the first ``picks`` that it has not seen."""
+    """Places that, over all rows of an account, include its first ``picks`` unseen ones."""
     top, place = F.sequence(F.lit(0), F.lit(picks - 1)).cast("array<long>"), F.col("place")
     if is_busy:
         # Each of them is at the very top, or at most ``picks`` places behind a seen title.

@@ -67,5 +67,5 @@ def erase_accounts(
             purge(folder)
     report = ErasureReport(erased, store.read(VIEW_HISTORY).count(), superseded())
     if report.folders_to_purge:
-        log.warning("erased rows remain until these folders are deleted: %s", report.folders_to_purge)
+        log.warning("erased rows remain until these are deleted: %s", report.folders_to_purge)
     return report

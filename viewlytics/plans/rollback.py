@@ -49,7 +49,7 @@ def withdraw_delivery(spark: SparkSession, target: str, day: date) -> bool:
 
 
 def compare_latest_views(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Each key of ``before`` with its values in ``after``: ``kept``, ``reverted`` or ``removed``."""
+    """Each key of ``before`` as it is ``after``: ``kept``, ``reverted`` or ``removed``."""
     values = F.struct("event_time", *VIEW_VALUES)
     old = before.select(*VIEW_KEY, values.alias("old"))
     new = after.select(*VIEW_KEY, values.alias("new"))

@@ -5,13 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from viewlytics.operators.columns import rename_columns
 from viewlytics.plans.loads import QUARANTINE
 from viewlytics.queries import sql
-from viewlytics.schema import HEADERS
+from viewlytics.schema import HEADERS, NUMBER_COLUMNS
 from viewlytics.scratch import scratch_folder
 from viewlytics.sinks.store import replace_table
 from viewlytics.sources import csv_files, inspection, tables
 from viewlytics.sources.archive import archived_export, restore_files
 from viewlytics.sources.records import escaped_records, faulty, records_by_header, skip_faulty
 
+_NUMBER_HEADERS = [header for header, name in HEADERS.items() if name in NUMBER_COLUMNS]
+
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the export's CSV files with declared types, skipping the lines that cannot be read."""
@@ -27,7 +29,7 @@ _IS_LONG = f"""coalesce(regexp_full_match({_NUMBER_TEXT}, '-?[0-9]+'), true)
 CSV_SCAN_SQL = f"""
 SELECT {sql.NINE} FROM {sql.EXPORT_RECORDS}
 WHERE len(fields) <= len(names)
-  AND {sql.each(_IS_LONG, ["Iduser", "Playing Time Millisecond"], " AND ")}
+  AND {sql.each(_IS_LONG, _NUMBER_HEADERS, " AND ")}
 """
 
 
@@ -110,13 +112,13 @@ def export_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspection.check_files(archived_export(tables.export_lines(spark, data_dir)))
 
 
-_NUMBER_PLACES = "[list_position(names, 'Iduser'), list_position(names, 'Playing Time Millisecond')]"
+_NUMBER_PLACES = sql.each("list_position(names, '@')", _NUMBER_HEADERS)
 EXPORT_QUALITY_GATE_SQL = f"""
 WITH records AS (
     SELECT file_id, user_id, count(*) AS copies,
            event_time IS NULL AND list_contains(names, 'start watching') AS untimed,
            list_transform(range(1, len(names) + 1), lambda i:
-               CASE WHEN list_contains({_NUMBER_PLACES}, i)
+               CASE WHEN list_contains([{_NUMBER_PLACES}], i)
                     THEN try_cast(fields[i] AS BIGINT)::VARCHAR
                     ELSE {sql.unless_missing("fields[i]")} END) AS cells
     FROM {sql.timed(sql.EXPORT_RECORDS)} WHERE reason IS NULL GROUP BY ALL

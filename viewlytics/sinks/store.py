@@ -146,7 +146,8 @@ class Commit(Snapshot):
                 small.append(folder)
             if len(small) < FOLDERS_PER_FOLD:
                 return self._scan(table, [added]).drop(*_MARKS.names)
-            folder = self._write(name, self._scan(table, small).drop(*_MARKS.names).hint("rebalance"))
+            folded = self._scan(table, small).drop(*_MARKS.names)
+            folder = self._write(name, folded.hint("rebalance"))
             table["rows"] = [kept for kept in table["rows"] if kept not in small]
             small.clear()
 

@@ -113,7 +113,7 @@ def _all_headers(export: Export) -> list[str]:
     return [row.name for row in sorted(places.collect(), key=lambda row: row.first)]
 
 
-def _converted(text: Column, kind: DataType, time_formats: Sequence[str] = EXPORT_FORMATS) -> Column:
+def _converted(text: Column, kind: DataType, formats: Sequence[str] = EXPORT_FORMATS) -> Column:
     """The text as a value of the given type, or null if it is none."""
     value = text.try_cast(kind)
     if isinstance(kind, IntegralType) or (isinstance(kind, DecimalType) and not kind.scale):
@@ -121,7 +121,7 @@ def _converted(text: Column, kind: DataType, time_formats: Sequence[str] = EXPOR
     if isinstance(kind, NumericType):
         return F.when(is_number_text(text), value)
     if isinstance(kind, DateType | TimestampType | TimestampNTZType):
-        return F.coalesce(parse_time(text, time_formats).cast(kind), value)
+        return F.coalesce(parse_time(text, formats).cast(kind), value)
     return value
 
 

@@ -55,7 +55,7 @@ def read_export(spark: SparkSession, source: str, line_breaks: bool = False) ->
 
 
 def files_without_lines(spark: SparkSession, source: str, export: Export) -> DataFrame:
-    """The ``file_id`` of each file of zero bytes in the ``source`` that ``export`` was read from."""
+    """The ``file_id`` of each file of zero bytes in ``source``, given its ``export``."""
 
     def spelled_alike(files: DataFrame) -> DataFrame:
         return files.select(F.regexp_replace("file_id", r"\A(\w+):///", "$1:/").alias("file_id"))
@@ -175,7 +175,8 @@ def _quoted_spans(lines: DataFrame) -> DataFrame:
         )
         return checkpoint(found.fillna(0, [name]))
 
-    line, line_no, opens, stays, closes = map(F.col, ("line", "line_no", "opens", "stays", "closes"))
+    line, line_no = F.col("line"), F.col("line_no")
+    opens, stays, closes = F.col("opens"), F.col("stays"), F.col("closes")
     continued = F.concat(F.lit('"'), line)
     marks = checkpoint(
         lines.where(line.contains('"') & (line_no > 1)).select(
