@@ -8,7 +8,7 @@ import json
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,17 +19,19 @@ from viewlytics.operators.skew import repeat_rows, split_busy_keys
 from viewlytics.scratch import FIELD_OVERHEAD_BYTES, broadcast_if_small, materialize
 
 
-def ids_by_partition(sizes: Sequence[int]) -> Column:
-    """Ids from 1 for a frame whose partitions are known to hold ``sizes`` rows, retried or not.
+def number_partitions(df: DataFrame, sizes: Sequence[int], name: str = "id") -> DataFrame:
+    """Put ids from 1 in front of a frame whose partitions hold ``sizes`` rows, retried or not.
 
     A partition that turns out larger fails the job, so no id is ever given twice.
     """
     ends = F.from_json(F.lit(json.dumps([*accumulate(sizes, initial=0)])), "array<long>")
-    partition = F.spark_partition_id()
-    # The low 33 bits of such a serial number count the rows of its partition.
-    number = F.get(ends, partition) + F.monotonically_increasing_id() % 2**33 + 1
+    # A serial number holds its partition above 33 bits that count the partition's rows.
+    partition, position = F.shiftright("_serial", 33).cast("int"), F.col("_serial") % 2**33
+    number = F.get(ends, partition) + position + 1
     changed = F.raise_error("the rows changed after they were counted")
-    return F.when(number <= F.get(ends, partition + 1), number).otherwise(changed)
+    checked = F.when(number <= F.get(ends, partition + 1), number).otherwise(changed)
+    serial = df.withColumn("_serial", F.monotonically_increasing_id())
+    return serial.select(checked.alias(name), *map(named, df.columns))
 
 
 def assign_ids(

@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,19 +13,24 @@ from viewlytics import queries
 Query = Callable[[SparkSession, str], DataFrame]
 
 
-def all_queries() -> dict[str, Query]:
-    """Every public function of this package that takes a session and a data folder."""
-    modules = pkgutil.iter_modules(queries.__path__, prefix=f"{queries.__name__}.")
+def queries_of(module: ModuleType) -> dict[str, Query]:
+    """Every public function of a module that takes a session and a data folder."""
     return {
         name: function
-        for module in modules
-        for name, function in vars(importlib.import_module(module.name)).items()
+        for name, function in vars(module).items()
         if inspect.isfunction(function)
         and not name.startswith("_")
         and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
 
 
+def all_queries() -> dict[str, Query]:
+    """The queries of all modules of this package."""
+    modules = pkgutil.iter_modules(queries.__path__, prefix=f"{queries.__name__}.")
+    found = (queries_of(importlib.import_module(module.name)) for module in modules)
+    return {name: query for own in found for name, query in own.items()}
+
+
 def statement_of(query: Query) -> str | None:
     """The DuckDB SQL that states a query's result, if it has exactly one right result."""
     return getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)
