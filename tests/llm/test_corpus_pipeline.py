@@ -6,7 +6,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.helpers import CLASHING, column, prose, records
-from viewlytics.llm.pieces import load_piece_model
+from viewlytics.llm.piece_files import load_piece_model
 from viewlytics.llm.queries import PIECE_MODEL
 from viewlytics.scratch import materialize
 

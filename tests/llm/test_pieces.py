@@ -10,14 +10,14 @@ import pytest
 import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 from tests.llm.helpers import column, corpus, prose, records
 from viewlytics.llm import pieces, queries
+from viewlytics.llm.piece_files import load_piece_model
 
 MODEL_FILE = Path(os.environ["TOKENIZER_DIR"], queries.PIECE_MODEL)
 LIBRARY = sentencepiece.SentencePieceProcessor(model_file=str(MODEL_FILE))
-MODEL = pieces.load_piece_model(MODEL_FILE)
+MODEL = load_piece_model(MODEL_FILE)
 
 
 def sha256(text):
@@ -70,11 +70,10 @@ def test_bytes_that_are_no_text_read_as_the_replacement_character(spark):
 
 
 def test_a_model_of_another_kind_is_refused(tmp_path):
-    model = ModelProto.FromString(MODEL_FILE.read_bytes())
-    model.trainer_spec.model_type = model.trainer_spec.UNIGRAM
-    (tmp_path / "other.model").write_bytes(model.SerializeToString())
+    # A field made up for the test, which sets the model's type to unigram.
+    (tmp_path / "other.model").write_bytes(MODEL_FILE.read_bytes() + bytes([0x12, 2, 0x18, 1]))
     with pytest.raises(ValueError, match="not a BPE model"):
-        pieces.load_piece_model("other.model", str(tmp_path))
+        load_piece_model("other.model", str(tmp_path))
 
 
 def test_the_report_has_the_digests_of_the_library(spark, sample_dir):

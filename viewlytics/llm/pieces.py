@@ -2,14 +2,11 @@
 
 The distinct words of a batch lie in one flat array of symbols. Each round finds the best-ranked
 pair of every word, merges the leftmost such pair in all words at once, and drops the words that
-have no pair left. The ids are those that the sentencepiece library gives; only the model file's
-format is read with it, where the application starts.
+have no pair left. The ids are those that the sentencepiece library gives.
 """
 
 import heapq
-import os
 from collections.abc import Iterator
-from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -17,7 +14,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from viewlytics.functions.text import named
 from viewlytics.llm.arrays import expand_ranges, offsets_of
@@ -213,40 +209,6 @@ class PieceModel:
         return ids, widths
 
 
-def load_piece_model(model_file: str | Path, folder: str | None = None) -> PieceModel:
-    """Read a model file. A relative path starts at ``folder``, by default ``$TOKENIZER_DIR``."""
-    path = Path(folder or os.environ.get("TOKENIZER_DIR", ""), model_file)
-    model = ModelProto.FromString(path.read_bytes())
-    kinds, rules, training = ModelProto.SentencePiece, model.normalizer_spec, model.trainer_spec
-    pieces, byte_ids, surfaces = {}, np.zeros(256, np.int32), []
-    for number, entry in enumerate(model.pieces):
-        if entry.type == kinds.NORMAL:
-            piece = entry.piece.replace(SPACE_MARK, " ")
-            pieces[piece] = number
-            surfaces.append(piece.encode())
-        elif entry.type == kinds.BYTE:
-            value = int(entry.piece[1:-1], 16)
-            byte_ids[value] = number
-            surfaces.append(bytes([value]))
-        else:
-            surfaces.append(training.unk_surface.encode() if entry.type == kinds.UNKNOWN else b"")
-
-    unsupported = {
-        "is not a BPE model": training.model_type != TrainerSpec.BPE,
-        "has no byte fallback": not training.byte_fallback,
-        "normalizes its input": rules.precompiled_charsmap or rules.remove_extra_whitespaces,
-        "has user-defined or unused pieces": any(
-            entry.type in (kinds.USER_DEFINED, kinds.UNUSED) for entry in model.pieces
-        ),
-        "has pieces that span words": any(" " in piece.lstrip(" ") for piece in pieces),
-        "has pieces of unknown letters": not set("".join(pieces)) <= pieces.keys(),
-    }
-    if reasons := [reason for reason, applies in unsupported.items() if applies]:
-        raise ValueError(f"{path} is not supported: it {' and '.join(reasons)}")
-    scores = np.array([entry.score for entry in model.pieces])
-    return PieceModel(pieces, scores, byte_ids, surfaces, rules.add_dummy_prefix)
-
-
 def encode_texts(docs: DataFrame, model: PieceModel, text_column: str = "text") -> DataFrame:
     """Add ``ids``: the pieces of the whole text, without begin or end marks.
 

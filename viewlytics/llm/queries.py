@@ -17,7 +17,8 @@ from viewlytics.llm.passages import remove_repeated_passages
 from viewlytics.llm.personal_data import find_personal_data, train_tagger
 from viewlytics.llm.personal_data_examples import starter_examples
 from viewlytics.llm.personal_data_patterns import PATTERN_KINDS
-from viewlytics.llm.pieces import load_piece_model, round_trip
+from viewlytics.llm.piece_files import load_piece_model
+from viewlytics.llm.pieces import round_trip
 from viewlytics.llm.simhash import find_near_copies
 from viewlytics.llm.toxicity import score_toxicity, train_toxicity_model
 from viewlytics.sources.tables import read_table
