@@ -37,6 +37,7 @@ def extracted(spark, pairs):
         ("<p>a &amp;amp; b&#33; &lt;i&gt;\n\tc&nbsp;d</p>", "a &amp; b! <i> c d"),
         ("<P>un<b>bro</b>ken<BR/>next<p>1 < 2 <img alt='a>b'> 3", "unbroken\nnext\n1 < 2 3"),
         ('<title>t</title><script>x="</p>"</script><!-- <p>no --><style>p{}</style>yes', "yes"),
+        ("a&#" + "1" * 5000 + ";&#xD800;", "a��"),
         ("<p>kept<script>never closed", "kept"),
         ("<ul><li>one<li>two</ul><table><tr><td>a<td>b<tr><td>c</table>", "one\ntwo\na\nb\nc"),
         ("<nav>menu</nav><footer>foot</footer>", ""),

@@ -177,7 +177,8 @@ def _with_hits(
     parts = max(1, math.ceil(size * INDEX_BYTES_PER_BYTE / limit))
 
     def search(part: int) -> Column:
-        chosen = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(parts)) == part).toArrow()
+        share = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(parts)) == part)
+        chosen = (share.distinct() if parts > 1 else share).toArrow()
         index = BenchmarkIndex(*(c.combine_chunks() for c in chosen.columns), window_words)
         return map_texts(index.scan, _HITS_TYPE, text_column)
 

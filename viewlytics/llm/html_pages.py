@@ -14,6 +14,8 @@ _MARKUP = re.compile(
     |[!?][^>]*+(?:>|\Z))""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
+# Python refuses to read a number of thousands of digits, and it would name no character.
+_HUGE_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
 _LABELS = re.compile(r"""\s(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN = re.compile(r"""\s(?:hidden(?:=|\s*$)|aria-hidden=["']?true)|display:\s*none""", re.I)
@@ -92,7 +94,7 @@ def parse_page(source: str) -> Page:
     pieces = iter([*_MARKUP.split(source), None, "/", "html", ""])
     for position, (text, _, slash, tag, attributes) in enumerate(zip(*[pieces] * 5), 1):
         if text:
-            parts.append(html.unescape(text))
+            parts.append(html.unescape(_HUGE_REFERENCE.sub("�", text)) if "&" in text else text)
             linked_chars += len(text) * in_link
         tag = tag and tag.lower()
         if tag == "a":
