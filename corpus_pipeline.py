@@ -12,7 +12,7 @@ from viewlytics.llm.exact_copies import drop_exact_copies
 from viewlytics.llm.language import keep_languages
 from viewlytics.llm.queries import learn_languages, tokenized
 from viewlytics.llm.simhash import drop_near_copies
-from viewlytics.scratch import materialize
+from viewlytics.scratch import discard_scratch, scratch_folder
 from viewlytics.sources.tables import read_table
 
 
@@ -55,10 +55,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, and return the tokens of those that remain.
 
     What a stage keeps is written as Parquet to the session's shared checkpoint folder and read
-    back, so a lost executor never costs more than part of one stage.
+    back, so a lost executor never costs more than part of one stage. It is removed again once the
+    next stage is written.
     """
     *filters, (_, tokenize) = STAGES
+    folder, previous = scratch_folder(spark, "corpus"), None
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in filters:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in filters:
+        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.schema(docs.schema).parquet(f"{folder}/{name}")
+        if previous is not None:
+            discard_scratch(spark, f"{folder}/{previous}")
+        previous = name
     return tokenize(spark, docs, sf_dir)
