@@ -67,7 +67,7 @@ def remove_repeated_passages(
     evidence = _evidence(texts, paragraphs, candidates, stretches.where("mixed"), rules)
     places = (
         _paragraph_clusters(paragraphs, candidates, evidence, rules, block_load)
-        .unionByName(stretches.where(~F.col("mixed")).drop("mixed"))
+        .unionByName(stretches.drop("mixed"))
         .unionByName(_runs(evidence, rules))
     )
 
@@ -109,8 +109,14 @@ def _evidence(
     """The ``hashes`` of the shingles of each candidate paragraph, and of each stretch's runs."""
     place = ["row", "start", "length", "node"]
     one_of_each = (
-        paragraphs.select(place).join(candidates, "node", "left_semi").dropDuplicates(["node"])
+        paragraphs.groupBy("node")
+        .agg(F.min(F.struct(*place)).alias("place"))
+        .join(candidates, "node", "left_semi")
+        .select("place.*")
     )
+    # Equal stretches are removed whole. Two documents' worth tell all that their runs can add.
+    by_document = Window.partitionBy("node").orderBy(F.asc_nulls_last("row.id"))
+    stretches = stretches.withColumn("nth", F.dense_rank().over(by_document)).where("nth <= 2")
 
     def requests(places: DataFrame, width: int, is_paragraph: bool) -> DataFrame:
         kind = [F.lit(width).alias("width"), F.lit(is_paragraph).alias("is_paragraph")]
@@ -189,7 +195,7 @@ def _repeats(places: DataFrame) -> DataFrame:
         .where("shared")
         .drop("shared")
     )
-    return places.join(lookup_side(nodes), "node").select(
+    return places.join(nodes, "node").select(
         "row",
         "start",
         (F.col("start") + F.col("length")).alias("end"),
