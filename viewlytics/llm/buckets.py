@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 
 from viewlytics.llm.arrays import run_bounds
 from viewlytics.operators.graph import connected_components, smallest_connected
-from viewlytics.scratch import broadcast_if_small, checkpoint, checkpoint_measured, weight
+from viewlytics.scratch import (
+    broadcast_if_small,
+    checkpoint,
+    checkpoint_measured,
+    lookup_side,
+    weight,
+)
 
 BLOCK_LOAD = 512
 
@@ -85,7 +91,7 @@ def _unsettled_tiles(labelled: DataFrame, block_load: int) -> DataFrame:
     block = F.when(outside, _random_block(outer)).otherwise(outer + _random_block(inner))
     partners = F.sequence(F.lit(0), F.when(outside, outer + inner).otherwise(outer) - 1)
     return (
-        labelled.join(layouts, "bucket")
+        labelled.join(lookup_side(layouts), "bucket")
         .select(*labelled.columns, block.alias("block"), F.explode(partners).alias("partner"))
         .where(F.col("block") != F.col("partner"))
     )
