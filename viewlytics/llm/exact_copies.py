@@ -14,6 +14,7 @@ from viewlytics.scratch import (
     broadcast_limit,
     checkpoint,
     checkpoint_measured,
+    lookup_side,
     materialize,
     weight,
 )
@@ -79,12 +80,13 @@ def _groups_of_copies(docs: DataFrame, id_column: str, text_column: str) -> Data
         .agg(F.min("row.id").alias("keep_id"), F.count("*").alias("group_size"))
         .where(F.col("group_size") > 1)
     )
-    return digests.join(groups, "group").select("row", "group", "keep_id", "group_size")
+    members = digests.join(lookup_side(groups), "group")
+    return members.select("row", "group", "keep_id", "group_size")
 
 
 def _with_company(rows: DataFrame, *keys: str) -> DataFrame:
-    shared = rows.groupBy(*keys).count().where(F.col("count") > 1)
-    return rows.join(shared, list(keys), "left_semi")
+    shared = rows.groupBy(*keys).count().where(F.col("count") > 1).drop("count")
+    return rows.join(lookup_side(shared), list(keys), "left_semi")
 
 
 def _digests(rows: DataFrame, survivors: DataFrame) -> DataFrame:
@@ -94,4 +96,4 @@ def _digests(rows: DataFrame, survivors: DataFrame) -> DataFrame:
     if measured["size"] <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(survivors), "row", "left_semi").select("row", digest)
     # With that many survivors it is cheaper to hash a text in vain than to shuffle it.
-    return rows.select("row", digest).join(survivors.distinct().hint("merge"), "row")
+    return rows.select("row", digest).join(lookup_side(survivors.distinct()), "row")
