@@ -42,10 +42,9 @@ def recommend_titles(
     # Each of the most popular titles founds a taste.
     rarest_hit = F.max(F.when(F.col("title") < tastes, F.col("title")))
     first_guess = F.coalesce(rarest_hit, F.pmod(F.xxhash64("user_id"), F.lit(tastes)))
-    members = seen.groupBy("user_id").agg(first_guess.alias("taste"))
+    members = checkpoint(seen.groupBy("user_id").agg(first_guess.alias("taste")))
     for _ in range(rounds):
-        members = _nearest_tastes(seen, _audiences(seen, members), tastes)
-    members = checkpoint(members)
+        members = checkpoint(_nearest_tastes(seen, _audiences(seen, members), tastes))
     rankings = lookup_side(_rankings(lists, _audiences(seen, members), tastes))
 
     def best_places(taken: DataFrame, is_busy: bool) -> DataFrame:
