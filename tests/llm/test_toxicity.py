@@ -50,11 +50,8 @@ def test_the_penalty_stops_neutral_mentions_from_being_flagged(spark, biased_exa
 
 
 def test_swaps_replace_whole_terms_sentence_by_sentence():
-    pairs = toxicity.swap_identities("Hi. A MAN, a manual, a man!", [("person", "woman", "man")])
-    assert pairs == [
-        ("a man, a manual, a man!", "a person, a manual, a person!"),
-        ("a man, a manual, a man!", "a woman, a manual, a woman!"),
-    ]
+    swaps = toxicity.swap_identities("Hi. A MAN, a manual, a man!", [("person", "woman", "man")])
+    assert list(swaps) == [[f"a {who}, a manual, a {who}!" for who in ("man", "person", "woman")]]
 
 
 def test_odd_rows_have_their_defined_results(spark, model):

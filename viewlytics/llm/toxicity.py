@@ -104,14 +104,9 @@ def train_toxicity_model(
         .count()
         .toArrow()
     )
-    sides = [map_texts(listed, "array<int>", side).alias(side) for side in ("written", "swapped")]
     pairs = (
-        _counterfactuals(examples, identity_terms)
-        .select(*sides)
-        .groupBy(
-            F.array_except("written", "swapped").alias("lost"),
-            F.array_except("swapped", "written").alias("gained"),
-        )
+        _counterfactuals(examples, features, identity_terms)
+        .groupBy("lost", "gained")
         .count()
         .orderBy(F.desc("count"), "lost", "gained")
         .limit(max_examples)
@@ -132,16 +127,14 @@ def score_toxicity(
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def swap_identities(text: str, identity_terms: Sequence[Sequence[str]]) -> list[tuple[str, str]]:
-    """Each sentence that names a group, in lower case, beside each version that names another."""
-    pairs = []
+def swap_identities(text: str, identity_terms: Sequence[Sequence[str]]) -> Iterator[list[str]]:
+    """For each group that a sentence names: the sentence, and its versions that name another."""
     for sentence in _SENTENCE_END.split(text.lower()):
         words = set(re.findall(r"\w+", sentence))
         for group in identity_terms:
             for term in sorted(words.intersection(group[1:])):
                 around = re.split(rf"\b{re.escape(term)}\b", sentence)
-                pairs += [(sentence, other.join(around)) for other in group if other != term]
-    return pairs
+                yield [sentence, *(other.join(around) for other in group if other != term)]
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -202,10 +195,11 @@ def _examples(
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch["text"], 2**21):
-            pairs = [hashes | rows.astype(np.uint64) for rows, hashes in _features(batch["text"][part])]
+            texts, toxic = batch["text"][part], batch["toxic"][part].to_numpy(zero_copy_only=False)
+            pairs = [hashes | rows.astype(np.uint64) for rows, hashes in _features(texts)]
             pairs = np.sort(np.concatenate(pairs))
             pairs = pairs[run_bounds(pairs)[:-1]]
-            features, toxic = pairs & ~_ROW_MASK, batch["toxic"][part].to_numpy(zero_copy_only=False)
+            features = pairs & ~_ROW_MASK
             bounds = run_bounds(features)
             yield pa.record_batch(
                 {
@@ -217,11 +211,12 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _telling_features(examples: DataFrame, base_rate: float, limit: int) -> DataFrame:
-    """The features that are most surely commoner in toxic texts, with their log-likelihood ratio."""
+    """The features most surely commoner in toxic texts, with their log-likelihood ratio."""
     texts, toxic = F.sum("texts"), F.sum("toxic")
     rate = (toxic + base_rate) / (texts + 1)
-    evidence = toxic * F.log(rate / base_rate) + (texts - toxic) * F.log((1 - rate) / (1 - base_rate))
-    odds_ratio = rate / (1 - rate) * (1 - base_rate) / base_rate
+    toxic_lift, clean_lift = rate / base_rate, (1 - rate) / (1 - base_rate)
+    evidence = toxic * F.log(toxic_lift) + (texts - toxic) * F.log(clean_lift)
+    odds_ratio = toxic_lift / clean_lift
     return (
         examples.mapInArrow(_count_features, "feature long, texts long, toxic long")
         .groupBy("feature")
@@ -232,18 +227,27 @@ def _telling_features(examples: DataFrame, base_rate: float, limit: int) -> Data
     )
 
 
-def _counterfactuals(examples: DataFrame, identity_terms: Sequence[Sequence[str]]) -> DataFrame:
-    """The sentences that name a group, as ``written`` and with the group ``swapped``."""
-    mention = "|".join(re.escape(term) for group in identity_terms for term in group[1:])
+def _counterfactuals(
+    examples: DataFrame, features: HashIndex, identity_terms: Sequence[Sequence[str]]
+) -> DataFrame:
+    """The features that a sentence has ``lost`` and ``gained``, for each swap of a group."""
+    terms = "|".join(re.escape(term) for group in identity_terms for term in group[1:])
+    mention = rf"(?i)(?:^|\PL)(?:{terms})(?:$|\PL)"
+    schema = pa.schema(dict.fromkeys(("lost", "gained"), pa.list_(pa.int32())))
+
+    def changes(versions: list[str]) -> pa.RecordBatch:
+        rows, found = _present(features, pa.array(versions))
+        written, *swapped = (found[rows == row] for row in range(len(versions)))
+        lost = [np.setdiff1d(written, version).tolist() for version in swapped]
+        gained = [np.setdiff1d(version, written).tolist() for version in swapped]
+        return pa.record_batch([lost, gained], schema=schema)
 
     def swap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            naming = pc.match_substring_regex(batch["text"], mention, ignore_case=True)
-            for text in batch["text"].filter(naming):
-                if pairs := swap_identities(text.as_py(), identity_terms):
-                    yield pa.record_batch(list(map(list, zip(*pairs))), ["written", "swapped"])
+            for text in batch["text"].filter(pc.match_substring_regex(batch["text"], mention)):
+                yield from map(changes, swap_identities(text.as_py(), identity_terms))
 
-    return examples.mapInArrow(swap, "written string, swapped string")
+    return examples.mapInArrow(swap, "lost array<int>, gained array<int>")
 
 
 class _Lists:
