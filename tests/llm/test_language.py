@@ -48,6 +48,11 @@ def test_the_filter_rejects_unknown_languages_and_keeps_the_columns(spark, filte
     assert column(language.keep_languages(docs, filters, languages=["bb"]), "doc_id") == [1]
 
 
+def test_numbers_and_codes_do_not_count_against_a_text(filters):
+    (found,) = filters.predict(pa.array(["7x9 abc dea bcd 5f3x9z7k1q0w8v 2024"])).to_pylist()
+    assert found == {"lang_pred": "aa", "score": 1}
+
+
 def test_without_labels_nothing_is_determined_and_only_letterless_texts_go(spark):
     nothing, docs = trained(spark, [(None, "some words")]), corpus(spark, ["words", "123", None])
     assert column(language.identify_language(docs, nothing), "lang_pred") == ["und"] * 3

@@ -18,7 +18,7 @@ from viewlytics.functions.text import named
 from viewlytics.llm.arrays import numbers_at_each_byte, offsets_of
 from viewlytics.llm.batches import map_texts, struct_array, text_slices, whole_text
 from viewlytics.llm.rows import with_fields
-from viewlytics.llm.words import LETTERS, SPACE, Words
+from viewlytics.llm.words import LETTERS_AND_DIGITS, SPACE, Words
 from viewlytics.scratch import checkpoint
 
 UNDETERMINED = "und"
@@ -151,15 +151,20 @@ def _prediction(filters: LanguageFilters, text_column: str) -> Column:
 
 
 def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The byte 4-grams of each text's lower-case words between spaces, and how many each has."""
-    words = Words(pc.utf8_lower(texts), LETTERS)
+    """The byte 4-grams of each text's lower-case words between spaces, and how many each has.
+
+    Those with a digit are left out, since numbers and codes belong to no language.
+    """
+    words = Words(pc.utf8_lower(texts), LETTERS_AND_DIGITS)
     bounds = words.offsets[words.first_words]
-    lengths = np.diff(bounds)
-    ends = bounds[1:][lengths > 0]
-    within_text = np.ones(len(words.text), bool)
-    within_text[ends - 1] = within_text[ends - 2] = False
+    ends = bounds[1:][np.diff(bounds) > 0]
+    digits = np.flatnonzero(words.text - ord("0") < 10)
+    # The n-gram at a position begins one byte before it.
+    wanted = np.ones(len(words.text), bool)
+    wanted[ends - 1] = wanted[ends - 2] = wanted[digits[:, None] + np.arange(-2, 2)] = False
     grams = numbers_at_each_byte(np.insert(words.text, 0, SPACE), 4)[: len(words.text)]
-    return np.ascontiguousarray(grams)[within_text], np.maximum(lengths - 2, 0)
+    counts = np.diff(bounds - np.searchsorted(np.flatnonzero(~wanted), bounds))
+    return np.ascontiguousarray(grams)[wanted], counts
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,14 +20,9 @@ def _folding(separators: str) -> bytes:
     return bytes.maketrans(separators.encode(), b" " * len(separators)).lower()
 
 
-def _ascii_except(kept: str) -> str:
-    return "".join(chr(code) for code in range(128) if chr(code) not in kept)
-
-
 # What makes a word. Characters beyond ASCII always belong to one.
 NON_SPACES = _folding(string.whitespace)
-LETTERS = _folding(_ascii_except(string.ascii_letters))
-LETTERS_AND_DIGITS = _folding(_ascii_except(string.ascii_letters + string.digits))
+LETTERS_AND_DIGITS = _folding("".join(sign for sign in map(chr, range(128)) if not sign.isalnum()))
 
 
 class Words:
