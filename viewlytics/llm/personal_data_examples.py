@@ -54,6 +54,7 @@ _PHRASES = (
     *("tel. {dialled_number}", "{spelled_email}", "{spelled_email}"),
     *('token = "{secret}"', "password: {secret}", "API_KEY={secret}", "'secret': '{secret}'"),
     *("Bearer {secret}", "the password is {secret}", "{access_key}", "{access_key}"),
+    *("password={secret}", "secret={secret}"),
     *("{national_id}", "{national_id}", "SSN: {national_id}", "{iban}", "IBAN {iban}"),
     *("was born on {birth_date}", "born {birth_date}", "DOB: {birth_date}"),
     *("date of birth {birth_date}", "{address}", "lives at {address}"),
@@ -103,7 +104,7 @@ def _value(form: str, chance: random.Random) -> str:
         "A": lambda: drawn(string.ascii_uppercase, 1),
         "w": lambda: drawn(string.ascii_lowercase, 4, 6, 9),
         "W": lambda: drawn(string.ascii_lowercase, 4, 6, 9).title(),
-        "h": lambda: drawn("0123456789abcdef", 32, 40, 64),
+        "h": lambda: drawn("0123456789abcdef", 16, 20, 24, 32, 40, 64),
         "k": lambda: drawn(string.ascii_letters + string.digits * 2, 20, 28, 36),
         "K": lambda: drawn(string.ascii_uppercase, 4) + drawn(_BASE32, 15) + drawn("234567", 1),
         "p": lambda: drawn(string.ascii_letters, 6, 9) + drawn(string.digits, 2, 4),
