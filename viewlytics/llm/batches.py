@@ -5,13 +5,16 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlytics.functions.text import named
+from viewlytics.session import unset_settings
 
 # Array code needs some tens of bytes per byte of text, and is fastest while that fits the cache.
 SLICE_BYTES = 2**20
+# Spark's default of 64 MiB is held several times over per task, all of it outside the heap.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 
 
 def whole_text(column: str | Column) -> Column:
@@ -36,6 +39,18 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return slices(pc.binary_length(texts).to_numpy(), limit)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send texts to Python in small batches, unless it was told their size."""
+    for key, value in unset_settings(spark, _SMALL_BATCHES).items():
+        spark.conf.set(key, value)
+
+
+def map_batches(df: DataFrame, work: Callable, schema: str) -> DataFrame:
+    """``mapInArrow`` over small batches."""
+    use_small_batches(df.sparkSession)
+    return df.mapInArrow(work, schema)
+
+
 def map_texts(
     kernel: Callable[..., pa.Array],
     result_type: str,
@@ -54,6 +69,7 @@ def map_texts(
             for rows in text_slices(columns[0], slice_bytes):
                 yield kernel(*(column[rows] for column in columns))
 
+    use_small_batches(SparkSession.active())
     inputs = [column.alias(f"_{n}") for n, column in enumerate([whole_text(text), *others])]
     return F.arrow_udf(run, result_type)(F.struct(*inputs))
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from viewlytics.functions.text import named
 from viewlytics.llm.arrays import numbers_at_each_byte, offsets_of
-from viewlytics.llm.batches import map_texts, struct_array, text_slices, whole_text
+from viewlytics.llm.batches import map_batches, map_texts, struct_array, text_slices, whole_text
 from viewlytics.llm.rows import with_fields
 from viewlytics.llm.words import LETTERS_AND_DIGITS, SPACE, Words
 from viewlytics.scratch import checkpoint
@@ -89,7 +89,7 @@ def train_language_filters(
         whole_text(text_column).alias("text"),
     ).where(F.col("language").isNotNull())
     counts = checkpoint(
-        examples.mapInArrow(_count_grams, "language string, gram long, count long")
+        map_batches(examples, _count_grams, "language string, gram long, count long")
         .groupBy("language", "gram")
         .agg(F.sum("count").alias("count"))
     )

@@ -23,7 +23,7 @@ from viewlytics.llm.words import SPACE
 
 SPACE_MARK = "▁"
 # Larger slices repeat more of their words, and each distinct word is merged only once.
-SLICE_BYTES = 3 * 2**20
+SLICE_BYTES = 2**21
 # Rounds take quadratic time in a word's length. Longer words merge in the same order from a heap.
 LONGEST_WORD_IN_ROUNDS = 512
 # As many symbols go through their rounds together as the processor's cache holds.

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from viewlytics.functions.text import named
 from viewlytics.llm.arrays import HashIndex, mix, run_bounds
-from viewlytics.llm.batches import list_array, map_texts, text_slices, whole_text
+from viewlytics.llm.batches import list_array, map_batches, map_texts, text_slices, whole_text
 from viewlytics.llm.descent import minimize
 from viewlytics.llm.words import LETTERS_AND_DIGITS, Words
 from viewlytics.scratch import materialize, observed
@@ -218,7 +218,7 @@ def _telling_features(examples: DataFrame, base_rate: float, limit: int) -> Data
     evidence = toxic * F.log(toxic_lift) + (texts - toxic) * F.log(clean_lift)
     odds_ratio = toxic_lift / clean_lift
     return (
-        examples.mapInArrow(_count_features, "feature long, texts long, toxic long")
+        map_batches(examples, _count_features, "feature long, texts long, toxic long")
         .groupBy("feature")
         .agg(evidence.alias("evidence"), odds_ratio.alias("odds_ratio"))
         .where((F.col("evidence") >= CONVINCING_EVIDENCE / 3) & (F.col("odds_ratio") >= 3))
@@ -247,7 +247,7 @@ def _counterfactuals(
             for text in batch["text"].filter(pc.match_substring_regex(batch["text"], mention)):
                 yield from map(changes, swap_identities(text.as_py(), identity_terms))
 
-    return examples.mapInArrow(swap, "lost array<int>, gained array<int>")
+    return map_batches(examples, swap, "lost array<int>, gained array<int>")
 
 
 class _Lists:
