@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 from tests.llm.helpers import corpus, prose, records, smallest_reachable
 from viewlytics.llm import queries
 from viewlytics.llm.passages import remove_repeated_passages
+from viewlytics.operators import skew
 
 
 def brute_force(texts):
@@ -57,7 +58,11 @@ def test_the_report_equals_brute_force(spark, data_root):
     assert 0 < sum(repeated > 0 for repeated, _ in expected.values()) < len(expected) / 2
 
 
-def test_a_crowd_of_near_copies_loses_no_link(spark, no_broadcasts):
+def test_a_crowd_of_near_copies_loses_no_link(spark, no_broadcasts, monkeypatch):
+    def half_are_busy(places, _keys):
+        return places.where("anchor < 0"), places.where("anchor >= 0")
+
+    monkeypatch.setattr(skew, "split_busy_keys", half_are_busy)
     rng, base, texts = random.Random(0), prose(150, 0), []
     for _ in range(60):
         edited = list(rng.choice([base, *map(str.split, texts)]))

@@ -29,6 +29,7 @@ from viewlytics.llm.paragraphs import (
     gather_evidence,
 )
 from viewlytics.llm.rows import row_key, unused_name, with_facts
+from viewlytics.operators.skew import apply_per_key
 from viewlytics.scratch import checkpoint, lookup_side, materialize
 
 # A paragraph counts once towards the load of its bucket for every so many shingles.
@@ -71,8 +72,8 @@ def remove_repeated_passages(
         .unionByName(_runs(evidence, rules))
     )
 
-    name = unused_name(docs, "_repeats")
-    marked = with_facts(docs, key, _spans_by_row(_repeats(places)), name)
+    repeats, name = apply_per_key(places, ["anchor"], _repeats), unused_name(docs, "_repeats")
+    marked = with_facts(docs, key, _spans_by_row(repeats, rules), name)
     return _cut(marked, text_column, F.col(name)).drop(name)
 
 
@@ -80,8 +81,8 @@ def _colliding_paragraphs(paragraphs: DataFrame) -> DataFrame:
     """``bucket`` and ``node`` for the buckets that hold different paragraphs."""
     entries = paragraphs.select("node", F.explode("buckets").alias("bucket"))
     shared = entries.groupBy("bucket").agg(_varies("node").alias("shared")).where("shared")
-    members = entries.join(lookup_side(shared.select("bucket")), "bucket").distinct()
-    members = checkpoint(members)
+    colliding = materialize(entries.join(lookup_side(shared.select("bucket")), "bucket"))
+    members = checkpoint(colliding.distinct())
     # Near copies collide in most bands. Of buckets with the same members, one is enough.
     company = F.bit_xor(F.xxhash64("node")).alias("company")
     needed = members.groupBy("bucket").agg(company).groupBy("company").agg(F.min("bucket"))
@@ -90,13 +91,14 @@ def _colliding_paragraphs(paragraphs: DataFrame) -> DataFrame:
 
 def _colliding_stretches(stretches: DataFrame) -> DataFrame:
     """The stretches whose anchor is in several documents; ``mixed`` unless all are equal."""
+    summary = {"mixed": _varies("node"), **_id_summary()}
     anchors = (
         stretches.groupBy("anchor")
-        .agg(_in_several_documents().alias("shared"), _varies("node").alias("mixed"))
-        .where("shared")
-        .drop("shared")
+        .agg(*(value.alias(name) for name, value in summary.items()))
+        .where(_in_several_documents())
+        .select("anchor", "mixed")
     )
-    return materialize(stretches.join(lookup_side(anchors), "anchor").drop("anchor"))
+    return materialize(stretches.join(lookup_side(anchors), "anchor"))
 
 
 def _evidence(
@@ -106,25 +108,28 @@ def _evidence(
     stretches: DataFrame,
     rules: PassageRules,
 ) -> DataFrame:
-    """The ``hashes`` of the shingles of each candidate paragraph, and of each stretch's runs."""
-    place = ["row", "start", "length", "node"]
+    """The ``hashes`` of the shingles of each candidate paragraph, and of each stretch's runs.
+
+    ``key`` is the node of a paragraph, and the anchor of a stretch.
+    """
     one_of_each = (
         paragraphs.groupBy("node")
-        .agg(F.min(F.struct(*place)).alias("place"))
+        .agg(F.min(F.struct("row", "start", "length")).alias("place"))
         .join(candidates, "node", "left_semi")
-        .select("place.*")
+        .select("node", "place.*")
     )
     # Equal stretches are removed whole. Two documents' worth tell all that their runs can add.
     by_document = Window.partitionBy("node").orderBy(F.asc_nulls_last("row.id"))
     stretches = stretches.withColumn("nth", F.dense_rank().over(by_document)).where("nth <= 2")
 
-    def requests(places: DataFrame, width: int, is_paragraph: bool) -> DataFrame:
-        kind = [F.lit(width).alias("width"), F.lit(is_paragraph).alias("is_paragraph")]
-        return places.select("row", F.struct(*place[1:], *kind).alias("request"))
+    def requests(places: DataFrame, key: str, width: int, is_paragraph: bool) -> DataFrame:
+        fields = {"key": F.col(key), "width": F.lit(width), "is_paragraph": F.lit(is_paragraph)}
+        request = F.struct("start", "length", *fields).alias("request")
+        return places.withColumns(fields).select("row", request)
 
     wanted = (
-        requests(one_of_each, rules.shingle_words, True)
-        .union(requests(stretches, rules.min_words, False))
+        requests(one_of_each, "node", rules.shingle_words, True)
+        .union(requests(stretches, "anchor", rules.min_words, False))
         .groupBy("row")
         .agg(F.collect_set("request").alias("request"))
     )
@@ -133,7 +138,7 @@ def _evidence(
         texts.join(lookup_side(wanted), "row")
         .select("row", "request", hashes.alias("hashes"))
         .select("row", F.inline(F.arrays_zip("request", "hashes")))
-        .select("row", "request.start", "request.node", "request.is_paragraph", "hashes")
+        .select("row", "request.start", "request.key", "request.is_paragraph", "hashes")
     )
 
 
@@ -144,17 +149,18 @@ def _paragraph_clusters(
     rules: PassageRules,
     block_load: int,
 ) -> DataFrame:
-    """The place of every long paragraph, with one ``node`` for all of a component."""
+    """The place of every long paragraph, with one ``node`` and ``anchor`` for each component."""
     shingles = (
         evidence.where("is_paragraph")
-        .select("node", F.array_distinct("hashes").alias("shingles"))
+        .select(F.col("key").alias("node"), F.array_distinct("hashes").alias("shingles"))
         .dropDuplicates(["node"])
         .withColumn("load", F.ceil(F.size("shingles") / SHINGLES_PER_LOAD))
     )
     members = materialize(candidates.join(shingles, "node"))
     clusters = cluster_buckets(members, rules.links, block_load, partial(_hopeful, rules=rules))
-    return paragraphs.join(clusters, "node", "left").select(
-        "row", "start", "length", F.coalesce("component", "node").alias("node")
+    label = F.coalesce("component", "node")
+    return paragraphs.join(lookup_side(clusters), "node", "left").select(
+        "row", "start", "length", label.alias("node"), label.alias("anchor")
     )
 
 
@@ -178,24 +184,27 @@ def _hopeful(crowd: DataFrame, rules: PassageRules) -> DataFrame:
 
 def _runs(evidence: DataFrame, rules: PassageRules) -> DataFrame:
     """The place and the ``node`` of each run of words in the mixed stretches."""
-    runs = evidence.where(~F.col("is_paragraph")).select("row", "start", F.posexplode("hashes"))
+    runs = evidence.where(~F.col("is_paragraph")).select("*", F.posexplode("hashes"))
     return runs.select(
         "row",
+        F.col("key").alias("anchor"),
         (F.col("start") + F.col("pos")).alias("start"),
         F.lit(rules.min_words).alias("length"),
         F.col("col").alias("node"),
     )
 
 
-def _repeats(places: DataFrame) -> DataFrame:
+def _repeats(places: DataFrame, is_busy: bool) -> DataFrame:
     """The places whose node is in several documents; ``removed`` outside the first of those."""
-    nodes = (
-        places.groupBy("node")
-        .agg(F.min("row.id").alias("first"), _in_several_documents().alias("shared"))
-        .where("shared")
-        .drop("shared")
-    )
-    return places.join(nodes, "node").select(
+    ids = _id_summary()
+    if is_busy:
+        nodes = places.groupBy("node").agg(*(value.alias(name) for name, value in ids.items()))
+        shared = places.join(lookup_side(nodes.where(_in_several_documents())), "node")
+    else:
+        same_node = Window.partitionBy("anchor", "node")
+        summed_up = places.withColumns({name: value.over(same_node) for name, value in ids.items()})
+        shared = summed_up.where(_in_several_documents())
+    return shared.select(
         "row",
         "start",
         (F.col("start") + F.col("length")).alias("end"),
@@ -203,7 +212,7 @@ def _repeats(places: DataFrame) -> DataFrame:
     )
 
 
-def _spans_by_row(repeats: DataFrame) -> DataFrame:
+def _spans_by_row(repeats: DataFrame, rules: PassageRules) -> DataFrame:
     """For each row, how many ``words`` its repeats cover, and the united ``spans`` to remove."""
     order = Window.partitionBy("row").orderBy("start", "end", "removed")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
@@ -214,8 +223,10 @@ def _spans_by_row(repeats: DataFrame) -> DataFrame:
     # A place that opens a span also knows where the span before it ended.
     opening = F.when(removed & (start > F.col("removed_to")), F.struct(start, "removed_to"))
     ends = F.array_append(F.slice("opens.removed_to", 2, F.size("opens")), F.col("last_end"))
+    # Repeats that start this close together always overlap, so tasks can unite them right away.
+    neighbours = repeats.groupBy("row", "removed", F.floor(start / rules.min_words))
     return (
-        repeats.distinct()
+        neighbours.agg(F.min(start).alias("start"), F.max(end).alias("end"))
         .withColumns({"new_words": new_words, "removed_to": removed_to})
         .groupBy("row")
         .agg(
@@ -243,10 +254,15 @@ def _cut(docs: DataFrame, text_column: str, repeats: Column) -> DataFrame:
     )
 
 
-def _varies(column: str | Column) -> Column:
+def _varies(column: str) -> Column:
     return F.min(column) != F.max(column)
 
 
+def _id_summary() -> dict[str, Column]:
+    """The aggregates over a group of places that :func:`_in_several_documents` reads."""
+    own = F.col("row.id")
+    return {"first": F.min(own), "last": F.max(own), "some_null": F.max(own.isNull())}
+
+
 def _in_several_documents() -> Column:
-    some_null = F.bool_or(F.col("row.id").isNull())
-    return F.min("row.id").isNotNull() & (some_null | _varies("row.id"))
+    return F.isnotnull("first") & (F.col("some_null") | (F.col("first") != F.col("last")))
