@@ -203,12 +203,13 @@ def _partners_by_mask(masks: DataFrame, n: int, least: int) -> DataFrame:
     """
     firsts = top_per_key(masks, ["mask"], [F.asc("title")], n + 1, "nth").toArrow().sort_by("title")
     titles, their_masks = firsts["title"].to_numpy(), firsts["mask"].to_numpy()
-    leaders = []
+    leaders = {}
     for mask in np.unique(their_masks).tolist():
         shared = np.bitwise_count(their_masks & mask).astype(np.int8)
         best = np.argsort(-shared, kind="stable")[: n + 1]
-        leaders.append((mask, titles[best[shared[best] >= least]].tolist()))
-    by_mask = masks.sparkSession.createDataFrame(leaders, "mask long, others array<long>")
+        leaders[mask] = titles[best[shared[best] >= least]]
+    table = pa.table({"mask": list(leaders), "others": list(leaders.values())})
+    by_mask = masks.sparkSession.createDataFrame(table)
     return (
         masks.join(F.broadcast(by_mask), "mask")
         .select("title", F.explode("others").alias("other"), F.lit(0).alias("shared_users"))

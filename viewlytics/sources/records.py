@@ -46,17 +46,21 @@ def _header_position(header: str, loose: bool) -> Column:
 def with_layout(
     rows: DataFrame, export: Export, headers: Sequence[str], loose: bool = False
 ) -> DataFrame:
-    """Add a row's file's header: its ``_names``, its ``_width`` and the ``_positions`` of some.
+    """Add what a row needs of its file's header: its ``_width`` and the ``_positions`` of names.
 
     Positions count from 0; an absent name has -1, and of a repeated name the first counts. With
     ``loose``, a name that is absent is looked for again regardless of case, spaces and punctuation.
+    ``_unbound`` lists the ``name`` of every other column, sorted, and where it is ``at``.
     """
     positions = F.array(*[_header_position(header, loose) for header in headers])
-    layouts = header_names(export).select(
+    columns = F.transform("names", lambda name, at: F.struct(name.alias("name"), at.alias("at")))
+    unbound = F.filter(columns, lambda column: ~F.array_contains("_positions", column["at"]))
+    bound = header_names(export).withColumn("_positions", positions.cast("array<int>"))
+    layouts = bound.select(
         "file_id",
-        F.col("names").alias("_names"),
+        "_positions",
         F.array_size("names").alias("_width"),
-        positions.cast("array<int>").alias("_positions"),
+        F.sort_array(unbound).alias("_unbound"),
     )
     without_header = {
         "_width": F.coalesce("_width", F.lit(0)),
@@ -72,13 +76,8 @@ def bound_field(index: int) -> Column:
 
 def _unbound_fields() -> Column:
     """The ``name`` and ``value`` of a row under each other header of its file, sorted."""
-    everywhere = F.transform("_names", lambda _, position: position)
-    fields = F.transform(
-        F.array_except(everywhere, "_positions"),
-        lambda at: F.struct(F.get("_names", at).alias("name"), at.alias("at")),
-    )
     return F.transform(
-        F.sort_array(fields),
+        "_unbound",
         lambda f: F.struct(f["name"].alias("name"), F.get("_fields", f["at"]).alias("value")),
     )
 
