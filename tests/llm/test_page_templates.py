@@ -72,6 +72,25 @@ def unmarked_page(number):
     return source, "\n".join(lines)
 
 
+@pytest.mark.parametrize(
+    ("markup", "lines"),
+    [
+        ("<p hidden class=x>unseen</p>", []),
+        ('<p style="color: red; visibility : hidden">unseen</p>', []),
+        ('<p title="display: none">a</p><p data-x="is hidden=1">b</p>', ["a", "b"]),
+        ('<p title="the class=advert">a</p>', ["a"]),
+        ("<p>a <span hidden>x<br><span>y</span>z</span>b</p>", ["a b"]),
+        ('<p>a <img style="display:none">b <i hidden/>c</p>', ["a b c"]),
+        ("<p>a<span hidden>never closed</p><p>b</p>", ["a", "b"]),
+        ("<p>a <video src=v>No video here.</video>b</p>", ["a b"]),
+        ("<fieldset><legend>Sign up</legend><label>Mail</label></fieldset>", []),
+    ],
+)
+def test_only_what_a_reader_sees_is_text(markup, lines):
+    page = parse_page(f"<article><h1>Title</h1><p>The running text.</p>{markup}</article>")
+    assert article_text(page, Template(None)).split("\n") == ["Title", "The running text.", *lines]
+
+
 def test_the_template_finds_the_article_where_markup_does_not_tell(spark, no_broadcasts):
     sources, articles = zip(*map(unmarked_page, range(1, 31)))
     assert article_text(parse_page(sources[0]), Template(None)) != articles[0]

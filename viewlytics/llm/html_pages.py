@@ -8,17 +8,19 @@ import xxhash
 
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)
-    |(script|style|title|textarea|noscript|template|iframe|svg)(?=[\s>])(?![^<>]*/>)
-        .*?(?:</\1\s*>|\Z)
+    |(script|style|title|textarea|noscript|template|iframe|svg|video|audio|canvas)
+        (?=[\s>])(?![^<>]*/>).*?(?:</\1\s*>|\Z)
     |(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)
     |[!?][^>]*+(?:>|\Z))""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 # Python refuses to read a number of thousands of digits, and it would name no character.
 _HUGE_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
-_LABELS = re.compile(r"""\s(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)\s*+(?:=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_LABELS = ("class", "id", "role", "itemprop")
 _LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_HIDDEN = re.compile(r"""\s(?:hidden(?:=|\s*$)|aria-hidden=["']?true)|display:\s*none""", re.I)
+_HIDING_STYLE = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
+_HIDING_WORD = re.compile("hidden|none", re.IGNORECASE)
 
 # Elements that hold running text, those that group others, and those that only break a line.
 PROSE = frozenset(
@@ -26,8 +28,10 @@ PROSE = frozenset(
 )
 _GROUPS = frozenset("div section article main center details table caption tr td th".split())
 _BREAKS = frozenset("br hr html head body".split())
+# Elements that have no content, and so no end tag.
+_VOID = frozenset("area base col embed img input link meta param source track wbr".split())
 # Elements that are never part of an article, and words in a class, id or role that say the same.
-_FURNITURE = frozenset("nav menu aside footer dialog button select".split())
+_FURNITURE = frozenset("nav menu aside footer dialog fieldset button select".split())
 _LIKELY_FURNITURE = frozenset("header form".split())
 _FURNITURE_WORDS = frozenset(
     """nav navbar navigation menu breadcrumb breadcrumbs pagination header masthead banner footer
@@ -86,6 +90,8 @@ def parse_page(source: str) -> Page:
     page = Page()
     path, open_counts = [page.elements[0]], dict.fromkeys(_BLOCK_ELEMENTS, 0)
     parts, linked_chars, in_link = [], 0, False
+    # The hidden inline element that is open, once for each level to which its tag nests.
+    unseen = []
 
     def close() -> str:
         open_counts[path[-1].tag] -= 1
@@ -93,19 +99,26 @@ def parse_page(source: str) -> Page:
 
     pieces = iter([*_MARKUP.split(source), None, "/", "html", ""])
     for position, (text, _, slash, tag, attributes) in enumerate(zip(*[pieces] * 5), 1):
-        if text:
+        if text and not unseen:
             parts.append(html.unescape(_HUGE_REFERENCE.sub("�", text)) if "&" in text else text)
             linked_chars += len(text) * in_link
         tag = tag and tag.lower()
         if tag == "a":
             in_link = not slash and "href" in attributes.lower()
         if tag not in _BLOCK_ELEMENTS and tag not in _BREAKS:
+            nested = unseen[-1:] == [tag]
+            if slash and nested:
+                unseen.pop()
+            elif not slash and (nested or (not unseen and _opens_hidden(tag, attributes))):
+                unseen.append(tag)
+            continue
+        if unseen and tag == "br":
             continue
 
         if parts and (block := " ".join("".join(parts).split())):
             token, unlinked = _hash(block, path[-1].role), max(0, len(block) - linked_chars)
             page.blocks.append(Block(block, token, path[-1], 2 * position - 1, unlinked))
-        parts, linked_chars = [], 0
+        parts, linked_chars, unseen = [], 0, []
         if tag in _BREAKS:
             continue
         if slash:
@@ -124,11 +137,30 @@ def parse_page(source: str) -> Page:
 def _element(tag: str, attributes: str, parent: Element, position: int) -> Element:
     if not attributes:
         return Element(tag, _hash(tag, parent.role), parent, position)
-    labels = " ".join(_LABELS.findall(attributes))
+    values = _attribute_values(attributes)
+    labels = " ".join(values[name] for name in _LABELS if name in values)
     words = frozenset(word.lower() for word in _LABEL_WORD.findall(labels))
     # Long numbers in labels, as in "post-1234", name the content and not its place.
     role = _hash(f"{tag} {re.sub(r'[-_][0-9]+|[0-9]{3,}', '', labels)}", parent.role)
-    return Element(tag, role, parent, position, words, bool(_HIDDEN.search(attributes)))
+    return Element(tag, role, parent, position, words, _is_hidden(values))
+
+
+def _attribute_values(attributes: str) -> dict[str, str]:
+    """The unquoted values by lower-case name. Of a repeated attribute the first counts."""
+    pairs = reversed(_ATTRIBUTE.findall(attributes))
+    return {name.lower(): value.strip("\"'") for name, value in pairs}
+
+
+def _is_hidden(values: dict[str, str]) -> bool:
+    declared = "hidden" in values or values.get("aria-hidden", "").lower() == "true"
+    return declared or bool(_HIDING_STYLE.search(values.get("style", "")))
+
+
+def _opens_hidden(tag: str | None, attributes: str | None) -> bool:
+    """Whether an inline start tag hides what follows it."""
+    if not attributes or tag in _VOID or attributes.endswith("/"):
+        return False
+    return bool(_HIDING_WORD.search(attributes)) and _is_hidden(_attribute_values(attributes))
 
 
 def _hash(text: str, seed: int) -> int:
