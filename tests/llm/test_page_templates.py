@@ -6,6 +6,7 @@ import re
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.helpers import CLASHING, prose, records
 from viewlytics.llm import page_templates, queries
@@ -155,6 +156,15 @@ def test_odd_rows_have_their_defined_results(spark):
     assert found == ["\n".join(lines) for _, _, lines in cases]
 
 
+def test_vectors_tell_tokens_apart_among_a_hundred_million_copies_of_a_page(spark):
+    copies = spark.range(100_000_000)
+    page, once = F.lit(1), F.lit(1)
+    twice_on_one = F.when(F.col("id") == 0, 2).otherwise(1)
+    vectors = [page_templates.occurrence_vector(page, n) for n in (once, once, twice_on_one)]
+    first, same, other = copies.agg(*vectors).first()
+    assert first == same != other
+
+
 def test_an_empty_table_stays_empty(spark):
     assert extracted(spark, []) == []
 

@@ -33,6 +33,17 @@ def host_of(url_column: str) -> Column:
     return F.nullif(F.lower(F.regexp_extract(named(url_column), pattern, 1)), F.lit(""))
 
 
+def occurrence_vector(page: Column, count: Column) -> Column:
+    """An aggregate that is equal for tokens that the same pages have equally often.
+
+    Copies of a page all add the same hash. It is summed in parts of 21 bits, which leaves room for
+    four trillion of them.
+    """
+    entry = F.xxhash64(page, count)
+    parts = (F.shiftright(entry, shift).bitwiseAND(2**21 - 1) for shift in (0, 21, 42))
+    return F.xxhash64(*map(F.sum, parts))
+
+
 def deduce_templates(
     pages: DataFrame, url_column: str = "url", html_column: str = "html", *, min_share: float = 0.1
 ) -> DataFrame:
@@ -54,7 +65,7 @@ def deduce_templates(
     )
     tokens = materialize(
         occurrences.groupBy("host", "token", "role").agg(
-            F.sum(F.shiftright(F.xxhash64("page", "count"), 24)).alias("vector"),
+            occurrence_vector(F.col("page"), F.col("count")).alias("vector"),
             F.count("*").alias("pages"),
             F.max("count").alias("most"),
             F.avg("position").alias("position"),
