@@ -1,6 +1,7 @@
 """License scans. The texts around the notices are made up for the tests."""
 
 import random
+from itertools import product
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -22,6 +23,14 @@ def test_every_standard_template_is_told_from_its_relatives_at_any_offset():
     assert found == [[template.license] for template in templates]
 
 
+def test_neighbouring_notices_do_not_hide_each_other():
+    passages = [template for template in standard_templates() if len(template.text.split()) > 20]
+    pairs = list(product(passages, repeat=2))
+    texts = [f"{first.text}\nAll rights reserved.\n{second.text}" for first, second in pairs]
+    found = [[match["license"] for match in row] for row in scan(standard_templates(), texts)]
+    assert found == [[a.license, "All-Rights-Reserved", b.license] for a, b in pairs]
+
+
 def test_damaged_notices_are_found_exactly_when_enough_of_them_is_contained():
     def shingles(words):
         return {tuple(words[n : n + 5]) for n in range(len(words) - 4)}

@@ -134,12 +134,18 @@ class Shelf:
         return candidates
 
     def _confirm(self, candidate: int, places: list[int], shingles: list[bytes]) -> Iterator[Match]:
+        """Each occurrence of a template in a window, cut so that it covers no neighbour."""
         wanted = self.shingle_sets[candidate]
-        shared = len(wanted.intersection(shingles))
-        containment = shared / len(wanted)
-        if containment >= self.min_containment:
-            hit = [place for place, shingle in zip(places, shingles) if shingle in wanted]
-            yield Match(hit[0], hit[-1] + self.width, self.numbers[candidate], shared, containment)
+        pending = [[hit for hit in zip(places, shingles) if hit[1] in wanted]]
+        while pending:
+            hits = pending.pop()
+            shared = len({shingle for _, shingle in hits})
+            containment = shared / len(wanted)
+            if hits and containment >= self.min_containment:
+                first, last = _densest_cover(hits, shared)
+                start, end = hits[first][0], hits[last][0] + self.width
+                yield Match(start, end, self.numbers[candidate], shared, containment)
+                pending += [hits[:first], hits[last + 1 :]]
 
 
 class LicenseScanner:
@@ -192,6 +198,19 @@ class LicenseScanner:
         return list_array(matches, rows, len(texts))
 
 
+def _densest_cover(hits: list[tuple[int, bytes]], distinct: int) -> tuple[int, int]:
+    """The first and last hit of the stretch that has all ``distinct`` shingles with fewest gaps."""
+    latest, first, covers = {}, 0, []
+    for last, (place, shingle) in enumerate(hits):
+        latest[shingle] = last
+        while latest[hits[first][1]] > first:
+            first += 1
+        if len(latest) == distinct:
+            gaps = (place - hits[first][0]) - (last - first)
+            covers.append((gaps, first, last))
+    return min(covers)[1:]
+
+
 def _without_overlaps(matches: list[Match], word_count: int) -> list[Match]:
     def merit(match: Match) -> tuple:
         return -match.shared * match.containment, match.template, match.end - match.start, match
