@@ -1,8 +1,9 @@
 """From raw documents to a tokenized training corpus.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
-but the last return those of the documents that they keep, with their columns as they are. A null
-text is an empty one, and an empty table passes through every stage.
+but the last return those of the documents that they keep, with their columns as they are,
+whatever those are called. Texts of any length are judged whole, a null text is an empty one, and an
+empty table passes through every stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,28 +18,44 @@ from viewlytics.sources.tables import read_table
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a letter, and those of which no learned language explains half."""
+    """Drop texts without a letter, and those of which no learned language explains half.
+
+    So null and empty texts go. A row with a null ``lang`` is judged but not learned from, and
+    repeated rows stay or go together.
+    """
     return keep_languages(docs, learn_languages(docs), min_score=0.5)
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that are equal up to white space, repeated rows too, keep one with the least id."""
+    """Of texts that are equal up to white space, repeated rows too, keep one with the least id.
+
+    Null and empty texts are one group. A null id comes after all others.
+    """
     return drop_exact_copies(docs)
 
 
 def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of linked fingerprints, keep one document with the least id."""
+    """Of each group of linked fingerprints, repeated rows too, keep one with the least id.
+
+    Texts without a word share the fingerprint 0. A null id comes after all others.
+    """
     return drop_near_copies(docs, shingle_words=4, max_distance=4)
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that have a twentieth or more of their words in benchmark passages."""
+    """Drop documents that have a twentieth or more of their words in benchmark passages.
+
+    Null and empty texts are clean and stay. Repeated rows stay or go together.
+    """
     benchmark = read_table(spark, sf_dir, "benchmark")
     return drop_contaminated(docs, benchmark, window_words=13, min_hit_share=0.05)
 
 
 def sentencepiece_round_trip(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per row: ``doc_id``, ``n_tokens``, ``ids_sha256``, ``decoded_sha256`` and ``ids``."""
+    """One row per row: ``doc_id``, ``n_tokens``, ``ids_sha256``, ``decoded_sha256`` and ``ids``.
+
+    A null or empty text has no ids, and both its digests are that of the empty text.
+    """
     return tokenized(docs)
 
 
