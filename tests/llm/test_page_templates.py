@@ -100,6 +100,38 @@ def test_the_template_finds_the_article_where_markup_does_not_tell(spark, no_bro
     assert extracted(spark, list(zip(urls, sources))) == list(articles)
 
 
+def story_page(number, ending=""):
+    """A page of another layout, and its article up to the ``ending``."""
+    lines = [said(words, 100 * number + words) for words in (5, 40, 41)]
+    source = f"""<div class=top>Site</div><div class=story><h1>{lines[0]}</h1><p>{lines[1]}</p>
+        <p>{lines[2]}</p>{ending}<p>Subscribe to our letter.</p></div>"""
+    return source, "\n".join(lines)
+
+
+def on_one_host(sources):
+    return [(f"http://one.example/{number}", source) for number, source in enumerate(sources)]
+
+
+def test_a_small_layout_within_a_large_host_has_its_template(spark):
+    sources, articles = zip(*map(unmarked_page, range(1, 31)), *map(story_page, range(100, 700)))
+    assert extracted(spark, on_one_host(sources)) == list(articles)
+
+
+def test_stored_templates_fit_pages_with_elements_that_they_never_saw(spark):
+    known, _ = zip(*map(unmarked_page, range(1, 31)), *map(story_page, range(100, 700)))
+    templates = page_templates.deduce_templates(pages_of(spark, on_one_host(known)))
+    source, article = unmarked_page(32)
+    new = pages_of(spark, on_one_host([f"{source}<div class=new>Hello</div>"]))
+    assert page_templates.extract_main_text(new, templates).first()["text"] == article
+
+
+def test_copies_of_an_article_with_rare_markup_are_no_template(spark):
+    sources, articles = zip(*map(story_page, range(100, 200)))
+    copy, article = story_page(200, "<pre>the only listing</pre>")
+    found = extracted(spark, on_one_host([*sources, *[copy] * 6]))
+    assert found == [*articles, *[f"{article}\nthe only listing"] * 6]
+
+
 LAYOUTS = {
     "semantic": """<header><h1>Site</h1>{menu}</header><div class=cookie-bar>We use cookies.</div>
         <main><article>{article}</article><section id=comments><h2>Comments</h2>{comments}</section>

@@ -49,6 +49,22 @@ class Template:
             fixed.update(present[n] for n in _longest_rise([places[token] for token in present]))
         return fixed
 
+    def copied_tokens(self, blocks: list[Block]) -> set[int]:
+        """The tokens of classes that are no template, but an article that several pages have.
+
+        Such a class has the title, or most of the text, in places that other pages fill too.
+        """
+        copied = set()
+        for tokens in map(set, self.classes_with_text):
+            pages = next(self.elements[t]["pages"] for t in tokens if t in self.elements)
+            wider = {role for role, element in self.elements.items() if element["pages"] > pages}
+            filling = [block for block in blocks if block.element.role in wider]
+            held = [block for block in filling if block.token in tokens]
+            has_most = 2 * sum(len(b.text) for b in held) > sum(len(b.text) for b in filling)
+            if has_most or any(block.element.tag == "h1" for block in held):
+                copied |= tokens
+        return copied
+
     def novelty(self, roles: set[int]) -> float | None:
         """The share of the text in these places that is not a repeat, where enough pages tell."""
         known = [self.elements[role] for role in roles & self.elements.keys()]
@@ -100,11 +116,14 @@ def article_text(page: Page, template: Template) -> str:
         return ""
     layout = Layout(page, template)
     frame = _richest_frame(blocks, layout, template)
+    framed = _with_descendants(page, {layout.articles[frame] or frame})
+    copied = template.copied_tokens([block for block in blocks if block.element in framed])
+    fixed -= copied
     own = [block for block in blocks if block.token not in fixed]
     slot = layout.articles[frame] or _narrowed(frame, page, own, layout)
     inside = _with_descendants(page, {slot})
     body = _without_menus([block for block in blocks if block.element in inside])
-    body = _without_trailing_records(_without_stock(body, fixed, template), layout)
+    body = _without_trailing_records(_without_stock(body, fixed, copied, template), layout)
 
     if body and not any(block.element.tag == "h1" for block in body):
         above = [b for b in page.blocks if b.element.tag == "h1" and b.position < body[0].position]
@@ -196,11 +215,13 @@ def _without_trailing_records(blocks: list[Block], layout: Layout) -> list[Block
     return blocks[: plain[-1] + 1] if has_paragraphs else blocks
 
 
-def _without_stock(blocks: list[Block], fixed: set[int], template: Template) -> list[Block]:
+def _without_stock(
+    blocks: list[Block], fixed: set[int], copied: set[int], template: Template
+) -> list[Block]:
     """Drop from a slot the template's own text, and places that cycle through a few texts."""
     roles = {block.element.role for block in blocks}
     least = MIN_RELATIVE_NOVELTY * (template.novelty(roles) or 0)
-    stale = {role for role in roles if (template.novelty({role}) or 1) < least}
+    stale = {role for role in roles - copied if (template.novelty({role}) or 1) < least}
     blocks = [b for b in blocks if b.element.role not in stale or b.element.tag[0] == "h"]
 
     # Pages that are copies of each other also share text, but they share most of it, or its title.

@@ -6,7 +6,8 @@ that includes markup is part of the template; everything else fills its slots (A
 Garcia-Molina, "Extracting structured data from web pages", 2003).
 
 A vector is never written out. It is summed up as a hash, which tasks combine before the shuffle,
-so a host with a third of all pages is no more work for one task than any other.
+so a host with a third of all pages is no more work for one task than any other. Nor is a host's
+template ever gathered in one place: a page gets the classes of its layout, the set of its elements.
 """
 
 import pyarrow as pa
@@ -18,13 +19,11 @@ from viewlytics.llm.articles import Template, article_text
 from viewlytics.llm.batches import map_texts
 from viewlytics.llm.html_pages import parse_page
 from viewlytics.llm.rows import unused_name, with_facts
-from viewlytics.scratch import materialize
+from viewlytics.scratch import lookup_side, materialize
 
 _TOKEN_FIELDS = ("token", "role", "count", "position", "chars")
 _TOKENS_TYPE = f"array<struct<{', '.join(f'{name}:long' for name in _TOKEN_FIELDS)}>>"
 _TOKENS = pa.list_(pa.struct(dict.fromkeys(_TOKEN_FIELDS, pa.int64())))
-# The role of the page itself, which every page has once.
-_PAGE_ROLE = 0
 
 
 def host_of(url_column: str) -> Column:
@@ -45,24 +44,60 @@ def occurrence_vector(page: Column, count: Column) -> Column:
 
 
 def deduce_templates(
-    pages: DataFrame, url_column: str = "url", html_column: str = "html", *, min_share: float = 0.1
+    pages: DataFrame, url_column: str = "url", html_column: str = "html"
 ) -> DataFrame:
-    """``host`` and its ``classes``, from all pages of every host that has at least two.
+    """``host``, ``vector`` and ``tokens`` of every class that at least two of a host's pages have.
 
-    A class counts if at least two pages and ``min_share`` of the host's have it, so a template is
-    at most ``1 / min_share`` times as large as an average page. Its tokens are in page order. Each
-    has the number of ``pages`` that have it and the ``most`` times that one does; an element also
-    has the characters of text that it holds, in all and with each distinct text counted once.
+    The tokens are in page order. Each has the number of ``pages`` that have it and the ``most``
+    times that one does; an element also has the characters of text that it holds, in all and with
+    each distinct text counted once.
     """
-    occurrences = (
+    return _classes(_outlines(pages, url_column, html_column))
+
+
+def extract_main_text(
+    pages: DataFrame,
+    templates: DataFrame | None = None,
+    url_column: str = "url",
+    html_column: str = "html",
+) -> DataFrame:
+    """Add ``text``: each page's article, one line per block, with character references decoded.
+
+    ``templates`` are deduced from the pages themselves unless stored ones are given. The article
+    is the slot in which a host's pages differ most; the first one wins a tie. Within it, the
+    template's own text goes, as do link lists and whatever markup declares to be navigation,
+    advert, form or comment. A page without a template, because it is the only one of its host or
+    its URL is null, is judged by its own text and markup.
+
+    A null or empty page gives the empty text. Copies of a page keep their article, and repeated
+    rows get the same text.
+    """
+    outlines = _outlines(pages, url_column, html_column)
+    if templates is None:
+        outlines = materialize(outlines)
+        templates = _classes(outlines)
+    layout = F.xxhash64(host_of(url_column), map_texts(_roles, "array<long>", html_column))
+    name = unused_name(pages, "_template")
+    fitted, found = with_facts(pages, layout, _by_layout(outlines, templates), name), F.col(name)
+    text = map_texts(_articles, "string", html_column, found["layout"], found["classes"])
+    return fitted.withColumn("text", text).drop(name)
+
+
+def _outlines(pages: DataFrame, url_column: str, html_column: str) -> DataFrame:
+    """``host``, a hash as ``page``, and the ``tokens`` of each page that has a host."""
+    return (
         pages.select(host_of(url_column).alias("host"), named(html_column).alias("html"))
         .where(F.col("host").isNotNull() & (F.col("html") != ""))
         .select(
             "host",
             F.xxhash64("html").alias("page"),
-            F.inline(map_texts(_tokens, _TOKENS_TYPE, "html")),
+            map_texts(_tokens, _TOKENS_TYPE, "html").alias("tokens"),
         )
     )
+
+
+def _classes(outlines: DataFrame) -> DataFrame:
+    occurrences = outlines.select("host", "page", F.inline("tokens"))
     tokens = materialize(
         occurrences.groupBy("host", "token", "role").agg(
             occurrence_vector(F.col("page"), F.col("count")).alias("vector"),
@@ -73,7 +108,6 @@ def deduce_templates(
             F.sum(F.col("chars") * F.col("count")).alias("all_chars"),
         )
     )
-    hosts = tokens.where(F.col("token") == _PAGE_ROLE).select("host", F.col("pages").alias("size"))
     contents = tokens.groupBy("host", F.col("role").alias("token")).agg(
         F.sum("chars").alias("fresh_chars"), F.sum("all_chars").alias("all_chars")
     )
@@ -81,42 +115,36 @@ def deduce_templates(
     in_page_order = F.sort_array(F.collect_list(F.struct(*fields)))
     return (
         tokens.where(F.col("pages") > 1)
-        .join(hosts, "host")
-        .where(F.col("pages") >= min_share * F.col("size"))
         .drop("all_chars")
         .join(contents, ["host", "token"], "left")
         .withColumn("is_element", F.col("token") == F.col("role"))
         .groupBy("host", "vector")
         .agg(in_page_order.alias("tokens"), F.bool_or("is_element").alias("valid"))
         .where("valid")
-        .groupBy("host")
-        .agg(F.sort_array(F.collect_list("tokens")).alias("classes"))
+        .drop("valid")
     )
 
 
-def extract_main_text(
-    pages: DataFrame,
-    templates: DataFrame | None = None,
-    url_column: str = "url",
-    html_column: str = "html",
-) -> DataFrame:
-    """Add ``text``: each page's article, one line per block, with character references decoded.
+def _by_layout(outlines: DataFrame, templates: DataFrame) -> DataFrame:
+    """Each ``layout`` of the pages, and the ``classes`` that have one of its elements.
 
-    ``templates`` are deduced from the pages themselves unless stored ones are given. The article
-    is the slot in which a host's pages differ most; the first one wins a tie. Within it, the
-    template's own text goes, as do link lists and whatever markup declares to be navigation,
-    advert, form or comment. A page without a template, because it is the only one of its host or
-    its URL is null, is judged by its own text and markup.
-
-    A null or empty page gives the empty text. Copies of a page keep their article, and repeated
-    rows get the same text.
+    The tokens of a class are on the same pages, so a row has no more of them than one page has.
     """
-    if templates is None:
-        templates = deduce_templates(pages, url_column, html_column)
-    name = unused_name(pages, "_template")
-    fitted = with_facts(pages, host_of(url_column), templates.select("host", "classes"), name)
-    text = map_texts(_articles, "string", html_column, F.col(name)["host"], F.col(name)["classes"])
-    return fitted.withColumn("text", text).drop(name)
+    elements = F.filter("tokens", lambda token: token["token"] == token["role"])
+    layouts = outlines.select("host", F.sort_array(elements["role"]).alias("roles")).distinct()
+    markup = F.filter("tokens", lambda token: token["is_element"])
+    members = templates.select("host", F.explode(markup["token"]).alias("role"), "vector")
+    layout = F.xxhash64("host", "roles").alias("layout")
+    return (
+        layouts.select("host", layout, "roles")
+        .select("host", "layout", F.explode("roles").alias("role"))
+        .join(lookup_side(members), ["host", "role"])
+        .select("layout", "host", "vector")
+        .distinct()
+        .join(lookup_side(templates), ["host", "vector"])
+        .groupBy("layout")
+        .agg(F.sort_array(F.collect_list("tokens")).alias("classes"))
+    )
 
 
 def _tokens(sources: pa.Array) -> pa.ListArray:
@@ -134,10 +162,17 @@ def _tokens(sources: pa.Array) -> pa.ListArray:
     return pa.array(lists, _TOKENS)
 
 
-def _articles(sources: pa.Array, hosts: pa.Array, classes: pa.ListArray) -> pa.Array:
+def _roles(sources: pa.Array) -> pa.ListArray:
+    """The distinct roles of each page's elements, in ascending order."""
+    pages = map(parse_page, sources.to_pylist())
+    roles = [sorted({element.role for element in page.elements}) for page in pages]
+    return pa.array(roles, pa.list_(pa.int64()))
+
+
+def _articles(sources: pa.Array, layouts: pa.Array, classes: pa.ListArray) -> pa.Array:
     templates, texts = {}, []
-    for row, (source, host) in enumerate(zip(sources.to_pylist(), hosts.to_pylist())):
-        if host not in templates:
-            templates[host] = Template(classes[row].as_py())
-        texts.append(article_text(parse_page(source), templates[host]))
+    for row, (source, layout) in enumerate(zip(sources.to_pylist(), layouts.to_pylist())):
+        if layout not in templates:
+            templates[layout] = Template(classes[row].as_py())
+        texts.append(article_text(parse_page(source), templates[layout]))
     return pa.array(texts, pa.string())
