@@ -2,7 +2,7 @@
 
 import random
 from collections import defaultdict
-from itertools import combinations
+from itertools import accumulate, combinations, groupby, pairwise
 
 import pyarrow.parquet as pq
 
@@ -12,33 +12,63 @@ from viewlytics.llm.passages import remove_repeated_passages
 from viewlytics.operators import skew
 
 
+def components(places, words):
+    def shingles(number, start, end):
+        own = words[number][start:end]
+        return {tuple(own[n : n + 5]) for n in range(max(1, len(own) - 4))}
+
+    sets = {place: shingles(*place) for place in places}
+    similar = [
+        (p, q)
+        for (p, a), (q, b) in combinations(sets.items(), 2)
+        if not a.isdisjoint(b) and 5 * len(a & b) >= 4 * len(a | b)
+    ]
+    return smallest_reachable(sets, similar)
+
+
+def shared(labels):
+    """The labelled places whose label another document has, and those where an earlier one has."""
+    holders = defaultdict(set)
+    for place, label in labels.items():
+        holders[label].add(place[0])
+    return (
+        {place: label for place, label in labels.items() if len(holders[label]) > 1},
+        {place: label for place, label in labels.items() if place[0] > min(holders[label])},
+    )
+
+
+def in_passages(labels):
+    passages, reach = [], (-1, 0)
+    for number, start, end in sorted(labels):
+        if (number, start) > reach:
+            passages.append([])
+        passages[-1].append((end - start, (number, start, end)))
+        reach = max(reach, (number, end))
+    long = [p for p in passages if sum({labels[at]: n for n, at in sorted(p)}.values()) >= 50]
+    return {place: labels[place] for passage in long for _, place in passage}
+
+
 def brute_force(texts):
     """For each document: how many words repeat in another, and the words that it keeps."""
     words = {number: text.encode().lower().split() for number, text in texts.items()}
-    places, paragraphs = defaultdict(list), {}
+    runs, lines, series = {}, [], []
     for number, text in texts.items():
         for start in range(len(words[number]) - 49):
-            places[tuple(words[number][start : start + 50])].append((number, start, start + 50))
-        start = 0
-        for line in map(bytes.split, text.encode().lower().split(b"\n")):
-            if len(line) >= 50:
-                shingles = {tuple(line[n : n + 5]) for n in range(len(line) - 4)}
-                paragraphs[number, start, start + len(line)] = shingles
-            start += len(line)
-    similar = [
-        (p, q)
-        for (p, a), (q, b) in combinations(paragraphs.items(), 2)
-        if not a.isdisjoint(b) and 5 * len(a & b) >= 4 * len(a | b)
-    ]
-    for place, first in smallest_reachable(paragraphs, similar).items():
-        places[first].append(place)
+            runs[number, start, start + 50] = tuple(words[number][start : start + 50])
+        ends = accumulate((len(line.split()) for line in text.encode().split(b"\n")), initial=0)
+        own = [(number, start, end) for start, end in pairwise(ends) if start < end]
+        lines += own
+        for is_short, group in groupby(own, lambda line: line[2] - line[1] < 50):
+            _, starts, ends = zip(*group)
+            if is_short and ends[-1] - starts[0] >= 50:
+                series.append((number, starts[0], ends[-1]))
+    matched, _ = shared(components(lines, words) | components(series, words))
+    passages = map(in_passages, shared(in_passages(matched)))
 
     repeated, removed = defaultdict(set), defaultdict(set)
-    for group in places.values():
-        holders = {number for number, _, _ in group}
-        for number, start, end in group if len(holders) > 1 else ():
-            repeated[number].update(range(start, end))
-            removed[number].update(range(start, end) if number > min(holders) else ())
+    for marks, exact, near in zip((repeated, removed), shared(runs), passages):
+        for number, start, end in exact | near:
+            marks[number].update(range(start, end))
     return {
         number: (len(repeated[number]), [w for n, w in enumerate(own) if n not in removed[number]])
         for number, own in words.items()
@@ -102,5 +132,31 @@ def test_hand_made_cases(spark):
     assert found[4]["removed_spans"] == [{"start": len(own) + 1, "end": len(f"{own} {pasted}")}]
 
 
+def test_near_copies_in_short_paragraphs_are_cut(spark):
+    def lines(seed, lengths, changed=()):
+        words = ["new" if n in changed else w for n, w in enumerate(prose(sum(lengths), seed))]
+        return "\n".join(" ".join(words[a:b]) for a, b in pairwise(accumulate(lengths, initial=0)))
+
+    head, foot = lines(10, [30]), lines(11, [30])
+    # Each text, what stays of it if anything is cut, and how many of its words repeat.
+    cases = [
+        (lines(0, [24, 2, 24]), None, 50),
+        (f"{head}\n{lines(0, [24, 2, 24], (23, 26))}\n{foot}", f"{head}\n{foot}", 50),
+        # The second line is too different by itself, but the four together are similar.
+        (lines(1, [25, 48, 2, 21]), None, 96),
+        (lines(1, [25, 48, 2, 21], (25, 46)), "", 96),
+        (f"{lines(2, [24, 25])}\n{lines(12, [30])}", None, 0),
+        (f"{lines(2, [24, 25])}\n{lines(13, [30])}", None, 0),
+        (f"{lines(3, [42])}\n{lines(14, [8])}", None, 0),
+        (f"{lines(3, [42])}\n{lines(15, [8])}", None, 0),
+        (lines(4, [10]), None, 0),
+        ("\n".join([lines(4, [10])] * 6), None, 0),
+    ]
+    found = records(remove_repeated_passages(corpus(spark, [text for text, _, _ in cases])))
+    assert [(row["text"], row["n_repeated_words"]) for row in found] == [
+        (text if kept is None else kept, repeated) for text, kept, repeated in cases
+    ]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert records(remove_repeated_passages(corpus(spark, []))) == []

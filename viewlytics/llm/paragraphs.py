@@ -30,7 +30,7 @@ class PassageRules:
     """What counts as a repeated passage.
 
     Attributes:
-        min_words: the fewest words of a paragraph, or of a run of words, that can be a repeat.
+        min_words: the fewest words, in one paragraph or over several, that can be a repeat.
         shingle_words: the length of the shingles by which paragraphs are compared.
         min_similarity: the Jaccard similarity of their shingle sets that links two paragraphs.
         recall: the chance that the bands bring together two paragraphs that are just that similar.
@@ -50,28 +50,32 @@ class PassageRules:
         return Banding.tuned(self.min_similarity, self.recall, SIGNATURE_HASHES)
 
     def outline(self, texts: pa.Array) -> pa.StructArray:
-        """Each text's long ``paragraphs`` with their band keys, and its anchored ``stretches``.
+        """Each text's ``paragraphs`` with their band keys, and its anchored ``stretches``.
 
         Both have their ``start`` and ``length`` in words, and a hash of those words as ``node``.
         """
         words = Words(texts, NON_SPACES)
 
-        def listed(starts: np.ndarray, ends: np.ndarray, **more: pa.Array) -> pa.ListArray:
+        def listed(
+            starts: np.ndarray, ends: np.ndarray, nodes: np.ndarray, **more: pa.Array
+        ) -> pa.ListArray:
             rows = words.rows_of(starts)
             fields = struct_array(
                 start=(starts - words.first_words[rows]).astype(np.int32),
                 length=(ends - starts).astype(np.int32),
-                node=words.phrase_hashes(starts, ends).view(np.int64),
+                node=nodes.view(np.int64),
                 **more,
             )
             return list_array(fields, rows, len(texts))
 
-        starts, ends, keys = self._paragraphs(words)
-        key_offsets = np.arange(len(keys) + 1, dtype=np.int32) * keys.shape[1]
-        buckets = pa.ListArray.from_arrays(key_offsets, keys.ravel().view(np.int64))
-        paragraphs = listed(starts, ends, buckets=buckets)
+        starts, ends, joined = self._paragraphs(words)
+        # Joined lines hash apart from single ones, or they would be linked through their own parts.
+        salts = joined.astype(np.uint64)
+        nodes = words.phrase_hashes(starts, ends) ^ salts
+        paragraphs = listed(starts, ends, nodes, buckets=self._buckets(words, starts, ends, salts))
         starts, ends, anchors = self._stretches(words)
-        stretches = listed(starts, ends, anchor=pa.array(anchors.view(np.int64)))
+        anchors = pa.array(anchors.view(np.int64))
+        stretches = listed(starts, ends, words.phrase_hashes(starts, ends), anchor=anchors)
         return struct_array(paragraphs=paragraphs, stretches=stretches)
 
     def links(
@@ -93,12 +97,26 @@ class PassageRules:
                 pairs, waiting = [], 0
 
     def _paragraphs(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        ends = np.searchsorted(words.origins, np.flatnonzero(words.source == _LINE_BREAK))
-        lengths = np.diff(ends, prepend=0)
-        long = lengths >= self.min_words
-        starts, counts = (ends - lengths)[long], lengths[long] - self.shingle_words + 1
-        shingles = words.window_hashes(self.shingle_words)[expand_ranges(starts, counts)[1]]
-        return starts, ends[long], self.banding.keys(shingles, offsets_of(counts)[:-1])
+        """Start and end of every line, and of every series of short lines, which is ``joined``."""
+        breaks = np.searchsorted(words.origins, np.flatnonzero(words.source == _LINE_BREAK))
+        bounds = np.union1d([0], breaks)
+        starts, ends = bounds[:-1], bounds[1:]
+        long = ends - starts >= self.min_words
+        series = np.unique(np.concatenate([words.first_words, starts[long], ends[long]]))
+        wanted = (np.diff(series) >= self.min_words) & ~np.isin(series[:-1], starts[long])
+        starts, ends = np.append(starts, series[:-1][wanted]), np.append(ends, series[1:][wanted])
+        order = np.argsort(starts, kind="stable")
+        return starts[order], ends[order], order >= len(long)
+
+    def _buckets(
+        self, words: Words, starts: np.ndarray, ends: np.ndarray, salts: np.ndarray
+    ) -> pa.ListArray:
+        """Each paragraph's band keys. One shorter than a shingle is matched by its node alone."""
+        signed = np.flatnonzero(ends - starts >= self.shingle_words)
+        counts = (ends - starts)[signed] - self.shingle_words + 1
+        shingles = words.window_hashes(self.shingle_words)[expand_ranges(starts[signed], counts)[1]]
+        keys = self.banding.keys(shingles, offsets_of(counts)[:-1]) ^ salts[signed, None]
+        return list_array(keys.ravel().view(np.int64), signed.repeat(keys.shape[1]), len(starts))
 
     def _stretches(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Group the runs of ``min_words`` words by their anchor: the MinHash of their phrases.

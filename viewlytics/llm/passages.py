@@ -1,12 +1,13 @@
 """Removing passages that repeat across documents, by paragraph MinHash banding.
 
-Long paragraphs are signed with MinHash. Those that collide in a band are compared by their exact
+Paragraphs are signed with MinHash. Those that collide in a band are compared by their exact
 Jaccard similarity, the links are joined into components, and each component stays only in its
-first document.
+first document. Short paragraphs count where enough matched ones follow each other. One edit can
+hide a short paragraph, so each series of them is also signed as a whole.
 
-A passage that was pasted into the middle of a longer paragraph, or that runs over short ones, is
-no near copy of any paragraph. So every run of words of the least length gets a one-row band too,
-its anchor, and runs that collide there are removed if they are equal word for word.
+A passage that was pasted into the middle of a longer paragraph, or that is broken into other
+lines, is no near copy of any paragraph. So every run of words of the least length gets a one-row
+band too, its anchor, and runs that collide there are removed if they are equal word for word.
 
 The corpus is scanned three times: to outline it, to fetch the shingles of what collided, and to
 cut. Only hashes and positions are compared.
@@ -47,9 +48,11 @@ def remove_repeated_passages(
     """Cut from each text what a document with a smaller id has too. Every row stays.
 
     Words lie between ASCII white space, with A to Z lowered, and a paragraph is a line. Two kinds
-    of passage, both of at least ``rules.min_words`` words, count as repeated: a paragraph that a
-    chain of similar paragraphs connects to one in another document, and any run of words that
-    another document has exactly. Repeats within one document are left alone.
+    of passage, both of at least ``rules.min_words`` words, count as repeated: one or more
+    consecutive paragraphs, each connected by a chain of similar paragraphs to one in such a passage
+    of another document, and any run of words that another document has exactly. A whole series of
+    shorter paragraphs is compared with other such series as if it were one paragraph. Repeats
+    within one document are left alone.
 
     The text column is replaced, and three columns are added: ``n_repeated_words``, which also
     counts in the document that keeps them, ``n_removed_words``, and ``removed_spans``, in code
@@ -66,13 +69,13 @@ def remove_repeated_passages(
     candidates = _colliding_paragraphs(paragraphs)
     stretches = _colliding_stretches(outlines.select("row", F.inline("stretches")))
     evidence = _evidence(texts, paragraphs, candidates, stretches.where("mixed"), rules)
-    places = (
-        _paragraph_clusters(paragraphs, candidates, evidence, rules, block_load)
-        .unionByName(stretches.drop("mixed"))
-        .unionByName(_runs(evidence, rules))
+    clustered = _paragraph_clusters(paragraphs, candidates, evidence, rules, block_load)
+    runs = stretches.drop("mixed").unionByName(_runs(evidence, rules))
+    repeats = _repeated_paragraphs(clustered, rules).unionByName(
+        apply_per_key(runs, ["anchor"], _repeats).drop("node")
     )
 
-    repeats, name = apply_per_key(places, ["anchor"], _repeats), unused_name(docs, "_repeats")
+    name = unused_name(docs, "_repeats")
     marked = with_facts(docs, key, _spans_by_row(repeats, rules), name)
     return _cut(marked, text_column, F.col(name)).drop(name)
 
@@ -149,7 +152,7 @@ def _paragraph_clusters(
     rules: PassageRules,
     block_load: int,
 ) -> DataFrame:
-    """The place of every long paragraph, with one ``node`` and ``anchor`` for each component."""
+    """The place of every paragraph, with one ``node`` and ``anchor`` for each component."""
     shingles = (
         evidence.where("is_paragraph")
         .select(F.col("key").alias("node"), F.array_distinct("hashes").alias("shingles"))
@@ -182,6 +185,40 @@ def _hopeful(crowd: DataFrame, rules: PassageRules) -> DataFrame:
     return checkpoint(counted.where(best_possible >= rules.min_similarity).drop("own"))
 
 
+def _repeated_paragraphs(clustered: DataFrame, rules: PassageRules) -> DataFrame:
+    """The passages of matched paragraphs, and again, as ``removed``, those that are to be cut."""
+    matched = apply_per_key(clustered, ["anchor"], _repeats).drop("removed")
+    # A match only counts if it lies in a passage that is long enough in both documents.
+    places = materialize(_in_passages(matched, ["row"], rules).drop("passage"))
+    repeats = apply_per_key(places.withColumn("anchor", F.col("node")), ["anchor"], _repeats)
+    both_ways = F.explode(F.array_distinct(F.array(F.lit(False), "removed")))
+    return (
+        _in_passages(repeats.withColumn("removed", both_ways), ["row", "removed"], rules)
+        .groupBy("row", "removed", F.col("passage").alias("start"))
+        .agg(F.max("end").alias("end"))
+    )
+
+
+def _in_passages(places: DataFrame, keys: list[str], rules: PassageRules) -> DataFrame:
+    """The places that add up to enough words without a gap, and where that ``passage`` starts.
+
+    A node counts once, so a line does not become a passage by being repeated.
+    """
+    order = Window.partitionBy(*keys).orderBy("start", "end")
+    reach = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opening = F.when(F.col("start") > F.coalesce(reach, F.lit(-1)), F.col("start"))
+    same_node = Window.partitionBy(*keys, "passage", "node").orderBy(F.desc("length"))
+    return (
+        places.distinct()
+        .withColumns({"opening": opening, "length": F.col("end") - F.col("start")})
+        .withColumn("passage", F.max("opening").over(order))
+        .withColumn("words", F.when(F.row_number().over(same_node) == 1, F.col("length")))
+        .withColumn("words", F.sum("words").over(Window.partitionBy(*keys, "passage")))
+        .where(F.col("words") >= rules.min_words)
+        .drop("opening", "words")
+    )
+
+
 def _runs(evidence: DataFrame, rules: PassageRules) -> DataFrame:
     """The place and the ``node`` of each run of words in the mixed stretches."""
     runs = evidence.where(~F.col("is_paragraph")).select("*", F.posexplode("hashes"))
@@ -206,6 +243,7 @@ def _repeats(places: DataFrame, is_busy: bool) -> DataFrame:
         shared = summed_up.where(_in_several_documents())
     return shared.select(
         "row",
+        "node",
         "start",
         (F.col("start") + F.col("length")).alias("end"),
         (~F.col("row.id").eqNullSafe(F.col("first"))).alias("removed"),
