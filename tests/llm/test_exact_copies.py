@@ -1,6 +1,7 @@
 """Exact deduplication."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_result
 from tests.llm.helpers import corpus, records, run_sql
@@ -48,6 +49,15 @@ def test_one_row_of_each_group_stays(spark, docs):
     assert [row["doc_id"] for row in records(kept)] == [1, 2, 4, 5, 6, 7, 9, 10, 12, None]
 
 
+def test_only_texts_with_company_get_a_digest_in_a_large_corpus(spark, no_broadcasts, monkeypatch):
+    def only_for_twins(text, bits, sha2=F.sha2):
+        return sha2(F.when(text == "twin", text).otherwise(F.raise_error("hashed in vain")), bits)
+
+    monkeypatch.setattr(F, "sha2", only_for_twins)
+    kept = exact_copies.drop_exact_copies(corpus(spark, ["twin", "twin", "solo", "a longer one"]))
+    assert [row["doc_id"] for row in records(kept)] == [0, 2, 3]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert exact_copies.mark_exact_copies(corpus(spark, [])).count() == 0
 

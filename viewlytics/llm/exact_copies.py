@@ -1,8 +1,9 @@
 """Exact duplicates by progressive refinement, in built-in functions only.
 
 Rows are grouped by length, the survivors by a hash of their beginning, and only the texts that
-still have company are hashed in full. Only ids and hashes are shuffled to find the groups, and
-each grouping combines before its shuffle, so a huge group of copies costs no more than others.
+still have company are hashed in full. The groupings shuffle only ids and hashes, and each combines
+before its shuffle, so a huge group of copies costs no more than others. Texts move only to meet
+survivors that are too many to broadcast.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,14 +11,7 @@ from pyspark.sql import functions as F
 
 from viewlytics.functions.text import named
 from viewlytics.llm.rows import keep_one_per_group, row_key, unused_name, with_facts
-from viewlytics.scratch import (
-    broadcast_limit,
-    checkpoint,
-    checkpoint_measured,
-    lookup_side,
-    materialize,
-    weight,
-)
+from viewlytics.scratch import checkpoint, lookup_side, materialize
 
 PREFIX_CHARACTERS = 64
 # Any run of white space but a lone space, which needs no replacing.
@@ -91,9 +85,5 @@ def _with_company(rows: DataFrame, *keys: str) -> DataFrame:
 
 def _digests(rows: DataFrame, survivors: DataFrame) -> DataFrame:
     """``row`` and, as ``group``, the SHA-256 of the whole text, for each of the ``survivors``."""
-    survivors, measured = checkpoint_measured(survivors, size=weight("row"))
     digest = F.unhex(F.sha2(normalized_text("text"), 256)).alias("group")
-    if measured["size"] <= broadcast_limit(rows.sparkSession):
-        return rows.join(F.broadcast(survivors), "row", "left_semi").select("row", digest)
-    # With that many survivors it is cheaper to hash a text in vain than to shuffle it.
-    return rows.select("row", digest).join(lookup_side(survivors.distinct()), "row")
+    return rows.join(lookup_side(survivors), "row", "left_semi").select("row", digest)
