@@ -11,7 +11,7 @@ from tests.helpers import events_of, frame, plan_of, rows
 from viewlytics.analytics import audits, concurrency, engagement
 from viewlytics.models import unusual_accounts
 from viewlytics.operators import timeline
-from viewlytics.operators.skew import split_busy_keys
+from viewlytics.operators.skew import apply_per_key, split_busy_keys
 from viewlytics.schema import VIEW_KEY
 from viewlytics.sources import tables
 
@@ -57,6 +57,25 @@ def test_the_hot_key_and_no_other_takes_the_split_path(spark, awkward_dir):
     assert rows(quiet) + rows(busy) == rows(events)
 
 
+@pytest.mark.parametrize("count", [3_000_000, 6_000_000])
+def test_more_rows_get_more_tasks_and_not_larger_ones(spark, count):
+    def rows_per_task(views, _split):
+        return views.groupBy(F.spark_partition_id()).count()
+
+    views = spark.range(count).select((F.col("id") % 100_000).alias("user_id"))
+    sizes = [row["count"] for row in apply_per_key(views, ["user_id"], rows_per_task).collect()]
+    assert sum(sizes) == count
+    assert max(sizes) < 300_000
+
+
+def test_every_key_too_large_for_a_task_is_busy_however_small_its_share(spark):
+    user = F.when(F.col("id") < 6_000_000, F.col("id") % 20).otherwise(F.col("id"))
+    views = spark.range(6_001_000).select(F.nullif(user, F.lit(0)).alias("user_id"))
+    quiet, busy = split_busy_keys(views, ["user_id"])
+    assert quiet.count() == 1_000
+    assert busy.count() == 6_000_000
+
+
 @pytest.mark.parametrize(
     "report",
     [
