@@ -6,10 +6,12 @@ from itertools import accumulate, combinations, groupby, pairwise
 
 import pyarrow.parquet as pq
 
+from tests.helpers import plan_of
 from tests.llm.helpers import corpus, prose, records, smallest_reachable
 from viewlytics.llm import queries
 from viewlytics.llm.passages import remove_repeated_passages
 from viewlytics.operators import skew
+from viewlytics.scratch import lookup_side
 
 
 def components(places, words):
@@ -158,5 +160,19 @@ def test_near_copies_in_short_paragraphs_are_cut(spark):
     ]
 
 
+def test_no_task_gathers_the_band_keys_of_all_that_it_scans(spark, monkeypatch):
+    def recorded(df):
+        plans.append(plan_of(df))
+        return lookup_side(df)
+
+    plans, words = [], prose(60, 0)
+    monkeypatch.setattr("viewlytics.llm.passages.lookup_side", recorded)
+    texts = [" ".join(words), " ".join([*words[:30], "new", *words[31:]])]
+    found = remove_repeated_passages(corpus(spark, texts))
+    assert outcome(found) == brute_force(dict(enumerate(texts)))
+    _, before_shuffle = plans[0].split("Exchange hashpartitioning(anchor")
+    assert "Aggregate" not in before_shuffle
+
+
 def test_an_empty_table_stays_empty(spark):
     assert records(remove_repeated_passages(corpus(spark, []))) == []

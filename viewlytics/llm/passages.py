@@ -30,7 +30,7 @@ from viewlytics.llm.paragraphs import (
     gather_evidence,
 )
 from viewlytics.llm.rows import row_key, unused_name, with_facts
-from viewlytics.operators.skew import apply_per_key
+from viewlytics.operators.skew import apply_per_key, summarise_per_key
 from viewlytics.scratch import checkpoint, lookup_side, materialize
 
 # A paragraph counts once towards the load of its bucket for every so many shingles.
@@ -83,8 +83,9 @@ def remove_repeated_passages(
 def _colliding_paragraphs(paragraphs: DataFrame) -> DataFrame:
     """``bucket`` and ``node`` for the buckets that hold different paragraphs."""
     entries = paragraphs.select("node", F.explode("buckets").alias("bucket"))
-    shared = entries.groupBy("bucket").agg(_varies("node").alias("shared")).where("shared")
-    colliding = materialize(entries.join(lookup_side(shared.select("bucket")), "bucket"))
+    # Most band keys occur once. Grouped before their shuffle, they would all pile up in the tasks.
+    shared = summarise_per_key(entries.toDF("node", "anchor"), ["anchor"], _shared_buckets)
+    colliding = materialize(entries.join(lookup_side(shared), "bucket"))
     members = checkpoint(colliding.distinct())
     # Near copies collide in most bands. Of buckets with the same members, one is enough.
     company = F.bit_xor(F.xxhash64("node")).alias("company")
@@ -92,6 +93,12 @@ def _colliding_paragraphs(paragraphs: DataFrame) -> DataFrame:
     return checkpoint(members.join(needed.toDF("company", "bucket"), "bucket", "left_semi"))
 
 
+def _shared_buckets(entries: DataFrame) -> DataFrame:
+    """Each ``anchor`` that different nodes have, as ``bucket``."""
+    shared = entries.groupBy("anchor").agg(_varies("node").alias("shared")).where("shared")
+    return shared.select(F.col("anchor").alias("bucket"))
+
+
 def _colliding_stretches(stretches: DataFrame) -> DataFrame:
     """The stretches whose anchor is in several documents; ``mixed`` unless all are equal."""
     summary = {"mixed": _varies("node"), **_id_summary()}
