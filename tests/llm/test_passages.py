@@ -174,5 +174,35 @@ def test_no_task_gathers_the_band_keys_of_all_that_it_scans(spark, monkeypatch):
     assert "Aggregate" not in before_shuffle
 
 
+def test_no_join_makes_a_row_for_each_run_of_a_much_quoted_passage(spark, monkeypatch):
+    def recorded(*args):
+        joins.append(join(*args))
+        return joins[-1]
+
+    quoted = " ".join(prose(80, 0))
+    texts = [f"before{n} {quoted} after{n}" for n in range(400)]
+    docs = corpus(spark, texts)
+    joins, join = [], type(docs).join
+    monkeypatch.setattr(type(docs), "join", recorded)
+    assert outcome(remove_repeated_passages(docs)) == brute_force(dict(enumerate(texts)))
+    # Each text shares 31 runs with all others.
+    assert max(df.count() for df in joins if "start" in df.columns) <= 4 * len(texts)
+
+
+def test_rare_runs_are_found_among_the_common_ones_of_a_crowd(spark, no_broadcasts):
+    rng, texts = random.Random(0), []
+    for number in range(300):
+        # About three texts share each edit. Their own words keep the paragraphs from being similar.
+        edited = prose(100, 1000)
+        edited[rng.randrange(100)] = "new"
+        own = prose(60, number)
+        texts.append(" ".join([*own[:30], *edited * (1 if number % 50 else 2), *own[30:]]))
+    expected = brute_force(dict(enumerate(texts)))
+    expected[None] = expected.pop(299)
+    found = remove_repeated_passages(corpus(spark, [*texts, texts[0]], [*range(299), None, 0]))
+    assert outcome(found) == expected
+    assert found.count() == 301
+
+
 def test_an_empty_table_stays_empty(spark):
     assert records(remove_repeated_passages(corpus(spark, []))) == []

@@ -35,6 +35,10 @@ from viewlytics.scratch import checkpoint, lookup_side, materialize
 
 # A paragraph counts once towards the load of its bucket for every so many shingles.
 SHINGLES_PER_LOAD = 1000
+# An anchor is crowded from so many runs on, and at most so many different ones are common in it.
+# Both only decide which of several equivalent plans a run gets.
+CROWDED_ANCHOR_RUNS = 2_000
+MOST_COMMON_RUNS = 500
 
 
 def remove_repeated_passages(
@@ -70,9 +74,8 @@ def remove_repeated_passages(
     stretches = _colliding_stretches(outlines.select("row", F.inline("stretches")))
     evidence = _evidence(texts, paragraphs, candidates, stretches.where("mixed"), rules)
     clustered = _paragraph_clusters(paragraphs, candidates, evidence, rules, block_load)
-    runs = stretches.drop("mixed").unionByName(_runs(evidence, rules))
     repeats = _repeated_paragraphs(clustered, rules).unionByName(
-        apply_per_key(runs, ["anchor"], _repeats).drop("node")
+        _repeated_runs(stretches.drop("mixed"), evidence, rules)
     )
 
     name = unused_name(docs, "_repeats")
@@ -226,12 +229,78 @@ def _in_passages(places: DataFrame, keys: list[str], rules: PassageRules) -> Dat
     )
 
 
-def _runs(evidence: DataFrame, rules: PassageRules) -> DataFrame:
-    """The place and the ``node`` of each run of words in the mixed stretches."""
-    runs = evidence.where(~F.col("is_paragraph")).select("*", F.posexplode("hashes"))
-    return runs.select(
+def _repeated_runs(stretches: DataFrame, evidence: DataFrame, rules: PassageRules) -> DataFrame:
+    """The whole stretches, and the runs within mixed ones, that are in several documents."""
+    mixed = evidence.where(~F.col("is_paragraph")).withColumnRenamed("key", "anchor")
+    sizes = mixed.groupBy("anchor").agg(F.sum(F.size("hashes")).alias("runs"))
+    crowded = lookup_side(sizes.where(F.col("runs") >= CROWDED_ANCHOR_RUNS))
+    places = stretches.unionByName(_runs(mixed.join(crowded, "anchor", "left_anti"), rules))
+    repeats = apply_per_key(places, ["anchor"], _repeats).drop("node")
+    return repeats.unionByName(_repeats_in_crowds(mixed, crowded, rules))
+
+
+def _repeats_in_crowds(mixed: DataFrame, crowded: DataFrame, rules: PassageRules) -> DataFrame:
+    """The repeated runs of the ``crowded`` anchors, with the common ones united into pieces.
+
+    Near copies and quotations have the same few runs over and over. Each stretch gets those as one
+    bounded map and settles them within its row. All other runs are looked up one by one.
+    """
+    summary = {"places": F.count("*"), **_id_summary()}
+    shared = lookup_side(
+        _runs(mixed.join(crowded, "anchor", "left_semi"), rules)
+        .groupBy("anchor", "node")
+        .agg(*(value.alias(name) for name, value in summary.items()))
+        .where(_in_several_documents())
+        .select("anchor", "node", "first", "places")
+    )
+    common = F.when(F.col("places") * MOST_COMMON_RUNS >= F.col("runs"), F.struct("node", "first"))
+    firsts = (
+        shared.join(crowded, "anchor")
+        .groupBy("anchor")
+        .agg(F.map_from_entries(F.collect_list(common)).alias("firsts"))
+    )
+    pieces = _pieces(mixed.join(lookup_side(firsts), "anchor"), rules)
+    settled = pieces.where(F.isnotnull("removed")).drop("anchor", "hashes")
+    rare = _runs(pieces.where(F.isnull("removed")), rules).join(shared.drop("anchor"), "node")
+    return settled.unionByName(_marked(rare).drop("node"))
+
+
+def _pieces(mixed: DataFrame, rules: PassageRules) -> DataFrame:
+    """Cut stretches into series of runs that are all ``removed``, all kept, or all open (null).
+
+    ``firsts`` maps some runs to the first document that has them. The other runs are open.
+    """
+    start, fates, bounds = F.col("start"), F.col("fates"), F.col("bounds")
+
+    def is_bound(n: Column) -> Column:
+        return (n == 0) | (n == F.size(fates)) | ~F.get(fates, n).eqNullSafe(F.get(fates, n - 1))
+
+    def piece(n: Column) -> Column:
+        low, high = bounds[n - 1], bounds[n] - 1
+        # A slice would copy the hashes of the whole stretch for each of its pieces.
+        hashes = F.transform(F.sequence(low, high), lambda run: F.get("hashes", run))
+        return F.struct(
+            (start + low).alias("start"),
+            (start + high + rules.min_words).alias("end"),
+            fates[low].alias("removed"),
+            hashes.alias("hashes"),
+        )
+
+    firsts = F.transform("hashes", lambda node: F.try_element_at("firsts", node))
+    removed = F.transform(firsts, lambda first: F.when(first.isNotNull(), _is_outside(first)))
+    pieces = F.transform(F.sequence(F.lit(1), F.size(bounds) - 1), piece)
+    return (
+        mixed.withColumn("fates", removed)
+        .withColumn("bounds", F.filter(F.sequence(F.lit(0), F.size(fates)), is_bound))
+        .select("row", "anchor", F.inline(pieces))
+    )
+
+
+def _runs(mixed: DataFrame, rules: PassageRules) -> DataFrame:
+    """The place and the ``node`` of each run of words in mixed stretches, or in their pieces."""
+    return mixed.select("*", F.posexplode("hashes")).select(
         "row",
-        F.col("key").alias("anchor"),
+        "anchor",
         (F.col("start") + F.col("pos")).alias("start"),
         F.lit(rules.min_words).alias("length"),
         F.col("col").alias("node"),
@@ -248,12 +317,17 @@ def _repeats(places: DataFrame, is_busy: bool) -> DataFrame:
         same_node = Window.partitionBy("anchor", "node")
         summed_up = places.withColumns({name: value.over(same_node) for name, value in ids.items()})
         shared = summed_up.where(_in_several_documents())
+    return _marked(shared)
+
+
+def _marked(shared: DataFrame) -> DataFrame:
+    """Each place with its ``end``, and as ``removed`` unless it is in the ``first`` document."""
     return shared.select(
         "row",
         "node",
         "start",
         (F.col("start") + F.col("length")).alias("end"),
-        (~F.col("row.id").eqNullSafe(F.col("first"))).alias("removed"),
+        _is_outside(F.col("first")).alias("removed"),
     )
 
 
@@ -303,6 +377,10 @@ def _varies(column: str) -> Column:
     return F.min(column) != F.max(column)
 
 
+def _is_outside(document: Column) -> Column:
+    return ~F.col("row.id").eqNullSafe(document)
+
+
 def _id_summary() -> dict[str, Column]:
     """The aggregates over a group of places that :func:`_in_several_documents` reads."""
     own = F.col("row.id")
